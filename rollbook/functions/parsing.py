@@ -6,9 +6,13 @@ Digits are ASCII and nothing is trimmed.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+Parser = Callable[[str], Column]
+
 NUMBER_TYPE = "decimal(12,2)"
 
 

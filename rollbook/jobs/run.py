@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from rollbook.errors import DataError
 from rollbook.functions.text import with_collation
 from rollbook.operators.cleanup import attribute_group
-from rollbook.plans import people, summary
+from rollbook.plans import facts, people, summary
 from rollbook.session import apply_defaults
 from rollbook.settings import Settings
 from rollbook.sources.inputs import Inputs, Sources
+from rollbook.sources.keyed_table import KeyedTable
 from rollbook.sources.schemas import STORE_COLUMNS
 from rollbook.sources.scratch import new_location
 from rollbook.sources.tables import PARQUET, FileFormat, Table
@@ -28,11 +30,7 @@ class Run:
         self.spark = apply_defaults(spark)
         self.inputs = Inputs(spark, sources)
         self.settings = settings
-        self._target = target
-
-    @cached_property
-    def folder(self) -> str:
-        return os.fspath(self._target).rstrip("/") if self._target else new_location(self.spark)
+        self.folder = os.fspath(target).rstrip("/") if target else new_location(spark)
 
     def label(self, job: str) -> str:
         """The name under which this run of ``job`` is recorded as done."""
@@ -45,6 +43,9 @@ class Run:
     def table(self, name: str, file_format: FileFormat = PARQUET) -> Table:
         return Table(self.spark, f"{self.folder}/{name}", file_format)
 
+    def keyed_table(self, name: str, keys: Sequence[str]) -> KeyedTable:
+        return KeyedTable(self.table(name), keys)
+
     def stage(self, name: str, rows: DataFrame) -> DataFrame:
         """Publish ``rows`` in place of the table ``name`` and return them, read back."""
         table = self.table(name)
@@ -56,6 +57,9 @@ class Run:
     def condensed(self) -> DataFrame:
         return summary.condensed(self.extracted(), self.settings.programs)
 
+    def facts(self) -> DataFrame:
+        return facts.standing_figures(self.read("daily_absence"))
+
     def people(self, how: str = "inner") -> DataFrame:
         return people.with_identity(self.read("person"), self.read("person_identity"), how)
 

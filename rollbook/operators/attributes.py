@@ -10,16 +10,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
 from rollbook.functions.formats import TOO_WIDE, Format, as_text
+from rollbook.functions.parsing import Parser
 from rollbook.functions.text import EXACT, with_collation
 
 
 @dataclass(frozen=True)
 class Field:
-    """Maps a column to an attribute. An ``insert_only`` attribute is added but never updated."""
+    """Maps a column to an attribute.
+
+    ``format`` writes the column as text and ``parser`` reads that text back. An ``insert_only``
+    attribute is added where it is missing but never updated.
+    """
 
     attribute_id: int
     column: str
     format: Format = as_text
+    parser: Parser | None = None
     insert_only: bool = False
 
 

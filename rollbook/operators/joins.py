@@ -61,3 +61,12 @@ def sliced_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataF
     meeting = [*keys, "_left", "_right"]
     spread = meetings(left, "_left", "_right").repartition(partitions, *meeting).hint("merge")
     return spread.join(meetings(right, "_right", "_left"), meeting).drop("_left", "_right")
+
+
+def within_range_of(rows: DataFrame, batch: DataFrame, column: str) -> DataFrame:
+    """The ``rows`` that could match ``batch`` on ``column``: those in its range, and the nulls.
+
+    The two bounds are computed at once, so that the filter reaches the scan and skips old files.
+    """
+    low, high = batch.agg(F.min(column), F.max(column)).first()
+    return rows.where(F.col(column).between(low, high) | F.isnull(column))

@@ -84,6 +84,19 @@ def folded_figures(enrolled: DataFrame, students: DataFrame) -> DataFrame:
     return _per_reconciled_row(enrolled.join(folded, CASE))
 
 
+def add_figures(new: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The ``figures`` of two sets of facts, combined into those of both."""
+    sums = ["fact_rows", "fact_days", "counted_rows", "counted_days"]
+    return (
+        new.unionByName(earlier.select(new.columns))
+        .groupBy(FIGURE_KEY)
+        .agg(
+            *(F.sum(name).cast(new.schema[name].dataType).alias(name) for name in sums),
+            F.expr("max(last_day_no) AS last_day_no"),
+        )
+    )
+
+
 def with_metrics(figure_rows: DataFrame) -> DataFrame:
     """Add the shares missed and attended, and the texts that letters show.
 

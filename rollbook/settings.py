@@ -6,29 +6,31 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from rollbook.functions.formats import (
+    as_text,
     constant,
     format_date,
     format_decimal,
     format_integer,
     format_percent,
 )
+from rollbook.functions.parsing import parse_date, parse_decimal, parse_integer, parse_percent
 from rollbook.functions.text import EXACT
 from rollbook.operators.attributes import Field
 
 # The attribute ids under which the student information system shows the letter fields.
 SUMMARY_FIELDS = (
     Field(4134, "p_school"),
-    Field(4130, "p_school_id", format_integer),
-    Field(4125, "p_nine_date", format_date),
-    Field(4122, "p_pct", format_percent),
-    Field(4123, "p_absent_days", format_decimal),
-    Field(4124, "p_sched_days", format_integer),
+    Field(4130, "p_school_id", format_integer, parse_integer),
+    Field(4125, "p_nine_date", format_date, parse_date),
+    Field(4122, "p_pct", format_percent, parse_percent),
+    Field(4123, "p_absent_days", format_decimal, parse_decimal),
+    Field(4124, "p_sched_days", format_integer, parse_integer),
     Field(4539, "s_school"),
-    Field(4131, "s_school_id", format_integer),
-    Field(4126, "s_nine_date", format_date),
-    Field(4127, "s_pct", format_percent),
-    Field(4128, "s_absent_days", format_decimal),
-    Field(4129, "s_sched_days"),
+    Field(4131, "s_school_id", format_integer, parse_integer),
+    Field(4126, "s_nine_date", format_date, parse_date),
+    Field(4127, "s_pct", format_percent, parse_percent),
+    Field(4128, "s_absent_days", format_decimal, parse_decimal),
+    Field(4129, "s_sched_days", as_text, parse_integer),
 )
 CURRENT_TERM = Field(4132, "current_term", constant("1"), insert_only=True)
 

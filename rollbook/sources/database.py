@@ -51,9 +51,10 @@ class DatabaseTable:
 
     def create(self, rows: DataFrame) -> None:
         """Create the table, which must not exist yet, and fill it with ``rows``."""
-        rows.write.format("jdbc").options(**self.options).save(
-            url=self.url, dbtable=self.name, batchsize=ROWS_PER_TRIP, numPartitions=self.connections
-        )
+        self._write(rows, "errorifexists")
+
+    def append(self, rows: DataFrame) -> None:
+        self._write(rows, "append")
 
     def execute(self, spark: SparkSession, statement: str) -> int:
         """Run one statement as a transaction of its own and return how many rows it changed."""
@@ -70,3 +71,8 @@ class DatabaseTable:
         reader = spark.read.format("jdbc")
         reader = reader.options(url=self.url, fetchsize=ROWS_PER_TRIP, preferTimestampNTZ=True)
         return reader.options(**self.options)
+
+    def _write(self, rows: DataFrame, mode: str) -> None:
+        rows.write.format("jdbc").mode(mode).options(**self.options).save(
+            url=self.url, dbtable=self.name, batchsize=ROWS_PER_TRIP, numPartitions=self.connections
+        )

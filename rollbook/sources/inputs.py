@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from rollbook.session import concurrently
 from rollbook.sources.database import DatabaseTable
 from rollbook.sources.files import Files
 from rollbook.sources.schemas import SCHEMAS, conform
+from rollbook.sources.scratch import Materialize
 
 Location = str | DatabaseTable
 
@@ -50,6 +52,16 @@ class Inputs:
             self._opened[name] = conform(rows, name)
         return self._opened[name]
 
+    @contextmanager
+    def frozen(self, name: str, materialize: Materialize) -> Iterator[None]:
+        """Read an input once and serve that copy, so that all steps see the same live table."""
+        live = self.read(name)
+        self._opened[name] = materialize(live)
+        try:
+            yield
+        finally:
+            self._opened[name] = live
+
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
         """The input as a stream of arriving Parquet files, of which one must already be there."""
         location = self.location(name)

@@ -85,15 +85,19 @@ class Table:
         return self._load(version.folders[-1:], version.schema)
 
     def replace(
-        self, rows: DataFrame, label: str | None = None, partition_by: Sequence[str] = ()
+        self, rows: DataFrame, label: str | None = None, folders: Mapping[str, Column] | None = None
     ) -> Version:
-        """Publish ``rows`` in place of the table's content."""
-        return self._publish([self._write(rows, partition_by)], rows.schema, label)
+        """Publish ``rows`` in place of the table's content.
+
+        ``folders`` sorts the files into subfolders ``<name>=<value>`` without taking any column out
+        of them.
+        """
+        return self._publish([self._write(rows, folders or {})], rows.schema, label)
 
     def append(self, rows: DataFrame, label: str | None = None) -> Version:
         """Publish the table's content plus ``rows``, writing only ``rows``."""
         kept = self.head.folders if self.head else []
-        return self._publish([*kept, self._write(rows)], rows.schema, label)
+        return self._publish([*kept, self._write(rows, {})], rows.schema, label)
 
     def adopt(self, location: str, schema: StructType) -> Version:
         """Publish existing files where they lie. They must not change afterwards."""
@@ -126,14 +130,10 @@ class Table:
             paths, self._format.name, StructType.fromJson(schema), **self._format.read_options
         )
 
-    def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
+    def _write(self, rows: DataFrame, subfolders: Mapping[str, Column]) -> str:
         folder = f"data/{uuid.uuid4().hex}"
-        rows.write.save(
-            f"{self.root}/{folder}",
-            self._format.name,
-            partitionBy=list(partition_by) or None,
-            **self._format.write_options,
-        )
+        writer = rows.withColumns(dict(subfolders)).write.partitionBy(*subfolders)
+        writer.save(f"{self.root}/{folder}", self._format.name, **self._format.write_options)
         return folder
 
     def _publish(self, folders: list[str], schema: StructType, label: str | None) -> Version:
