@@ -79,5 +79,5 @@ def _stage_metrics(run: Run, chosen: Fallback) -> DataFrame:
     with scratch.scratch_space(run.spark) as materialize:
         figures = _figures(run, [chosen], materialize)
         metrics = run.stage(f"{chosen.name}_metrics", fallback.with_metrics(figures))
-    run.report_unfit(fallback.unfit_metrics(metrics, chosen))
+    run.report_unfit(fallback.unfit_metrics(metrics, chosen.fields))
     return metrics

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from rollbook.functions.clock import audit_stamp
 from rollbook.functions.text import EXACT, with_collation
 from rollbook.jobs.run import Run, Target
-from rollbook.jobs.sync_steps import summary_pass
-from rollbook.operators.merge import merge_attributes
+from rollbook.jobs.sync_steps import SUMMARY_PASS
+from rollbook.operators.merge import Pass, merge_attributes
 from rollbook.operators.row_ids import next_id
 from rollbook.plans import history, summary
 from rollbook.plans.summary import PER_EXTRACT
@@ -82,9 +82,10 @@ def _merge_in_order(run: Run, extracts: DataFrame, time_of_day: time) -> None:
         reconciled = materialize(reconciled.sortWithinPartitions("extract_date"))
         people = materialize(run.people())
         for day in days:
+            extract = reconciled.where(F.col("extract_date") == day)
             merged = merge_attributes(
                 run.store(),
-                [summary_pass(run, reconciled.where(F.col("extract_date") == day))],
+                [Pass(SUMMARY_PASS, extract, run.settings.letter_fields)],
                 people,
                 STUDENT,
                 stamp=audit_stamp(datetime.combine(day, time_of_day)),

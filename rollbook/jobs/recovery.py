@@ -13,6 +13,8 @@ from rollbook.errors import TableError
 from rollbook.jobs.run import Run, Target
 from rollbook.jobs.sync_steps import SUMMARY_PASS, Sync, without_new_ids
 from rollbook.operators.changes import recorded_changes, undo
+from rollbook.operators.groups import union_all
+from rollbook.operators.merge import RECORD_COLUMNS
 from rollbook.settings import DEFAULTS, Settings
 from rollbook.sources.inputs import Sources
 from rollbook.sources.schemas import STORE_COLUMNS
@@ -65,7 +67,7 @@ def sync_attendance_rerun(
     )
 
 
-def rollback_sync(
+def undo_last_sync(
     spark: SparkSession,
     sources: Sources,
     target: Target = None,
@@ -73,17 +75,32 @@ def rollback_sync(
     *,
     attribute_ids: Sequence[int] = PERCENTAGE_ATTRIBUTES,
 ) -> DataFrame:
-    """Undo what the sync of this run time did to some attributes, and keep the rest of its work.
+    """Undo what the target's last sync did to some attributes, and keep the rest of its work.
 
-    If the target does not hold that sync yet, it is run first. The undoing itself reads only the
-    published table and its change record. It is refused once another job has written the table,
-    because that job's work would be lost.
+    Only the published table and its change record are read, not the sources. A cleanup ends the
+    record, so there is nothing to undo after one, and the rows that it deleted do not come back.
     """
     run = Run(spark, sources, target, settings)
-    sync = Sync(run)
-    sync.publish()
-    table, label = run.store_table, run.label("rollback")
-    if table.head.label not in (sync.label, label):
-        raise TableError(f"cannot undo the {sync.label}: the {table.head.label} came after it")
-    table.replace(undo(table.read(), attribute_ids), label)
+    table = run.store_table
+    recorded = table.read_added()
+    if not set(RECORD_COLUMNS) <= set(recorded.columns):
+        raise TableError(f"the newest version of {table.root} was not published by a sync")
+    parts = [undo(recorded, attribute_ids)]
+    if table.head.is_append:
+        parts.append(table.read(table.version(table.head.number - 1)).select(STORE_COLUMNS))
+    table.replace(union_all(parts), run.label("rollback"))
     return without_new_ids(table.read())
+
+
+def rollback_sync(
+    spark: SparkSession,
+    sources: Sources,
+    target: Target = None,
+    settings: Settings = DEFAULTS,
+    *,
+    attribute_ids: Sequence[int] = PERCENTAGE_ATTRIBUTES,
+) -> DataFrame:
+    """Rehearse a rollback: publish a sync, then undo it for some attributes."""
+    run = Run(spark, sources, target, settings)
+    Sync(run).publish()
+    return undo_last_sync(spark, {}, run.folder, settings, attribute_ids=attribute_ids)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +26,9 @@ log = logging.getLogger(__name__)
 
 SUMMARY_PASS = "summary"
 
+# Stores what a function builds under a name, and returns it read back.
+Stage = Callable[[str, Callable[[], DataFrame]], DataFrame]
+
 
 def enrolled_totals(run: Run, fallbacks: Sequence[Fallback]) -> DataFrame:
     """The daily facts, summed in one scan for all of ``fallbacks``."""
@@ -40,27 +43,29 @@ def eligible_students(run: Run, condensed: DataFrame, fallbacks: Sequence[Fallba
     return fallback.eligible_students(condensed, row_counts, fallbacks)
 
 
-def summary_pass(run: Run, reconciled: DataFrame) -> Pass:
-    return Pass(SUMMARY_PASS, reconciled, run.settings.letter_fields)
-
+def staged_passes(run: Run, fallbacks: Sequence[Fallback], stage: Stage) -> Iterator[Pass]:
+    """Yield the summary pass and then the fallback passes, each as soon as its rows are stored."""
+    steps = [lambda: stage("reconciled_condensed", run.condensed)]
+    if fallbacks:
+        steps.append(lambda: stage("enrolled_totals", lambda: enrolled_totals(run, fallbacks)))
+    condensed, *totals = concurrently(run.spark, *steps)
+    yield Pass(SUMMARY_PASS, condensed, run.settings.letter_fields)
+    if not fallbacks:
+        return
 
-def fallback_passes(run: Run, metrics: DataFrame, fallbacks: Sequence[Fallback]) -> list[Pass]:
-    term = run.settings.term_field
-    return [Pass(f.name, fallback.of_fallback(metrics, f), (*f.fields, term)) for f in fallbacks]
+    def folded_metrics() -> DataFrame:
+        students = eligible_students(run, condensed, fallbacks)
+        return fallback.with_metrics(fallback.folded_figures(totals[0], students))
 
-
-def folded_metrics(run: Run, condensed: DataFrame, fallbacks: Sequence[Fallback]) -> DataFrame:
-    students = eligible_students(run, condensed, fallbacks)
-    return fallback.with_metrics(fallback.folded_figures(enrolled_totals(run, fallbacks), students))
+    metrics = stage("fallback_metrics", folded_metrics)
+    for f in fallbacks:
+        yield Pass(f.name, fallback.of_fallback(metrics, f), (*f.fields, run.settings.term_field))
 
 
 def dry_passes(run: Run) -> list[Pass]:
     """All three passes, worked out without touching the target."""
-    run.inputs.check("attendance_summary", "daily_absence", "enrollment")
     fallbacks = run.settings.fallbacks
-    condensed = scratch.materialize(run.condensed())
-    metrics = scratch.materialize(folded_metrics(run, condensed, fallbacks))
-    return [summary_pass(run, condensed), *fallback_passes(run, metrics, fallbacks)]
+    return list(staged_passes(run, fallbacks, lambda _name, build: scratch.materialize(build())))
 
 
 def dry_merge(run: Run, passes: Sequence[Pass], first_id: int | None = None) -> DataFrame:
@@ -117,8 +122,8 @@ class Sync:
         resume: bool = False,
         on_pass_staged: Callable[[str], None] = lambda name: log.info("staged pass %s", name),
     ):
-        self._run = run
         self.label = run.label(job)
+        self._run = run
         self._with_summary = with_summary
         self._fallbacks = run.settings.fallbacks if fallbacks is None else fallbacks
         self._update = update
@@ -157,40 +162,40 @@ class Sync:
             lambda: run.district_id() if self._insert else None,
             lambda: next_id(run.store(), "custom_id") if self._insert else None,
         )
-        return merge_attributes(
-            run.store(),
-            self._stage_passes(),
-            run.people(),
-            STUDENT,
-            stamp=audit_stamp(run.settings.run_time),
-            district_id=district_id,
-            first_id=first_id,
-            update=self._update,
-            insert=self._insert,
-            materialize=materialize,
-        )
-
-    def _stage_passes(self) -> list[Pass]:
-        run, fallbacks = self._run, self._fallbacks
-        passes, unfit = [], []
-        condensed = self._stage("reconciled_condensed", run.condensed)
-        if self._with_summary:
-            passes.append(summary_pass(run, condensed))
-            unfit.append(unfit_figures(condensed, [STUDENT], run.settings.summary_fields))
-            self._on_pass_staged(SUMMARY_PASS)
-        if fallbacks:
-            metrics = self._stage(
-                "fallback_metrics", lambda: folded_metrics(run, condensed, fallbacks)
-            )
-            for chosen, staged in zip(fallbacks, fallback_passes(run, metrics, fallbacks)):
+        passes = []
+        for staged in staged_passes(run, self._fallbacks, self._stage):
+            if self._with_summary or staged.name != SUMMARY_PASS:
                 passes.append(staged)
-                unfit.append(fallback.unfit_metrics(staged.rows, chosen))
                 self._on_pass_staged(staged.name)
-        run.report_unfit(union_all(unfit))
-        return passes
+
+        def merge() -> DataFrame:
+            return merge_attributes(
+                run.store(),
+                passes,
+                run.people(),
+                STUDENT,
+                stamp=audit_stamp(run.settings.run_time),
+                district_id=district_id,
+                first_id=first_id,
+                update=self._update,
+                insert=self._insert,
+                materialize=materialize,
+            )
+
+        _, merged = concurrently(run.spark, lambda: run.report_unfit(_unfit(passes)), merge)
+        return merged
 
     def _stage(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         table = self._run.table(name)
         if not (self._resume and table.is_at(self.label)):
             table.replace(build(), self.label)
         return table.read()
+
+
+def _unfit(passes: Sequence[Pass]) -> DataFrame:
+    return union_all(
+        unfit_figures(p.rows, [STUDENT], p.fields)
+        if p.name == SUMMARY_PASS
+        else fallback.unfit_metrics(p.rows, p.fields)
+        for p in passes
+    )

@@ -37,13 +37,13 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
 def two_lowest(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """Per non-null key, the two smallest distinct values of each of ``columns``.
 
-    They come as the structs ``lowest`` and ``runner_up``, with one field per column.
+    They come as the arrays ``lowest`` and ``runner_up``, with one element per column.
     """
-    minima = ", ".join(f"min(`{c}`) AS `{c}`" for c in columns)
-    next_minima = ", ".join(f"min(IF(`{c}` > lowest.`{c}`, `{c}`, NULL)) AS `{c}`" for c in columns)
-    lowest = rows.groupBy(key).agg(F.expr(f"struct({minima}) AS lowest"))
+    minima = ", ".join(f"min(`{c}`)" for c in columns)
+    others = ", ".join(f"min(IF(`{c}` > lowest[{i}], `{c}`, NULL))" for i, c in enumerate(columns))
+    lowest = rows.groupBy(key).agg(F.expr(f"array({minima}) AS lowest"))
     return (
         lookup(rows, lowest, [key])
         .groupBy(key)
-        .agg(F.expr("first(lowest) AS lowest"), F.expr(f"struct({next_minima}) AS runner_up"))
+        .agg(F.expr("first(lowest) AS lowest"), F.expr(f"array({others}) AS runner_up"))
     )

@@ -15,7 +15,7 @@ table is joined to those rows once, and the passes are then applied as plain pro
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +26,8 @@ from rollbook.operators.joins import lookup
 from rollbook.operators.row_ids import with_ids
 from rollbook.sources import scratch
 
+RECORD_COLUMNS = ["inserted_by", "updated_by", "old_value", "old_updated_at"]
+
 
 @dataclass(frozen=True)
 class Pass:
@@ -70,14 +72,17 @@ def merge_attributes(
     ``updated_by`` lists the passes that changed it, and ``old_value`` and ``old_updated_at`` hold
     what a changed stored row had before.
     """
-    offers = _offers_per_person(passes, people, key)
+    texts = _side_by_side(passes, key)
+    offers = lookup(
+        people.select(key, "person_id", "owner_id"), two_lowest(texts, key, texts.columns[1:]), [key]
+    )
     if insert:
         offers = offers.join(_held_attributes(store, passes), "person_id", "left")
     offers = materialize(offers)
 
-    rows = store.withColumn("inserted_by", F.expr("CAST(NULL AS STRING)"))
+    rows = store.selectExpr("*", "CAST(NULL AS STRING) AS inserted_by")
     if insert:
-        added = _missing_rows(passes, offers, key)
+        added = _missing_rows(passes, texts, offers, key)
         if first_id is not None:
             added = with_ids(added, "custom_id", first_id, added.columns)
         filled_in = {"updated_at": stamp, "district_id": F.lit(district_id).cast("bigint")}
@@ -92,92 +97,97 @@ def merge_attributes(
         for number in range(len(passes)):
             rows = _apply_updates(rows, passes, number)
 
-    was_stored_and_changed = "inserted_by IS NULL AND size(updated_by) > 0"
-    return rows.withColumns(
-        {
-            "old_value": F.expr(f"IF({was_stored_and_changed}, _stored, NULL)"),
-            "old_updated_at": F.expr(f"IF({was_stored_and_changed}, updated_at, NULL)"),
-            "updated_at": F.coalesce(F.when(F.expr("size(updated_by) > 0"), stamp), "updated_at"),
-        }
-    ).select(*store.columns, "inserted_by", "updated_by", "old_value", "old_updated_at")
+    return _with_change_record(rows, stamp).select(*store.columns, *RECORD_COLUMNS)
 
 
-def _cell(pass_number: int, field: Field) -> str:
-    """The name under which a pass's offer for a field is kept."""
-    return f"pass{pass_number}_{field.attribute_id}"
+def _cells(passes: Sequence[Pass], number: int) -> dict[int, Field]:
+    """The fields of one pass by their cell: their position among the fields of all passes."""
+    first = sum(len(earlier.fields) for earlier in passes[:number])
+    return dict(enumerate(passes[number].fields, first))
 
 
-def _offers_per_person(passes: Sequence[Pass], people: DataFrame, key: str) -> DataFrame:
-    texts = union_all(
-        format_fields(p.rows, [key], p.fields).toDF(key, *(_cell(number, f) for f in p.fields))
+def _side_by_side(passes: Sequence[Pass], key: str) -> DataFrame:
+    """The records of all passes as text, with one column per cell."""
+    return union_all(
+        format_fields(p.rows, [key], p.fields).toDF(key, *map(str, _cells(passes, number)))
         for number, p in enumerate(passes)
     )
-    offers = two_lowest(texts, key, texts.columns[1:])
-    return lookup(people.select(key, "person_id", "owner_id"), offers, [key])
 
 
 def _held_attributes(store: DataFrame, passes: Sequence[Pass]) -> DataFrame:
-    """Per person, a flag ``holds_<id>`` for every attribute that the passes map."""
-    ids = sorted({field.attribute_id for p in passes for field in p.fields})
-    flags = [F.expr(f"bool_or(attribute_id = {i}) AS holds_{i}") for i in ids]
-    mapped = store.where(f"attribute_id IN ({', '.join(map(str, ids))})")
-    return mapped.groupBy("person_id").agg(*flags)
-
-
-def _is_gap(pass_number: int, field: Field) -> str:
-    offered = f"lowest.{_cell(pass_number, field)} IS NOT NULL"
-    return f"({offered} AND holds_{field.attribute_id} IS NOT TRUE)"
+    """Per person, the array ``held``: for each cell, whether they have a row of its attribute."""
+    ids = [field.attribute_id for p in passes for field in p.fields]
+    flags = ", ".join(f"bool_or(attribute_id = {attribute_id})" for attribute_id in ids)
+    return store.groupBy("person_id").agg(F.expr(f"array({flags}) AS held"))
 
 
 def _gaps_to_fill(passes: Sequence[Pass], offers: DataFrame, key: str) -> DataFrame:
-    """Who lacks which offered attribute at the time of which pass."""
+    """Who lacks which offered attribute when its pass comes, with the ``lowest`` value offered."""
+    ids = ", ".join(f"{field.attribute_id}L" for p in passes for field in p.fields)
+    not_stored = (
+        offers.selectExpr(key, "person_id", "owner_id", "held", "posexplode(lowest) AS (cell, text)")
+        .where("text IS NOT NULL AND held[cell] IS NOT TRUE")
+        .selectExpr("* EXCEPT (held)", f"array({ids})[cell] AS attribute_id")
+    )
     filled: list[DataFrame] = []
     for number, p in enumerate(passes):
-        ids = ", ".join(f"IF({_is_gap(number, f)}, {f.attribute_id}L, NULL)" for f in p.fields)
-        gaps = offers.select(
-            key,
-            "person_id",
-            "owner_id",
-            F.lit(p.name).alias("sync_pass"),
-            F.expr(f"explode(array({ids})) AS attribute_id"),
-        ).where("attribute_id IS NOT NULL")
+        cells = _cells(passes, number)
+        gaps = not_stored.where(f"cell BETWEEN {min(cells)} AND {max(cells)}")
         if filled:
             # An earlier insert closes the gap of its owner, who need not be its recipient.
             closed = union_all(filled).selectExpr("owner_id AS person_id", "attribute_id")
             gaps = lookup(gaps, closed.distinct(), ["person_id", "attribute_id"], "left_anti")
-        filled.append(gaps)
-    return union_all(filled).drop("person_id").distinct()
-
-
-def _missing_rows(passes: Sequence[Pass], offers: DataFrame, key: str) -> DataFrame:
-    """The rows to insert, with the value that they start with."""
-    any_gap = " OR ".join(_is_gap(number, f) for number, p in enumerate(passes) for f in p.fields)
-    wanting = offers.where(any_gap).select(key)
-    needed = [replace(p, rows=p.rows.join(wanting, key, "left_semi")) for p in passes]
+        filled.append(gaps.withColumn("inserted_by", F.lit(p.name)))
+    return union_all(filled).drop("person_id")
+
+
+def _missing_rows(passes: Sequence[Pass], texts: DataFrame, offers: DataFrame, key: str) -> DataFrame:
+    """The rows to insert. Only the few keys that offer several values go back to their records."""
+    undecided = offers.where("array_max(runner_up) IS NOT NULL").select(key).distinct()
+    columns = ", ".join(f"`{cell}`" for cell in texts.columns[1:])
+    all_values = (
+        lookup(texts, undecided, [key], "left_semi")
+        .selectExpr(key, f"posexplode(array({columns})) AS (cell, value)")
+        .where("value IS NOT NULL")
+        .distinct()
+    )
     return (
         _gaps_to_fill(passes, offers, key)
-        .join(incoming_values(needed, key), [key, "sync_pass", "attribute_id"])
-        .selectExpr("owner_id AS person_id", "attribute_id", "value", "sync_pass AS inserted_by")
+        .join(all_values, [key, "cell"], "left")
+        .selectExpr(
+            "owner_id AS person_id", "attribute_id", "coalesce(value, text) AS value", "inserted_by"
+        )
         .distinct()
     )
 
 
 def _apply_updates(rows: DataFrame, passes: Sequence[Pass], number: int) -> DataFrame:
-    fields = [field for field in passes[number].fields if not field.insert_only]
-    if not fields:
-        return rows
-    branches = " ".join(
-        f"WHEN {f.attribute_id} THEN IF(lowest.{_cell(number, f)} <> coalesce(value, ''), "
-        f"lowest.{_cell(number, f)}, runner_up.{_cell(number, f)})"
-        for f in fields
+    cell_by_id = ", ".join(
+        f"{field.attribute_id}L, {'int(NULL)' if field.insert_only else cell}"
+        for cell, field in _cells(passes, number).items()
     )
     inserted_by = F.col("inserted_by")
     exists_by_now = inserted_by.isNull() | inserted_by.isin([p.name for p in passes[:number]])
-    noted = F.concat("updated_by", F.lit([passes[number].name]))
-    new_value = F.when(exists_by_now, F.expr(f"CASE attribute_id {branches} END"))
-    return rows.withColumn("_new", new_value).withColumns(
-        {
-            "value": F.coalesce("_new", "value"),
-            "updated_by": F.coalesce(F.when(F.isnotnull("_new"), noted), "updated_by"),
-        }
+    cell = F.when(exists_by_now, F.expr(f"map({cell_by_id})[attribute_id]"))
+    new_value = F.expr("IF(lowest[_cell] <> coalesce(value, ''), lowest[_cell], runner_up[_cell])")
+    noted = F.when(F.isnotnull("_new"), F.lit([passes[number].name])).otherwise(F.array())
+    return (
+        rows.withColumn("_cell", cell)
+        .withColumn("_new", new_value)
+        .withColumns(
+            {"value": F.coalesce("_new", "value"), "updated_by": F.concat("updated_by", noted)}
+        )
     )
+
+
+def _with_change_record(rows: DataFrame, stamp: Column) -> DataFrame:
+    # Spark cannot push a filter below a generator. Without this one-row generator, a caller's filter
+    # on the record would be rewritten to repeat the nested expressions of all passes many times.
+    outcome = """inline(array(struct(
+        value,
+        IF(size(updated_by) > 0, _stamp, updated_at) AS updated_at,
+        updated_by,
+        IF(inserted_by IS NULL AND size(updated_by) > 0, _stored, NULL) AS old_value,
+        IF(inserted_by IS NULL AND size(updated_by) > 0, updated_at, NULL) AS old_updated_at)))"""
+    stamped = rows.withColumn("_stamp", stamp)
+    return stamped.selectExpr("* EXCEPT (value, updated_at, updated_by)", outcome)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.formats import format_decimal, format_integer, format_percent
-from rollbook.operators.attributes import unfit_figures
+from rollbook.operators.attributes import Field, unfit_figures
 from rollbook.operators.groups import union_all
 from rollbook.operators.joins import lookup, sliced_join
 from rollbook.settings import Fallback
@@ -122,7 +122,7 @@ def of_fallback(rows: DataFrame, fallback: Fallback) -> DataFrame:
     return rows.where(F.col("service_type") == fallback.service_type)
 
 
-def unfit_metrics(metrics: DataFrame, fallback: Fallback) -> DataFrame:
+def unfit_metrics(metrics: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """The ``unfit_figures`` of a fallback's metrics, plus a ``zero_divisor`` per lost rate."""
     undivided = metrics.where("last_day_no = 0 AND counted_days IS NOT NULL")
     zero_divisors = (
@@ -132,10 +132,10 @@ def unfit_metrics(metrics: DataFrame, fallback: Fallback) -> DataFrame:
             "try_cast(counted_days AS DECIMAL(38, 6)) AS figure",
             "'zero_divisor' AS problem",
         )
-        for field in fallback.fields
+        for field in fields
         if field.column in ("attended_share", "absent_share")
     )
-    return union_all([unfit_figures(metrics, [STUDENT], fallback.fields), *zero_divisors])
+    return union_all([unfit_figures(metrics, [STUDENT], fields), *zero_divisors])
 
 
 def _per_reconciled_row(joined: DataFrame) -> DataFrame:

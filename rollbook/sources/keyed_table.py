@@ -31,7 +31,7 @@ class KeyedTable:
         log = self.table.read(version)
         if only is not None:
             log = lookup_null_safe(log, only.distinct(), only.columns, "left_semi")
-        if len((version or self.table.head).folders) > 1:
+        if (version or self.table.head).is_append:
             log = self._latest(log)
         return log.where("_present").drop("_upsert", "_present")
 

@@ -17,7 +17,7 @@ import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rollbook.errors import TableError
@@ -43,6 +43,11 @@ class Version:
     folders: list[str]
     schema: dict
 
+    @property
+    def is_append(self) -> bool:
+        """Whether this version keeps the files of the one before it."""
+        return len(self.folders) > 1
+
 
 class Table:
     """A table as of the moment it was opened, plus what is published through this object.

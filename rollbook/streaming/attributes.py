@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from rollbook.jobs.run import Run, Target
 from rollbook.operators import cleanup
 from rollbook.settings import DEFAULTS, Settings
 from rollbook.sources.inputs import Sources
-from rollbook.streaming.runner import arriving, consume_totals
+from rollbook.streaming.runner import Flow, arriving, consume, upsert_groups
 
 
 def stream_duplicate_audit(
@@ -30,4 +32,7 @@ def stream_duplicate_audit(
             F.expr("(min(value) <> max(value)) IS TRUE AS conflicting"),
         )
     )
-    return consume_totals(run, "duplicate_watch", pairs.where("att_count > 1"), cleanup.PAIR)
+    watch = run.keyed_table("duplicate_watch", cleanup.PAIR)
+    flagged = pairs.where("att_count > 1")
+    consume(run, Flow("duplicate_watch", flagged, partial(upsert_groups, watch)))
+    return watch.read()

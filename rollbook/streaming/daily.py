@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from rollbook.settings import DEFAULTS, Settings
 from rollbook.sources.inputs import Sources
 from rollbook.sources.schemas import STUDENT
 from rollbook.sources.scratch import scratch_space
-from rollbook.streaming.runner import arriving, consume, consume_totals
+from rollbook.streaming.runner import Flow, append_once, arriving, consume, upsert_groups
 
 
 def stream_daily_dedup(
@@ -42,7 +43,8 @@ def stream_daily_dedup(
             unseen = lookup_null_safe(unseen, seen, batch.columns, "left_anti")
         reports.append(unseen, label)
 
-    consume(run, "daily_reports", arriving(run, "daily_absence").drop("loaded_at"), append_unseen)
+    feed = arriving(run, "daily_absence").drop("loaded_at")
+    consume(run, Flow("daily_reports", feed, append_unseen))
     return reports.read()
 
 
@@ -71,18 +73,13 @@ def stream_school_weekly_absence(
         F.expr(f"coalesce(sum(IF({is_late}, NULL, absence)), 0) AS absent_days"),
         F.expr(f"count_if({is_late}) AS late_rows"),
     )
-    late_facts = run.table("late_facts")
-
-    def set_aside(batch: DataFrame, label: str) -> None:
-        if not late_facts.is_at(label):
-            late_facts.append(batch, label)
-
-    result, _ = concurrently(
-        spark,
-        lambda: consume_totals(run, "weekly_absence", totals, keys),
-        lambda: consume(run, "late_facts", rows.where(is_late), set_aside),
+    weekly = run.keyed_table("weekly_absence", keys)
+    consume(
+        run,
+        Flow("weekly_absence", totals, partial(upsert_groups, weekly)),
+        Flow("late_facts", rows.where(is_late), partial(append_once, run.table("late_facts"))),
     )
-    return result
+    return weekly.read()
 
 
 def stream_absence_alerts(
@@ -108,7 +105,8 @@ def stream_absence_alerts(
         absences = ledger.standing_absences(entries.read(), touched)
         alerts.upsert(attendance.threshold_crossings(absences, thresholds), label, cleared=touched)
 
-    consume(run, "absence_alerts", arriving(run, "daily_absence").drop(STUDENT, "school"), revise)
+    feed = arriving(run, "daily_absence").drop(STUDENT, "school")
+    consume(run, Flow("absence_alerts", feed, revise))
     return alerts.read()
 
 
@@ -142,5 +140,5 @@ def stream_fallback_metrics(
                 metrics.upsert(fallback.with_metrics(figures), label)
 
         feed = arriving(run, "daily_absence").drop("school_date", "loaded_at")
-        consume(run, "running_metrics", feed, add)
+        consume(run, Flow("running_metrics", feed, add))
     return metrics.read().select(*FIGURE_KEY, *TEXT_COLUMNS)

@@ -18,8 +18,7 @@ from rollbook.settings import DEFAULTS, Settings
 from rollbook.sources.inputs import Sources
 from rollbook.sources.schemas import STUDENT, SUMMARY_COLUMNS
 from rollbook.sources.scratch import scratch_space
-from rollbook.sources.tables import Table
-from rollbook.streaming.runner import arriving, consume
+from rollbook.streaming.runner import Flow, append_once, arriving, consume
 
 
 def stream_reconcile_students(
@@ -30,7 +29,7 @@ def stream_reconcile_students(
     seen, current = run.table("current_summary_rows"), run.keyed_table("current_summary", [STUDENT])
 
     def refresh(batch: DataFrame, label: str) -> None:
-        added = _remember(batch, label, seen)
+        added = append_once(seen, batch, label)
         touched = added.select(STUDENT).distinct()
         newest = (
             lookup(seen.read(), touched, PER_STUDENT, "left_semi")
@@ -41,7 +40,7 @@ def stream_reconcile_students(
             rows = materialize(lookup(seen.read(), newest, PER_EXTRACT, "left_semi"))
             current.upsert(summary.reconciled(rows, settings.programs, PER_EXTRACT), label, touched)
 
-    consume(run, "current_summary", _usable_rows(run), refresh)
+    consume(run, Flow("current_summary", _usable_rows(run), refresh))
     return current.read().select(*SUMMARY_COLUMNS, "extract_date")
 
 
@@ -60,7 +59,7 @@ def stream_summary_sync(
     people = run.people()
 
     def merge(batch: DataFrame, label: str) -> None:
-        added = _remember(batch, label, seen)
+        added = append_once(seen, batch, label)
         touched = added.select(*PER_EXTRACT).distinct()
         with scratch_space(spark) as materialize:
             nearby = within_range_of(seen.read(), added, "extract_date")
@@ -74,16 +73,10 @@ def stream_summary_sync(
             cleared=lookup(people, students, PER_STUDENT, "left_semi"),
         )
 
-    consume(run, "current_values", _usable_rows(run), merge)
+    consume(run, Flow("current_values", _usable_rows(run), merge))
     return current.read()
 
 
 def _usable_rows(run: Run) -> DataFrame:
     rows = arriving(run, "summary_history").where(F.isnotnull(STUDENT))
     return summary.extract(rows, PER_EXTRACT)
-
-
-def _remember(batch: DataFrame, label: str, seen: Table) -> DataFrame:
-    if not seen.is_at(label):
-        seen.append(batch, label)
-    return seen.read_added()

@@ -1,13 +1,30 @@
-"""Running a stream batch by batch."""
+"""Running streams batch by batch."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from rollbook.functions.text import with_collation
 from rollbook.jobs.run import Run
+from rollbook.sources.keyed_table import KeyedTable
+from rollbook.sources.tables import Table
+
+
+@dataclass(frozen=True)
+class Flow:
+    """A stream and what to do with each of its batches.
+
+    ``handle`` gets the batch and a label that stays the same on a retry. Of an aggregation, a batch
+    holds the groups that changed.
+    """
+
+    name: str
+    rows: DataFrame
+    handle: Callable[[DataFrame, str], object]
 
 
 def arriving(run: Run, name: str) -> DataFrame:
@@ -16,36 +33,41 @@ def arriving(run: Run, name: str) -> DataFrame:
     return with_collation(rows, run.settings.collation)
 
 
-def consume(run: Run, name: str, rows: DataFrame, handle: Callable[[DataFrame, str], None]) -> None:
-    """Call ``handle`` with each batch of ``rows`` and a label that stays the same on a retry.
-
-    Of an aggregation, a batch holds the groups that changed. Progress is kept in the run's folder
-    under ``name``, beside the tables, so that the two cannot be parted by accident.
-    """
-    interval = run.settings.trigger_interval
-    query = (
-        rows.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{run.folder}/checkpoints/{name}")
-        .foreachBatch(lambda batch, number: handle(batch, f"batch {number}"))
-        .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
-        .start()
-    )
+def consume(run: Run, *flows: Flow) -> None:
+    """Run the flows side by side until all have ended. A failure of one stops the others."""
+    queries = []
     try:
-        query.awaitTermination()
+        queries.extend(_start(run, flow) for flow in flows)
+        running = queries
+        while running:
+            running = [query for query in running if not query.awaitTermination(1)]
     finally:
-        query.stop()
+        for query in queries:
+            query.stop()
+
+
+def append_once(table: Table, batch: DataFrame, label: str) -> DataFrame:
+    """Append a batch unless an earlier attempt has, and return its stored rows."""
+    if not table.is_at(label):
+        table.append(batch, label)
+    return table.read_added()
 
 
-def consume_totals(run: Run, name: str, totals: DataFrame, keys: list[str]) -> DataFrame:
-    """Keep a streaming aggregation in the table ``name`` and return that table."""
-    result = run.keyed_table(name, keys)
+def upsert_groups(table: KeyedTable, changed: DataFrame, label: str) -> None:
+    """Store the changed groups of a streaming aggregation."""
+    if table.table.is_at(label):
+        # The rows are already stored, but Spark's state advances only if they are computed.
+        changed.write.format("noop").mode("append").save()
+    else:
+        table.upsert(changed, label)
 
-    def store(changed: DataFrame, label: str) -> None:
-        if result.table.is_at(label):
-            # The rows are already stored, but Spark's state advances only if they are computed.
-            changed.write.format("noop").mode("append").save()
-        else:
-            result.upsert(changed, label)
 
-    consume(run, name, totals, store)
-    return result.read()
+def _start(run: Run, flow: Flow) -> StreamingQuery:
+    interval = run.settings.trigger_interval
+    return (
+        flow.rows.writeStream.outputMode("update")
+        .option("checkpointLocation", f"{run.folder}/checkpoints/{flow.name}")
+        .foreachBatch(lambda batch, number: flow.handle(batch, f"batch {number}"))
+        .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
+        .start()
+    )
