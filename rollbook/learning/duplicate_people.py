@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 
 from rollbook.jobs.run import Run, Target
 from rollbook.learning.models import fit_probability, with_features
-from rollbook.operators.groups import first_per_key, top_per_key
+from rollbook.operators.groups import first_per_key, top_per_key, union_all
 from rollbook.operators.joins import lookup
 from rollbook.operators.near_text import within_one_edit
 from rollbook.plans.identity import person_groups, with_name_keys
 from rollbook.plans.people import with_identity
+from rollbook.session import concurrently
 from rollbook.settings import DEFAULTS, Settings
 from rollbook.sources import scratch
 from rollbook.sources.inputs import Sources
@@ -35,6 +36,7 @@ FEATURES = [
     "own.cohort.is_enrolled AND other.cohort.is_enrolled",
     "own.cohort.is_enrolled OR other.cohort.is_enrolled",
     "own.cohort.is_attending AND other.cohort.is_attending",
+    "NOT (own.cohort.is_student AND other.cohort.is_student)",
     "ln(own.last_names_with_first)",
     "ln(greatest(own.first_names_with_last, other.first_names_with_last))",
 ]
@@ -69,19 +71,22 @@ def name_records(
 ) -> DataFrame:
     """One row per person and spelling of their name, with its ``cohort`` and their ``group_id``.
 
-    Only names that a person owns are used, since a borrowed identity would give a tie away.
+    Only names that a person owns are used, since a borrowed identity would give a tie away. A
+    record with neither a number nor an enrollment is not taken for a student's: most are adults.
     """
     current = with_name_keys(with_identity(person, person_identity).where("owner_id = person_id"))
     enrolled = enrollment.groupBy("person_id").agg(F.expr("bool_or(end_date IS NULL) AS is_open"))
     cohort = """struct(
         first_key, last_key,
         (current_name <> struct(first_key, last_key)) IS TRUE AS is_former,
+        is_open IS NOT NULL OR student_number IS NOT NULL AS is_student,
         is_open IS NOT NULL AS is_enrolled,
         is_open IS TRUE AS is_attending) AS cohort"""
-    traits = groups.join(enrolled, "person_id", "left").join(
-        current.selectExpr("person_id", "struct(first_key, last_key) AS current_name"),
-        "person_id",
-        "left",
+    current_names = current.selectExpr("person_id", "struct(first_key, last_key) AS current_name")
+    traits = (
+        person.join(groups, "person_id")
+        .join(enrolled, "person_id", "left")
+        .join(current_names, "person_id", "left")
     )
     names = with_name_keys(person_identity).where("first_key <> '' AND last_key <> ''")
     named = lookup(names.select("person_id", *SPELLING).distinct(), traits, ["person_id"])
@@ -99,8 +104,7 @@ def suggest_duplicates(
     )
     pairs = materialize(_cohort_pairs(materialize(_cohorts(members))))
     examples = materialize(_examples(pairs, members, records))
-    model = fit_probability(with_features(examples, FEATURES), len(FEATURES))
-    scored = model.transform(with_features(pairs, FEATURES)).selectExpr(
+    scored = _cross_fitted(pairs, examples).selectExpr(
         "own.cohort",
         "other.cohort.last_key AS match_last_name",
         "prediction AS probability",
@@ -118,6 +122,22 @@ def suggest_duplicates(
     )
 
 
+def _cross_fitted(pairs: DataFrame, examples: DataFrame) -> DataFrame:
+    """Score each half of the names by a model of the other half.
+
+    An undiscovered double is among the examples as two different people, and a model that had seen
+    it could learn to explain it away.
+    """
+    half = "pmod(hash(own.cohort.first_key, least(own.cohort.last_key, other.cohort.last_key)), 2)"
+    examples, pairs = with_features(examples, FEATURES), with_features(pairs, FEATURES)
+
+    def score(number: int) -> DataFrame:
+        model = fit_probability(examples.where(f"{half} <> {number}"), len(FEATURES))
+        return model.transform(pairs.where(f"{half} = {number}"))
+
+    return union_all(concurrently(pairs.sparkSession, lambda: score(0), lambda: score(1)))
+
+
 def _cohorts(members: DataFrame) -> DataFrame:
     """Each cohort's size, how common its names are, and ``delegates`` from two of its groups.
 
@@ -139,7 +159,7 @@ def _cohorts(members: DataFrame) -> DataFrame:
 
 
 def _cohort_pairs(cohorts: DataFrame) -> DataFrame:
-    """The ordered pairs of cohorts with nearly equal names. A spelling has six cohorts at most."""
+    """The ordered pairs of cohorts with nearly equal names. A spelling has eight cohorts at most."""
     packed = cohorts.select(*SPELLING, F.struct(*cohorts.drop(*SPELLING).columns).alias("own"))
     return (
         within_one_edit(cohorts, cohorts, ["first_key"], "last_key")

@@ -11,6 +11,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from rollbook.catalog import Job
@@ -69,3 +70,15 @@ def executed_plan(rows: DataFrame) -> str:
     """Run ``rows`` and return the plan that adaptive execution ended with."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def hide_new_ids(table: DataFrame) -> DataFrame:
+    """Turn the flag ``inserted`` into a null id, which is how the SQL shows new rows."""
+    return table.withColumn("custom_id", F.expr("IF(inserted, NULL, custom_id)")).drop("inserted")
+
+
+def assert_new_ids(rows: DataFrame, folder: Path) -> None:
+    """The ids of ``rows`` must differ and lie above all that the attribute table started with."""
+    ids = [row.custom_id for row in rows.collect()]
+    [(highest,)] = duck(folder).sql("SELECT max(custom_id) FROM attribute_value").fetchall()
+    assert len(set(ids)) == len(ids) and min(ids) > highest
