@@ -171,7 +171,10 @@ def _cohort_pairs(cohorts: DataFrame) -> DataFrame:
 
 
 def _examples(pairs: DataFrame, members: DataFrame, records: DataFrame) -> DataFrame:
-    """Per pair of cohorts: its pairs of people as ``weight``, and the share tied as ``label``."""
+    """One example per pair of cohorts, labelled with the share of its pairs of people that are tied.
+
+    All examples weigh the same. Weighted by pairs, one crowded name would outvote all others.
+    """
     pair = ["own_cohort", "other_cohort"]
     keyed = pairs.selectExpr("*", "own.cohort AS own_cohort", "other.cohort AS other_cohort")
 
@@ -189,7 +192,7 @@ def _examples(pairs: DataFrame, members: DataFrame, records: DataFrame) -> DataF
         keyed.join(same_group, pair, "left")
         .join(same_person, pair, "left")
         .fillna(0, ["same_group", "same_person"])
-        .withColumn("weight", F.expr("double(own.size) * other.size - same_person"))
-        .where("weight > 0")
-        .withColumn("label", F.expr("(same_group - same_person) / weight"))
+        .withColumn("pairs", F.expr("double(own.size) * other.size - same_person"))
+        .where("pairs > 0")
+        .selectExpr(*pairs.columns, "(same_group - same_person) / pairs AS label", "1D AS weight")
     )
