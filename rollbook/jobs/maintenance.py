@@ -14,6 +14,9 @@ from rollbook.settings import DEFAULTS, Settings
 from rollbook.sources.inputs import Sources
 from rollbook.sources.schemas import NAMES, STORE_COLUMNS
 
+# The row id comes last so that a pair with very many rows is spread over several files.
+_REPORT_ORDER = ["person_id", "attribute_id", "custom_id"]
+
 
 def audit_duplicate_attributes(
     spark: SparkSession, sources: Sources, target: Target = None, settings: Settings = DEFAULTS
@@ -32,7 +35,7 @@ def duplicate_attribute_details(
     that the current identity names, by which the cleanup matches copies.
     """
     run = Run(spark, sources, target, settings)
-    report = run.stage("duplicate_details", _duplicates(run).orderBy(cleanup.PAIR))
+    report = run.stage("duplicate_details", _duplicates(run).orderBy(_REPORT_ORDER))
     return report.selectExpr(
         "owner_id AS person_id", *NAMES, "custom_id", "attribute", "value", "att_count"
     )
@@ -82,7 +85,7 @@ def clean_attribute_store(
     run.inputs.check("attribute_def", "person", "person_identity")
     store, scope = run.store(), run.attribute_scope()
     audit = run.stage("duplicate_audit", cleanup.audit_duplicates(store, scope))
-    details = run.stage("duplicate_details", _duplicates(run, audit).orderBy(cleanup.PAIR))
+    details = run.stage("duplicate_details", _duplicates(run, audit).orderBy(_REPORT_ORDER))
     return _publish(run, cleanup.clean(store, scope, details))
 
 

@@ -28,8 +28,10 @@ def find_conflicts(
 ) -> DataFrame:
     """Write the report ``conflicts``: all rows of students who have several, ordered by name."""
     run = Run(spark, sources, target, settings)
-    rows = conflicts.find_conflicts(run.extracted(), PER_STUDENT)
-    return run.stage("conflicts", rows.orderBy(NAMES))
+    # Ties go by input split, so that even a crowd of exact copies is spread over several files.
+    rows = run.extracted().withColumn("split", F.spark_partition_id())
+    report = conflicts.find_conflicts(rows, PER_STUDENT).orderBy(*NAMES, "split").drop("split")
+    return run.stage("conflicts", report)
 
 
 def drop_conflicts(

@@ -1,7 +1,7 @@
 """Joins that stay parallel when one key holds a large share of the rows.
 
-Nothing here forces a broadcast. Spark broadcasts a side only if its size is under the session's
-threshold, and shuffles otherwise.
+The only forced broadcast is a list of at most ``MAX_SALTED_KEYS`` keys. Otherwise Spark broadcasts
+a side if its size is under the session's threshold, and shuffles if it is not.
 """
 
 from __future__ import annotations
@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ROWS_PER_SLICE = 512
+ROWS_PER_SALT = 1_000
+MAX_SALTS = 20_000
+MAX_SALTED_KEYS = 1_000
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -33,6 +36,30 @@ def lookup_null_safe(
     return rows.withColumn("_key", F.struct(*keys)).join(keyed_table, "_key", how).drop("_key")
 
 
+def salted_lookup(rows: DataFrame, table: DataFrame, key: str, row_count: str) -> DataFrame:
+    """Left-join ``rows`` to a ``table`` of one row per key, which knows each key's ``row_count``.
+
+    Adaptive execution judges skew by compressed bytes and so underrates a crowd of similar rows.
+    With the counts at hand, the rows of the most crowded keys are dealt out by a hash of their
+    content instead, and those keys' rows of ``table`` are copied to every salt.
+
+    The join always sorts and merges, so it spills safely however wide ``table`` is.
+    """
+    crowded = F.broadcast(
+        table.where(f"`{row_count}` > {ROWS_PER_SALT}")
+        .selectExpr(key, f"least(ceil(`{row_count}` / {ROWS_PER_SALT}), {MAX_SALTS}) AS _salts")
+        .orderBy(F.desc("_salts"), key)
+        .limit(MAX_SALTED_KEYS)
+    )
+    salted = rows.join(crowded, key, "left").withColumn(
+        "_salt", F.pmod(F.xxhash64(*rows.columns), F.expr("coalesce(_salts, 1)"))
+    )
+    copies = table.join(crowded, key, "left").withColumn(
+        "_salt", F.expr("explode(sequence(0, coalesce(_salts, 1) - 1))")
+    )
+    return salted.join(copies.hint("merge"), [key, "_salt"], "left").drop("_salt", "_salts")
+
+
 def sliced_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join for results that are by definition many-to-many within a key.
 

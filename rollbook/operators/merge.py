@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from rollbook.operators.attributes import Field, format_fields, unpivot_fields
 from rollbook.operators.groups import two_lowest, union_all
-from rollbook.operators.joins import lookup
+from rollbook.operators.joins import lookup, salted_lookup
 from rollbook.operators.row_ids import with_ids
 from rollbook.sources import scratch
 
@@ -73,12 +73,12 @@ def merge_attributes(
     what a changed stored row had before.
     """
     texts = _side_by_side(passes, key)
-    offers = lookup(
-        people.select(key, "person_id", "owner_id"), two_lowest(texts, key, texts.columns[1:]), [key]
+    choices = two_lowest(texts, key, texts.columns[1:])
+    offers = materialize(
+        lookup(people.select(key, "person_id", "owner_id"), choices, [key]).join(
+            _holdings(store, passes), "person_id", "left"
+        )
     )
-    if insert:
-        offers = offers.join(_held_attributes(store, passes), "person_id", "left")
-    offers = materialize(offers)
 
     rows = store.selectExpr("*", "CAST(NULL AS STRING) AS inserted_by")
     if insert:
@@ -90,13 +90,9 @@ def merge_attributes(
 
     rows = rows.selectExpr("*", "value AS _stored", "CAST(array() AS ARRAY<STRING>) AS updated_by")
     if update:
-        # Offers are far wider in memory than on disk, so they are never broadcast. Sorting also
-        # leaves the table clustered by person, which the next run's aggregates profit from.
-        choices = offers.select("person_id", "lowest", "runner_up").hint("merge")
-        rows = rows.join(choices, "person_id", "left")
+        rows = salted_lookup(rows, offers, "person_id", "stored_rows")
         for number in range(len(passes)):
             rows = _apply_updates(rows, passes, number)
-
     return _with_change_record(rows, stamp).select(*store.columns, *RECORD_COLUMNS)
 
 
@@ -114,11 +110,13 @@ def _side_by_side(passes: Sequence[Pass], key: str) -> DataFrame:
     )
 
 
-def _held_attributes(store: DataFrame, passes: Sequence[Pass]) -> DataFrame:
-    """Per person, the array ``held``: for each cell, whether they have a row of its attribute."""
+def _holdings(store: DataFrame, passes: Sequence[Pass]) -> DataFrame:
+    """Per person, the number of ``stored_rows`` and whether each cell's attribute is ``held``."""
     ids = [field.attribute_id for p in passes for field in p.fields]
     flags = ", ".join(f"bool_or(attribute_id = {attribute_id})" for attribute_id in ids)
-    return store.groupBy("person_id").agg(F.expr(f"array({flags}) AS held"))
+    return store.groupBy("person_id").agg(
+        F.expr("count(*) AS stored_rows"), F.expr(f"array({flags}) AS held")
+    )
 
 
 def _gaps_to_fill(passes: Sequence[Pass], offers: DataFrame, key: str) -> DataFrame:

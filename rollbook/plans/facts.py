@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.functions.ordering import nulls_last
 from rollbook.operators.groups import first_per_key
 
 ATTENDEE = ["person_id", "calendar_id"]
@@ -20,6 +23,11 @@ _REQUIREMENTS = {
 }
 _IS_VALID = " AND ".join(_REQUIREMENTS.values())
 
+# Which version of a day stands. The texts only settle ties between equal figures, so they can be
+# left out without any figure changing.
+_HIGHEST_WINS = ["loaded_at", "absence"]
+_THEN_LOWEST_WINS = ["school_date", "student_number", "school"]
+
 
 def valid_rows(daily: DataFrame) -> DataFrame:
     return daily.where(_IS_VALID)
@@ -31,21 +39,26 @@ def invalid_rows(daily: DataFrame) -> DataFrame:
     return daily.where(f"({_IS_VALID}) IS NOT TRUE").selectExpr("*", f"CASE {faults} END AS reason")
 
 
-def precedence(columns: list[str]) -> list:
-    """The order of a day's versions, winner first: the last loaded, with ties settled by content.
-
-    The texts only settle ties between rows of equal figures, so they may be absent from
-    ``columns`` without any figure changing.
-    """
-    texts = [F.asc_nulls_last(name) for name in ("student_number", "school") if name in columns]
-    return [F.desc("loaded_at"), F.desc("absence"), F.asc("school_date"), *texts]
-
-
 def standing_facts(daily: DataFrame) -> DataFrame:
     """The winning version of each day. An invalid row never displaces a valid one."""
-    return first_per_key(valid_rows(daily), FACT_KEY, precedence(daily.columns))
+    order = [*map(F.desc, _HIGHEST_WINS), *map(F.asc_nulls_last, _tie_breakers(daily.columns))]
+    return first_per_key(valid_rows(daily), FACT_KEY, order)
 
 
 def standing_figures(daily: DataFrame) -> DataFrame:
     """``standing_facts`` without the text columns, which are then neither read nor shuffled."""
     return standing_facts(daily.drop("student_number", "school"))
+
+
+def displaces(new: str, old: str, columns: Sequence[str]) -> Column:
+    """Whether the version in the struct ``new`` strictly wins over that in the struct ``old``."""
+
+    def merit(own: str, rival: str) -> Column:
+        highest = (f"{own}.{name}" for name in _HIGHEST_WINS)
+        return nulls_last(*highest, *(f"{rival}.{name}" for name in _tie_breakers(columns)))
+
+    return merit(new, old) > merit(old, new)
+
+
+def _tie_breakers(columns: Sequence[str]) -> list[str]:
+    return [name for name in _THEN_LOWEST_WINS if name in columns]

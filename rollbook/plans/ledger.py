@@ -7,12 +7,12 @@ feed, and the entries of one delivery alone tell how each total moves.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.operators.groups import top_per_key
 from rollbook.operators.joins import lookup
-from rollbook.plans.facts import ATTENDEE, FACT_KEY, precedence, standing_facts, standing_figures
+from rollbook.plans.facts import ATTENDEE, FACT_KEY, displaces, standing_facts, standing_figures
+from rollbook.sources.schemas import DAYS
 
 _MOVES_ABSENCE = "absence > 0 OR replaced_absence > 0"
 
@@ -21,18 +21,14 @@ def new_entries(delivery: DataFrame, ledger: DataFrame | None) -> DataFrame:
     """The entries that a delivery adds: its new days, and its corrections that win."""
     arrivals = standing_facts(delivery)
     if ledger is None:
-        return arrivals.withColumn("replaced_absence", F.expr("IF(false, absence, NULL)"))
-    known = ledger.drop("replaced_absence").join(arrivals, FACT_KEY, "left_semi")
-    versions = known.withColumn("is_new", F.lit(False)).unionByName(
-        arrivals.withColumn("is_new", F.lit(True))
-    )
-    order = [*precedence(delivery.columns), "is_new"]
-    runner_up = F.lead("absence").over(Window.partitionBy(FACT_KEY).orderBy("place"))
+        return arrivals.withColumn("replaced_absence", F.lit(None).cast(DAYS))
+    version = F.struct(*delivery.columns)
+    standing = standing_facts(ledger).select(*FACT_KEY, version.alias("old"))
     return (
-        top_per_key(versions, FACT_KEY, order, 2, "place")
-        .withColumn("replaced_absence", runner_up)
-        .where("place = 1 AND is_new")
-        .select(*delivery.columns, "replaced_absence")
+        arrivals.join(standing, FACT_KEY, "left")
+        .withColumn("new", version)
+        .where(F.isnull("old") | displaces("new", "old", delivery.columns))
+        .selectExpr(*delivery.columns, "old.absence AS replaced_absence")
     )
 
 
