@@ -20,7 +20,7 @@ from rollbook.functions.text import EXACT, IGNORE_CASE
 from rollbook.session import build_session
 from rollbook.settings import DEFAULTS, Settings
 from rollbook.sources.database import DatabaseTable
-from rollbook.sources.inputs import Location, locations_in
+from rollbook.sources.inputs import CatalogTable, Location, locations_in
 from rollbook.sources.tables import Table
 
 log = logging.getLogger("rollbook")
@@ -78,8 +78,7 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
             name, parents=[shared], help=about.splitlines()[0], description=about
         )
         for option, default in _options(job).items():
-            flag = f"--{option.replace('_', '-')}"
-            command.add_argument(flag, default=default, help=f"default: {default}", **_like(default))
+            _add_option(command, f"--{option.replace('_', '-')}", default)
     return parser
 
 
@@ -89,10 +88,12 @@ def _options(job: Job) -> dict[str, Any]:
     return {name: default for name, default in defaults.items() if _reader(default)}
 
 
-def _like(default: Any) -> dict[str, Any]:
+def _add_option(command: argparse.ArgumentParser, flag: str, default: Any) -> None:
     if isinstance(default, bool):
-        return {"action": argparse.BooleanOptionalAction}
-    return {"type": _reader(default), "nargs": "+" if isinstance(default, tuple) else None}
+        kind = {"action": argparse.BooleanOptionalAction}
+    else:
+        kind = {"type": _reader(default), "nargs": "+" if isinstance(default, tuple) else None}
+    command.add_argument(flag, default=default, help=f"default: {default}", **kind)
 
 
 def _reader(example: Any) -> Callable[[str], Any] | None:
@@ -106,5 +107,7 @@ def _reader(example: Any) -> Callable[[str], Any] | None:
 def _locations(args: argparse.Namespace) -> dict[str, Location]:
     locations = locations_in(args.sources) if args.sources else {}
     for name, place in json.loads(args.locations.read_text() if args.locations else "{}").items():
-        locations[name] = place if isinstance(place, str) else DatabaseTable(**place)
+        if isinstance(place, dict):
+            place = DatabaseTable(**place) if "url" in place else CatalogTable(**place)
+        locations[name] = place
     return locations

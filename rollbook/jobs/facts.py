@@ -23,7 +23,7 @@ from rollbook.sources.tables import Table, Version
 def land_daily_facts(
     spark: SparkSession, sources: Sources, target: Target = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Write the latest valid version of each day to ``daily_facts``; ``quarantine`` invalid rows."""
+    """Write each day's latest valid version to ``daily_facts``; ``quarantine`` invalid rows."""
     run = Run(spark, sources, target, settings)
     feed = run.read("daily_absence")
     landed, _ = concurrently(

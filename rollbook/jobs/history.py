@@ -8,18 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.clock import audit_stamp
-from rollbook.functions.text import EXACT, with_collation
 from rollbook.jobs.run import Run, Target
 from rollbook.jobs.sync_steps import SUMMARY_PASS
+from rollbook.operators.attributes import unfit_figures
 from rollbook.operators.merge import Pass, merge_attributes
 from rollbook.operators.row_ids import next_id
 from rollbook.plans import history, summary
 from rollbook.plans.summary import PER_EXTRACT
+from rollbook.session import concurrently
 from rollbook.settings import DEFAULTS, Settings
 from rollbook.sources.inputs import Sources
 from rollbook.sources.schemas import STORE_COLUMNS, STUDENT
 from rollbook.sources.scratch import scratch_space
 
+_LABEL = "replay of extract "
+
 
 def summary_extract_changes(
     spark: SparkSession, sources: Sources, target: Target = None, settings: Settings = DEFAULTS
@@ -57,40 +60,42 @@ def replay_summary_extracts(
     """
     run = Run(spark, sources, target, settings)
     table = run.open_store()
-    applied = [v for v in table.history() if (v.label or "").startswith(_LABEL)]
+    applied = [version for version in table.history() if (version.label or "").startswith(_LABEL)]
     extracts = run.read("summary_history")
     if applied:
         last_applied = date.fromisoformat(applied[0].label.removeprefix(_LABEL))
         extracts = extracts.where(F.col("extract_date") > last_applied)
-    before = table.version(applied[-1].number - 1) if applied else table.head
+    start = table.version(applied[-1].number - 1) if applied else table.head
+    first_new_id = next_id(table.read(start), "custom_id")
 
     _merge_in_order(run, extracts, time_of_day)
-
-    shown_id = F.when(F.col("custom_id") < next_id(table.read(before), "custom_id"), F.col("custom_id"))
+    shown_id = F.expr(f"IF(custom_id < {first_new_id}, custom_id, NULL)")
     return table.read().withColumn("custom_id", shown_id).select(STORE_COLUMNS)
 
 
-_LABEL = "replay of extract "
-
-
 def _merge_in_order(run: Run, extracts: DataFrame, time_of_day: time) -> None:
-    days = sorted(row.extract_date for row in extracts.select("extract_date").distinct().collect())
+    settings = run.settings
+    # Only the merges depend on each other, so all extracts are reconciled in one go.
+    rows = summary.condensed(summary.extract(extracts, PER_EXTRACT), settings.programs, PER_EXTRACT)
     with scratch_space(run.spark) as materialize:
-        # Only the merges depend on each other, so all extracts are reconciled in one go.
-        rows = summary.extract(extracts, PER_EXTRACT)
-        reconciled = summary.condensed(rows, run.settings.programs, PER_EXTRACT)
-        reconciled = materialize(reconciled.sortWithinPartitions("extract_date"))
-        people = materialize(run.people())
-        for day in days:
+        reconciled, people, district_id, days = concurrently(
+            run.spark,
+            lambda: materialize(rows.sortWithinPartitions("extract_date")),
+            lambda: materialize(run.people()),
+            run.district_id,
+            extracts.select("extract_date").distinct().collect,
+        )
+        run.report_unfit(unfit_figures(reconciled, PER_EXTRACT, settings.summary_fields))
+        for (day,) in sorted(days):
             extract = reconciled.where(F.col("extract_date") == day)
             merged = merge_attributes(
                 run.store(),
-                [Pass(SUMMARY_PASS, extract, run.settings.letter_fields)],
+                [Pass(SUMMARY_PASS, extract, settings.letter_fields)],
                 people,
                 STUDENT,
                 stamp=audit_stamp(datetime.combine(day, time_of_day)),
-                district_id=run.district_id(),
+                district_id=district_id,
                 first_id=next_id(run.store(), "custom_id"),
                 materialize=materialize,
             )
-            run.store_table.replace(with_collation(merged, EXACT), f"{_LABEL}{day.isoformat()}")
+            run.publish_store(merged, f"{_LABEL}{day.isoformat()}")

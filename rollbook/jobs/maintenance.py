@@ -7,7 +7,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.functions.text import EXACT, with_collation
 from rollbook.jobs.run import Run, Target
 from rollbook.operators import cleanup
 from rollbook.settings import DEFAULTS, Settings
@@ -94,6 +93,4 @@ def _duplicates(run: Run, audit: DataFrame | None = None) -> DataFrame:
 
 
 def _publish(run: Run, rows: DataFrame) -> DataFrame:
-    table = run.open_store()
-    table.replace(with_collation(rows.select(STORE_COLUMNS), EXACT), run.label("cleanup"))
-    return table.read()
+    return run.publish_store(rows.select(STORE_COLUMNS), run.label("cleanup"))

@@ -6,7 +6,7 @@ from rollbook.jobs.summary_sql import PEOPLE_STEPS
 
 
 def cleanup_steps(store: str) -> str:
-    """Judge every row of the table ``store``. Needs ``PEOPLE_STEPS``."""
+    """Give the cleanup's ``reason`` for each row of ``store``. Needs ``PEOPLE_STEPS``."""
     return f"""
 described AS (
     SELECT stored.*, name AS attribute, owner_id, last_name, first_name,

@@ -42,8 +42,8 @@ def sync_attendance_restart(
     first = Run(spark, sources, target, settings)
     with suppress(_Interrupted):
         Sync(first, on_pass_staged=stop_after_summary).publish()
-    Sync(Run(spark, sources, first.folder, settings), resume=True).publish()
-    published = Sync(Run(spark, sources, first.folder, settings)).publish()
+    Sync(Run(spark, sources, first.folder, first.settings), resume=True).publish()
+    published = Sync(Run(spark, sources, first.folder, first.settings)).publish()
     return published.selectExpr(*STORE_COLUMNS, "inserted_by IS NOT NULL AS inserted")
 
 
@@ -103,4 +103,4 @@ def rollback_sync(
     """Rehearse a rollback: publish a sync, then undo it for some attributes."""
     run = Run(spark, sources, target, settings)
     Sync(run).publish()
-    return undo_last_sync(spark, {}, run.folder, settings, attribute_ids=attribute_ids)
+    return undo_last_sync(spark, {}, run.folder, run.settings, attribute_ids=attribute_ids)

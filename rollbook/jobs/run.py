@@ -4,16 +4,19 @@ from __future__ import annotations
 
 import os
 from collections.abc import Sequence
+from dataclasses import replace
+from datetime import datetime
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from rollbook.errors import DataError
-from rollbook.functions.text import with_collation
+from rollbook.functions.clock import audit_stamp
+from rollbook.functions.text import EXACT, with_collation
 from rollbook.operators.cleanup import attribute_group
 from rollbook.plans import facts, people, summary
 from rollbook.session import apply_defaults
-from rollbook.settings import Settings
+from rollbook.settings import TRIAL_TIME, Settings
 from rollbook.sources.inputs import Inputs, Sources
 from rollbook.sources.keyed_table import KeyedTable
 from rollbook.sources.schemas import STORE_COLUMNS
@@ -26,16 +29,22 @@ STORE = "attribute_value"
 
 
 class Run:
+    """One call of a job. Opening it reads and writes nothing."""
+
     def __init__(self, spark: SparkSession, sources: Sources, target: Target, settings: Settings):
         self.spark = apply_defaults(spark)
         self.inputs = Inputs(spark, sources)
-        self.settings = settings
+        run_time = settings.run_time or (datetime.now() if target else TRIAL_TIME)
+        self.settings = replace(settings, run_time=run_time)
         self.folder = os.fspath(target).rstrip("/") if target else new_location(spark)
 
     def label(self, job: str) -> str:
         """The name under which this run of ``job`` is recorded as done."""
         return f"{job} at {self.settings.run_time.isoformat()}"
 
+    def stamp(self) -> Column:
+        return audit_stamp(self.settings.run_time)
+
     def read(self, name: str) -> DataFrame:
         """An input, with its text compared as the settings say."""
         return with_collation(self.inputs.read(name), self.settings.collation)
@@ -88,6 +97,11 @@ class Run:
                 table.replace(rows)
         return table
 
+    def publish_store(self, rows: DataFrame, label: str) -> DataFrame:
+        """Publish ``rows`` as the whole attribute table and return them, read back."""
+        table = self.open_store()
+        return table.read(table.replace(with_collation(rows, EXACT), label))
+
     def district_id(self) -> int | None:
         """The district that new rows belong to."""
         rows = self.inputs.read("district").take(2)

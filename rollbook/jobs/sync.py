@@ -9,12 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.functions.clock import audit_stamp
-from rollbook.functions.text import EXACT, IGNORE_CASE, folded, with_collation
+from rollbook.functions.text import IGNORE_CASE, folded
 from rollbook.jobs.run import Run, Target
 from rollbook.jobs.sync_steps import Sync, clean_merged, without_new_ids
 from rollbook.operators.attributes import Field
@@ -24,7 +24,7 @@ from rollbook.plans.enrollment import home_enrollment
 from rollbook.settings import DEFAULTS, ENROLLMENT_FIELDS, Settings
 from rollbook.sources.inputs import Sources
 from rollbook.sources.schemas import STORE_COLUMNS
-from rollbook.sources.scratch import Materialize, scratch_space
+from rollbook.sources.scratch import scratch_space
 
 
 def sync_attendance(
@@ -107,11 +107,7 @@ def sync_then_clean(
 ) -> DataFrame:
     """Run the sync and then the cleanup as one nightly job that publishes once."""
     run = Run(spark, sources, target, settings)
-
-    def clean(merged: DataFrame, materialize: Materialize) -> DataFrame:
-        return clean_merged(run, materialize(merged))
-
-    return without_new_ids(Sync(run, "sync and cleanup").publish(finish=clean))
+    return without_new_ids(Sync(run, "sync and cleanup").publish(partial(clean_merged, run)))
 
 
 def sync_enrollment_attributes(
@@ -131,7 +127,6 @@ def sync_enrollment_attributes(
     run = Run(spark, sources, target, settings)
     if records is None:
         records = home_enrollment(run.read("enrollment"), settings.primary.service_type)
-    table = run.open_store()
     with scratch_space(spark) as materialize:
         keyed = materialize(records.withColumn("record_key", F.col("person_id")))
         merged = merge_attributes(
@@ -139,11 +134,11 @@ def sync_enrollment_attributes(
             [Pass("enrollment", keyed, fields)],
             keyed.selectExpr("record_key", "person_id", "person_id AS owner_id").distinct(),
             "record_key",
-            stamp=audit_stamp(settings.run_time),
+            stamp=run.stamp(),
             district_id=run.district_id(),
             first_id=next_id(run.store(), "custom_id"),
             materialize=materialize,
         )
-        table.replace(with_collation(merged, EXACT), run.label("enrollment sync"))
+        table = run.publish_store(merged, run.label("enrollment sync"))
     mapped = F.col("attribute_id").isin([field.attribute_id for field in fields])
-    return without_new_ids(table.read().where(mapped))
+    return without_new_ids(table.where(mapped))

@@ -79,7 +79,7 @@ def stale_attributes(
         incoming_values(dry_passes(run), STUDENT),
         run.people(),
         [field.attribute_id for field in settings.summary_fields],
-        settings.run_time.date(),
+        run.settings.run_time.date(),
     )
 
 

@@ -43,7 +43,7 @@ offers AS (
 
 
 def pass_steps(before: str, after: str, sync_pass: str, stamp: str = STAMP) -> str:
-    """Make the table ``after`` from ``before`` by the ``offers`` of one pass. 4132 is only added."""
+    """Make ``after`` from ``before`` by the ``offers`` of one pass. 4132 is only added."""
     return f"""
 {after}_choices AS (
     SELECT *, (SELECT min(value) FROM offers

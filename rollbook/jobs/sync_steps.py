@@ -8,7 +8,6 @@ from collections.abc import Callable, Iterator, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.clock import audit_stamp
 from rollbook.functions.text import EXACT, with_collation
 from rollbook.jobs.run import Run
 from rollbook.operators import cleanup
@@ -75,7 +74,7 @@ def dry_merge(run: Run, passes: Sequence[Pass], first_id: int | None = None) ->
         passes,
         run.people(),
         STUDENT,
-        stamp=audit_stamp(run.settings.run_time),
+        stamp=run.stamp(),
         district_id=run.district_id(),
         first_id=first_id,
     )
@@ -131,9 +130,7 @@ class Sync:
         self._resume = resume
         self._on_pass_staged = on_pass_staged
 
-    def publish(
-        self, finish: Callable[[DataFrame, scratch.Materialize], DataFrame] | None = None
-    ) -> DataFrame:
+    def publish(self, finish: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """Publish the merge in one step and return the written rows with their change record.
 
         Those are the whole table, or just the appended rows if the sync only inserts. ``finish``
@@ -145,12 +142,12 @@ class Sync:
             return table.read_added(done)
         with scratch.scratch_space(self._run.spark) as materialize:
             rows = self.merged(materialize)
-            rows = with_collation(finish(rows, materialize) if finish else rows, EXACT)
+            if finish:
+                rows = finish(materialize(rows))
             if self._update:
-                table.replace(rows, self.label)
-            else:
-                table.append(rows.where("inserted_by IS NOT NULL"), self.label)
-        return table.read_added()
+                return self._run.publish_store(rows, self.label)
+            added = with_collation(rows.where("inserted_by IS NOT NULL"), EXACT)
+            return table.read_added(table.append(added, self.label))
 
     def merged(self, materialize: scratch.Materialize) -> DataFrame:
         """Check the inputs, stage the passes and return the merged table, not yet written."""
@@ -174,7 +171,7 @@ class Sync:
                 passes,
                 run.people(),
                 STUDENT,
-                stamp=audit_stamp(run.settings.run_time),
+                stamp=run.stamp(),
                 district_id=district_id,
                 first_id=first_id,
                 update=self._update,

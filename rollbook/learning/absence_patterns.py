@@ -33,7 +33,7 @@ def cluster_absence_patterns(
     min_facts: int = 10,
     seed: int = 0,
 ) -> DataFrame:
-    """Group students by long weekends, midweek days and part days missed, to fit letters to each."""
+    """Group students by how they miss school, so that each group can get a fitting letter."""
     run = Run(spark, sources, target, settings)
     profiles = run.stage("absence_profiles", absence_profiles(run.facts(), min_facts))
     return cluster(profiles, clusters, seed)

@@ -159,7 +159,7 @@ def _cohorts(members: DataFrame) -> DataFrame:
 
 
 def _cohort_pairs(cohorts: DataFrame) -> DataFrame:
-    """The ordered pairs of cohorts with nearly equal names. A spelling has eight cohorts at most."""
+    """The ordered pairs of cohorts with nearly equal names. A spelling has at most eight."""
     packed = cohorts.select(*SPELLING, F.struct(*cohorts.drop(*SPELLING).columns).alias("own"))
     return (
         within_one_edit(cohorts, cohorts, ["first_key"], "last_key")
@@ -171,7 +171,7 @@ def _cohort_pairs(cohorts: DataFrame) -> DataFrame:
 
 
 def _examples(pairs: DataFrame, members: DataFrame, records: DataFrame) -> DataFrame:
-    """One example per pair of cohorts, labelled with the share of its pairs of people that are tied.
+    """One example per pair of cohorts, labelled with the tied share of its pairs of people.
 
     All examples weigh the same. Weighted by pairs, one crowded name would outvote all others.
     """

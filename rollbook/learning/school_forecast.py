@@ -53,12 +53,17 @@ def forecast(rates: DataFrame, cutoff: date) -> DataFrame:
     with the shape taken out, recent days counting more.
     """
     is_past = F.col("school_date") < cutoff
-    starts = rates.where(is_past).groupBy("calendar_id").agg(F.min("school_date").alias("first_date"))
+    first_date = F.expr("min(school_date) AS first_date")
+    starts = rates.where(is_past).groupBy("calendar_id").agg(first_date)
     terms = {f"term_{number}": F.expr(term) for number, term in enumerate(SHAPE_TERMS)}
     days = rates.join(starts, "calendar_id").withColumns(terms)
-    means = days.where(is_past).groupBy("calendar_id").agg(
-        F.expr(f"{_mean('actual_rate', 'fact_rows')} AS baseline_rate"),
-        *(F.expr(f"{_mean(name, 'fact_rows')} AS mean_{name}") for name in terms),
+    means = (
+        days.where(is_past)
+        .groupBy("calendar_id")
+        .agg(
+            F.expr(f"{_mean('actual_rate', 'fact_rows')} AS baseline_rate"),
+            *(F.expr(f"{_mean(name, 'fact_rows')} AS mean_{name}") for name in terms),
+        )
     )
     days = with_features(days.join(means, "calendar_id"), [f"{n} - mean_{n}" for n in terms])
 

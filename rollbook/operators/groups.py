@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollbook.operators.joins import lookup
+from rollbook.operators.joins import lookup, lookup_null_safe
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -34,6 +34,12 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return top_per_key(rows, keys, order, 1, "_place").drop("_place")
 
 
+def latest_per_key(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+    """All rows that hold their key's largest non-null ``column``. Null keys group like values."""
+    latest = rows.groupBy(*keys).agg(F.max(column).alias(column))
+    return lookup_null_safe(rows.where(F.isnotnull(column)), latest, latest.columns, "left_semi")
+
+
 def two_lowest(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """Per non-null key, the two smallest distinct values of each of ``columns``.
 

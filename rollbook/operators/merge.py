@@ -82,7 +82,7 @@ def merge_attributes(
 
     rows = store.selectExpr("*", "CAST(NULL AS STRING) AS inserted_by")
     if insert:
-        added = _missing_rows(passes, texts, offers, key)
+        added = _new_rows(passes, texts, offers, key)
         if first_id is not None:
             added = with_ids(added, "custom_id", first_id, added.columns)
         filled_in = {"updated_at": stamp, "district_id": F.lit(district_id).cast("bigint")}
@@ -120,12 +120,13 @@ def _holdings(store: DataFrame, passes: Sequence[Pass]) -> DataFrame:
 
 
 def _gaps_to_fill(passes: Sequence[Pass], offers: DataFrame, key: str) -> DataFrame:
-    """Who lacks which offered attribute when its pass comes, with the ``lowest`` value offered."""
+    """Who lacks which offered attribute when its pass comes, with the lowest ``text`` offered."""
     ids = ", ".join(f"{field.attribute_id}L" for p in passes for field in p.fields)
     not_stored = (
-        offers.selectExpr(key, "person_id", "owner_id", "held", "posexplode(lowest) AS (cell, text)")
+        offers.selectExpr("*", "posexplode(lowest) AS (cell, text)")
         .where("text IS NOT NULL AND held[cell] IS NOT TRUE")
-        .selectExpr("* EXCEPT (held)", f"array({ids})[cell] AS attribute_id")
+        .withColumn("attribute_id", F.expr(f"array({ids})[cell]"))
+        .select(key, "person_id", "owner_id", "cell", "attribute_id", "text")
     )
     filled: list[DataFrame] = []
     for number, p in enumerate(passes):
@@ -139,7 +140,7 @@ def _gaps_to_fill(passes: Sequence[Pass], offers: DataFrame, key: str) -> DataFr
     return union_all(filled).drop("person_id")
 
 
-def _missing_rows(passes: Sequence[Pass], texts: DataFrame, offers: DataFrame, key: str) -> DataFrame:
+def _new_rows(passes: Sequence[Pass], texts: DataFrame, offers: DataFrame, key: str) -> DataFrame:
     """The rows to insert. Only the few keys that offer several values go back to their records."""
     undecided = offers.where("array_max(runner_up) IS NOT NULL").select(key).distinct()
     columns = ", ".join(f"`{cell}`" for cell in texts.columns[1:])
@@ -179,8 +180,8 @@ def _apply_updates(rows: DataFrame, passes: Sequence[Pass], number: int) -> Data
 
 
 def _with_change_record(rows: DataFrame, stamp: Column) -> DataFrame:
-    # Spark cannot push a filter below a generator. Without this one-row generator, a caller's filter
-    # on the record would be rewritten to repeat the nested expressions of all passes many times.
+    # Spark cannot push a filter below a generator. Without this one, a caller's filter on the
+    # record would be rewritten to repeat the nested expressions of all passes many times over.
     outcome = """inline(array(struct(
         value,
         IF(size(updated_by) > 0, _stamp, updated_at) AS updated_at,

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.operators.groups import top_per_key
@@ -26,10 +26,10 @@ _SUMMED_DAYS = "CAST(sum(absent_days) AS DECIMAL(19, 4)) AS absent_days"
 def within_enrollment(facts: DataFrame, enrollment: DataFrame) -> DataFrame:
     """Each person's days and absences per calendar, split by whether an enrollment covers them."""
     spans = merge_spans(enrollment, ATTENDEE, "start_date", "end_date").selectExpr(
-        "struct(person_id, calendar_id) AS attendee", "span_start", "span_end"
+        "person_id AS span_person", "calendar_id AS span_calendar", "span_start", "span_end"
     )
     # Merged spans do not overlap, so a fact finds at most one.
-    covers = """struct(person_id, calendar_id) = attendee
+    covers = """person_id = span_person AND calendar_id = span_calendar
         AND school_date >= span_start AND school_date <= coalesce(span_end, school_date)"""
     inside, outside = "FILTER (WHERE span_start IS NOT NULL)", "FILTER (WHERE span_start IS NULL)"
     return (
@@ -58,7 +58,7 @@ def missing_records(daily: DataFrame, enrollment: DataFrame) -> DataFrame:
         "shiftleft(1L, unix_date(school_date) & 63) AS reported",
     )
     school_days = days.groupBy(block).agg(F.expr("bit_or(reported) AS school_days"))
-    from_first_to_last = "shiftleft(-1L, int(first_bit)) & shiftrightunsigned(-1L, 63 - int(last_bit))"
+    enrolled_days = "shiftleft(-1L, int(first_bit)) & shiftrightunsigned(-1L, 63 - int(last_bit))"
     expected = (
         enrollment.where("person_id IS NOT NULL AND start_date IS NOT NULL")
         .join(school_days, "calendar_id")
@@ -68,7 +68,7 @@ def missing_records(daily: DataFrame, enrollment: DataFrame) -> DataFrame:
             "least(unix_date(end_date) - block * 64L, 63) AS last_bit",
         )
         .where("first_bit <= last_bit")
-        .selectExpr("person_id", *block, f"school_days & {from_first_to_last} AS expected")
+        .selectExpr("person_id", *block, f"school_days & {enrolled_days} AS expected")
     )
     return (
         days.unionByName(expected, allowMissingColumns=True)
@@ -177,5 +177,5 @@ def _totals(facts: DataFrame) -> DataFrame:
     )
 
 
-def _attendance_rate(days: str):
+def _attendance_rate(days: str) -> Column:
     return F.expr(f"100 - try_divide(100 * double(absent_days), {days})")

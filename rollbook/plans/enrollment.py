@@ -7,8 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.operators.groups import first_per_key
-from rollbook.operators.joins import lookup
+from rollbook.operators.groups import first_per_key, latest_per_key
 
 MEMBERSHIP = ["person_id", "calendar_id", "service_type"]
 
@@ -19,10 +18,8 @@ def current_enrollment(enrollment: DataFrame, service_types: Sequence[str]) -> D
     The latest start is taken over closed rows too, so a newer closed enrollment hides an older
     open one. Ties and repeated rows all stay.
     """
-    rows = _of_types(enrollment, service_types)
-    latest = rows.groupBy(MEMBERSHIP).agg(F.expr("max(start_date) AS start_date"))
-    current = lookup(rows.where("end_date IS NULL"), latest, latest.columns, "left_semi")
-    return current.select(enrollment.columns)
+    latest = latest_per_key(_of_types(enrollment, service_types), MEMBERSHIP, "start_date")
+    return latest.where("end_date IS NULL")
 
 
 def current_counts(enrollment: DataFrame, service_types: Sequence[str]) -> DataFrame:

@@ -21,7 +21,8 @@ RANK_ACCURACY = 10_000
 def monthly_sketches(daily: DataFrame) -> DataFrame:
     """Per calendar and month, the number of absence reports and a sketch of the absent people."""
     absences = daily.where("absence > 0").dropna(subset=[*ATTENDEE, "school_date"])
-    return absences.groupBy("calendar_id", F.trunc("school_date", "month").alias("month_start")).agg(
+    month = F.trunc("school_date", "month").alias("month_start")
+    return absences.groupBy("calendar_id", month).agg(
         F.expr("count(*) AS fact_rows"), F.hll_sketch_agg("person_id", SKETCH_BITS).alias("sketch")
     )
 

@@ -15,7 +15,9 @@ from rollbook.sources.schemas import NAMES, STUDENT
 
 
 def with_name_keys(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({"last_key": name_key("last_name"), "first_key": name_key("first_name")})
+    """Add ``last_key`` and ``first_key``: the names in the form in which they are matched."""
+    keys = {"last_key": name_key("last_name"), "first_key": name_key("first_name")}
+    return rows.withColumns(keys)
 
 
 def person_groups(

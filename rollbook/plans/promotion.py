@@ -60,28 +60,34 @@ def cover_promotions(rows: DataFrame, keys: Sequence[str], programs: Programs) -
 
 def unlisted_promotions(
     rows: DataFrame, listed: DataFrame, keys: Sequence[str], programs: Programs
-) -> DataFrame:
-    """Count the rows of ``promote_secondary`` that the summary rows in ``listed`` leave out.
+) -> list[DataFrame]:
+    """Count the rows of ``promote_secondary`` that are not ``listed``, which must cover them.
 
-    Returns ``keys``, the names and signed terms ``row_count``, which add up to that count.
+    Returns tables of ``keys``, the names and a signed ``row_count``, which add up to that count.
+    Only a key with several leads and several partners can have unlisted rows. On most days no key
+    has, which is checked first, and then there are no tables.
     """
-    leads, partners = _distinct_sides(rows, keys, programs)
+    merged = F.lit(programs.merged_name)
+    promoted = listed.where((F.col("p_school") == merged) & (F.col("s_school") == merged))
+    sides = promoted.selectExpr(*keys, f"{_side('p', NAMES)} AS lead", f"{_side('s')} AS partner")
+    several = F.expr("min(lead) <> max(lead) AND min(partner) <> max(partner) AS is_crowded")
+    crowded = sides.groupBy(*keys).agg(several).where("is_crowded")
+    if crowded.isEmpty():
+        return []
+    leads, partners = _distinct_sides(lookup(rows, crowded, keys, "left_semi"), keys, programs)
     all_pairs = lookup(
         leads.withColumn("share", F.expr("lead.pct")),
         _partners_below(leads, partners, keys, programs),
         [*keys, "share"],
     ).withColumn("row_count", F.expr("coalesce(partners_below[lead_program], 0)"))
-    merged = F.lit(programs.merged_name)
     listed_pairs = (
-        listed.where((F.col("p_school") == merged) & (F.col("s_school") == merged))
-        .selectExpr(*keys, f"{_side('p', NAMES)} AS lead", f"{_side('s')} AS partner")
-        .join(leads, [*keys, "lead"])
+        sides.join(leads, [*keys, "lead"])
         .join(partners, [*keys, "partner"])
         .where(_IS_PAIR)
         .withColumn("row_count", F.expr("-1L"))
     )
     columns = [*keys, *(f"lead.{name}" for name in NAMES), "row_count"]
-    return all_pairs.selectExpr(*columns).unionByName(listed_pairs.selectExpr(*columns))
+    return [terms.selectExpr(*columns) for terms in (all_pairs, listed_pairs)]
 
 
 def _side(slot: str, extra: Sequence[str] = ()) -> str:

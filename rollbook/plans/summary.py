@@ -8,11 +8,12 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.ordering import nulls_last
 from rollbook.operators.conflicts import Rule, beats_a_rival, reconcile
+from rollbook.operators.groups import union_all
 from rollbook.operators.joins import lookup
 from rollbook.plans import promotion
 from rollbook.settings import Programs
@@ -73,7 +74,7 @@ def reconciled_row_counts(
 ) -> DataFrame:
     """How many rows ``reconciled`` has per student number and name, without listing them."""
     unlisted = promotion.unlisted_promotions(extracted, condensed_rows, PER_STUDENT, programs)
-    terms = condensed_rows.selectExpr(STUDENT, *NAMES, "1L AS row_count").unionByName(unlisted)
+    terms = union_all([condensed_rows.selectExpr(STUDENT, *NAMES, "1L AS row_count"), *unlisted])
     counts = terms.groupBy(STUDENT, *NAMES).agg(F.expr("sum(row_count) AS row_count"))
     return counts.where("row_count > 0")
 
@@ -104,7 +105,7 @@ def one_row_per_student(extracted: DataFrame, merged_name: str) -> DataFrame:
     highest share at another of them is promoted. Ties go to the smallest slot.
     """
 
-    def best(slot: Sequence[str], eligible: str, first_by: str):
+    def best(slot: Sequence[str], eligible: str, first_by: str) -> Column:
         return F.min_by(F.struct(*slot), F.when(F.expr(eligible), nulls_last(first_by, *slot)))
 
     rows = extracted.where(F.isnotnull(STUDENT))

@@ -17,6 +17,9 @@ from rollbook.functions.parsing import parse_date, parse_decimal, parse_integer,
 from rollbook.functions.text import EXACT
 from rollbook.operators.attributes import Field
 
+# Trial runs all use this time, so that their results can be compared.
+TRIAL_TIME = datetime(2024, 10, 31, 10, 15, 45)
+
 # The attribute ids under which the student information system shows the letter fields.
 SUMMARY_FIELDS = (
     Field(4134, "p_school"),
@@ -89,8 +92,9 @@ class Settings:
     """The options of a run.
 
     Attributes:
-        run_time: Stamps the written rows and identifies the run. Jobs never read the clock, so
-            that any run can be repeated exactly; the command line passes the current time.
+        run_time: Stamps the written rows and identifies the run, so a run is repeated or resumed
+            by passing its time again. By default a run with a target takes the current time, and
+            a trial run without one takes ``TRIAL_TIME``.
         strict: Stop on a figure that cannot be written, instead of listing it and going on.
         collation: How text is compared; see ``rollbook.functions.text``.
         attribute_group: The group of the attribute dictionary that maintenance works on.
@@ -99,7 +103,7 @@ class Settings:
             ``"5 minutes"``. Without it a stream ends once it has caught up.
     """
 
-    run_time: datetime = datetime(2024, 10, 31, 10, 15, 45)
+    run_time: datetime | None = None
     strict: bool = False
     collation: str = EXACT
     attribute_group: str = "attendance"

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,19 @@ from rollbook.sources.files import Files
 from rollbook.sources.schemas import SCHEMAS, conform
 from rollbook.sources.scratch import Materialize
 
-Location = str | DatabaseTable
+
+@dataclass(frozen=True)
+class CatalogTable:
+    """A table or view that the session's catalog knows, in whatever format."""
+
+    name: str
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return spark.table(self.name)
+
+
+# A path is that of a Parquet file or folder.
+Location = str | CatalogTable | DatabaseTable
 
 # Either a folder that holds <table>.parquet for each input, or each input's own location.
 Sources = str | os.PathLike | Mapping[str, Location]
@@ -28,6 +41,8 @@ def locations_in(folder: str | os.PathLike) -> dict[str, Location]:
 
 
 class Inputs:
+    """Opens each input once, when it is first asked for."""
+
     def __init__(self, spark: SparkSession, sources: Sources):
         self._spark = spark
         self._locations = sources if isinstance(sources, Mapping) else locations_in(sources)
@@ -45,10 +60,10 @@ class Inputs:
     def read(self, name: str) -> DataFrame:
         if name not in self._opened:
             location = self.location(name)
-            if isinstance(location, DatabaseTable):
-                rows = location.read(self._spark)
-            else:
+            if isinstance(location, str):
                 rows = self._spark.read.parquet(location)
+            else:
+                rows = location.read(self._spark)
             self._opened[name] = conform(rows, name)
         return self._opened[name]
 
@@ -65,8 +80,8 @@ class Inputs:
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
         """The input as a stream of arriving Parquet files, of which one must already be there."""
         location = self.location(name)
-        if isinstance(location, DatabaseTable):
-            raise RollbookError(f"{name} is a database table and cannot be read as a stream")
+        if not isinstance(location, str):
+            raise RollbookError(f"{name} must be a folder of files to be read as a stream")
         schema = self.read(name).schema
         if Files(self._spark, location).is_file(location):
             # A file stream takes a folder or a pattern, so a lone file is named as a pattern.

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.operators.groups import latest_per_key, union_all
 from rollbook.operators.joins import lookup_null_safe
 from rollbook.sources.tables import Table, Version
 
@@ -14,8 +15,8 @@ from rollbook.sources.tables import Table, Version
 class KeyedTable:
     """A table of upserts, in which the latest one that names a key decides that key's rows.
 
-    An upsert appends only its own rows. Once ``max_upserts`` have piled up, the next one folds
-    them together, which keeps reading cheap. Null keys are keys like any other.
+    An upsert appends only its own rows. Once ``max_upserts`` have piled up, they are folded
+    into one, which keeps reading cheap. Null keys are keys like any other.
     """
 
     def __init__(self, table: Table, keys: Sequence[str], max_upserts: int = 8):
@@ -32,8 +33,12 @@ class KeyedTable:
         if only is not None:
             log = lookup_null_safe(log, only.distinct(), only.columns, "left_semi")
         if (version or self.table.head).is_append:
-            log = self._latest(log)
-        return log.where("_present").drop("_upsert", "_present")
+            log = latest_per_key(log, self._keys, "_upsert")
+        return _rows_of(log)
+
+    def read_upserted(self) -> DataFrame:
+        """Only the rows of the newest upsert."""
+        return _rows_of(self.table.read_added())
 
     def upsert(self, rows: DataFrame, label: str, cleared: DataFrame | None = None) -> None:
         """Make ``rows`` the rows of their keys, and leave the other keys of ``cleared`` with none.
@@ -43,17 +48,18 @@ class KeyedTable:
         if self.table.is_at(label):
             return
         head = self.table.head
-        entries = rows.withColumn("_present", F.lit(True))
-        if head and cleared is not None:
-            emptied = cleared.select(self._keys).distinct().withColumn("_present", F.lit(False))
-            entries = entries.unionByName(emptied, allowMissingColumns=True)
-        entries = entries.withColumn("_upsert", F.lit(head.number + 1 if head else 1))
         if head and len(head.folders) >= self._max_upserts:
-            folded = self._latest(self.table.read().unionByName(entries)).where("_present")
-            self.table.replace(folded, label)
-        else:
-            self.table.append(entries, label)
-
-    def _latest(self, log: DataFrame) -> DataFrame:
-        latest = log.groupBy(self._keys).agg(F.expr("max(_upsert) AS _upsert"))
-        return lookup_null_safe(log, latest, latest.columns, "left_semi")
+            self.table.replace(self._entries(self.read()), head.label)
+        entries = self._entries(rows)
+        if head and cleared is not None:
+            markers = self._entries(cleared.select(self._keys).distinct(), present=False)
+            entries = union_all([entries, markers])
+        self.table.append(entries, label)
+
+    def _entries(self, rows: DataFrame, present: bool = True) -> DataFrame:
+        number = self.table.head.number if self.table.head else 0
+        return rows.withColumns({"_upsert": F.lit(number), "_present": F.lit(present)})
+
+
+def _rows_of(entries: DataFrame) -> DataFrame:
+    return entries.where("_present").drop("_upsert", "_present")

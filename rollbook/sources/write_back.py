@@ -24,7 +24,7 @@ def apply_changes(changes: DataFrame, table: DatabaseTable) -> int:
 
     A row is inserted only if its id is free, and updated or deleted only if it still carries the
     stamp that it had when it was read. Delivering the same changes again is therefore harmless,
-    and an edit that somebody has made in the meantime is left for the next run to judge.
+    and an edit that somebody has made in the meantime is left to the next run.
     """
     spark = changes.sparkSession
     rows = changes.selectExpr(

@@ -56,7 +56,7 @@ def stream_school_weekly_absence(
     *,
     late_after_days: int = 7,
 ) -> DataFrame:
-    """Keep ``weekly_absence`` per calendar, setting facts reported too late aside in ``late_facts``.
+    """Keep ``weekly_absence`` per calendar; facts reported too late go to ``late_facts``.
 
     Lateness is a row's own delay from school day to load, not its position in the stream. The
     state is one row per calendar and week.

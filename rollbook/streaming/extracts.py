@@ -1,7 +1,8 @@
 """Streaming jobs on arriving extracts of the summary.
 
 One late row can turn a student's extract into a conflict and so change or withdraw what was made
-of it. Both jobs therefore keep the rows they have seen and reconcile anew what a batch touches.
+of it. Both jobs therefore keep the rows that still matter, and reconcile anew what a batch
+touches.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.jobs.run import Run, Target
+from rollbook.operators.groups import latest_per_key
 from rollbook.operators.joins import lookup, within_range_of
 from rollbook.plans import history, summary
 from rollbook.plans.people import resolve_people
@@ -26,19 +28,16 @@ def stream_reconcile_students(
 ) -> DataFrame:
     """Keep ``current_summary``: each student's rows from their newest extract, reconciled."""
     run = Run(spark, sources, target, settings)
-    seen, current = run.table("current_summary_rows"), run.keyed_table("current_summary", [STUDENT])
+    newest = run.keyed_table("newest_extract_rows", PER_STUDENT)
+    current = run.keyed_table("current_summary", PER_STUDENT)
 
     def refresh(batch: DataFrame, label: str) -> None:
-        added = append_once(seen, batch, label)
-        touched = added.select(STUDENT).distinct()
-        newest = (
-            lookup(seen.read(), touched, PER_STUDENT, "left_semi")
-            .groupBy(STUDENT)
-            .agg(F.expr("max(extract_date) AS extract_date"))
-        )
-        with scratch_space(spark) as materialize:
-            rows = materialize(lookup(seen.read(), newest, PER_EXTRACT, "left_semi"))
-            current.upsert(summary.reconciled(rows, settings.programs, PER_EXTRACT), label, touched)
+        if newest.table.head:
+            batch = newest.read(only=batch.select(STUDENT)).unionByName(batch)
+        newest.upsert(latest_per_key(batch, PER_STUDENT, "extract_date"), label)
+        rows = newest.read_upserted()
+        reconciled = summary.reconciled(rows, settings.programs, PER_EXTRACT)
+        current.upsert(reconciled, label, cleared=rows)
 
     consume(run, Flow("current_summary", _usable_rows(run), refresh))
     return current.read().select(*SUMMARY_COLUMNS, "extract_date")
@@ -64,7 +63,7 @@ def stream_summary_sync(
         with scratch_space(spark) as materialize:
             nearby = within_range_of(seen.read(), added, "extract_date")
             rows = materialize(lookup(nearby, touched, PER_EXTRACT, "left_semi"))
-            observed.upsert(history.observations(rows, settings), label, touched)
+            observed.upsert(history.observations(rows, settings), label, cleared=touched)
         students = added.select(STUDENT).distinct()
         values = resolve_people(history.latest_values(observed.read(only=students)), people)
         current.upsert(

@@ -60,7 +60,7 @@ def messy_tables(seed: int) -> dict[str, list]:
             (7200, None, None),
         ],
         "district": [(7,)],
-        "school_calendar": [(1, 101, "North", "high"), (2, 101, "North", "high"), (3, None, "", None)],
+        "school_calendar": [(1, 101, "North", "high"), (2, 101, "North", "high"), (3, None, "")],
     }
 
 

@@ -15,8 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from rollbook.catalog import Job
+from rollbook.settings import TRIAL_TIME, Settings
 from rollbook.sources.schemas import SCHEMAS
 
+# The SQL stamps rows as a run at this time does.
+AT_TRIAL_TIME = Settings(run_time=TRIAL_TIME)
+
 
 def arrow_table(name: str, rows: Iterable[dict | tuple]) -> pa.Table:
     """Rows of an input, by column name or by position. Columns that are not given are null."""

@@ -24,7 +24,8 @@ def test_a_job_takes_its_own_options_and_its_result_can_be_saved(spark, messy, t
 
 def test_the_run_time_stamps_the_rows(spark, messy, tmp_path):
     common = ["--sources", str(messy), "--target", str(tmp_path), "--show", "0"]
-    assert main(["sync_enrollment_attributes", *common, "--run-time", "2030-01-02T03:04"], spark) == 0
+    arguments = ["sync_enrollment_attributes", *common, "--run-time", "2030-01-02T03:04"]
+    assert main(arguments, spark) == 0
     added = Table(spark, str(tmp_path / "attribute_value")).read().where("inserted_by IS NOT NULL")
     assert {row.updated_at for row in added.collect()} == {datetime(2030, 1, 2, 3, 4)}
 

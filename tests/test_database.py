@@ -14,7 +14,14 @@ from rollbook.operators.changes import compare_tables
 from rollbook.sources.database import DatabaseTable
 from rollbook.sources.inputs import Inputs, locations_in
 from rollbook.sources.write_back import apply_changes
-from tests.support import assert_new_ids, assert_same_rows, duck, frame, hide_new_ids
+from tests.support import (
+    AT_TRIAL_TIME,
+    assert_new_ids,
+    assert_same_rows,
+    duck,
+    frame,
+    hide_new_ids,
+)
 
 EARLIER, NOW = datetime(2024, 1, 1), datetime(2024, 10, 31)
 BEFORE = [(1, 1, 1, "same", EARLIER, 7), (2, 1, 2, "old", None, 7), (3, 1, 3, None, EARLIER, 7)]
@@ -27,7 +34,8 @@ def load(spark):
     spark._jvm.java.lang.System.setProperty("derby.stream.error.method", quiet)
 
     def into_new_database(rows, split_column=None):
-        table = DatabaseTable(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", "t", split_column)
+        url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+        table = DatabaseTable(url, "t", split_column)
         table.create(rows)
         return table
 
@@ -52,7 +60,7 @@ def test_a_sync_is_written_in_place_and_may_be_delivered_again(spark, messy, loa
     remote = load(Inputs(spark, messy).read("attribute_value"), "custom_id")
     sources = locations_in(messy) | {"attribute_value": remote}
     for _ in range(2):
-        table = database.write_back_sync(spark, sources, tmp_path)
+        table = database.write_back_sync(spark, sources, tmp_path, AT_TRIAL_TIME)
         assert_same_rows(hide_new_ids(table), duck(messy), SYNC_ATTENDANCE)
         assert_new_ids(table.where("inserted"), messy)
 

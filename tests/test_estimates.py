@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from datetime import date
+from itertools import product
 
 import pytest
 
@@ -53,7 +54,7 @@ def test_percentiles_are_within_one_point_of_rank(spark, folder):
     for calendar, total in duck(folder).sql(sums).fetchall():
         totals[calendar].append(total)
     rows = jobs.approx_absence_quantiles(spark, folder).collect()
-    assert sorted(row[:2] for row in rows) == sorted((c, p) for c in totals for p in (50, 75, 90, 99))
+    assert sorted(row[:2] for row in rows) == sorted(product(totals, (50, 75, 90, 99)))
     for calendar, percentile, students, days in rows:
         assert students == len(totals[calendar]) and days in totals[calendar]
         assert 100 * sum(total <= days for total in totals[calendar]) >= (percentile - 1) * students
@@ -71,7 +72,8 @@ def assert_frequent_values(rows, pairs):
 
 
 def test_frequent_values_are_found_and_rare_ones_are_not(spark, folder):
-    stored = "SELECT attribute_id, value FROM attribute_value WHERE attribute_id || value IS NOT NULL"
+    stored = """SELECT attribute_id, value FROM attribute_value
+                WHERE attribute_id IS NOT NULL AND value IS NOT NULL"""
     rows = jobs.approx_frequent_attribute_values(spark, folder).collect()
     assert_frequent_values(rows, duck(folder).sql(stored).fetchall())
 
@@ -109,4 +111,5 @@ def test_students_with_many_rows_are_no_likelier_to_be_drawn(spark):
         "p_school_id", "lpad(n, 2, '0') AS student_number", "explode(sequence(1, IF(n < 50, 9, 1)))"
     )
     drawn = estimates.school_samples(summary, 20, seed=0).collect()
-    assert sum(row.student_number < "50" for row in drawn) / len(drawn) == pytest.approx(0.5, abs=0.04)
+    lower_half = [row for row in drawn if row.student_number < "50"]
+    assert len(lower_half) / len(drawn) == pytest.approx(0.5, abs=0.04)

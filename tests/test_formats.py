@@ -64,7 +64,7 @@ def test_dates_have_leading_zeros(spark):
     ("parser", "good", "bad"),
     [
         (parsing.parse_integer, {"007": 7, "-9999999999": -9999999999}, ["*", "+1", "1" * 11, "١"]),
-        (parsing.parse_decimal, {"1.50": Decimal("1.5")}, ["1,50", "1.5", ".50", "1.50\n", " 1.50"]),
+        (parsing.parse_decimal, {"1.50": 1.5}, ["1,50", "1.5", ".50", "1.50\n", " 1.50"]),
         (parsing.parse_percent, {"-6.25%": Decimal("-6.25")}, ["6.25", "1000.00%", "6.25 %"]),
         (parsing.parse_date, {"02/29/2024": date(2024, 2, 29)}, ["02/29/2023", "1/2/2024", ""]),
         (parsing.parse_date, {"01/01/1900": date(1900, 1, 1)}, ["12/31/1899", "01/01/2100"]),

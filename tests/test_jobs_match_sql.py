@@ -3,7 +3,7 @@
 import pytest
 
 from rollbook.catalog import all_jobs
-from tests.support import assert_same_rows, duck, sql_of
+from tests.support import AT_TRIAL_TIME, assert_same_rows, duck, sql_of
 
 JOBS = {name: job for name, job in all_jobs().items() if sql_of(job)}
 
@@ -12,4 +12,5 @@ JOBS = {name: job for name, job in all_jobs().items() if sql_of(job)}
 @pytest.mark.parametrize("name", JOBS)
 def test_job_matches_its_sql(spark, request, tmp_path, name, tables):
     folder, job = request.getfixturevalue(tables), JOBS[name]
-    assert assert_same_rows(job(spark, folder, tmp_path), duck(folder), sql_of(job)) > 0
+    result = job(spark, folder, tmp_path, AT_TRIAL_TIME)
+    assert assert_same_rows(result, duck(folder), sql_of(job)) > 0

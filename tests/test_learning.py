@@ -135,8 +135,8 @@ def test_doubles_whose_ties_are_hidden_are_found_again(spark, data_dir):
     groups = materialize(person_groups(person, identity))
     held_out = "group_size > 1 AND pmod(hash(group_id), 5) = 0"
     known = groups.selectExpr("person_id", f"IF({held_out}, person_id, group_id) AS group_id")
-    records = materialize(duplicate_people.name_records(person, identity, read("enrollment"), known))
-    found = duplicate_people.suggest_duplicates(records).toPandas()
+    records = duplicate_people.name_records(person, identity, read("enrollment"), known)
+    found = duplicate_people.suggest_duplicates(materialize(records)).toPandas()
 
     truth = groups.toPandas().set_index("person_id").group_id
     right = found.person_id.map(truth) == found.match_person_id.map(truth)

@@ -1,5 +1,6 @@
-from collections import Counter, defaultdict
+from collections import Counter
 from datetime import datetime
+from itertools import product
 from random import Random
 
 import pytest
@@ -14,6 +15,7 @@ from tests.support import frame
 
 EARLIER, NOW = datetime(2024, 1, 1), datetime(2024, 10, 31, 10, 16)
 PEOPLE_SCHEMA = "key string, person_id long, owner_id long"
+RECORD_SCHEMA = "key string, x string, y string"
 
 # Stored values, incoming values, and the values afterwards. A stamped row ends in "!".
 CASES = [
@@ -57,26 +59,25 @@ def test_worked_cases(merged_cases, case):
     shown = [f"{row.value}!" if row.updated_at == NOW else row.value for row in rows]
     assert Counter(shown) == Counter(CASES[case][2])
     for row in rows:
-        assert (row.custom_id >= 100, row.district_id) == ((True, 7) if row.inserted_by else (False, 3))
+        assert (row.custom_id >= 100) == (row.district_id == 7) == (row.inserted_by == "only")
 
 
 def one_pass_at_a_time(store, passes, people):
     table = [dict(id=r[0], person=r[1], attribute=r[2], value=r[3], by=None, log=()) for r in store]
     for name, records, fields in passes:
-        offers = defaultdict(set)
-        for key, person, owner in people:
-            for record in records:
-                for field in fields:
-                    if key is not None and record["key"] == key and record[field.column] is not None:
-                        offers[person, owner, field].add(record[field.column])
         added = set()
-        for (person, owner, field), values in offers.items():
-            rows = [r for r in table if (r["person"], r["attribute"]) == (person, field.attribute_id)]
-            added |= set() if rows else {(owner, field.attribute_id, value) for value in values}
+        for (key, person, owner), field in product(people, fields):
+            values = {record[field.column] for record in records if record["key"] == key} - {None}
+            pair = (person, field.attribute_id)
+            rows = [row for row in table if (row["person"], row["attribute"]) == pair]
+            if not rows:
+                added |= {(owner, field.attribute_id, value) for value in values}
             for row in [] if field.insert_only else rows:
                 if differing := values - {row["value"] or ""}:
                     row.update(value=min(differing), log=(*row["log"], name))
-        table += [dict(id=None, person=p, attribute=a, value=v, by=name, log=()) for p, a, v in added]
+        for owner, attribute, value in added:
+            row = dict(id=None, person=owner, attribute=attribute, value=value, by=name, log=())
+            table.append(row)
     return Counter(tuple(row.values()) for row in table)
 
 
@@ -110,7 +111,7 @@ def tangle(spark):
     before = frame(spark, "attribute_value", store)
     merged = merge_attributes(
         before,
-        [Pass(n, spark.createDataFrame(r, "key string, x string, y string"), f) for n, r, f in passes],
+        [Pass(n, spark.createDataFrame(rows, RECORD_SCHEMA), f) for n, rows, f in passes],
         spark.createDataFrame(people, PEOPLE_SCHEMA),
         "key",
         stamp=local_time(NOW),
@@ -131,7 +132,8 @@ def test_joint_passes_equal_passes_applied_one_at_a_time(tangle):
 
 def test_the_change_record_equals_a_comparison_of_the_tables(tangle):
     before, merged, _ = tangle
-    assert sorted(recorded_changes(merged).collect()) == sorted(compare_tables(before, merged).collect())
+    compared = compare_tables(before, merged).collect()
+    assert sorted(recorded_changes(merged).collect()) == sorted(compared)
 
 
 def test_undoing_every_attribute_gives_the_old_table_even_if_done_twice(tangle):

@@ -1,10 +1,11 @@
 """General operators against brute force."""
 
-from collections import Counter
 from datetime import date
 from itertools import pairwise, product
 from random import Random
 
+from pyspark.sql import functions as F
+
 from rollbook.operators.components import connected_components
 from rollbook.operators.joins import sliced_join
 from rollbook.operators.near_text import within_one_edit
@@ -31,7 +32,8 @@ def test_long_chains_stars_and_tangles_are_linked_in_few_iterations(spark):
         steps.append(rows)
         return materialize(rows)
 
-    found = connected_components(spark.createDataFrame([*edges, (1, None)], "a long, b long"), counting)
+    given = spark.createDataFrame([*edges, (1, None)], "a long, b long")
+    found = connected_components(given, counting)
     assert sorted(found.collect()) == sorted(pair for pair in root.items() if pair[0] != pair[1])
     assert len(steps) <= 12
 
@@ -47,7 +49,8 @@ def test_near_texts_are_exactly_those_within_one_code_point(spark):
     texts = ["".join(letters) for size in range(4) for letters in product("aéè𠮷", repeat=size)]
     rows = [(1, text) for text in [*texts, *texts, None]] + [(2, "a"), (None, "a")]
     spellings = spark.createDataFrame(rows, "block int, text string")
-    expected = [(1, a, b, edit_distance(a, b)) for a, b in product(texts, texts)] + [(2, "a", "a", 0)]
+    expected = [(1, a, b, edit_distance(a, b)) for a, b in product(texts, texts)]
+    expected.append((2, "a", "a", 0))
     found = within_one_edit(spellings, spellings, ["block"], "text").collect()
     assert sorted(found) == sorted(pair for pair in expected if pair[3] <= 1)
 
@@ -65,7 +68,8 @@ def test_spans_join_on_the_next_day_but_not_over_a_gap(spark):
     def day(number):
         return number and date(2024, 1, number)
 
-    ranges = [(1, 9), (2, 3), (2, 3), (10, 11), (13, 13), (12, 11), (None, 12), (20, None), (25, 26)]
+    ranges = [(1, 9), (2, 3), (2, 3), (10, 11), (13, 13), (12, 11), (None, 12)]
+    ranges += [(20, None), (25, 26)]
     rows = [(1, day(start), day(end)) for start, end in ranges] + [(2, day(1), date.max)]
     spans = merge_spans(spark.createDataFrame(rows, "k int, a date, b date"), ["k"], "a", "b")
     assert sorted(spans.collect()) == [
@@ -84,5 +88,5 @@ def test_a_sliced_join_gives_every_pair_once_and_spreads_a_hot_key(spark):
     fingerprint = ["count(*)", "bit_xor(xxhash64(k, a, b))"]
     expected = left.join(right, "k").selectExpr(*fingerprint).first()
     assert joined.selectExpr(*fingerprint).first() == expected
-    tasks = Counter(dict(joined.selectExpr("spark_partition_id() AS p").groupBy("p").count().collect()))
-    assert max(tasks.values()) < 0.4 * tasks.total()
+    per_task = joined.groupBy(F.spark_partition_id()).count().collect()
+    assert max(row["count"] for row in per_task) < 0.4 * expected[0]

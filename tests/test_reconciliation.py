@@ -33,7 +33,10 @@ CASES = {
     "no ids": ([slot("North", None) + slot("Academy", None)], []),
     "unusable rows make no conflict": ([NORTH + EMPTY, EMPTY + EMPTY], [NORTH + EMPTY]),
     "two primaries": ([NORTH + EMPTY, SOUTH + EMPTY], [SOUTH + EMPTY]),
-    "three primaries": ([NORTH + EMPTY, SOUTH + EMPTY, EAST + EMPTY], [SOUTH + EMPTY, EAST + EMPTY]),
+    "three primaries": (
+        [NORTH + EMPTY, SOUTH + EMPTY, EAST + EMPTY],
+        [SOUTH + EMPTY, EAST + EMPTY],
+    ),
     "own school is no rival": ([NORTH + EMPTY, NORTH_AGAIN + EMPTY, EAST + EMPTY], [EAST + EMPTY]),
     "tied dates": ([NORTH + EMPTY, slot("South", 102, NORTH[2]) + EMPTY], []),
     "null date": ([slot("North", 101) + EMPTY, SOUTH + EMPTY], []),
@@ -103,7 +106,8 @@ def test_crowded_numbers_match_a_comparison_of_all_pairs(spark, programs):
     ]
     extracted, expected = frame(spark, "attendance_summary", rows), by_all_pairs(rows, programs)
 
-    assert Counter(map(tuple, summary.reconciled(extracted, programs).collect())) == Counter(expected)
+    reconciled = summary.reconciled(extracted, programs).collect()
+    assert Counter(map(tuple, reconciled)) == Counter(expected)
 
     condensed = summary.condensed(extracted, programs)
     listed = set(map(tuple, condensed.collect()))
@@ -115,6 +119,17 @@ def test_crowded_numbers_match_a_comparison_of_all_pairs(spark, programs):
     assert {row[:3]: row[3] for row in counts} == Counter(row[:3] for row in expected)
 
 
+def test_a_pair_is_counted_that_a_cover_of_only_two_rows_leaves_out(spark):
+    programs = Programs(("A", "B", "C"))
+    leads = [EMPTY + slot("A", 1, pct="0.5"), EMPTY + slot("C", 2, pct="0.5")]
+    partners = [NORTH + slot("C", 3, pct="0.1"), NORTH + slot("B", 4, pct="0.1")]
+    rows = [("K1", "Ames", "Kit", *slots) for slots in leads + partners]
+    extracted = frame(spark, "attendance_summary", rows)
+    condensed = summary.condensed(extracted, programs)
+    counted = summary.reconciled_row_counts(extracted, condensed, programs)
+    assert condensed.count() < counted.first().row_count == len(by_all_pairs(rows, programs))
+
+
 def test_a_placeholder_number_is_condensed_to_linear_size(spark):
     count = 20_000
     rows = [

@@ -1,17 +1,18 @@
 import csv
 from decimal import Decimal
+from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from rollbook.errors import RollbookError, SchemaError, TableError
 from rollbook.jobs.letters import export_letter_files
 from rollbook.plans.letters import MAIL_MERGE_COLUMNS
 from rollbook.sources.csv_files import CSV
+from rollbook.sources.inputs import CatalogTable, Inputs
 from rollbook.sources.keyed_table import KeyedTable
 from rollbook.sources.schemas import SCHEMAS, conform
 from rollbook.sources.scratch import scratch_space, shared_folder
@@ -24,7 +25,7 @@ def ids(rows):
 
 def test_every_fault_of_an_input_is_named(spark):
     rows = spark.createDataFrame([], "person_id string, student_number string")
-    with pytest.raises(SchemaError, match="person_id is string, not bigint; current_identity_id is"):
+    with pytest.raises(SchemaError, match="person_id is string, not bigint; current_identity_id"):
         conform(rows, "person")
 
 
@@ -39,6 +40,14 @@ def test_a_number_that_could_lose_digits_is_refused(spark):
         conform(rows.withColumn("absence", rows.absence.cast("decimal(9,5)")), "daily_absence")
 
 
+def test_an_input_can_be_a_table_of_the_catalog(spark):
+    spark.sql("CREATE OR REPLACE TEMP VIEW our_district AS SELECT 7 AS district_id")
+    inputs = Inputs(spark, {"district": CatalogTable("our_district")})
+    assert inputs.read("district").collect() == [(7,)]
+    with pytest.raises(RollbookError, match="no location is given for the input person"):
+        inputs.read("person")
+
+
 def test_versions_replace_and_append_and_stay_readable(spark, tmp_path):
     table = Table(spark, str(tmp_path))
     with pytest.raises(TableError):
@@ -88,7 +97,8 @@ def test_upserts_replace_and_clear_keys_across_a_compaction(spark, tmp_path):
         expected |= upsert
         current = [(key, value) for key, values in expected.items() for value in values]
         assert sorted(map(tuple, table.read().collect()), key=str) == sorted(current, key=str)
-    assert (table.table.head.number, len(table.table.head.folders)) == (5, 2)
+    folder_counts = [len(version.folders) for version in table.table.history()]
+    assert folder_counts[::-1] == [1, 2, 3, 1, 2, 3]
 
 
 def test_scratch_lies_in_the_shared_folder_and_goes_with_its_block(spark):
@@ -106,9 +116,9 @@ def test_a_cluster_must_name_its_shared_folder():
 
 def test_any_text_survives_csv(spark, tmp_path):
     # Awkward texts, made up for this test.
-    texts = [None, "", " ", '""', '"', "a,b", " x ", "\n", "\r", "a\r\nb", "a\rb", "end\r", "\\", '\\"']
-    texts += ["#note", "007", "NULL", "\\N", "\t", "\0", "﻿Å𠮷", " ", "long " * 9000]
-    rows = [(first, second) for first in texts for second in texts if (first, second) != (None, None)]
+    texts = [None, "", " ", '""', '"', "a,b", " x ", "\n", "\r", "a\r\nb", "a\rb", "end\r", "\\"]
+    texts += ['\\"', "#note", "007", "NULL", "\\N", "\t", "\0", "﻿Å𠮷", " "]
+    rows = [pair for pair in product([*texts, "long " * 9000], repeat=2) if pair != (None, None)]
     table = Table(spark, str(tmp_path), CSV)
     table.replace(spark.createDataFrame(rows, "first string, second string"))
     assert set(map(tuple, table.read().collect())) ^ set(rows) == set()

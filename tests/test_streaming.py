@@ -66,7 +66,8 @@ def test_late_facts_are_set_aside(spark, messy, tmp_path):
     stream_school_weekly_absence(spark, messy, tmp_path)
     late = """FROM daily_absence WHERE calendar_id IS NOT NULL AND absence BETWEEN 0 AND 1
               AND loaded_at::DATE > school_date + 7"""
-    assert assert_same_rows(Table(spark, str(tmp_path / "late_facts")).read(), duck(messy), late) > 0
+    set_aside = Table(spark, str(tmp_path / "late_facts")).read()
+    assert assert_same_rows(set_aside, duck(messy), late) > 0
 
 
 def test_deliveries_resume_between_the_ledger_and_the_totals(spark, messy, tmp_path, monkeypatch):
@@ -86,7 +87,8 @@ def test_invalid_rows_are_quarantined_with_their_first_fault(spark, messy, tmp_p
                        WHEN calendar_id IS NULL THEN 'no_calendar'
                        WHEN school_date IS NULL THEN 'no_date'
                        WHEN coalesce(day_no, 0) < 1 THEN 'bad_day_no'
-                       WHEN coalesce(absence, 2) NOT BETWEEN 0 AND 1 THEN 'bad_absence' END AS reason
+                       WHEN coalesce(absence, 2) NOT BETWEEN 0 AND 1 THEN 'bad_absence'
+                  END AS reason
         FROM daily_absence WHERE reason IS NOT NULL"""
     quarantine = Table(spark, str(tmp_path / "quarantine")).read()
     assert assert_same_rows(quarantine, duck(messy), invalid) > 0

@@ -1,6 +1,7 @@
 """What the sync promises beyond its result: ids, all-or-nothing publishing and recovery."""
 
 from datetime import date, datetime
+from functools import partial
 
 import pytest
 
@@ -13,10 +14,17 @@ from rollbook.jobs.sync_steps import Sync
 from rollbook.operators.attributes import Field
 from rollbook.settings import DEFAULTS, Settings
 from rollbook.sources.inputs import locations_in
-from rollbook.sources.schemas import STORE_COLUMNS
+from rollbook.sources.schemas import SCHEMAS, STORE_COLUMNS, TEXT
 from rollbook.sources.tables import Table
 from tests.messy_data import messy_tables
-from tests.support import assert_new_ids, assert_same_rows, duck, hide_new_ids, write_tables
+from tests.support import (
+    AT_TRIAL_TIME,
+    assert_new_ids,
+    assert_same_rows,
+    duck,
+    hide_new_ids,
+    write_tables,
+)
 
 
 def published(spark, target, name="attribute_value"):
@@ -29,16 +37,16 @@ def test_an_interrupted_sync_leaves_the_starting_table_and_can_be_resumed(spark,
             raise ConnectionError
 
     with pytest.raises(ConnectionError):
-        Sync(Run(spark, messy, tmp_path, DEFAULTS), on_pass_staged=fail).publish()
+        Sync(Run(spark, messy, tmp_path, AT_TRIAL_TIME), on_pass_staged=fail).publish()
     assert_same_rows(published(spark, tmp_path).read(), duck(messy), "FROM attribute_value")
 
-    resumed = sync.sync_attendance(spark, messy, tmp_path, resume=True)
+    resumed = sync.sync_attendance(spark, messy, tmp_path, AT_TRIAL_TIME, resume=True)
     assert_same_rows(resumed, duck(messy), SYNC_ATTENDANCE)
     assert published(spark, tmp_path, "enrolled_totals").head.number == 1
 
 
 def test_the_restart_rehearsal_publishes_exactly_once(spark, messy, tmp_path):
-    table = recovery.sync_attendance_restart(spark, messy, tmp_path)
+    table = recovery.sync_attendance_restart(spark, messy, tmp_path, AT_TRIAL_TIME)
     assert_same_rows(hide_new_ids(table), duck(messy), SYNC_ATTENDANCE)
     assert_new_ids(table.where("inserted"), messy)
     labels = [version.label for version in published(spark, tmp_path).history()]
@@ -47,7 +55,8 @@ def test_the_restart_rehearsal_publishes_exactly_once(spark, messy, tmp_path):
 
 def test_inserting_appends_rows_with_new_ids_and_can_be_undone(spark, messy, tmp_path):
     added = sync.insert_missing_attributes(spark, messy, tmp_path)
-    new_rows = f"SELECT * EXCLUDE (custom_id) FROM ({SYNC_SUMMARY_ATTRIBUTES}) WHERE custom_id IS NULL"
+    new_rows = f"""SELECT * EXCLUDE (custom_id) FROM ({SYNC_SUMMARY_ATTRIBUTES})
+                   WHERE custom_id IS NULL"""
     assert assert_same_rows(added.drop("custom_id"), duck(messy), new_rows) > 0
     assert_new_ids(added, messy)
     whole = published(spark, tmp_path).read().select(STORE_COLUMNS)
@@ -68,9 +77,8 @@ def test_there_is_nothing_to_undo_after_a_cleanup(spark, messy, tmp_path):
 def test_ignoring_case_equals_an_exact_sync_of_folded_inputs(spark, request, tables):
     folder = request.getfixturevalue(tables)
     folded = duck(folder)
-    for (name,) in folded.sql("SHOW TABLES").fetchall():
-        texts = [c for c, kind, *_ in folded.sql(f"DESCRIBE {name}").fetchall() if kind == "VARCHAR"]
-        if texts:
+    for name, schema in SCHEMAS.items():
+        if texts := [column.name for column in schema if column.dataType == TEXT]:
             lowered = ", ".join(f"lower(rtrim({column}, ' ')) AS {column}" for column in texts)
             source = f"SELECT * REPLACE ({lowered}) FROM '{folder}/{name}.parquet'"
             folded.sql(f"CREATE OR REPLACE VIEW {name} AS {source}")
@@ -79,7 +87,8 @@ def test_ignoring_case_equals_an_exact_sync_of_folded_inputs(spark, request, tab
         sql = sql.replace(f"'{word}'", f"'{word.lower()}'")
 
     table = sync.sync_ignoring_case(spark, folder)
-    assert_same_rows(table.withColumn("value", table.folded_value).select(STORE_COLUMNS), folded, sql)
+    as_compared = table.withColumn("value", table.folded_value).select(STORE_COLUMNS)
+    assert_same_rows(as_compared, folded, sql)
     untouched = "updated_at IS DISTINCT FROM TIMESTAMP '2024-10-31 10:16:00'"
     assert_same_rows(
         table.where(untouched.replace("TIMESTAMP", "TIMESTAMP_NTZ")).select(STORE_COLUMNS),
@@ -110,17 +119,21 @@ def test_a_wrong_input_stops_the_sync_before_any_work(spark, messy, tmp_path):
 def test_any_records_can_be_merged_and_a_second_run_changes_nothing(spark, tmp_path):
     sources = write_tables(tmp_path / "in", attribute_value=[(5, 1, 6001, "old")])
     records = spark.createDataFrame([(1, "A"), (2, "B"), (None, "C")], "person_id long, bus string")
-    options = dict(records=records, fields=[Field(6001, "bus")])
+    merge = partial(sync.sync_enrollment_attributes, records=records, fields=[Field(6001, "bus")])
     stamp = datetime(2024, 10, 31, 10, 16)
 
-    first = sync.sync_enrollment_attributes(spark, sources, tmp_path, **options).collect()
+    first = merge(spark, sources, tmp_path, AT_TRIAL_TIME).collect()
     assert set(first) == {(5, 1, 6001, "A", stamp, None), (None, 2, 6001, "B", stamp, None)}
 
-    later = Settings(run_time=datetime(2025, 1, 1))
-    second = sync.sync_enrollment_attributes(spark, sources, tmp_path, later, **options).collect()
+    second = merge(spark, sources, tmp_path, Settings(run_time=datetime(2025, 1, 1))).collect()
     assert sorted(row[1:] for row in second) == sorted(row[1:] for row in first)
 
 
+def test_runs_with_a_target_but_no_time_are_not_taken_for_the_same_run(spark, messy, tmp_path):
+    labels = {Run(spark, messy, tmp_path, DEFAULTS).label("sync") for _ in range(2)}
+    assert len(labels) == 2
+
+
 def test_a_replay_resumes_after_the_last_applied_extract(spark, messy, tmp_path):
     tables = messy_tables(seed=1)
     tables["summary_history"] = [r for r in tables["summary_history"] if r[15] < date(2024, 10, 20)]
