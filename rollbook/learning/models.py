@@ -41,6 +41,6 @@ def _fit(
         "features", f"double({neutral_label}) AS label", f"double({prior_weight}) AS weight"
     )
     estimator = GeneralizedLinearRegression(
-        family=family, weightCol="weight", fitIntercept=False, tol=1e-3
+        family=family, weightCol="weight", fitIntercept=False, regParam=1e-9, tol=1e-3
     )
     return estimator.fit(examples.select(prior.columns).union(prior))

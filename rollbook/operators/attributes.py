@@ -40,9 +40,13 @@ def format_fields(rows: DataFrame, keys: Sequence[str], fields: Sequence[Field])
 
 
 def unpivot_fields(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Turn the columns of ``format_fields`` into rows of ``attribute_id`` and ``value``."""
-    long = texts.unpivot(list(keys), None, "attribute_id", "value")
-    return long.withColumn("attribute_id", F.expr("CAST(attribute_id AS BIGINT)"))
+    """Turn the columns of ``format_fields`` into rows of ``attribute_id`` and ``value``.
+
+    Unlike ``DataFrame.unpivot``, ``stack`` lets Spark go on using the rows' partitioning.
+    """
+    cells = [f"{column}L, `{column}`" for column in texts.columns if column not in keys]
+    stacked = F.expr(f"stack({len(cells)}, {', '.join(cells)}) AS (attribute_id, value)")
+    return texts.select(*keys, stacked)
 
 
 def to_attributes(rows: DataFrame, keys: Sequence[str], fields: Sequence[Field]) -> DataFrame:

@@ -65,8 +65,8 @@ def sliced_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataF
 
     Such a key's input can be too small to look skewed while its output is huge. Both of its sides
     are therefore cut into slices of bounded size, and the meetings of two slices are dealt out
-    among the tasks. An ordinary key has one slice a side and is not copied. Each side is read
-    twice and should hold distinct rows.
+    among the tasks. The keys are counted at once, and if none needs cutting the join is a plain
+    one. Each side is read more than once and should hold distinct rows.
     """
     sides = left.selectExpr(*keys, "true AS _left").union(right.selectExpr(*keys, "false"))
     grid = sides.groupBy(*keys).agg(
@@ -74,6 +74,8 @@ def sliced_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataF
         F.expr(f"ceil(count_if(NOT _left) / {ROWS_PER_SLICE}) AS _right_slices"),
     )
     grid = grid.where("_left_slices > 0 AND _right_slices > 0")
+    if grid.where("_left_slices > 1 OR _right_slices > 1").isEmpty():
+        return left.join(right, list(keys))
 
     def meetings(rows: DataFrame, own: str, other: str) -> DataFrame:
         return (

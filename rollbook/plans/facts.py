@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.ordering import nulls_last
-from rollbook.operators.groups import first_per_key
+from rollbook.operators.groups import first_per_key, first_per_step
 
 ATTENDEE = ["person_id", "calendar_id"]
 FACT_KEY = [*ATTENDEE, "day_no"]
@@ -41,13 +41,13 @@ def invalid_rows(daily: DataFrame) -> DataFrame:
 
 def standing_facts(daily: DataFrame) -> DataFrame:
     """The winning version of each day. An invalid row never displaces a valid one."""
-    order = [*map(F.desc, _HIGHEST_WINS), *map(F.asc_nulls_last, _tie_breakers(daily.columns))]
-    return first_per_key(valid_rows(daily), FACT_KEY, order)
+    return first_per_key(valid_rows(daily), FACT_KEY, _winner_first(daily.columns))
 
 
 def standing_figures(daily: DataFrame) -> DataFrame:
-    """``standing_facts`` without the text columns, which are then neither read nor shuffled."""
-    return standing_facts(daily.drop("student_number", "school"))
+    """``standing_facts`` for work per person and calendar. The texts are not even read."""
+    rows = valid_rows(daily.drop("student_number", "school"))
+    return first_per_step(rows, ATTENDEE, "day_no", _winner_first(rows.columns))
 
 
 def displaces(new: str, old: str, columns: Sequence[str]) -> Column:
@@ -60,5 +60,9 @@ def displaces(new: str, old: str, columns: Sequence[str]) -> Column:
     return merit(new, old) > merit(old, new)
 
 
+def _winner_first(columns: Sequence[str]) -> list[Column]:
+    return [*map(F.desc, _HIGHEST_WINS), *map(F.asc_nulls_last, _tie_breakers(columns))]
+
+
 def _tie_breakers(columns: Sequence[str]) -> list[str]:
     return [name for name in _THEN_LOWEST_WINS if name in columns]

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollbook.operators.attributes import lowest_texts, unpivot_fields
+from rollbook.operators.attributes import format_fields, lowest_texts, unpivot_fields
+from rollbook.operators.groups import union_all
 from rollbook.plans import summary
 from rollbook.plans.summary import PER_EXTRACT
 from rollbook.settings import Settings
@@ -32,36 +33,47 @@ def value_periods(observed: DataFrame) -> DataFrame:
     by_date = Window.partitionBy(field).orderBy("extract_date")
     # Shuffling the wide rows moves a twelfth as many, and serves all the steps that follow.
     values = unpivot_fields(observed.repartition(STUDENT), PER_EXTRACT).where("value IS NOT NULL")
-    runs = (
-        values.withColumn("changed", F.col("value") != F.lag("value").over(by_date))
-        .withColumn("run", F.count_if("changed").over(by_date))
-        .groupBy(*field, "run", "value")
-        .agg(F.expr("min(extract_date) AS valid_from"), F.expr("count(*) AS observations"))
+    whole = by_date.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    numbered = values.withColumns(
+        {
+            "previous": F.lag("value").over(by_date),
+            "position": F.row_number().over(by_date),
+            "total": F.count("value").over(whole),
+        }
+    )
+    next_position = F.coalesce(F.lead("position").over(by_date), F.col("total") + 1)
+    return numbered.where("NOT previous <=> value").select(
+        *field,
+        "value",
+        F.col("extract_date").alias("valid_from"),
+        F.lead("extract_date").over(by_date).alias("valid_to"),
+        (next_position - F.col("position")).alias("observations"),
     )
-    valid_to = F.lead("valid_from").over(Window.partitionBy(field).orderBy("valid_from"))
-    return runs.select(*field, "value", "valid_from", valid_to.alias("valid_to"), "observations")
 
 
 def field_changes(old: DataFrame, new: DataFrame, settings: Settings) -> DataFrame:
     """The fields that were added, removed or changed from one summary to another."""
-    both = (
-        summary.extract(old)
-        .withColumn("extract_date", F.lit("old"))
-        .unionByName(summary.extract(new).withColumn("extract_date", F.lit("new")))
+    keys, fields = [STUDENT, "is_new"], settings.summary_fields
+    both = union_all(
+        [old.withColumn("is_new", F.lit(False)), new.withColumn("is_new", F.lit(True))]
+    ).where(F.isnotnull(STUDENT))
+    reconciled = summary.condensed(summary.extract(both, keys), settings.programs, keys)
+    old_and_new = """struct(
+        min(`{0}`) FILTER (WHERE NOT is_new) AS old_value,
+        min(`{0}`) FILTER (WHERE is_new) AS new_value) AS `{0}`"""
+    compared = (
+        format_fields(reconciled, keys, fields)
+        .groupBy(STUDENT)
+        .agg(*(F.expr(old_and_new.format(field.attribute_id)) for field in fields))
     )
     change = """
-        CASE WHEN old_value IS NULL THEN 'added'
-             WHEN new_value IS NULL THEN 'removed'
+        CASE WHEN value.old_value IS NULL THEN 'added'
+             WHEN value.new_value IS NULL THEN 'removed'
              ELSE 'changed' END AS change"""
     return (
-        unpivot_fields(observations(both, settings).repartition(STUDENT), PER_EXTRACT)
-        .groupBy(STUDENT, "attribute_id")
-        .agg(
-            F.expr("min(value) FILTER (WHERE extract_date = 'old') AS old_value"),
-            F.expr("min(value) FILTER (WHERE extract_date = 'new') AS new_value"),
-        )
-        .where("NOT old_value <=> new_value")
-        .selectExpr(STUDENT, "attribute_id", change, "old_value", "new_value")
+        unpivot_fields(compared, [STUDENT])
+        .where("NOT value.old_value <=> value.new_value")
+        .selectExpr(STUDENT, "attribute_id", change, "value.*")
     )
 
 

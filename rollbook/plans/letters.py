@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.parsing import matches, parse_date
 from rollbook.operators.attributes import Field
-from rollbook.operators.groups import first_per_key
 from rollbook.sources.schemas import NAMES, STUDENT
 
 MAIL_MERGE_COLUMNS = [
@@ -28,14 +27,10 @@ MAIL_MERGE_COLUMNS = [
 def wide_fields(store: DataFrame, people: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """One row per person with a column per field: its latest text, then that of the lowest id."""
     stored = store.where("person_id IS NOT NULL AND value IS NOT NULL").where(_is_one_of(fields))
-    latest = first_per_key(
-        stored, ["person_id", "attribute_id"], [F.desc_nulls_last("updated_at"), "custom_id"]
-    )
-    texts = [
-        F.expr(f"max(value) FILTER (WHERE attribute_id = {f.attribute_id}) AS `{f.column}`")
-        for f in fields
-    ]
-    wide = latest.groupBy("person_id").agg(*texts).join(people, "person_id", "left")
+    ranked = stored.withColumn("version", F.expr("struct(updated_at, ~custom_id, value)"))
+    latest = "(max(version) FILTER (WHERE attribute_id = {0.attribute_id})).value AS `{0.column}`"
+    texts = [F.expr(latest.format(field)) for field in fields]
+    wide = ranked.groupBy("person_id").agg(*texts).join(people, "person_id", "left")
     return wide.select("person_id", STUDENT, *NAMES, *(field.column for field in fields))
 
 

@@ -9,6 +9,9 @@ from rollbook.session import build_session
 from tests.messy_data import messy_tables
 from tests.support import write_tables
 
+# The tests' stages are too short to repay the JVM's optimising compiler.
+QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -17,6 +20,7 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": QUICK_COMPILER,
             "spark.ui.showConsoleProgress": "false",
             # A zone with daylight saving, far from UTC, shows up any time that gets shifted.
             "spark.sql.session.timeZone": "America/Los_Angeles",

@@ -57,9 +57,11 @@ def sql_of(job: Job) -> str | None:
     return getattr(importlib.import_module(module), job.__name__.upper(), None)
 
 
-def assert_same_rows(actual: DataFrame, connection: duckdb.DuckDBPyConnection, sql: str) -> int:
+def assert_same_rows(
+    actual: DataFrame | pa.Table, connection: duckdb.DuckDBPyConnection, sql: str
+) -> int:
     """Compare names, types and rows, repeats included, and return the number of rows."""
-    connection.register("actual", actual.toArrow())
+    connection.register("actual", actual.toArrow() if isinstance(actual, DataFrame) else actual)
     connection.sql(f"CREATE OR REPLACE TEMP TABLE expected AS {sql}")
     found, expected = connection.sql("FROM actual"), connection.sql("FROM expected")
     assert found.columns == expected.columns, (found.columns, expected.columns)
@@ -70,10 +72,14 @@ def assert_same_rows(actual: DataFrame, connection: duckdb.DuckDBPyConnection, s
     return len(expected)
 
 
+def planned(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def executed_plan(rows: DataFrame) -> str:
     """Run ``rows`` and return the plan that adaptive execution ended with."""
     rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return planned(rows).split("== Initial Plan ==")[0]
 
 
 def hide_new_ids(table: DataFrame) -> DataFrame:

@@ -1,16 +1,68 @@
-"""Every job whose result SQL can state is compared with that SQL."""
+"""Every job is compared with the SQL that states its result, and its plans are inspected.
+
+On small tables a job mostly waits for one short stage after another, so several run at a time.
+"""
+
+import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from rollbook.catalog import all_jobs
-from tests.support import AT_TRIAL_TIME, assert_same_rows, duck, sql_of
+from tests.support import AT_TRIAL_TIME, assert_same_rows, duck, planned, sql_of, write_tables
+
+NEED_A_DATABASE_OR_A_SYNC = {"write_back_sync", "write_back_cleanup", "undo_last_sync"}
+JOBS = {name: job for name, job in all_jobs().items() if name not in NEED_A_DATABASE_OR_A_SYNC}
+CASES = [
+    (name, tables)
+    for tables in ("messy", "sample", "empty")
+    for name, job in JOBS.items()
+    if sql_of(job) or tables == "empty"
+]
+UNBOUNDED = r"CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas|collect_list|collect_set"
+
+
+@pytest.fixture(scope="module")
+def folders(messy, sample, tmp_path_factory):
+    empty = write_tables(tmp_path_factory.mktemp("empty"))
+    return {"messy": messy, "sample": sample, "empty": empty}
+
+
+def assert_bounded(rows):
+    assert not re.findall(UNBOUNDED, planned(rows))
+
+
+@pytest.fixture(scope="module")
+def results(spark, folders, request, tmp_path_factory):
+    """Start the jobs of the selected cases. Whatever they write or return has its plan checked."""
+    open_writer = DataFrameWriter.__init__
+
+    def open_checked_writer(writer, rows):
+        assert_bounded(rows)
+        open_writer(writer, rows)
+
+    def run(name, tables, target):
+        result = JOBS[name](spark, folders[tables], target, AT_TRIAL_TIME)
+        assert_bounded(result)
+        return result.toArrow()
 
-JOBS = {name: job for name, job in all_jobs().items() if sql_of(job)}
+    selected = [i.callspec.params for i in request.session.items if i.module is request.module]
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
+        patch.setattr(DataFrameWriter, "__init__", open_checked_writer)
+        yield {
+            (case["name"], case["tables"]): pool.submit(
+                run, **case, target=tmp_path_factory.mktemp("target")
+            )
+            for case in selected
+        }
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("tables", ["messy", "sample"])
-@pytest.mark.parametrize("name", JOBS)
-def test_job_matches_its_sql(spark, request, tmp_path, name, tables):
-    folder, job = request.getfixturevalue(tables), JOBS[name]
-    result = job(spark, folder, tmp_path, AT_TRIAL_TIME)
-    assert assert_same_rows(result, duck(folder), sql_of(job)) > 0
+@pytest.mark.parametrize(("name", "tables"), CASES)
+def test_job_matches_its_sql(results, folders, name, tables):
+    result, sql = results[name, tables].result(), sql_of(JOBS[name])
+    if sql:
+        assert assert_same_rows(result, duck(folders[tables]), sql) > 0 or tables == "empty"
+    else:
+        assert len(result) == 0

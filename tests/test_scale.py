@@ -1,46 +1,16 @@
 """The properties of the plans on which running at scale depends."""
 
 import re
+from collections import Counter
 
 import pytest
-from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from rollbook.catalog import all_jobs
 from rollbook.jobs import attendance, summary
 from rollbook.operators import cleanup, conflicts
-from rollbook.operators.groups import two_lowest
+from rollbook.operators.groups import first_per_step, two_lowest
 from rollbook.operators.joins import lookup_null_safe, salted_lookup
-from tests.support import assert_same_rows, duck, executed_plan, sql_of, write_tables
-
-NEED_A_DATABASE_OR_A_SYNC = {"write_back_sync", "write_back_cleanup", "undo_last_sync"}
-FORBIDDEN = r"CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas|collect_list|collect_set"
-
-
-def planned(rows):
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
-@pytest.fixture(scope="module")
-def empty(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"))
-
-
-@pytest.mark.parametrize("name", sorted(set(all_jobs()) - NEED_A_DATABASE_OR_A_SYNC))
-def test_jobs_take_empty_tables_and_plan_nothing_unbounded(spark, empty, monkeypatch, name):
-    job, plans, open_writer = all_jobs()[name], [], DataFrameWriter.__init__
-
-    def note_plan(writer, rows):
-        plans.append(planned(rows))
-        open_writer(writer, rows)
-
-    monkeypatch.setattr(DataFrameWriter, "__init__", note_plan)
-    result = job(spark, empty)
-    assert not re.findall(FORBIDDEN, "".join([*plans, planned(result)]))
-    if sql_of(job):
-        assert_same_rows(result, duck(empty), sql_of(job))
-    else:
-        assert result.isEmpty()
+from tests.support import executed_plan, planned
 
 
 @pytest.fixture
@@ -82,16 +52,24 @@ def test_salting_evens_out_a_hot_key_without_adaptive_help(hot, configure):
     configure({"spark.sql.adaptive.skewJoin.enabled": "false"})
     counts = hot.groupBy("person_id").count()
     joined = salted_lookup(hot, counts, "person_id", "count")
-    assert sorted(joined.collect(), key=str) == sorted(
-        hot.join(counts, "person_id", "left").collect(), key=str
-    )
+    assert Counter(joined.collect()) == Counter(hot.join(counts, "person_id", "left").collect())
     per_task = joined.groupBy(F.spark_partition_id()).agg(F.count("count").alias("rows"))
     assert max(row.rows for row in per_task.collect()) < 120_000 / 10
 
 
-def test_versions_of_a_day_are_thinned_out_before_the_shuffle(spark, sample):
-    plan = planned(attendance.top_absent_per_school(spark, sample))
-    assert len(re.findall(r"WindowGroupLimit .*, Partial", plan)) == 2
+def test_an_even_feed_is_shuffled_once_for_all_work_per_person(spark, sample):
+    assert planned(attendance.absence_streaks(spark, sample)).count("Exchange") == 1
+
+
+@pytest.mark.parametrize("crowded", [False, True])
+def test_only_a_crowded_key_has_versions_thinned_out_before_the_shuffle(hot, crowded):
+    rows = hot.where(f"{crowded} OR person_id > 0").withColumn("step", F.expr("custom_id % 2"))
+    firsts = first_per_step(rows, ["person_id"], "step", ["value"])
+    assert bool(re.search("WindowGroupLimit .*, Partial", planned(firsts))) == crowded
+    expected = rows.groupBy("person_id", "step").agg(F.min("value"))
+    assert Counter(firsts.select("person_id", "step", "value").collect()) == Counter(
+        expected.collect()
+    )
 
 
 def test_filters_and_column_choices_reach_the_scans(spark, sample, configure):

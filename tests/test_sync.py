@@ -54,7 +54,7 @@ def test_the_restart_rehearsal_publishes_exactly_once(spark, messy, tmp_path):
 
 
 def test_inserting_appends_rows_with_new_ids_and_can_be_undone(spark, messy, tmp_path):
-    added = sync.insert_missing_attributes(spark, messy, tmp_path)
+    added = sync.insert_missing_attributes(spark, messy, tmp_path, AT_TRIAL_TIME)
     new_rows = f"""SELECT * EXCLUDE (custom_id) FROM ({SYNC_SUMMARY_ATTRIBUTES})
                    WHERE custom_id IS NULL"""
     assert assert_same_rows(added.drop("custom_id"), duck(messy), new_rows) > 0
