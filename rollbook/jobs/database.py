@@ -33,7 +33,7 @@ def copy_remote_table(
 ) -> DataFrame:
     """Stage a complete copy of one input, so that later jobs need not go back to its database."""
     run = Run(spark, sources, target, settings)
-    return run.stage(table, run.inputs.read(table))
+    return run.stage(table, run.inputs.live(table))
 
 
 def write_back_sync(
@@ -48,7 +48,7 @@ def write_back_sync(
     run = Run(spark, sources, target, settings)
     changes = _deliver(run, "sync", lambda keep: recorded_changes(Sync(run).merged(keep)))
     inserted = changes.where("action = 'insert'").selectExpr("custom_id", "true AS inserted")
-    return run.inputs.read(STORE).join(inserted, "custom_id", "left").fillna(False)
+    return run.inputs.live(STORE).join(inserted, "custom_id", "left").fillna(False)
 
 
 def write_back_cleanup(
@@ -62,7 +62,7 @@ def write_back_cleanup(
         return doomed.selectExpr("'delete' AS action", "*", "updated_at AS old_updated_at")
 
     _deliver(run, "cleanup", deletes)
-    return run.inputs.read(STORE)
+    return run.inputs.live(STORE)
 
 
 def _deliver(run: Run, job: str, plan: Callable[[Materialize], DataFrame]) -> DataFrame:
@@ -75,7 +75,7 @@ def _deliver(run: Run, job: str, plan: Callable[[Materialize], DataFrame]) -> Da
     deliveries, label = run.table("deliveries"), run.label(job)
     version = deliveries.find(label)
     if version is None:
-        with scratch_space(run.spark) as materialize, run.inputs.frozen(STORE, materialize):
+        with scratch_space(run.spark) as materialize:
             version = deliveries.replace(with_collation(plan(materialize), EXACT), label)
     changes = deliveries.read(version)
     apply_changes(changes, database)

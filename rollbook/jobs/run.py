@@ -104,7 +104,7 @@ class Run:
 
     def district_id(self) -> int | None:
         """The district that new rows belong to."""
-        rows = self.inputs.read("district").take(2)
+        rows = self.inputs.live("district").take(2)
         if len(rows) > 1:
             raise DataError("district has several rows, so new rows cannot be assigned to one")
         return rows[0].district_id if rows else None

@@ -41,13 +41,17 @@ def invalid_rows(daily: DataFrame) -> DataFrame:
 
 def standing_facts(daily: DataFrame) -> DataFrame:
     """The winning version of each day. An invalid row never displaces a valid one."""
-    return first_per_key(valid_rows(daily), FACT_KEY, _winner_first(daily.columns))
+    return first_per_step(valid_rows(daily), ATTENDEE, "day_no", _winner_first(daily.columns))
 
 
 def standing_figures(daily: DataFrame) -> DataFrame:
-    """``standing_facts`` for work per person and calendar. The texts are not even read."""
-    rows = valid_rows(daily.drop("student_number", "school"))
-    return first_per_step(rows, ATTENDEE, "day_no", _winner_first(rows.columns))
+    """``standing_facts`` without the text columns, which are then neither read nor shuffled."""
+    return standing_facts(daily.drop("student_number", "school"))
+
+
+def standing_by_day(daily: DataFrame) -> DataFrame:
+    """``standing_facts``, left partitioned for a join on ``FACT_KEY``."""
+    return first_per_key(valid_rows(daily), FACT_KEY, _winner_first(daily.columns))
 
 
 def displaces(new: str, old: str, columns: Sequence[str]) -> Column:

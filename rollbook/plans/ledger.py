@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.joins import lookup
-from rollbook.plans.facts import ATTENDEE, FACT_KEY, displaces, standing_facts, standing_figures
+from rollbook.plans.facts import ATTENDEE, FACT_KEY, displaces, standing_by_day
 from rollbook.sources.schemas import DAYS
 
 _MOVES_ABSENCE = "absence > 0 OR replaced_absence > 0"
@@ -19,11 +19,11 @@ _MOVES_ABSENCE = "absence > 0 OR replaced_absence > 0"
 
 def new_entries(delivery: DataFrame, ledger: DataFrame | None) -> DataFrame:
     """The entries that a delivery adds: its new days, and its corrections that win."""
-    arrivals = standing_facts(delivery)
+    arrivals = standing_by_day(delivery)
     if ledger is None:
         return arrivals.withColumn("replaced_absence", F.lit(None).cast(DAYS))
     version = F.struct(*delivery.columns)
-    standing = standing_facts(ledger).select(*FACT_KEY, version.alias("old"))
+    standing = standing_by_day(ledger).select(*FACT_KEY, version.alias("old"))
     return (
         arrivals.join(standing, FACT_KEY, "left")
         .withColumn("new", version)
@@ -62,4 +62,4 @@ def standing_absences(ledger: DataFrame, attendees: DataFrame) -> DataFrame:
     Whatever displaces an absence says so, which lets the scan skip the days of plain attendance.
     """
     relevant = lookup(ledger.where(_MOVES_ABSENCE), attendees, ATTENDEE, "left_semi")
-    return standing_figures(relevant).where("absence > 0")
+    return standing_by_day(relevant).where("absence > 0")

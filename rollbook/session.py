@@ -14,6 +14,9 @@ RUNTIME_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    # These tables are about ten times larger in memory than as Parquet. Judged by file size alone,
+    # a side of a million wide rows would pass as small enough to broadcast.
+    "spark.sql.sources.fileCompressionFactor": "10",
     # Streaming state grows with the number of people, so it is kept off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

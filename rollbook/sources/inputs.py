@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+import threading
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -15,7 +15,7 @@ from rollbook.session import concurrently
 from rollbook.sources.database import DatabaseTable
 from rollbook.sources.files import Files
 from rollbook.sources.schemas import SCHEMAS, conform
-from rollbook.sources.scratch import Materialize
+from rollbook.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -47,6 +47,8 @@ class Inputs:
         self._spark = spark
         self._locations = sources if isinstance(sources, Mapping) else locations_in(sources)
         self._opened: dict[str, DataFrame] = {}
+        self._copies: dict[str, DataFrame] = {}
+        self._copying = threading.Lock()
 
     def location(self, name: str) -> Location:
         if name not in self._locations:
@@ -55,9 +57,10 @@ class Inputs:
 
     def check(self, *names: str) -> None:
         """Open several inputs at once, so that a bad one stops a job before any work is done."""
-        concurrently(self._spark, *(partial(self.read, name) for name in names))
+        concurrently(self._spark, *(partial(self.live, name) for name in names))
 
-    def read(self, name: str) -> DataFrame:
+    def live(self, name: str) -> DataFrame:
+        """The input where it lies. Every scan of it goes back there."""
         if name not in self._opened:
             location = self.location(name)
             if isinstance(location, str):
@@ -67,15 +70,18 @@ class Inputs:
             self._opened[name] = conform(rows, name)
         return self._opened[name]
 
-    @contextmanager
-    def frozen(self, name: str, materialize: Materialize) -> Iterator[None]:
-        """Read an input once and serve that copy, so that all steps see the same live table."""
-        live = self.read(name)
-        self._opened[name] = materialize(live)
-        try:
-            yield
-        finally:
-            self._opened[name] = live
+    def read(self, name: str) -> DataFrame:
+        """The input, safe to scan repeatedly.
+
+        A database table is copied to the shared folder first, so that the database is asked once
+        and all steps see the same rows even if somebody is editing them.
+        """
+        if not isinstance(self.location(name), DatabaseTable):
+            return self.live(name)
+        with self._copying:
+            if name not in self._copies:
+                self._copies[name] = materialize(self.live(name))
+        return self._copies[name]
 
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
         """The input as a stream of arriving Parquet files, of which one must already be there."""

@@ -56,6 +56,14 @@ def test_a_remote_table_is_held_to_its_schema(spark, load):
         database.copy_remote_table(spark, {"daily_absence": remote})
 
 
+def test_all_steps_of_a_job_see_a_database_input_as_it_first_was(spark, remote):
+    inputs = Inputs(spark, {"attribute_value": remote})
+    inputs.read("attribute_value")
+    remote.execute(spark, "DELETE FROM t")
+    assert sorted(inputs.read("attribute_value").collect()) == BEFORE
+    assert inputs.live("attribute_value").isEmpty()
+
+
 def test_a_sync_is_written_in_place_and_may_be_delivered_again(spark, messy, load, tmp_path):
     remote = load(Inputs(spark, messy).read("attribute_value"), "custom_id")
     sources = locations_in(messy) | {"attribute_value": remote}
