@@ -39,9 +39,10 @@ def sync_attendance(
 
     The summary is reconciled and merged first. Students without a primary school name, then those
     without a secondary school id, get that slot's figures from the daily facts, which overwrite
-    what the summary gave. The job stages ``reconciled_condensed`` and ``fallback_metrics`` and
-    lists ``unfit_figures``. With ``resume`` it reuses what an interrupted attempt has staged.
-    Submitting a finished run again, that is the same target and run time, writes nothing.
+    what the summary gave. The job stages ``reconciled_condensed``, ``enrolled_totals`` and
+    ``fallback_metrics`` and lists ``unfit_figures``. With ``resume`` it reuses what an interrupted
+    attempt has staged. Submitting a finished run again, with the same target and run time, writes
+    nothing.
     """
     return without_new_ids(Sync(Run(spark, sources, target, settings), resume=resume).publish())
 

@@ -36,23 +36,26 @@ def lookup_null_safe(
     return rows.withColumn("_key", F.struct(*keys)).join(keyed_table, "_key", how).drop("_key")
 
 
-def salted_lookup(rows: DataFrame, table: DataFrame, key: str, row_count: str) -> DataFrame:
-    """Left-join ``rows`` to a ``table`` of one row per key, which knows each key's ``row_count``.
+def salted_lookup(rows: DataFrame, table: DataFrame, key: str, census: DataFrame) -> DataFrame:
+    """Left-join ``rows`` to a ``table`` of one row per key, spreading crowded keys over tasks.
 
-    Adaptive execution judges skew by compressed bytes and so underrates a crowd of similar rows.
-    With the counts at hand, the rows of the most crowded keys are dealt out by a hash of their
-    content instead, and those keys' rows of ``table`` are copied to every salt.
+    Adaptive execution measures skew in compressed bytes and so underrates a crowd of similar rows.
+    Here the keys are counted in ``census``, which is ``rows`` or a cheaper table with most of them.
+    The rows of crowded and null keys are dealt out by a hash of their content, and a crowded key's
+    row of ``table`` is copied to every salt.
 
     The join always sorts and merges, so it spills safely however wide ``table`` is.
     """
     crowded = F.broadcast(
-        table.where(f"`{row_count}` > {ROWS_PER_SALT}")
-        .selectExpr(key, f"least(ceil(`{row_count}` / {ROWS_PER_SALT}), {MAX_SALTS}) AS _salts")
+        census.groupBy(key)
+        .agg(F.expr(f"least(ceil(count(*) / {ROWS_PER_SALT}), {MAX_SALTS}) AS _salts"))
+        .where("_salts > 1")
         .orderBy(F.desc("_salts"), key)
         .limit(MAX_SALTED_KEYS)
     )
+    salts = F.expr(f"IF(`{key}` IS NULL, {MAX_SALTS}, coalesce(_salts, 1))")
     salted = rows.join(crowded, key, "left").withColumn(
-        "_salt", F.pmod(F.xxhash64(*rows.columns), F.expr("coalesce(_salts, 1)"))
+        "_salt", F.pmod(F.xxhash64(*rows.columns), salts)
     )
     copies = table.join(crowded, key, "left").withColumn(
         "_salt", F.expr("explode(sequence(0, coalesce(_salts, 1) - 1))")

@@ -74,11 +74,10 @@ def merge_attributes(
     """
     texts = _side_by_side(passes, key)
     choices = two_lowest(texts, key, texts.columns[1:])
-    offers = materialize(
-        lookup(people.select(key, "person_id", "owner_id"), choices, [key]).join(
-            _holdings(store, passes), "person_id", "left"
-        )
-    )
+    offers = lookup(people.select(key, "person_id", "owner_id"), choices, [key])
+    if insert:
+        offers = offers.join(_held_attributes(store, passes), "person_id", "left")
+    offers = materialize(offers)
 
     rows = store.selectExpr("*", "CAST(NULL AS STRING) AS inserted_by")
     if insert:
@@ -90,7 +89,7 @@ def merge_attributes(
 
     rows = rows.selectExpr("*", "value AS _stored", "CAST(array() AS ARRAY<STRING>) AS updated_by")
     if update:
-        rows = salted_lookup(rows, offers, "person_id", "stored_rows")
+        rows = salted_lookup(rows, offers, "person_id", census=store)
         for number in range(len(passes)):
             rows = _apply_updates(rows, passes, number)
     return _with_change_record(rows, stamp).select(*store.columns, *RECORD_COLUMNS)
@@ -110,13 +109,11 @@ def _side_by_side(passes: Sequence[Pass], key: str) -> DataFrame:
     )
 
 
-def _holdings(store: DataFrame, passes: Sequence[Pass]) -> DataFrame:
-    """Per person, the number of ``stored_rows`` and whether each cell's attribute is ``held``."""
+def _held_attributes(store: DataFrame, passes: Sequence[Pass]) -> DataFrame:
+    """Per person, the array ``held``: for each cell, whether they have a row of its attribute."""
     ids = [field.attribute_id for p in passes for field in p.fields]
     flags = ", ".join(f"bool_or(attribute_id = {attribute_id})" for attribute_id in ids)
-    return store.groupBy("person_id").agg(
-        F.expr("count(*) AS stored_rows"), F.expr(f"array({flags}) AS held")
-    )
+    return store.groupBy("person_id").agg(F.expr(f"array({flags}) AS held"))
 
 
 def _gaps_to_fill(passes: Sequence[Pass], offers: DataFrame, key: str) -> DataFrame:
@@ -161,6 +158,7 @@ def _new_rows(passes: Sequence[Pass], texts: DataFrame, offers: DataFrame, key:
 
 
 def _apply_updates(rows: DataFrame, passes: Sequence[Pass], number: int) -> DataFrame:
+    """Apply one pass to the rows that exist by then, and note it in their ``updated_by``."""
     cell_by_id = ", ".join(
         f"{field.attribute_id}L, {'int(NULL)' if field.insert_only else cell}"
         for cell, field in _cells(passes, number).items()

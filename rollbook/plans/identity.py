@@ -60,11 +60,12 @@ def match_by_name(extracted: DataFrame, person: DataFrame, people: DataFrame) ->
         lookup(students, person.select(STUDENT).distinct(), [STUDENT], "left_anti")
     )
     spelling = ["first_key", "last_key"]
-    bearers = (
-        lookup(with_name_keys(people), unknown.select("first_key").distinct(), ["first_key"])
+    all_bearers = (
+        with_name_keys(people)
         .groupBy(spelling)
         .agg(F.expr("min(person_id) AS person_id"), F.expr("count(*) AS bearers"))
     )
+    bearers = lookup(all_bearers, unknown.select("first_key").distinct(), ["first_key"])
     suggestions = (
         within_one_edit(unknown, bearers, ["first_key"], "last_key")
         .join(bearers.withColumnRenamed("last_key", "near_text"), ["first_key", "near_text"])

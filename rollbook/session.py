@@ -26,7 +26,6 @@ RUNTIME_DEFAULTS = {
 
 STARTUP_DEFAULTS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A sync generates more classes than the default cache holds. Streams and replays repeat their

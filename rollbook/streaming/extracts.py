@@ -1,8 +1,7 @@
 """Streaming jobs on arriving extracts of the summary.
 
 One late row can turn a student's extract into a conflict and so change or withdraw what was made
-of it. Both jobs therefore keep the rows that still matter, and reconcile anew what a batch
-touches.
+of it. Both jobs therefore keep the rows that still matter, and reconcile anew what a batch touches.
 """
 
 from __future__ import annotations

@@ -33,7 +33,7 @@ CASES = [
     (["a"], ["c", "a", "b"], ["b!"]),
     (["c"], ["a", "b"], ["a!"]),
     (["north"], ["North"], ["North!"]),
-    (["z"], ["～", "\U0001f600"], ["～!"]),
+    (["z"], ["\uff5e", "\U0001f600"], ["\uff5e!"]),
 ]
 
 

@@ -48,13 +48,16 @@ def test_a_hot_key_is_split_when_rows_are_joined_to_their_aggregate(hot, operati
     assert "skew=true" in executed_plan(operation(hot))
 
 
-def test_salting_evens_out_a_hot_key_without_adaptive_help(hot, configure):
+@pytest.mark.parametrize("hot_key", ["0", "-1", "NULL"], ids=["matched", "unmatched", "null"])
+def test_salting_evens_out_a_hot_key_without_adaptive_help(hot, configure, hot_key):
     configure({"spark.sql.adaptive.skewJoin.enabled": "false"})
-    counts = hot.groupBy("person_id").count()
-    joined = salted_lookup(hot, counts, "person_id", "count")
-    assert Counter(joined.collect()) == Counter(hot.join(counts, "person_id", "left").collect())
-    per_task = joined.groupBy(F.spark_partition_id()).agg(F.count("count").alias("rows"))
-    assert max(row.rows for row in per_task.collect()) < 120_000 / 10
+    table = hot.groupBy("person_id").count()
+    rows = hot.withColumn("person_id", F.expr(f"IF(person_id = 0, {hot_key}, person_id)"))
+    joined = salted_lookup(rows, table, "person_id", census=rows)
+    found = joined.withColumn("task", F.spark_partition_id()).collect()
+    expected = rows.join(table, "person_id", "left").collect()
+    assert Counter(row[:-1] for row in found) == Counter(map(tuple, expected))
+    assert max(Counter(row.task for row in found).values()) < len(found) / 10
 
 
 def test_an_even_feed_is_shuffled_once_for_all_work_per_person(spark, sample):

@@ -117,7 +117,7 @@ def test_a_cluster_must_name_its_shared_folder():
 def test_any_text_survives_csv(spark, tmp_path):
     # Awkward texts, made up for this test.
     texts = [None, "", " ", '""', '"', "a,b", " x ", "\n", "\r", "a\r\nb", "a\rb", "end\r", "\\"]
-    texts += ['\\"', "#note", "007", "NULL", "\\N", "\t", "\0", "﻿Å𠮷", " "]
+    texts += ['\\"', "#note", "007", "NULL", "\\N", "\t", "\0", "\ufeffÅ𠮷", "\u2028"]
     rows = [pair for pair in product([*texts, "long " * 9000], repeat=2) if pair != (None, None)]
     table = Table(spark, str(tmp_path), CSV)
     table.replace(spark.createDataFrame(rows, "first string, second string"))

@@ -1,5 +1,7 @@
 """Streams and deliveries end the same whatever the order of arrival, the batches and the stops."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from itertools import count
 from random import Random
 
@@ -13,7 +15,7 @@ from rollbook.jobs.facts_sql import UPSERT_ABSENCE_TOTALS
 from rollbook.settings import Settings
 from rollbook.sources.inputs import locations_in
 from rollbook.sources.tables import Table
-from rollbook.streaming.daily import stream_school_weekly_absence
+from rollbook.streaming.daily import stream_daily_dedup, stream_school_weekly_absence
 from tests.messy_data import messy_tables
 from tests.support import arrow_table, assert_same_rows, duck, sql_of
 
@@ -62,6 +64,35 @@ def test_shuffled_batches_with_a_stop_and_a_crash(spark, messy, tmp_path, monkey
     assert_same_rows(run_after_arrival_of(2, 3), duck(messy), sql_of(job))
 
 
+def test_with_an_interval_a_stream_waits_for_files_until_it_is_stopped(spark, messy, tmp_path):
+    rows, inbox = messy_tables(seed=1)["daily_absence"], tmp_path / "inbox"
+    inbox.mkdir()
+
+    def deliver(part):
+        pq.write_table(arrow_table("daily_absence", rows[part::2]), inbox / "_arriving")
+        (inbox / "_arriving").rename(inbox / f"{part}.parquet")
+
+    def wait_for(label):
+        deadline = time.monotonic() + 120
+        while not Table(spark, str(tmp_path / "daily_reports")).is_at(label):
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.2)
+
+    deliver(0)
+    arguments = ({"daily_absence": str(inbox)}, tmp_path, Settings(trigger_interval="1 second"))
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(stream_daily_dedup, spark, *arguments)
+        try:
+            wait_for("batch 0")
+            deliver(1)
+            wait_for("batch 1")
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert_same_rows(running.result(), duck(messy), sql_of(stream_daily_dedup))
+
+
 def test_late_facts_are_set_aside(spark, messy, tmp_path):
     stream_school_weekly_absence(spark, messy, tmp_path)
     late = """FROM daily_absence WHERE calendar_id IS NOT NULL AND absence BETWEEN 0 AND 1
