@@ -31,6 +31,9 @@ SPELLING_TERMS = 768
 SHAPE_TERMS = 248
 DISTANCE_TERMS = 8
 N_TERMS = SPELLING_TERMS + SHAPE_TERMS + DISTANCE_TERMS
+# Most texts are fairly alike, so a vote is weighted by a high power of the cosine. A few close
+# examples of a rare kind then outweigh many loosely similar ones.
+SHARPNESS = 32
 _DOCS_PER_BLOCK = 128
 
 
@@ -149,8 +152,9 @@ def _vote(cosines: np.ndarray, labels: np.ndarray, neighbours: int) -> np.ndarra
     # The margin keeps equal examples tied, whichever way the product has rounded them.
     least = np.maximum(np.partition(cosines, last, axis=1)[:, [last]] - 1e-9, 1e-9)
     rows, columns = np.divmod(np.flatnonzero(cosines >= least), len(labels))
-    total = np.bincount(rows, cosines[rows, columns], len(cosines))
-    in_favour = np.bincount(rows, cosines[rows, columns] * labels[columns], len(cosines))
+    weights = cosines[rows, columns] ** SHARPNESS
+    total = np.bincount(rows, weights, len(cosines))
+    in_favour = np.bincount(rows, weights * labels[columns], len(cosines))
     scores = np.divide(in_favour, total, out=np.full(len(total), labels.mean()), where=total > 0)
     return scores.round(9)
 
