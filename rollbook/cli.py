@@ -18,7 +18,7 @@ from rollbook.catalog import Job, all_jobs
 from rollbook.errors import RollbookError
 from rollbook.functions.text import EXACT, IGNORE_CASE
 from rollbook.session import build_session
-from rollbook.settings import DEFAULTS, Settings
+from rollbook.settings import DEFAULTS, Programs, Settings
 from rollbook.sources.database import DatabaseTable
 from rollbook.sources.inputs import CatalogTable, Location, locations_in
 from rollbook.sources.tables import Table
@@ -34,17 +34,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     log.setLevel(logging.INFO)
 
     job, spark = jobs[args.job], spark or build_session()
-    settings = Settings(
-        run_time=args.run_time,
-        strict=args.strict,
-        collation=IGNORE_CASE if args.ignore_case else EXACT,
-        attribute_group=args.attribute_group,
-        trigger_interval=args.trigger_interval,
-    )
     options = {name: getattr(args, name) for name in _options(job)}
     log.info("running %s with run time %s", args.job, args.run_time.isoformat())
     try:
-        result = job(spark, _locations(args), args.target, settings, **options)
+        result = job(spark, _locations(args), args.target, _settings(args), **options)
         if args.save_as:
             table = Table(spark, f"{args.target}/{args.save_as}")
             result = table.read(table.replace(result))
@@ -66,6 +59,9 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     add("--strict", action="store_true", help="stop on a figure that cannot be written")
     add("--ignore-case", action="store_true", help="ignore case and trailing spaces in text")
     add("--attribute-group", default=DEFAULTS.attribute_group, help="the group to maintain")
+    add("--mapping", type=Path, help="JSON file that maps letter fields to attribute ids")
+    add("--programs", nargs="+", default=DEFAULTS.programs.names, help="programs to show as one")
+    add("--merged-program", default=DEFAULTS.programs.merged_name, help="the name they then get")
     add("--trigger-interval", help="keep a stream running, for example '5 minutes'")
     add("--save-as", metavar="TABLE", help="also publish the result as this table of the target")
     add("--show", type=int, default=20, metavar="ROWS", help="print this many rows of the result")
@@ -104,9 +100,25 @@ def _reader(example: Any) -> Callable[[str], Any] | None:
     return type(example) if isinstance(example, Number | str) else None
 
 
+def _settings(args: argparse.Namespace) -> Settings:
+    settings = Settings(
+        run_time=args.run_time,
+        strict=args.strict,
+        collation=IGNORE_CASE if args.ignore_case else EXACT,
+        attribute_group=args.attribute_group,
+        programs=Programs(tuple(args.programs), args.merged_program),
+        trigger_interval=args.trigger_interval,
+    )
+    return settings.with_attribute_ids(_json_object(args.mapping))
+
+
+def _json_object(path: Path | None) -> dict[str, Any]:
+    return json.loads(path.read_text()) if path else {}
+
+
 def _locations(args: argparse.Namespace) -> dict[str, Location]:
     locations = locations_in(args.sources) if args.sources else {}
-    for name, place in json.loads(args.locations.read_text() if args.locations else "{}").items():
+    for name, place in _json_object(args.locations).items():
         if isinstance(place, dict):
             place = DatabaseTable(**place) if "url" in place else CatalogTable(**place)
         locations[name] = place

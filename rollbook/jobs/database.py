@@ -6,9 +6,12 @@ one, and unlike all other jobs they change that input.
 
 from __future__ import annotations
 
+import logging
+import sys
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rollbook.errors import RollbookError
 from rollbook.functions.text import EXACT, with_collation
@@ -16,11 +19,14 @@ from rollbook.jobs.run import STORE, Run, Target
 from rollbook.jobs.sync_steps import Sync
 from rollbook.operators import cleanup
 from rollbook.operators.changes import recorded_changes
+from rollbook.operators.row_ids import next_id
 from rollbook.settings import DEFAULTS, Settings
 from rollbook.sources.database import DatabaseTable
 from rollbook.sources.inputs import Sources
-from rollbook.sources.scratch import Materialize, scratch_space
-from rollbook.sources.write_back import apply_changes
+from rollbook.sources.scratch import Materialize
+from rollbook.sources.write_back import apply_changes, flag_inserted, skipped_changes
+
+log = logging.getLogger(__name__)
 
 
 def copy_remote_table(
@@ -42,13 +48,12 @@ def write_back_sync(
     """Apply a sync to the application's own table in place, sending only the rows that change.
 
     The changes are kept in ``<target>/deliveries`` before they are sent, so submitting the same
-    run again delivers those very changes, which does no harm. Returns the database table,
-    flagging the rows that the run ``inserted``.
+    run again delivers those very changes, which does no harm. Any that somebody else's edit has
+    forestalled are listed in ``<target>/skipped_changes``. Returns the database table, flagging the
+    rows that the run ``inserted``.
     """
     run = Run(spark, sources, target, settings)
-    changes = _deliver(run, "sync", lambda keep: recorded_changes(Sync(run).merged(keep)))
-    inserted = changes.where("action = 'insert'").selectExpr("custom_id", "true AS inserted")
-    return run.inputs.live(STORE).join(inserted, "custom_id", "left").fillna(False)
+    return _deliver(run, "sync", lambda keep: recorded_changes(Sync(run).merged(keep)))
 
 
 def write_back_cleanup(
@@ -59,14 +64,14 @@ def write_back_cleanup(
 
     def deletes(_materialize: Materialize) -> DataFrame:
         doomed = cleanup.planned_deletes(run.store(), run.attribute_scope(), run.people())
-        return doomed.selectExpr("'delete' AS action", "*", "updated_at AS old_updated_at")
+        as_read = ["value AS old_value", "updated_at AS old_updated_at"]
+        return doomed.selectExpr("'delete' AS action", "*", *as_read)
 
-    _deliver(run, "cleanup", deletes)
-    return run.inputs.live(STORE)
+    return _deliver(run, "cleanup", deletes).drop("inserted")
 
 
 def _deliver(run: Run, job: str, plan: Callable[[Materialize], DataFrame]) -> DataFrame:
-    """Work out the changes of a job, unless an earlier attempt has, and apply them."""
+    """Work out a job's changes, unless an earlier attempt has, apply them and read the table back."""
     database = run.inputs.location(STORE)
     if not isinstance(database, DatabaseTable):
         raise RollbookError(f"{STORE} must be a database table to be written in place")
@@ -75,8 +80,15 @@ def _deliver(run: Run, job: str, plan: Callable[[Materialize], DataFrame]) -> Da
     deliveries, label = run.table("deliveries"), run.label(job)
     version = deliveries.find(label)
     if version is None:
-        with scratch_space(run.spark) as materialize:
-            version = deliveries.replace(with_collation(plan(materialize), EXACT), label)
+        with run.scratch() as materialize:
+            planned = with_collation(plan(materialize), EXACT)
+            first_new_id = F.lit(next_id(run.store(), "custom_id")).cast("bigint")
+            version = deliveries.replace(planned.withColumn("first_new_id", first_new_id), label)
     changes = deliveries.read(version)
-    apply_changes(changes, database)
-    return changes
+    (first_new_id,) = changes.agg(F.coalesce(F.max("first_new_id"), F.lit(sys.maxsize))).first()
+    written = apply_changes(changes, database, first_new_id)
+    rows = run.inputs.read(STORE)
+    skipped = run.stage("skipped_changes", skipped_changes(rows, changes, first_new_id)).count()
+    level = logging.WARNING if skipped else logging.INFO
+    log.log(level, "%s wrote %d rows and skipped %d that others had edited", label, written, skipped)
+    return flag_inserted(rows, changes, first_new_id)

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.clock import local_time
 from rollbook.jobs.run import Run, Target
-from rollbook.operators.joins import within_range_of
 from rollbook.plans import facts, ledger
 from rollbook.plans.facts import ATTENDEE
 from rollbook.session import concurrently
@@ -46,23 +46,35 @@ def upsert_absence_totals(
 
     ``cutoffs`` divide the feed by its load time. The last delivery is submitted a second time, as a
     sender does who has had no confirmation. Returns the totals, with the absent days as they stood
-    after the first delivery. For a feed that goes on, call ``apply_delivery`` with each new one.
+    after the first delivery.
+
+    A delivery is known by its content, so a later run takes up any that has gained rows. Facts that
+    it already holds change nothing.
     """
     run = Run(spark, sources, target, settings)
     feed = run.read("daily_absence")
-    entries, totals = run.table("fact_ledger"), run.keyed_table("absence_totals", ATTENDEE)
-    deliveries = [
-        (f"delivery {number}", _loaded_between(feed, start, end))
-        for number, (start, end) in enumerate(zip([None, *cutoffs], [*cutoffs, None]), 1)
-    ]
+    entries = run.table("fact_ledger", day_column="day_no")
+    totals = run.keyed_table("absence_totals", ATTENDEE)
+    parts = (_loaded_between(feed, start, end) for start, end in pairwise([None, *cutoffs, None]))
+    deliveries = [(delivery_name(rows), rows) for rows in parts]
     for name, rows in [*deliveries, deliveries[-1]]:
         apply_delivery(rows, name, entries, totals)
-    opening = totals.read(totals.table.find("delivery 1")).selectExpr(
+    opening = totals.read(totals.table.version(1)).selectExpr(
         *ATTENDEE, "absent_days AS opening_absent_days"
     )
     return totals.read().join(opening, ATTENDEE, "left")
 
 
+def delivery_name(rows: DataFrame) -> str:
+    """A name that is the same for the same rows in any order, and changes if one is added."""
+    first, last, checksum = rows.agg(
+        F.min("loaded_at").cast("string"),
+        F.max("loaded_at").cast("string"),
+        F.sum(F.xxhash64(*rows.columns).cast("decimal(38)")),
+    ).first()
+    return f"delivery loaded from {first} to {last}, checksum {checksum}"
+
+
 def apply_delivery(rows: DataFrame, name: str, entries: Table, totals: KeyedTable) -> None:
     """Merge one delivery of the feed into the ledger and the totals, once per ``name``.
 
@@ -76,10 +88,8 @@ def apply_delivery(rows: DataFrame, name: str, entries: Table, totals: KeyedTabl
 
 
 def enter_delivery(rows: DataFrame, name: str, entries: Table) -> Version:
-    """Append a delivery's winning facts to the ledger, reading only the days that it spans."""
-    known = None
-    if entries.head:
-        known = within_range_of(entries.read(), facts.valid_rows(rows), "day_no")
+    """Append a delivery's winning facts to the ledger, reading only the days that it names."""
+    known = entries.read_days(facts.valid_rows(rows)) if entries.head else None
     return entries.append(ledger.new_entries(rows, known), name)
 
 

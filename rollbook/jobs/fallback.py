@@ -7,13 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.jobs.run import Run, Target
-from rollbook.jobs.sync_steps import eligible_students, enrolled_totals
+from rollbook.jobs.sync_steps import fallback_figures
 from rollbook.plans import enrollment, fallback
 from rollbook.plans.fallback import FIGURE_KEY, TEXT_COLUMNS
-from rollbook.session import concurrently
 from rollbook.settings import DEFAULTS, Fallback, Settings
 from rollbook.sources import scratch
 from rollbook.sources.inputs import Sources
+from rollbook.sources.schemas import NAMES, STUDENT
 
 
 def current_enrollment(
@@ -53,31 +53,29 @@ def fallback_fanout_audit(
 ) -> DataFrame:
     """Find fallback totals inflated by several reconciled rows or by tied enrollments."""
     run = Run(spark, sources, target, settings)
-    figures = _figures(run, settings.fallbacks, scratch.materialize)
-    return figures.where("counted_rows > fact_rows").selectExpr(
-        *FIGURE_KEY,
-        "fact_rows",
-        "CAST(counted_rows AS BIGINT)",
-        "CAST(fact_days AS DECIMAL(19, 4))",
-        "CAST(counted_days AS DECIMAL(19, 4))",
-    )
+    with run.scratch() as materialize:
+        inflated = _figures(run, settings.fallbacks, materialize).where("counted_rows > fact_rows")
+        return scratch.materialize(inflated).selectExpr(
+            *FIGURE_KEY,
+            "fact_rows",
+            "CAST(counted_rows AS BIGINT)",
+            "CAST(fact_days AS DECIMAL(19, 4))",
+            "CAST(counted_days AS DECIMAL(19, 4))",
+        )
 
 
 def _figures(
     run: Run, fallbacks: Sequence[Fallback], materialize: scratch.Materialize
 ) -> DataFrame:
     run.inputs.check("attendance_summary", "daily_absence", "enrollment")
-    enrolled, students = concurrently(
-        run.spark,
-        lambda: materialize(enrolled_totals(run, fallbacks)),
-        lambda: materialize(eligible_students(run, materialize(run.condensed()), fallbacks)),
-    )
-    return fallback.figures(enrolled, students)
+    needed = dict.fromkeys([STUDENT, *NAMES, *(f.gap_column for f in fallbacks)])
+    reconciled = materialize(run.reconciled(materialize).select(*needed))
+    return fallback_figures(run, reconciled, fallbacks, materialize)
 
 
 def _stage_metrics(run: Run, chosen: Fallback) -> DataFrame:
-    with scratch.scratch_space(run.spark) as materialize:
+    with run.scratch() as materialize:
         figures = _figures(run, [chosen], materialize)
         metrics = run.stage(f"{chosen.name}_metrics", fallback.with_metrics(figures))
-    run.report_unfit(fallback.unfit_metrics(metrics, chosen.fields))
+    run.report_unfit(fallback.unfit_metrics(metrics, chosen))
     return metrics

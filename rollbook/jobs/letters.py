@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rollbook.jobs.run import Run, Target
 from rollbook.plans import letters
 from rollbook.settings import DEFAULTS, Settings
-from rollbook.sources.csv_files import CSV
+from rollbook.sources.csv_files import export_csv
 from rollbook.sources.inputs import Sources
 
 
@@ -31,15 +31,14 @@ def export_letter_files(
 ) -> DataFrame:
     """Write mail-merge CSV files for students whose primary absences reach ``threshold`` days.
 
-    The export replaces the table ``<target>/letters`` and has one folder per school. Returns the
-    files, read back.
+    The files lie in ``<target>/letters/school=<id>/``, and an earlier export moves from there to
+    ``<target>/letters_archive``. Returns the files, read back.
     """
     run = Run(spark, sources, target, settings)
     due = letters.due_letters(_wide_fields(run), threshold)
-    export = run.table("letters", CSV)
     # Rebalancing gives a small school one file, and still splits a very large one.
-    export.replace(due.hint("rebalance", "p_school_id"), folders={"school": F.col("p_school_id")})
-    return export.read()
+    by_school = due.hint("rebalance", "p_school_id")
+    return export_csv(by_school, f"{run.folder}/letters", {"school": F.col("p_school_id")})
 
 
 def parse_attribute_values(

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from contextlib import suppress
 from dataclasses import replace
 from datetime import datetime
 
@@ -11,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.errors import TableError
 from rollbook.jobs.run import Run, Target
-from rollbook.jobs.sync_steps import SUMMARY_PASS, Sync, without_new_ids
+from rollbook.jobs.sync_steps import Sync, without_new_ids
 from rollbook.operators.changes import recorded_changes, undo
 from rollbook.operators.groups import union_all
 from rollbook.operators.merge import RECORD_COLUMNS
@@ -22,26 +21,18 @@ from rollbook.sources.schemas import STORE_COLUMNS
 PERCENTAGE_ATTRIBUTES = (4122, 4127)
 
 
-class _Interrupted(Exception):
-    """Stops a rehearsed run midway."""
-
-
 def sync_attendance_restart(
     spark: SparkSession, sources: Sources, target: Target = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Rehearse recovery: stop a sync after its summary pass, resume it, then submit it once more.
 
-    Readers see the starting table until the resumed run publishes, and the last submission writes
-    nothing. Returns the published table with its stored ids, flagging the rows it ``inserted``.
+    The first attempt ends once the summary's updates and inserts are staged, and the second merges
+    only the fallbacks into those. Readers see the starting table until it publishes, and the last
+    submission writes nothing. Returns the published table with its stored ids, flagging the rows it
+    ``inserted``.
     """
-
-    def stop_after_summary(name: str) -> None:
-        if name == SUMMARY_PASS:
-            raise _Interrupted
-
     first = Run(spark, sources, target, settings)
-    with suppress(_Interrupted):
-        Sync(first, on_pass_staged=stop_after_summary).publish()
+    Sync(first).save_summary_pass()
     Sync(Run(spark, sources, first.folder, first.settings), resume=True).publish()
     published = Sync(Run(spark, sources, first.folder, first.settings)).publish()
     return published.selectExpr(*STORE_COLUMNS, "inserted_by IS NOT NULL AS inserted")
@@ -100,7 +91,11 @@ def rollback_sync(
     *,
     attribute_ids: Sequence[int] = PERCENTAGE_ATTRIBUTES,
 ) -> DataFrame:
-    """Rehearse a rollback: publish a sync, then undo it for some attributes."""
+    """Rehearse a rollback: publish a sync, then undo it for some attributes.
+
+    It may be repeated, but is refused once anything else has been published after that sync.
+    """
     run = Run(spark, sources, target, settings)
-    Sync(run).publish()
+    if not run.store_table.is_at(run.label("rollback")):
+        Sync(run).publish()
     return undo_last_sync(spark, {}, run.folder, run.settings, attribute_ids=attribute_ids)

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import replace
 from datetime import datetime
 from functools import cached_property
@@ -14,14 +15,15 @@ from rollbook.errors import DataError
 from rollbook.functions.clock import audit_stamp
 from rollbook.functions.text import EXACT, with_collation
 from rollbook.operators.cleanup import attribute_group
+from rollbook.operators.conflicts import find_conflicts
 from rollbook.plans import facts, people, summary
 from rollbook.session import apply_defaults
 from rollbook.settings import TRIAL_TIME, Settings
 from rollbook.sources.inputs import Inputs, Sources
 from rollbook.sources.keyed_table import KeyedTable
 from rollbook.sources.schemas import STORE_COLUMNS
-from rollbook.sources.scratch import new_location
-from rollbook.sources.tables import PARQUET, FileFormat, Table
+from rollbook.sources.scratch import Materialize, materialize, new_location, scratch_space
+from rollbook.sources.tables import Table
 
 Target = str | os.PathLike | None
 
@@ -45,12 +47,18 @@ class Run:
     def stamp(self) -> Column:
         return audit_stamp(self.settings.run_time)
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, where: str = "true") -> DataFrame:
         """An input, with its text compared as the settings say."""
-        return with_collation(self.inputs.read(name), self.settings.collation)
+        return with_collation(self.inputs.read(name, where), self.settings.collation)
 
-    def table(self, name: str, file_format: FileFormat = PARQUET) -> Table:
-        return Table(self.spark, f"{self.folder}/{name}", file_format)
+    @contextmanager
+    def scratch(self) -> Iterator[Materialize]:
+        """Scratch space for a block, which also takes its copies of database inputs."""
+        with scratch_space(self.spark) as store, self.inputs.copying_to(store):
+            yield store
+
+    def table(self, name: str, day_column: str | None = None) -> Table:
+        return Table(self.spark, f"{self.folder}/{name}", day_column)
 
     def keyed_table(self, name: str, keys: Sequence[str]) -> KeyedTable:
         return KeyedTable(self.table(name), keys)
@@ -61,10 +69,21 @@ class Run:
         return table.read(table.replace(rows))
 
     def extracted(self) -> DataFrame:
-        return summary.extract(self.read("attendance_summary"))
+        return summary.extract(self.read("attendance_summary", summary.IS_USABLE))
+
+    def conflicts(self) -> DataFrame:
+        return find_conflicts(self.extracted(), summary.PER_STUDENT)
+
+    def reconciled(self, store: Materialize) -> DataFrame:
+        """The reconciled summary. Its conflicts are stored first, since every rule reads them."""
+        conflicts = store(self.conflicts())
+        return summary.reconciled(self.extracted(), self.settings.programs, conflicts=conflicts)
 
-    def condensed(self) -> DataFrame:
-        return summary.condensed(self.extracted(), self.settings.programs)
+    def condensed(self, keep: Materialize = materialize) -> DataFrame:
+        """The part of the reconciled summary that shows all its values, stored by ``keep``."""
+        with self.scratch() as store:
+            programs, conflicts = self.settings.programs, store(self.conflicts())
+            return keep(summary.condensed(self.extracted(), programs, conflicts=conflicts))
 
     def facts(self) -> DataFrame:
         return facts.standing_figures(self.read("daily_absence"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,9 +72,7 @@ def reconcile_students(
 ) -> DataFrame:
     """Settle students with several rows by the three rules; stage ``conflicts``, ``reconciled``."""
     run = Run(spark, sources, target, settings)
-    rows = run.extracted()
-    contested = run.stage("conflicts", conflicts.find_conflicts(rows, PER_STUDENT))
-    return run.stage("reconciled", summary.reconciled(rows, settings.programs, conflicts=contested))
+    return run.stage("reconciled", run.reconciled(partial(run.stage, "conflicts")))
 
 
 def reconcile_one_row_per_student(
@@ -87,8 +87,8 @@ def students_lost_in_reconciliation(
     spark: SparkSession, sources: Sources, target: Target = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Name the students whom no rule keeps, and whose letter fields are thus not refreshed."""
-    rows = Run(spark, sources, target, settings).extracted()
-    return summary.lost_students(rows, settings.programs)
+    run = Run(spark, sources, target, settings)
+    return summary.lost_students(run.extracted(), run.condensed(), settings.programs)
 
 
 def summary_attributes(
@@ -96,7 +96,7 @@ def summary_attributes(
 ) -> DataFrame:
     """Turn the reconciled summary into the texts that letters show; list ``unfit_figures``."""
     run = Run(spark, sources, target, settings)
-    rows = run.stage("reconciled_condensed", run.condensed())
+    rows = run.condensed(partial(run.stage, "reconciled_condensed"))
     run.report_unfit(unfit_figures(rows, PER_STUDENT, settings.summary_fields))
     return to_attributes(rows, PER_STUDENT, settings.summary_fields)
 

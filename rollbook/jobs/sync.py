@@ -24,7 +24,6 @@ from rollbook.plans.enrollment import home_enrollment
 from rollbook.settings import DEFAULTS, ENROLLMENT_FIELDS, Settings
 from rollbook.sources.inputs import Sources
 from rollbook.sources.schemas import STORE_COLUMNS
-from rollbook.sources.scratch import scratch_space
 
 
 def sync_attendance(
@@ -39,10 +38,10 @@ def sync_attendance(
 
     The summary is reconciled and merged first. Students without a primary school name, then those
     without a secondary school id, get that slot's figures from the daily facts, which overwrite
-    what the summary gave. The job stages ``reconciled_condensed``, ``enrolled_totals`` and
-    ``fallback_metrics`` and lists ``unfit_figures``. With ``resume`` it reuses what an interrupted
+    what the summary gave. The job stages ``reconciled``, ``primary_metrics`` and
+    ``secondary_metrics`` and lists ``unfit_figures``. With ``resume`` it reuses what an interrupted
     attempt has staged. Submitting a finished run again, with the same target and run time, writes
-    nothing.
+    nothing; it is refused if the table has changed since.
     """
     return without_new_ids(Sync(Run(spark, sources, target, settings), resume=resume).publish())
 
@@ -128,7 +127,7 @@ def sync_enrollment_attributes(
     run = Run(spark, sources, target, settings)
     if records is None:
         records = home_enrollment(run.read("enrollment"), settings.primary.service_type)
-    with scratch_space(spark) as materialize:
+    with run.scratch() as materialize:
         keyed = materialize(records.withColumn("record_key", F.col("person_id")))
         merged = merge_attributes(
             run.store(),

@@ -1,4 +1,7 @@
-"""Dry runs and audits of the sync. None of these jobs writes to the target."""
+"""Dry runs and audits of the sync.
+
+None of these jobs writes to the target, and each leaves only its result in the shared folder.
+"""
 
 from __future__ import annotations
 
@@ -16,7 +19,7 @@ from rollbook.plans import sync_review
 from rollbook.settings import DEFAULTS, Settings
 from rollbook.sources.inputs import Sources
 from rollbook.sources.schemas import NAMES, STUDENT
-from rollbook.sources.scratch import materialize
+from rollbook.sources.scratch import materialize as keep
 
 _CHANGED_ROW = ["action", "custom_id", "person_id", "attribute_id"]
 
@@ -26,9 +29,10 @@ def preview_sync_changes(
 ) -> DataFrame:
     """Show every row that the sync would update or insert, with names and both values."""
     run = Run(spark, sources, target, settings)
-    changes = recorded_changes(dry_merge(run, dry_passes(run)))
-    named = changes.join(run.people(), "person_id", "left")
-    return named.selectExpr(*_CHANGED_ROW, *NAMES, "old_value", "value AS new_value")
+    with run.scratch() as materialize:
+        changes = recorded_changes(dry_merge(run, dry_passes(run, materialize), materialize))
+        named = changes.join(run.people(), "person_id", "left")
+        return keep(named.selectExpr(*_CHANGED_ROW, *NAMES, "old_value", "value AS new_value"))
 
 
 def preview_nightly_changes(
@@ -36,12 +40,14 @@ def preview_nightly_changes(
 ) -> DataFrame:
     """Show the net inserts, updates and deletes of a sync followed by the cleanup."""
     run = Run(spark, sources, target, settings)
-    merged = materialize(dry_merge(run, dry_passes(run), next_id(run.store(), "custom_id")))
-    return (
-        compare_tables(run.store(), clean_merged(run, merged))
-        .withColumn("custom_id", F.expr("IF(action = 'insert', NULL, custom_id)"))
-        .selectExpr(*_CHANGED_ROW, "old_value", "value AS new_value")
-    )
+    with run.scratch() as materialize:
+        first_id = next_id(run.store(), "custom_id")
+        merged = materialize(dry_merge(run, dry_passes(run, materialize), materialize, first_id))
+        return keep(
+            compare_tables(run.store(), clean_merged(run, merged))
+            .withColumn("custom_id", F.expr("IF(action = 'insert', NULL, custom_id)"))
+            .selectExpr(*_CHANGED_ROW, "old_value", "value AS new_value")
+        )
 
 
 def sync_run_report(
@@ -49,16 +55,20 @@ def sync_run_report(
 ) -> DataFrame:
     """Count what each pass of a sync offers, updates and inserts, per attribute."""
     run = Run(spark, sources, target, settings)
-    passes = dry_passes(run)
-    return sync_review.run_report(passes, run.people(), dry_merge(run, passes))
+    with run.scratch() as materialize:
+        passes = dry_passes(run, materialize)
+        merged = dry_merge(run, passes, materialize)
+        return keep(sync_review.run_report(passes, run.people(), merged))
 
 
 def fallback_attributes(
     spark: SparkSession, sources: Sources, target: Target = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """List the text values that the two fallback passes offer, per student number."""
-    _, *fallbacks = dry_passes(Run(spark, sources, target, settings))
-    return incoming_values(fallbacks, STUDENT)
+    run = Run(spark, sources, target, settings)
+    with run.scratch() as materialize:
+        _, *fallbacks = dry_passes(run, materialize)
+        return keep(incoming_values(fallbacks, STUDENT))
 
 
 def ambiguous_incoming_values(
@@ -66,7 +76,9 @@ def ambiguous_incoming_values(
 ) -> DataFrame:
     """Find fields that get several values in one pass, and so are doubled or flip on every run."""
     run = Run(spark, sources, target, settings)
-    return sync_review.ambiguous_values(incoming_values(dry_passes(run), STUDENT), run.people())
+    with run.scratch() as materialize:
+        incoming = incoming_values(dry_passes(run, materialize), STUDENT)
+        return keep(sync_review.ambiguous_values(incoming, run.people()))
 
 
 def stale_attributes(
@@ -74,20 +86,20 @@ def stale_attributes(
 ) -> DataFrame:
     """List stored letter fields that no source backs any more, which the sync never clears."""
     run = Run(spark, sources, target, settings)
-    return sync_review.unbacked_rows(
-        run.store(),
-        incoming_values(dry_passes(run), STUDENT),
-        run.people(),
-        [field.attribute_id for field in settings.summary_fields],
-        run.settings.run_time.date(),
-    )
+    mapped = [field.attribute_id for field in settings.summary_fields]
+    today = run.settings.run_time.date()
+    with run.scratch() as materialize:
+        incoming = incoming_values(dry_passes(run, materialize), STUDENT)
+        return keep(sync_review.unbacked_rows(run.store(), incoming, run.people(), mapped, today))
 
 
 def fallback_overwrites(
     spark: SparkSession, sources: Sources, target: Target = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Show where a fallback replaces a summary value, as when a rate replaces an absence share."""
-    first, *fallbacks = dry_passes(Run(spark, sources, target, settings))
-    later = materialize(incoming_values(fallbacks, STUDENT))
-    affected = replace(first, rows=first.rows.join(later, STUDENT, "left_semi"))
-    return sync_review.overwritten_values(incoming_values([affected], STUDENT), later)
+    run = Run(spark, sources, target, settings)
+    with run.scratch() as materialize:
+        first, *fallbacks = dry_passes(run, materialize)
+        later = materialize(incoming_values(fallbacks, STUDENT))
+        affected = replace(first, rows=first.rows.join(later, STUDENT, "left_semi"))
+        return keep(sync_review.overwritten_values(incoming_values([affected], STUDENT), later))

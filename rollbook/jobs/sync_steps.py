@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.errors import TableError
 from rollbook.functions.text import EXACT, with_collation
 from rollbook.jobs.run import Run
 from rollbook.operators import cleanup
@@ -15,7 +17,7 @@ from rollbook.operators.attributes import unfit_figures
 from rollbook.operators.groups import union_all
 from rollbook.operators.merge import Pass, merge_attributes
 from rollbook.operators.row_ids import next_id
-from rollbook.plans import enrollment, fallback, summary
+from rollbook.plans import enrollment, fallback
 from rollbook.session import concurrently
 from rollbook.settings import Fallback
 from rollbook.sources import scratch
@@ -24,50 +26,45 @@ from rollbook.sources.schemas import STORE_COLUMNS, STUDENT
 log = logging.getLogger(__name__)
 
 SUMMARY_PASS = "summary"
+AFTER_SUMMARY = "after_summary_pass"
 
-# Stores what a function builds under a name, and returns it read back.
-Stage = Callable[[str, Callable[[], DataFrame]], DataFrame]
 
-
-def enrolled_totals(run: Run, fallbacks: Sequence[Fallback]) -> DataFrame:
-    """The daily facts, summed in one scan for all of ``fallbacks``."""
+def fallback_figures(
+    run: Run, reconciled: DataFrame, fallbacks: Sequence[Fallback], materialize: scratch.Materialize
+) -> DataFrame:
+    """The figures of all ``fallbacks``, from one scan of the daily facts."""
     # Spellings are first summed apart, which keeps a costly collation off the largest table.
     totals = fallback.fact_totals(run.inputs.read("daily_absence"))
+    totals = with_collation(totals, run.settings.collation)
     current = enrollment.current_counts(run.read("enrollment"), [f.service_type for f in fallbacks])
-    return fallback.enrolled_totals(with_collation(totals, run.settings.collation), current)
-
-
-def eligible_students(run: Run, condensed: DataFrame, fallbacks: Sequence[Fallback]) -> DataFrame:
-    row_counts = summary.reconciled_row_counts(run.extracted(), condensed, run.settings.programs)
-    return fallback.eligible_students(condensed, row_counts, fallbacks)
+    cases = fallback.open_cases(reconciled, fallbacks)
+    enrolled, students = concurrently(
+        run.spark,
+        lambda: materialize(fallback.enrolled_totals(totals, cases, current)),
+        lambda: materialize(fallback.eligible_students(reconciled, fallbacks)),
+    )
+    return fallback.figures(enrolled, students)
 
 
-def staged_passes(run: Run, fallbacks: Sequence[Fallback], stage: Stage) -> Iterator[Pass]:
-    """Yield the summary pass and then the fallback passes, each as soon as its rows are stored."""
-    steps = [lambda: stage("reconciled_condensed", run.condensed)]
-    if fallbacks:
-        steps.append(lambda: stage("enrolled_totals", lambda: enrolled_totals(run, fallbacks)))
-    condensed, *totals = concurrently(run.spark, *steps)
-    yield Pass(SUMMARY_PASS, condensed, run.settings.letter_fields)
-    if not fallbacks:
-        return
+def summary_pass(run: Run, reconciled: DataFrame) -> Pass:
+    return Pass(SUMMARY_PASS, reconciled, run.settings.letter_fields)
 
-    def folded_metrics() -> DataFrame:
-        students = eligible_students(run, condensed, fallbacks)
-        return fallback.with_metrics(fallback.folded_figures(totals[0], students))
 
-    metrics = stage("fallback_metrics", folded_metrics)
-    for f in fallbacks:
-        yield Pass(f.name, fallback.of_fallback(metrics, f), (*f.fields, run.settings.term_field))
+def fallback_pass(run: Run, chosen: Fallback, metrics: DataFrame) -> Pass:
+    return Pass(chosen.name, metrics, (*chosen.fields, run.settings.term_field))
 
 
-def dry_passes(run: Run) -> list[Pass]:
+def dry_passes(run: Run, materialize: scratch.Materialize) -> list[Pass]:
     """All three passes, worked out without touching the target."""
-    fallbacks = run.settings.fallbacks
-    return list(staged_passes(run, fallbacks, lambda _name, build: scratch.materialize(build())))
+    reconciled, fallbacks = materialize(run.reconciled(materialize)), run.settings.fallbacks
+    figures = materialize(fallback_figures(run, reconciled, fallbacks, materialize))
+    later = [fallback_pass(run, f, fallback.metrics_of(figures, f)) for f in fallbacks]
+    return [summary_pass(run, reconciled), *later]
 
 
-def dry_merge(run: Run, passes: Sequence[Pass], first_id: int | None = None) -> DataFrame:
+def dry_merge(
+    run: Run, passes: Sequence[Pass], materialize: scratch.Materialize, first_id: int | None = None
+) -> DataFrame:
     """The table that a sync would publish, with its change record."""
     return merge_attributes(
         run.store(),
@@ -77,6 +74,7 @@ def dry_merge(run: Run, passes: Sequence[Pass], first_id: int | None = None) ->
         stamp=run.stamp(),
         district_id=run.district_id(),
         first_id=first_id,
+        materialize=materialize,
     )
 
 
@@ -100,13 +98,16 @@ def without_new_ids(merged: DataFrame) -> DataFrame:
 class Sync:
     """One sync of the target's attribute table.
 
+    It stages ``reconciled`` and the ``<name>_metrics`` of each fallback, and merges all passes in
+    one go. Where a restart should not have to redo all of that merge, call ``save_summary_pass``
+    first.
+
     Args:
         job: With the run time, identifies the run. A run that is already published is not redone.
         with_summary: Whether the summary's own values are merged.
         fallbacks: The fallback passes that follow, by default both.
         update, insert: Which halves of each pass are applied.
         resume: Reuse the tables that an interrupted attempt at the same run has staged.
-        on_pass_staged: Called with the name of each pass once its rows are staged.
     """
 
     def __init__(
@@ -119,7 +120,6 @@ class Sync:
         update: bool = True,
         insert: bool = True,
         resume: bool = False,
-        on_pass_staged: Callable[[str], None] = lambda name: log.info("staged pass %s", name),
     ):
         self.label = run.label(job)
         self._run = run
@@ -128,19 +128,33 @@ class Sync:
         self._update = update
         self._insert = insert
         self._resume = resume
-        self._on_pass_staged = on_pass_staged
+
+    def save_summary_pass(self) -> None:
+        """Merge the summary pass and stage the outcome, from which this run then goes on."""
+        self._run.open_store()
+        with self._run.scratch() as materialize:
+            merge = self._prepare_merge(self._run.store(), materialize)
+            passes = [summary_pass(self._run, self._reconciled(materialize))]
+            self._stage(AFTER_SUMMARY, lambda: merge(passes))
+        self._resume = True
 
     def publish(self, finish: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """Publish the merge in one step and return the written rows with their change record.
 
         Those are the whole table, or just the appended rows if the sync only inserts. ``finish``
-        may rework the table before it is published.
+        may rework the table before it is published. A finished run returns what it wrote, unless
+        the table has changed since; it is then refused, as those rows no longer stand.
         """
-        table = self._run.open_store()
-        if done := table.find(self.label):
-            log.info("%s is already published as version %d", self.label, done.number)
-            return table.read_added(done)
-        with scratch.scratch_space(self._run.spark) as materialize:
+        with self._run.scratch() as materialize:
+            table = self._run.open_store()
+            if table.is_at(self.label):
+                log.info("%s is already published", self.label)
+                return table.read_added()
+            if done := table.find(self.label):
+                raise TableError(
+                    f"{self.label} was published as version {done.number} of {table.root}, which "
+                    "has changed since; give another run time to sync again"
+                )
             rows = self.merged(materialize)
             if finish:
                 rows = finish(materialize(rows))
@@ -151,48 +165,70 @@ class Sync:
 
     def merged(self, materialize: scratch.Materialize) -> DataFrame:
         """Check the inputs, stage the passes and return the merged table, not yet written."""
+        run, saved = self._run, self._staged(AFTER_SUMMARY)
+        merge = self._prepare_merge(run.store() if saved is None else saved, materialize)
+        reconciled = self._reconciled(materialize)
+        passes, unfit = [], []
+        if self._with_summary:
+            unfit.append(partial(unfit_figures, reconciled, [STUDENT], run.settings.letter_fields))
+            if saved is None:
+                passes.append(summary_pass(run, reconciled))
+        for chosen, metrics in zip(self._fallbacks, self._metrics(reconciled, materialize)):
+            unfit.append(partial(fallback.unfit_metrics, metrics, chosen))
+            passes.append(fallback_pass(run, chosen, metrics))
+        _, merged = concurrently(
+            run.spark,
+            lambda: run.report_unfit(union_all(figures() for figures in unfit)),
+            lambda: merge(passes) if passes else saved,
+        )
+        return merged
+
+    def _prepare_merge(
+        self, store: DataFrame, materialize: scratch.Materialize
+    ) -> Callable[[Sequence[Pass]], DataFrame]:
+        """Check the inputs and give the merge of some passes into ``store``."""
         run = self._run
         facts = ["daily_absence", "enrollment"] if self._fallbacks else []
         _, district_id, first_id = concurrently(
             run.spark,
             lambda: run.inputs.check("attendance_summary", "person", "person_identity", *facts),
             lambda: run.district_id() if self._insert else None,
-            lambda: next_id(run.store(), "custom_id") if self._insert else None,
+            lambda: next_id(store, "custom_id") if self._insert else None,
+        )
+        return partial(
+            merge_attributes,
+            store,
+            people=run.people(),
+            key=STUDENT,
+            stamp=run.stamp(),
+            district_id=district_id,
+            first_id=first_id,
+            update=self._update,
+            insert=self._insert,
+            materialize=materialize,
         )
-        passes = []
-        for staged in staged_passes(run, self._fallbacks, self._stage):
-            if self._with_summary or staged.name != SUMMARY_PASS:
-                passes.append(staged)
-                self._on_pass_staged(staged.name)
-
-        def merge() -> DataFrame:
-            return merge_attributes(
-                run.store(),
-                passes,
-                run.people(),
-                STUDENT,
-                stamp=run.stamp(),
-                district_id=district_id,
-                first_id=first_id,
-                update=self._update,
-                insert=self._insert,
-                materialize=materialize,
-            )
-
-        _, merged = concurrently(run.spark, lambda: run.report_unfit(_unfit(passes)), merge)
-        return merged
 
-    def _stage(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        table = self._run.table(name)
-        if not (self._resume and table.is_at(self.label)):
-            table.replace(build(), self.label)
-        return table.read()
+    def _reconciled(self, materialize: scratch.Materialize) -> DataFrame:
+        return self._stage("reconciled", partial(self._run.reconciled, materialize))
 
+    def _metrics(self, reconciled: DataFrame, materialize: scratch.Materialize) -> list[DataFrame]:
+        names = {f"{chosen.name}_metrics": chosen for chosen in self._fallbacks}
+        missing = [chosen for name, chosen in names.items() if self._staged(name) is None]
+        figures = fallback_figures(self._run, reconciled, missing, materialize) if missing else None
+        steps = (
+            partial(self._stage, name, partial(fallback.metrics_of, figures, chosen))
+            for name, chosen in names.items()
+        )
+        return concurrently(self._run.spark, *steps)
 
-def _unfit(passes: Sequence[Pass]) -> DataFrame:
-    return union_all(
-        unfit_figures(p.rows, [STUDENT], p.fields)
-        if p.name == SUMMARY_PASS
-        else fallback.unfit_metrics(p.rows, p.fields)
-        for p in passes
-    )
+    def _staged(self, name: str) -> DataFrame | None:
+        """What an earlier attempt at this run has staged under ``name``, if it is to be reused."""
+        if self._resume and (table := self._run.table(name)).is_at(self.label):
+            return table.read()
+        return None
+
+    def _stage(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        if (staged := self._staged(name)) is not None:
+            return staged
+        table = self._run.table(name)
+        return table.read(table.replace(build(), self.label))

@@ -68,10 +68,10 @@ def unfit_figures(rows: DataFrame, keys: Sequence[str], fields: Sequence[Field])
     """
     numeric = {column.name for column in rows.schema if isinstance(column.dataType, NumericType)}
     figures = [field for field in fields if field.column in numeric]
-    texts = rows.withColumns({f"_{f.attribute_id}": f.format(f.column) for f in figures})
+    texts = rows.withColumns({f"_{n}": f.format(f.column) for n, f in enumerate(figures)})
     cells = [
-        f"{f.attribute_id}L, try_cast(`{f.column}` AS DECIMAL(38, 6)), _{f.attribute_id}"
-        for f in figures
+        f"{f.attribute_id}L, try_cast(`{f.column}` AS DECIMAL(38, 6)), _{n}"
+        for n, f in enumerate(figures)
     ] or ["0L, CAST(NULL AS DECIMAL(38, 6)), ''"]
     stacked = F.expr(f"stack({len(cells)}, {', '.join(cells)}) AS (attribute_id, figure, text)")
     return (

@@ -37,11 +37,10 @@ def reconcile(
 ) -> DataFrame:
     """Pass unconflicted rows through and replace the others by what the rules keep, each once.
 
-    Rules are independent, so a key may end with several rows or none. A rule must return nothing
-    for a key with a single row. If the conflicting rows are already stored, pass them as
-    ``conflicts`` and the rules read only those.
+    Rules are independent, so a key may end with several rows or none. They read only the
+    conflicting rows, several times each, so pass those as ``conflicts`` if they are stored.
     """
-    contested = rows if conflicts is None else conflicts
+    contested = find_conflicts(rows, keys) if conflicts is None else conflicts
     survivors = union_all(rule(contested, keys) for rule in rules).distinct()
     return drop_conflicts(rows, keys).unionByName(survivors)
 

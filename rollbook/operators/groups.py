@@ -10,9 +10,6 @@ from pyspark.sql import functions as F
 
 from rollbook.operators.joins import lookup, lookup_null_safe
 
-CROWD_ROWS = 10_000
-SAMPLE_SHARE = 0.001
-
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of ``parts``, matched by column name. A column that a part lacks is null there."""
@@ -37,27 +34,6 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return top_per_key(rows, keys, order, 1, "_place").drop("_place")
 
 
-def first_per_step(
-    rows: DataFrame, keys: Sequence[str], step: str, order: Sequence[Column | str]
-) -> DataFrame:
-    """``first_per_key`` by ``keys`` and a non-null ``step``, for work that goes on by ``keys``.
-
-    Unless a key is crowded, the rows are shuffled by ``keys`` alone, and that work then needs no
-    shuffle of its own. The result is the same either way.
-    """
-    if has_crowded_key(rows, keys):
-        return first_per_key(rows, [*keys, step], order)
-    previous = F.lag(step).over(Window.partitionBy(*keys).orderBy(step, *order))
-    firsts = rows.withColumn("_previous", previous).where(f"NOT _previous <=> `{step}`")
-    return firsts.drop("_previous")
-
-
-def has_crowded_key(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether a sample, drawn at once, shows a key with about ``CROWD_ROWS`` rows or more."""
-    sampled = rows.select(*keys).sample(SAMPLE_SHARE, seed=0).groupBy(*keys).count()
-    return not sampled.where(f"count >= {CROWD_ROWS * SAMPLE_SHARE}").isEmpty()
-
-
 def latest_per_key(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     """All rows that hold their key's largest non-null ``column``. Null keys group like values."""
     latest = rows.groupBy(*keys).agg(F.max(column).alias(column))

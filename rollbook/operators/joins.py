@@ -1,7 +1,7 @@
 """Joins that stay parallel when one key holds a large share of the rows.
 
-The only forced broadcast is a list of at most ``MAX_SALTED_KEYS`` keys. Otherwise Spark broadcasts
-a side if its size is under the session's threshold, and shuffles if it is not.
+No broadcast is forced. Spark broadcasts a side if its size is under the session's threshold, and
+shuffles if it is not.
 """
 
 from __future__ import annotations
@@ -11,10 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ROWS_PER_SLICE = 512
+ROWS_PER_SLICE = 128
 ROWS_PER_SALT = 1_000
-MAX_SALTS = 20_000
-MAX_SALTED_KEYS = 1_000
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -36,28 +34,26 @@ def lookup_null_safe(
     return rows.withColumn("_key", F.struct(*keys)).join(keyed_table, "_key", how).drop("_key")
 
 
-def salted_lookup(rows: DataFrame, table: DataFrame, key: str, census: DataFrame) -> DataFrame:
+def salt_counts(counts: DataFrame, key: str, count: str) -> DataFrame:
+    """The keys whose ``count`` of rows is too high for one salt, and how many salts they need."""
+    crowded = counts.where(F.col(count) > ROWS_PER_SALT)
+    return crowded.select(key, F.ceil(F.col(count) / ROWS_PER_SALT).alias("_salts"))
+
+
+def salted_lookup(rows: DataFrame, table: DataFrame, key: str, salts: DataFrame) -> DataFrame:
     """Left-join ``rows`` to a ``table`` of one row per key, spreading crowded keys over tasks.
 
     Adaptive execution measures skew in compressed bytes and so underrates a crowd of similar rows.
-    Here the keys are counted in ``census``, which is ``rows`` or a cheaper table with most of them.
+    Here ``salts`` are the ``salt_counts`` of ``rows``, best stored so that Spark knows their size.
     The rows of crowded and null keys are dealt out by a hash of their content, and a crowded key's
     row of ``table`` is copied to every salt.
 
     The join always sorts and merges, so it spills safely however wide ``table`` is.
     """
-    crowded = F.broadcast(
-        census.groupBy(key)
-        .agg(F.expr(f"least(ceil(count(*) / {ROWS_PER_SALT}), {MAX_SALTS}) AS _salts"))
-        .where("_salts > 1")
-        .orderBy(F.desc("_salts"), key)
-        .limit(MAX_SALTED_KEYS)
-    )
-    salts = F.expr(f"IF(`{key}` IS NULL, {MAX_SALTS}, coalesce(_salts, 1))")
-    salted = rows.join(crowded, key, "left").withColumn(
-        "_salt", F.pmod(F.xxhash64(*rows.columns), salts)
-    )
-    copies = table.join(crowded, key, "left").withColumn(
+    content = F.xxhash64(*rows.columns)
+    salt = F.when(F.isnull(key), content).otherwise(F.pmod(content, F.coalesce("_salts", F.lit(1))))
+    salted = lookup(rows, salts, [key], "left").withColumn("_salt", salt)
+    copies = lookup(table, salts, [key], "left").withColumn(
         "_salt", F.expr("explode(sequence(0, coalesce(_salts, 1) - 1))")
     )
     return salted.join(copies.hint("merge"), [key, "_salt"], "left").drop("_salt", "_salts")
@@ -66,26 +62,26 @@ def salted_lookup(rows: DataFrame, table: DataFrame, key: str, census: DataFrame
 def sliced_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join for results that are by definition many-to-many within a key.
 
-    Such a key's input can be too small to look skewed while its output is huge. Both of its sides
-    are therefore cut into slices of bounded size, and the meetings of two slices are dealt out
-    among the tasks. The keys are counted at once, and if none needs cutting the join is a plain
-    one. Each side is read more than once and should hold distinct rows.
+    Such a key's input can be too small to look skewed while its output is huge. Each key's sides
+    are therefore cut into as many slices of bounded size as their own counts call for, and the
+    meetings of two slices are dealt out among the tasks. Each side is read twice and should hold
+    distinct rows.
     """
     sides = left.selectExpr(*keys, "true AS _left").union(right.selectExpr(*keys, "false"))
-    grid = sides.groupBy(*keys).agg(
-        F.expr(f"ceil(count_if(_left) / {ROWS_PER_SLICE}) AS _left_slices"),
-        F.expr(f"ceil(count_if(NOT _left) / {ROWS_PER_SLICE}) AS _right_slices"),
+    slices = F.struct(
+        F.expr(f"ceil(count_if(_left) / {ROWS_PER_SLICE}) AS _left"),
+        F.expr(f"ceil(count_if(NOT _left) / {ROWS_PER_SLICE}) AS _right"),
     )
-    grid = grid.where("_left_slices > 0 AND _right_slices > 0")
-    if grid.where("_left_slices > 1 OR _right_slices > 1").isEmpty():
-        return left.join(right, list(keys))
+    grid = sides.groupBy(*keys).agg(slices.alias("_slices"))
+    crowded = grid.where("_slices._left * _slices._right > 1")
 
     def meetings(rows: DataFrame, own: str, other: str) -> DataFrame:
+        own_slices = F.expr(f"coalesce(_slices.{own}, 1)")
         return (
-            lookup(rows, grid, keys)
-            .withColumn(own, F.pmod(F.xxhash64(*rows.columns), f"{own}_slices"))
-            .withColumn(other, F.expr(f"explode(sequence(0, {other}_slices - 1))"))
-            .drop("_left_slices", "_right_slices")
+            lookup(rows, crowded, keys, "left")
+            .withColumn(own, F.pmod(F.xxhash64(*rows.columns), own_slices))
+            .withColumn(other, F.expr(f"explode(sequence(0, coalesce(_slices.{other}, 1) - 1))"))
+            .drop("_slices")
         )
 
     # A fixed partition count keeps adaptive execution from merging the slices again.
@@ -93,12 +89,3 @@ def sliced_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataF
     meeting = [*keys, "_left", "_right"]
     spread = meetings(left, "_left", "_right").repartition(partitions, *meeting).hint("merge")
     return spread.join(meetings(right, "_right", "_left"), meeting).drop("_left", "_right")
-
-
-def within_range_of(rows: DataFrame, batch: DataFrame, column: str) -> DataFrame:
-    """The ``rows`` that could match ``batch`` on ``column``: those in its range, and the nulls.
-
-    The two bounds are computed at once, so that the filter reaches the scan and skips old files.
-    """
-    low, high = batch.agg(F.min(column), F.max(column)).first()
-    return rows.where(F.col(column).between(low, high) | F.isnull(column))

@@ -9,7 +9,8 @@ A merge is a list of passes. Each pass first updates, then inserts, on what the
 
 All passes are worked out together. The smallest differing value is always one of the two smallest,
 so each person's offers fit in one row of fixed width, however many records share their key. The
-table is joined to those rows once, and the passes are then applied as plain projections.
+rows that a pass could update are joined to those offers once, and the passes are then applied as
+plain projections. All other rows go through without a shuffle.
 """
 
 from __future__ import annotations
@@ -22,11 +23,12 @@ from pyspark.sql import functions as F
 
 from rollbook.operators.attributes import Field, format_fields, unpivot_fields
 from rollbook.operators.groups import two_lowest, union_all
-from rollbook.operators.joins import lookup, salted_lookup
+from rollbook.operators.joins import lookup, salt_counts, salted_lookup, sliced_join
 from rollbook.operators.row_ids import with_ids
 from rollbook.sources import scratch
 
 RECORD_COLUMNS = ["inserted_by", "updated_by", "old_value", "old_updated_at"]
+_NO_PASSES = "CAST(array() AS ARRAY<STRING>)"
 
 
 @dataclass(frozen=True)
@@ -70,29 +72,47 @@ def merge_attributes(
 
     Four columns follow those of the store: ``inserted_by`` names the pass that added the row,
     ``updated_by`` lists the passes that changed it, and ``old_value`` and ``old_updated_at`` hold
-    what a changed stored row had before.
+    what a changed stored row had before. If ``store`` has them already, that record is continued.
     """
     texts = _side_by_side(passes, key)
     choices = two_lowest(texts, key, texts.columns[1:])
     offers = lookup(people.select(key, "person_id", "owner_id"), choices, [key])
-    if insert:
-        offers = offers.join(_held_attributes(store, passes), "person_id", "left")
-    offers = materialize(offers)
+    offers = materialize(offers.join(_held_attributes(store, passes), "person_id", "full"))
 
-    rows = store.selectExpr("*", "CAST(NULL AS STRING) AS inserted_by")
+    stored = _with_open_record(store)
+    updatable = [f.attribute_id for p in passes for f in p.fields if update and not f.insert_only]
+    may_change = F.col("attribute_id").isin(updatable)
+    rows, untouched = stored.where(may_change), stored.where(~may_change | F.isnull(may_change))
     if insert:
-        added = _new_rows(passes, texts, offers, key)
+        added = _new_rows(materialize(_gaps_to_fill(passes, offers, key)), texts, key)
         if first_id is not None:
             added = with_ids(added, "custom_id", first_id, added.columns)
-        filled_in = {"updated_at": stamp, "district_id": F.lit(district_id).cast("bigint")}
+        filled_in = {
+            "updated_at": stamp,
+            "district_id": F.lit(district_id).cast("bigint"),
+            "updated_by": F.expr(_NO_PASSES),
+        }
         rows = union_all([rows, added.withColumns(filled_in)])
-
-    rows = rows.selectExpr("*", "value AS _stored", "CAST(array() AS ARRAY<STRING>) AS updated_by")
     if update:
-        rows = salted_lookup(rows, offers, "person_id", census=store)
+        salts = materialize(salt_counts(offers, "person_id", "held_rows"))
+        rows = salted_lookup(rows, offers.where("lowest IS NOT NULL"), "person_id", salts)
         for number in range(len(passes)):
             rows = _apply_updates(rows, passes, number)
-    return _with_change_record(rows, stamp).select(*store.columns, *RECORD_COLUMNS)
+    columns = [*store.drop(*RECORD_COLUMNS).columns, *RECORD_COLUMNS]
+    return union_all(_with_change_record(part, stamp).select(columns) for part in (rows, untouched))
+
+
+def _with_open_record(store: DataFrame) -> DataFrame:
+    """Add the value ``_stored`` before any pass, and put ``updated_at`` back to that time."""
+    if "updated_by" not in store.columns:
+        return store.selectExpr(
+            "*", "value AS _stored", "string(NULL) AS inserted_by", f"{_NO_PASSES} AS updated_by"
+        )
+    before = {
+        "_stored": F.expr("IF(size(updated_by) > 0, old_value, value)"),
+        "updated_at": F.expr("IF(size(updated_by) > 0, old_updated_at, updated_at)"),
+    }
+    return store.withColumns(before).drop("old_value", "old_updated_at")
 
 
 def _cells(passes: Sequence[Pass], number: int) -> dict[int, Field]:
@@ -110,10 +130,11 @@ def _side_by_side(passes: Sequence[Pass], key: str) -> DataFrame:
 
 
 def _held_attributes(store: DataFrame, passes: Sequence[Pass]) -> DataFrame:
-    """Per person, the array ``held``: for each cell, whether they have a row of its attribute."""
+    """Per person: their ``held_rows`` of mapped attributes, and for each cell if one is ``held``."""
     ids = [field.attribute_id for p in passes for field in p.fields]
     flags = ", ".join(f"bool_or(attribute_id = {attribute_id})" for attribute_id in ids)
-    return store.groupBy("person_id").agg(F.expr(f"array({flags}) AS held"))
+    mapped = store.where(F.col("attribute_id").isin(ids)).groupBy("person_id")
+    return mapped.agg(F.expr(f"array({flags}) AS held"), F.expr("count(*) AS held_rows"))
 
 
 def _gaps_to_fill(passes: Sequence[Pass], offers: DataFrame, key: str) -> DataFrame:
@@ -123,7 +144,8 @@ def _gaps_to_fill(passes: Sequence[Pass], offers: DataFrame, key: str) -> DataFr
         offers.selectExpr("*", "posexplode(lowest) AS (cell, text)")
         .where("text IS NOT NULL AND held[cell] IS NOT TRUE")
         .withColumn("attribute_id", F.expr(f"array({ids})[cell]"))
-        .select(key, "person_id", "owner_id", "cell", "attribute_id", "text")
+        .withColumn("has_more", F.expr("runner_up[cell] IS NOT NULL"))
+        .select(key, "person_id", "owner_id", "cell", "attribute_id", "text", "has_more")
     )
     filled: list[DataFrame] = []
     for number, p in enumerate(passes):
@@ -137,22 +159,20 @@ def _gaps_to_fill(passes: Sequence[Pass], offers: DataFrame, key: str) -> DataFr
     return union_all(filled).drop("person_id")
 
 
-def _new_rows(passes: Sequence[Pass], texts: DataFrame, offers: DataFrame, key: str) -> DataFrame:
+def _new_rows(gaps: DataFrame, texts: DataFrame, key: str) -> DataFrame:
     """The rows to insert. Only the few keys that offer several values go back to their records."""
-    undecided = offers.where("array_max(runner_up) IS NOT NULL").select(key).distinct()
+    undecided = gaps.where("has_more").drop("text")
     columns = ", ".join(f"`{cell}`" for cell in texts.columns[1:])
     all_values = (
-        lookup(texts, undecided, [key], "left_semi")
-        .selectExpr(key, f"posexplode(array({columns})) AS (cell, value)")
-        .where("value IS NOT NULL")
+        lookup(texts, undecided.select(key).distinct(), [key], "left_semi")
+        .selectExpr(key, f"posexplode(array({columns})) AS (cell, text)")
+        .where("text IS NOT NULL")
         .distinct()
     )
     return (
-        _gaps_to_fill(passes, offers, key)
-        .join(all_values, [key, "cell"], "left")
-        .selectExpr(
-            "owner_id AS person_id", "attribute_id", "coalesce(value, text) AS value", "inserted_by"
-        )
+        gaps.where("NOT has_more")
+        .unionByName(sliced_join(undecided, all_values, [key, "cell"]))
+        .selectExpr("owner_id AS person_id", "attribute_id", "text AS value", "inserted_by")
         .distinct()
     )
 
@@ -164,7 +184,7 @@ def _apply_updates(rows: DataFrame, passes: Sequence[Pass], number: int) -> Data
         for cell, field in _cells(passes, number).items()
     )
     inserted_by = F.col("inserted_by")
-    exists_by_now = inserted_by.isNull() | inserted_by.isin([p.name for p in passes[:number]])
+    exists_by_now = inserted_by.isNull() | ~inserted_by.isin([p.name for p in passes[number:]])
     cell = F.when(exists_by_now, F.expr(f"map({cell_by_id})[attribute_id]"))
     new_value = F.expr("IF(lowest[_cell] <> coalesce(value, ''), lowest[_cell], runner_up[_cell])")
     noted = F.when(F.isnotnull("_new"), F.lit([passes[number].name])).otherwise(F.array())

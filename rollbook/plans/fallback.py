@@ -8,12 +8,13 @@ multiplied by the two counts.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.formats import format_decimal, format_integer, format_percent
-from rollbook.operators.attributes import Field, unfit_figures
+from rollbook.operators.attributes import unfit_figures
 from rollbook.operators.groups import union_all
 from rollbook.operators.joins import lookup, sliced_join
 from rollbook.settings import Fallback
@@ -24,17 +25,21 @@ FIGURE_KEY = ["service_type", "person_id", STUDENT, *NAMES, "school"]
 TEXT_COLUMNS = ["absent_days", "days_scheduled", "att_rate"]
 
 
-def eligible_students(
-    reconciled: DataFrame, row_counts: DataFrame, fallbacks: Sequence[Fallback]
-) -> DataFrame:
-    """The ``row_counts`` of each student number with a gap, once per ``service_type`` to fill.
-
-    A gap in any one reconciled row opens the fallback for all rows of that number.
-    """
+def open_cases(reconciled: DataFrame, fallbacks: Sequence[Fallback]) -> DataFrame:
+    """The student number of each reconciled row with a gap, and the ``service_type`` to fill it."""
     text = reconciled.schema[STUDENT].dataType
     wanted = [F.when(F.isnull(f.gap_column), f.service_type).cast(text) for f in fallbacks]
     gaps = reconciled.select(STUDENT, F.explode(F.array(*wanted)).alias("service_type"))
-    return lookup(row_counts, gaps.where("service_type IS NOT NULL").distinct(), [STUDENT])
+    return gaps.where("service_type IS NOT NULL").distinct()
+
+
+def eligible_students(reconciled: DataFrame, fallbacks: Sequence[Fallback]) -> DataFrame:
+    """For each of the ``open_cases``, the number's names and their reconciled ``row_count``.
+
+    A gap in any one reconciled row opens the fallback for all rows of that number.
+    """
+    rows = lookup(reconciled.select(STUDENT, *NAMES), open_cases(reconciled, fallbacks), [STUDENT])
+    return rows.groupBy(*CASE, *NAMES).agg(F.expr("count(*) AS row_count"))
 
 
 def fact_totals(daily: DataFrame) -> DataFrame:
@@ -46,14 +51,18 @@ def fact_totals(daily: DataFrame) -> DataFrame:
     )
 
 
-def enrolled_totals(totals: DataFrame, enrollments: DataFrame) -> DataFrame:
-    """Add up ``fact_totals`` over the calendars in which the person is currently enrolled.
+def enrolled_totals(totals: DataFrame, cases: DataFrame, enrollments: DataFrame) -> DataFrame:
+    """Add up the ``fact_totals`` of the numbers in ``cases``, over current enrollments.
+
+    Other numbers are dropped first. If the cases are few enough to broadcast, Spark moves that
+    test down to the scan; otherwise it meets the totals, so that raw facts are never shuffled.
 
     ``enrollments`` are ``current_counts``. ``fact_rows`` and ``fact_days`` count each fact once,
     while ``counted_rows`` and ``counted_days``, which letters show, count every combination.
     """
+    gated = lookup(totals, cases.select(STUDENT), [STUDENT], "left_semi")
     return (
-        lookup(totals, enrollments, ["person_id", "calendar_id"])
+        lookup(gated, enrollments, ["person_id", "calendar_id"])
         .groupBy(*CASE, "person_id", "school")
         .agg(
             F.expr("sum(fact_rows) AS fact_rows"),
@@ -70,20 +79,6 @@ def figures(enrolled: DataFrame, students: DataFrame) -> DataFrame:
     return _per_reconciled_row(sliced_join(enrolled, students, CASE))
 
 
-def folded_figures(enrolled: DataFrame, students: DataFrame) -> DataFrame:
-    """Like ``figures``, but names that share a number and all its figures get one row together.
-
-    That row shows the smallest of them and their ``name_count``. This keeps the figures of a
-    placeholder number from being repeated for each of the many names behind it.
-    """
-    folded = (
-        students.groupBy(*CASE, "row_count")
-        .agg(F.min(F.struct(*NAMES)).alias("name"), F.expr("count(*) AS name_count"))
-        .selectExpr(*CASE, "name.*", "name_count", "row_count")
-    )
-    return _per_reconciled_row(enrolled.join(folded, CASE))
-
-
 def add_figures(new: DataFrame, earlier: DataFrame) -> DataFrame:
     """The ``figures`` of two sets of facts, combined into those of both."""
     sums = ["fact_rows", "fact_days", "counted_rows", "counted_days"]
@@ -118,13 +113,15 @@ def with_metrics(figure_rows: DataFrame) -> DataFrame:
     )
 
 
-def of_fallback(rows: DataFrame, fallback: Fallback) -> DataFrame:
-    return rows.where(F.col("service_type") == fallback.service_type)
+def metrics_of(figure_rows: DataFrame, fallback: Fallback) -> DataFrame:
+    """One fallback's share of the ``figures``, ``with_metrics``."""
+    return with_metrics(figure_rows.where(F.col("service_type") == fallback.service_type))
 
 
-def unfit_metrics(metrics: DataFrame, fields: Sequence[Field]) -> DataFrame:
+def unfit_metrics(metrics: DataFrame, fallback: Fallback) -> DataFrame:
     """The ``unfit_figures`` of a fallback's metrics, plus a ``zero_divisor`` per lost rate."""
     undivided = metrics.where("last_day_no = 0 AND counted_days IS NOT NULL")
+    rates = [f for f in fallback.fields if f.column in ("attended_share", "absent_share")]
     zero_divisors = (
         undivided.selectExpr(
             STUDENT,
@@ -132,10 +129,12 @@ def unfit_metrics(metrics: DataFrame, fields: Sequence[Field]) -> DataFrame:
             "try_cast(counted_days AS DECIMAL(38, 6)) AS figure",
             "'zero_divisor' AS problem",
         )
-        for field in fields
-        if field.column in ("attended_share", "absent_share")
+        for field in rates
     )
-    return union_all([unfit_figures(metrics, [STUDENT], fields), *zero_divisors])
+    # The absence share has no attribute of its own, so it is listed under that of the rate.
+    shares = [replace(f, column="absent_share") for f in rates if fallback.shows_absent_share]
+    unfit = unfit_figures(metrics, [STUDENT], [*fallback.fields, *shares])
+    return union_all([unfit, *zero_divisors])
 
 
 def _per_reconciled_row(joined: DataFrame) -> DataFrame:

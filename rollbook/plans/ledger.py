@@ -10,20 +10,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.operators.joins import lookup
-from rollbook.plans.facts import ATTENDEE, FACT_KEY, displaces, standing_by_day
+from rollbook.plans.facts import ATTENDEE, FACT_KEY, displaces, standing_facts
 from rollbook.sources.schemas import DAYS
 
-_MOVES_ABSENCE = "absence > 0 OR replaced_absence > 0"
-
 
 def new_entries(delivery: DataFrame, ledger: DataFrame | None) -> DataFrame:
     """The entries that a delivery adds: its new days, and its corrections that win."""
-    arrivals = standing_by_day(delivery)
+    arrivals = standing_facts(delivery)
     if ledger is None:
         return arrivals.withColumn("replaced_absence", F.lit(None).cast(DAYS))
     version = F.struct(*delivery.columns)
-    standing = standing_by_day(ledger).select(*FACT_KEY, version.alias("old"))
+    contested = ledger.join(arrivals, FACT_KEY, "left_semi")
+    standing = standing_facts(contested).select(*FACT_KEY, version.alias("old"))
     return (
         arrivals.join(standing, FACT_KEY, "left")
         .withColumn("new", version)
@@ -51,15 +49,12 @@ def moved_totals(entries: DataFrame, totals: DataFrame | None) -> DataFrame:
     )
 
 
-def with_moved_absence(entries: DataFrame) -> DataFrame:
-    """The people and calendars for which ``entries`` add, change or withdraw an absence."""
-    return entries.where(_MOVES_ABSENCE).select(ATTENDEE).distinct()
-
+def absence_changes(entries: DataFrame) -> DataFrame:
+    """The ``entries`` that add, change or withdraw an absence."""
+    return entries.where("absence > 0 OR replaced_absence > 0")
 
-def standing_absences(ledger: DataFrame, attendees: DataFrame) -> DataFrame:
-    """The standing facts with an absence of some people and calendars.
 
-    Whatever displaces an absence says so, which lets the scan skip the days of plain attendance.
-    """
-    relevant = lookup(ledger.where(_MOVES_ABSENCE), attendees, ATTENDEE, "left_semi")
-    return standing_by_day(relevant).where("absence > 0")
+def standing_absences(changes: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """The facts with an absence that stand once ``absence_changes`` meet the ``earlier`` ones."""
+    versions = changes if earlier is None else changes.unionByName(earlier)
+    return standing_facts(versions).where("absence > 0")

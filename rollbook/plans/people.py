@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.operators.joins import sliced_join
 from rollbook.sources.schemas import NAMES, STUDENT
 
 
@@ -21,7 +22,7 @@ def with_identity(person: DataFrame, person_identity: DataFrame, how: str = "inn
 
 def resolve_people(attributes: DataFrame, people: DataFrame) -> DataFrame:
     """Hand each row to every person with its student number, adding their two ids."""
-    return attributes.join(people.select(STUDENT, "person_id", "owner_id"), STUDENT)
+    return sliced_join(attributes, people.select(STUDENT, "person_id", "owner_id"), [STUDENT])
 
 
 def unresolved_numbers(

@@ -5,19 +5,17 @@ another listed program, with a strictly lower share. Each such pair gives one su
 lead's program fills the primary slot and the partner's the secondary slot.
 
 An ordinary student has one pair, but a placeholder number shared by many students has
-quadratically many. Only ``promote_secondary`` lists them. The sync needs no more than the values
-that occur and the number of pairs, which ``cover_promotions`` and ``unlisted_promotions`` find in
-linear time.
+quadratically many. ``promote_secondary`` lists them all, spread over tasks. Jobs that need no more
+than the values that occur use ``cover_promotions``, which is linear.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.operators.groups import union_all
 from rollbook.operators.joins import lookup, sliced_join
 from rollbook.settings import Programs
 from rollbook.sources.schemas import NAMES
@@ -58,38 +56,6 @@ def cover_promotions(rows: DataFrame, keys: Sequence[str], programs: Programs) -
     return _as_summary(pairs.where("lead.pct > partner.pct"), rows, keys, programs)
 
 
-def unlisted_promotions(
-    rows: DataFrame, listed: DataFrame, keys: Sequence[str], programs: Programs
-) -> list[DataFrame]:
-    """Count the rows of ``promote_secondary`` that are not ``listed``, which must cover them.
-
-    Returns tables of ``keys``, the names and a signed ``row_count``, which add up to that count.
-    Only a key with several leads and several partners can have unlisted rows. On most days no key
-    has, which is checked first, and then there are no tables.
-    """
-    merged = F.lit(programs.merged_name)
-    promoted = listed.where((F.col("p_school") == merged) & (F.col("s_school") == merged))
-    sides = promoted.selectExpr(*keys, f"{_side('p', NAMES)} AS lead", f"{_side('s')} AS partner")
-    several = F.expr("min(lead) <> max(lead) AND min(partner) <> max(partner) AS is_crowded")
-    crowded = sides.groupBy(*keys).agg(several).where("is_crowded")
-    if crowded.isEmpty():
-        return []
-    leads, partners = _distinct_sides(lookup(rows, crowded, keys, "left_semi"), keys, programs)
-    all_pairs = lookup(
-        leads.withColumn("share", F.expr("lead.pct")),
-        _partners_below(leads, partners, keys, programs),
-        [*keys, "share"],
-    ).withColumn("row_count", F.expr("coalesce(partners_below[lead_program], 0)"))
-    listed_pairs = (
-        sides.join(leads, [*keys, "lead"])
-        .join(partners, [*keys, "partner"])
-        .where(_IS_PAIR)
-        .withColumn("row_count", F.expr("-1L"))
-    )
-    columns = [*keys, *(f"lead.{name}" for name in NAMES), "row_count"]
-    return [terms.selectExpr(*columns) for terms in (all_pairs, listed_pairs)]
-
-
 def _side(slot: str, extra: Sequence[str] = ()) -> str:
     return f"struct({', '.join([*(f'{slot}_{name} AS {name}' for name in _FIGURES), *extra])})"
 
@@ -120,29 +86,6 @@ def _distinct_sides(
     return distinct("lead", _LEAD_OF_SEVERAL), distinct("partner", _PARTNER_OF_SEVERAL)
 
 
-def _partners_below(
-    leads: DataFrame, partners: DataFrame, keys: Sequence[str], programs: Programs
-) -> DataFrame:
-    """Per key and share, how many partners a lead with that share has, by the lead's program.
-
-    The running count sees one row per distinct share, of which there are at most a million and
-    one between 0 and 1, however many rows the key has.
-    """
-    lead_programs = range(len(programs.names) + 1)
-    shares = union_all(
-        [
-            partners.selectExpr(*keys, "partner.pct AS share", "partner_program"),
-            leads.selectExpr(*keys, "lead.pct AS share"),
-        ]
-    )
-    counts = shares.groupBy(*keys, "share").agg(
-        *(F.expr(f"count_if(partner_program <> {p}) AS rivals_of_{p}") for p in lead_programs)
-    )
-    lower = Window.partitionBy(*keys).orderBy("share").rowsBetween(Window.unboundedPreceding, -1)
-    below = F.array(*(F.sum(f"rivals_of_{p}").over(lower) for p in lead_programs))
-    return counts.select(*keys, "share", below.alias("partners_below"))
-
-
 def _as_summary(
     pairs: DataFrame, like: DataFrame, keys: Sequence[str], programs: Programs
 ) -> DataFrame:

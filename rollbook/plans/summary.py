@@ -21,11 +21,12 @@ from rollbook.sources.schemas import NAMES, PRIMARY_SLOT, SECONDARY_SLOT, STUDEN
 
 PER_STUDENT = (STUDENT,)
 PER_EXTRACT = (STUDENT, "extract_date")
+IS_USABLE = "p_school_id IS NOT NULL OR s_school_id IS NOT NULL"
 
 
 def extract(summary: DataFrame, keys: Sequence[str] = PER_STUDENT) -> DataFrame:
     """The usable rows: those with at least one school id. A school name is not enough."""
-    usable = summary.where("p_school_id IS NOT NULL OR s_school_id IS NOT NULL")
+    usable = summary.where(IS_USABLE)
     return usable.selectExpr(*SUMMARY_COLUMNS, *(key for key in keys if key != STUDENT))
 
 
@@ -59,28 +60,21 @@ def reconciled(
 
 
 def condensed(
-    extracted: DataFrame, programs: Programs, keys: Sequence[str] = PER_STUDENT
+    extracted: DataFrame,
+    programs: Programs,
+    keys: Sequence[str] = PER_STUDENT,
+    conflicts: DataFrame | None = None,
 ) -> DataFrame:
     """A subset of ``reconciled``, of linear size, in which every student keeps all their values.
 
     It leaves out only promoted rows whose two slots both appear in other rows. For a student with
     one row per program the two are the same.
     """
-    return reconcile(extracted, keys, _rules(programs, promotion.cover_promotions))
-
-
-def reconciled_row_counts(
-    extracted: DataFrame, condensed_rows: DataFrame, programs: Programs
-) -> DataFrame:
-    """How many rows ``reconciled`` has per student number and name, without listing them."""
-    unlisted = promotion.unlisted_promotions(extracted, condensed_rows, PER_STUDENT, programs)
-    terms = union_all([condensed_rows.selectExpr(STUDENT, *NAMES, "1L AS row_count"), *unlisted])
-    counts = terms.groupBy(STUDENT, *NAMES).agg(F.expr("sum(row_count) AS row_count"))
-    return counts.where("row_count > 0")
+    return reconcile(extracted, keys, _rules(programs, promotion.cover_promotions), conflicts)
 
 
-def lost_students(extracted: DataFrame, programs: Programs) -> DataFrame:
-    """The students whom no rule keeps, with their ``row_count`` and the likely ``reason``."""
+def lost_students(extracted: DataFrame, kept_rows: DataFrame, programs: Programs) -> DataFrame:
+    """The students without any ``kept_rows``, with their ``row_count`` and the likely ``reason``."""
     rows = extracted.select(
         STUDENT,
         "p_school",
@@ -92,7 +86,7 @@ def lost_students(extracted: DataFrame, programs: Programs) -> DataFrame:
              WHEN min(p_school) <> max(p_school) THEN 'primary_dates'
              WHEN min(program) <> max(program) THEN 'program_shares'
              ELSE 'no_rule' END AS reason"""
-    kept = condensed(extracted, programs).select(STUDENT).distinct()
+    kept = kept_rows.select(STUDENT).distinct()
     lost = lookup(rows.where(F.isnotnull(STUDENT)), kept, PER_STUDENT, "left_anti")
     return lost.groupBy(STUDENT).agg(F.expr("count(*) AS row_count"), F.expr(reason))
 

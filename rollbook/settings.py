@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
 from datetime import datetime
 
+from rollbook.errors import RollbookError
 from rollbook.functions.formats import (
     as_text,
     constant,
@@ -46,13 +48,15 @@ class Fallback:
     """Fills one slot of the letter from daily facts where the summary leaves it open.
 
     It applies to students with a reconciled row whose ``gap_column`` is null, and counts the facts
-    of their current enrollments of ``service_type``.
+    of their current enrollments of ``service_type``. If it ``shows_absent_share``, its metrics
+    report that share beside the figures of its ``fields``.
     """
 
     name: str
     service_type: str
     gap_column: str
     fields: tuple[Field, ...]
+    shows_absent_share: bool = False
 
 
 PRIMARY_FALLBACK = Fallback(
@@ -76,6 +80,7 @@ SECONDARY_FALLBACK = Fallback(
         Field(4128, "counted_days", format_decimal),
         Field(4129, "last_day_no", format_integer),
     ),
+    shows_absent_share=True,
 )
 
 
@@ -123,5 +128,25 @@ class Settings:
     def letter_fields(self) -> tuple[Field, ...]:
         return *self.summary_fields, self.term_field
 
+    def with_attribute_ids(self, ids: Mapping[str, int]) -> Settings:
+        """Store the letter fields named in ``ids`` under other attributes, in all three passes."""
+        current = {field.column: field.attribute_id for field in self.letter_fields}
+        if unknown := set(ids) - set(current):
+            raise RollbookError(f"there are no letter fields {', '.join(sorted(unknown))}")
+        moved = {old: ids.get(column, old) for column, old in current.items()}
+        if len(set(moved.values())) < len(moved):
+            raise RollbookError("two letter fields cannot share one attribute")
+
+        def move(*fields: Field) -> tuple[Field, ...]:
+            return tuple(replace(f, attribute_id=moved[f.attribute_id]) for f in fields)
+
+        return replace(
+            self,
+            summary_fields=move(*self.summary_fields),
+            term_field=move(self.term_field)[0],
+            primary=replace(self.primary, fields=move(*self.primary.fields)),
+            secondary=replace(self.secondary, fields=move(*self.secondary.fields)),
+        )
+
 
 DEFAULTS = Settings()

@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Mapping
 
-from rollbook.sources.tables import FileFormat
+from pyspark.sql import Column, DataFrame
+
+from rollbook.errors import TableError
+from rollbook.sources.files import Files
 
 _DIALECT = {
     "header": "true",
@@ -17,15 +21,34 @@ _DIALECT = {
 
 # A null is written as an empty field and empty text as a pair of quotes. The reader tells them
 # apart only if its null marker is a text that does not occur in the files.
-CSV = FileFormat(
-    "csv",
-    write_options=_DIALECT,
-    read_options={
-        **_DIALECT,
-        "nullValue": uuid.uuid4().hex,
-        "multiLine": "true",
-        "mode": "FAILFAST",
-        "enforceSchema": "false",
-        "recursiveFileLookup": "true",
-    },
-)
+_READ_OPTIONS = {
+    **_DIALECT,
+    "nullValue": uuid.uuid4().hex,
+    "multiLine": "true",
+    "mode": "FAILFAST",
+    "enforceSchema": "false",
+    "recursiveFileLookup": "true",
+}
+
+_MARKER = "_EXPORT"
+
+
+def export_csv(rows: DataFrame, folder: str, subfolders: Mapping[str, Column]) -> DataFrame:
+    """Make ``folder`` hold exactly ``rows``, and return them read back.
+
+    ``subfolders`` sorts the files into ``<name>=<value>`` without taking any column out of them.
+    The export is written under ``<folder>_archive`` and then trades places with the earlier one,
+    which is kept there. A folder that is not an export is left alone.
+    """
+    files, name = Files(rows.sparkSession, folder), uuid.uuid4().hex
+    marker, archive = f"{folder}/{_MARKER}", f"{folder}_archive"
+    if files.exists(folder) and not files.exists(marker):
+        raise TableError(f"{folder} exists and is not an earlier export")
+    writer = rows.withColumns(dict(subfolders)).write.partitionBy(*subfolders)
+    writer.options(**_DIALECT).csv(f"{archive}/{name}")
+    files.create_text(f"{archive}/{name}/{_MARKER}", name)
+    if files.exists(folder):
+        files.rename(folder, f"{archive}/before-{name}")
+    if not files.rename(f"{archive}/{name}", folder):
+        raise TableError(f"{folder} could not be replaced; the export is in {archive}/{name}")
+    return rows.sparkSession.read.schema(rows.schema).options(**_READ_OPTIONS).csv(folder)

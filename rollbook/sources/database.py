@@ -7,6 +7,8 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
 
+from rollbook.errors import SchemaError
+
 ROWS_PER_TRIP = 10_000
 
 
@@ -16,6 +18,8 @@ class DatabaseTable:
 
     ``split_column`` is an evenly spread integer or date column, by whose ranges a read is divided
     among ``connections``. ``options`` go to Spark's JDBC source: user, password and so on.
+    ``columns`` maps the library's column names to the table's, where they differ. If the table
+    ``generates_ids``, as with an identity column, new rows are sent without one.
     """
 
     url: str = field(repr=False)
@@ -23,27 +27,31 @@ class DatabaseTable:
     split_column: str | None = None
     connections: int = 8
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    columns: Mapping[str, str] = field(default_factory=dict)
+    generates_ids: bool = False
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """All rows, those with a null in the split column included."""
+        """All rows under the library's column names, those with a null split value included."""
         reader = self._reader(spark).option("dbtable", self.name)
-        if self.split_column is None:
-            return reader.load()
-        column = self.quoted_columns(spark).get(self.split_column.lower(), self.split_column)
-        low, high = self.one_row(spark, f"MIN({column}) AS low_end, MAX({column}) AS high_end")
-        if low is None:
-            return reader.load()
-        return reader.load(
-            partitionColumn=self.split_column,
-            lowerBound=str(low),
-            upperBound=str(high),
-            numPartitions=self.connections,
-        )
+        if self.split_column:
+            column = self.quoted_columns(spark).get(self._library_name(self.split_column))
+            if column is None:
+                raise SchemaError(f"{self.name}: {self.split_column} is missing")
+            low, high = self.one_row(spark, f"MIN({column}) AS low_end, MAX({column}) AS high_end")
+            if low is not None:
+                reader = reader.options(
+                    partitionColumn=column,
+                    lowerBound=str(low),
+                    upperBound=str(high),
+                    numPartitions=self.connections,
+                )
+        rows = reader.load()
+        return rows.toDF(*map(self._library_name, rows.columns))
 
     def quoted_columns(self, spark: SparkSession) -> dict[str, str]:
-        """How a statement must spell each column, by its name in lower case."""
+        """How a statement must spell each column, by the library's name for it."""
         columns = self._reader(spark).load(dbtable=self.name).columns
-        return {column.lower(): f'"{column}"' for column in columns}
+        return {self._library_name(column): f'"{column}"' for column in columns}
 
     def one_row(self, spark: SparkSession, aggregates: str) -> Row:
         """Have the database compute ``aggregates`` over the table."""
@@ -67,6 +75,10 @@ class DatabaseTable:
         finally:
             connection.close()
 
+    def _library_name(self, column: str) -> str:
+        by_own_name = {own.lower(): name for name, own in self.columns.items()}
+        return by_own_name.get(column.lower(), column.lower())
+
     def _reader(self, spark: SparkSession) -> DataFrameReader:
         reader = spark.read.format("jdbc")
         reader = reader.options(url=self.url, fetchsize=ROWS_PER_TRIP, preferTimestampNTZ=True)

@@ -21,6 +21,19 @@ class Files:
     def is_file(self, location: str) -> bool:
         return self._system.isFile(self._path(location))
 
+    def names(self, folder: str) -> list[str]:
+        """What ``folder`` holds, if it exists, without drafts and other hidden entries."""
+        entries = self._system.listStatus(self._path(folder)) if self.exists(folder) else []
+        names = (entry.getPath().getName() for entry in entries)
+        return [name for name in names if not name.startswith(("_", "."))]
+
+    def size(self, location: str) -> int:
+        return self._system.getContentSummary(self._path(location)).getLength()
+
+    def rename(self, old: str, new: str) -> bool:
+        """Returns false if the new name is already taken."""
+        return not self.exists(new) and self._system.rename(self._path(old), self._path(new))
+
     def absolute(self, location: str) -> str:
         return self._system.makeQualified(self._path(location)).toString()
 
@@ -33,13 +46,13 @@ class Files:
 
     def create_text(self, location: str, text: str) -> bool:
         """Make a new file appear whole. Returns false if the name is already taken."""
-        draft = self._path(f"{posixpath.dirname(location)}/_draft-{uuid.uuid4().hex}")
-        stream = self._system.create(draft, False)
+        draft = f"{posixpath.dirname(location)}/_draft-{uuid.uuid4().hex}"
+        stream = self._system.create(self._path(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        return not self.exists(location) and self._system.rename(draft, self._path(location))
+        return self.rename(draft, location)
 
 
 class OwnFolder(Files):

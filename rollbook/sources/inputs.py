@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import os
 import threading
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,18 @@ from rollbook.session import concurrently
 from rollbook.sources.database import DatabaseTable
 from rollbook.sources.files import Files
 from rollbook.sources.schemas import SCHEMAS, conform
-from rollbook.sources.scratch import materialize
+from rollbook.sources.scratch import Materialize, materialize
+
+# How the read of each growing input is divided, if it is a database table that names no column.
+SPLIT_COLUMNS = {
+    "attendance_summary": "p_school_id",
+    "summary_history": "extract_date",
+    "daily_absence": "person_id",
+    "enrollment": "person_id",
+    "person": "person_id",
+    "person_identity": "identity_id",
+    "attribute_value": "custom_id",
+}
 
 
 @dataclass(frozen=True)
@@ -47,7 +59,8 @@ class Inputs:
         self._spark = spark
         self._locations = sources if isinstance(sources, Mapping) else locations_in(sources)
         self._opened: dict[str, DataFrame] = {}
-        self._copies: dict[str, DataFrame] = {}
+        self._copies: dict[tuple[str, str], DataFrame] = {}
+        self._copy: Materialize = materialize
         self._copying = threading.Lock()
 
     def location(self, name: str) -> Location:
@@ -63,6 +76,8 @@ class Inputs:
         """The input where it lies. Every scan of it goes back there."""
         if name not in self._opened:
             location = self.location(name)
+            if isinstance(location, DatabaseTable) and location.split_column is None:
+                location = replace(location, split_column=SPLIT_COLUMNS.get(name))
             if isinstance(location, str):
                 rows = self._spark.read.parquet(location)
             else:
@@ -70,18 +85,29 @@ class Inputs:
             self._opened[name] = conform(rows, name)
         return self._opened[name]
 
-    def read(self, name: str) -> DataFrame:
-        """The input, safe to scan repeatedly.
+    def read(self, name: str, where: str = "true") -> DataFrame:
+        """The rows of the input that satisfy ``where``, safe to scan repeatedly.
 
-        A database table is copied to the shared folder first, so that the database is asked once
-        and all steps see the same rows even if somebody is editing them.
+        Those of a database table are selected there and copied to the shared folder, so that the
+        database is asked once and all steps see the same rows even if somebody is editing them.
         """
+        rows = self.live(name).where(where)
         if not isinstance(self.location(name), DatabaseTable):
-            return self.live(name)
+            return rows
         with self._copying:
-            if name not in self._copies:
-                self._copies[name] = materialize(self.live(name))
-        return self._copies[name]
+            if (name, where) not in self._copies:
+                self._copies[name, where] = self._copy(rows)
+        return self._copies[name, where]
+
+    @contextmanager
+    def copying_to(self, copy: Materialize) -> Iterator[None]:
+        """Make new copies of database tables with ``copy``, and forget them when the block ends."""
+        before = self._copy, dict(self._copies)
+        self._copy = copy
+        try:
+            yield
+        finally:
+            self._copy, self._copies = before
 
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
         """The input as a stream of arriving Parquet files, of which one must already be there."""

@@ -15,14 +15,15 @@ from rollbook.sources.tables import Table, Version
 class KeyedTable:
     """A table of upserts, in which the latest one that names a key decides that key's rows.
 
-    An upsert appends only its own rows. Once ``max_upserts`` have piled up, they are folded
-    into one, which keeps reading cheap. Null keys are keys like any other.
+    An upsert appends only its own rows. Once ``min_upserts`` have piled up and are as large as what
+    lies under them, all is folded into one. That keeps reading cheap, at a cost in proportion to
+    the changes. Null keys are keys like any other.
     """
 
-    def __init__(self, table: Table, keys: Sequence[str], max_upserts: int = 8):
+    def __init__(self, table: Table, keys: Sequence[str], min_upserts: int = 8):
         self.table = table
         self._keys = list(keys)
-        self._max_upserts = max_upserts
+        self._min_upserts = min_upserts
 
     def read(self, version: Version | None = None, only: DataFrame | None = None) -> DataFrame:
         """The current rows, or those of ``version``.
@@ -48,8 +49,10 @@ class KeyedTable:
         if self.table.is_at(label):
             return
         head = self.table.head
-        if head and len(head.folders) >= self._max_upserts:
-            self.table.replace(self._entries(self.read()), head.label)
+        if head and len(head.folders) >= self._min_upserts:
+            base, *changes = self.table.folder_sizes()
+            if sum(changes) >= base:
+                self.table.replace(self._entries(self.read()), head.label)
         entries = self._entries(rows)
         if head and cleared is not None:
             markers = self._entries(cleared.select(self._keys).distinct(), present=False)

@@ -12,26 +12,22 @@ the table that it replaces. Nothing is overwritten or deleted. A table has one w
 
 from __future__ import annotations
 
+import hashlib
 import json
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Iterator, Sequence
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rollbook.errors import TableError
 from rollbook.sources.files import Files
 
-
-@dataclass(frozen=True)
-class FileFormat:
-    name: str
-    write_options: Mapping[str, str] = field(default_factory=dict)
-    read_options: Mapping[str, str] = field(default_factory=dict)
-
-
-PARQUET = FileFormat("parquet")
+MAX_FOLDERS = 16
+# Days are hashed to this many subfolders, which bounds their number whatever the data hold.
+DAY_FOLDERS = 1_024
 
 
 @dataclass(frozen=True)
@@ -45,19 +41,20 @@ class Version:
 
     @property
     def is_append(self) -> bool:
-        """Whether this version keeps the files of the one before it."""
+        """Whether this version keeps the rows of the one before it."""
         return len(self.folders) > 1
 
 
 class Table:
     """A table as of the moment it was opened, plus what is published through this object.
 
-    Publishing fails if somebody else has published in between, so that no update is lost.
+    Publishing fails if somebody else has published in between, so that no update is lost. With a
+    ``day_column`` the files are sorted into subfolders by day, for ``read_days``.
     """
 
-    def __init__(self, spark: SparkSession, root: str, file_format: FileFormat = PARQUET):
+    def __init__(self, spark: SparkSession, root: str, day_column: str | None = None):
         self._spark = spark
-        self._format = file_format
+        self._day_column = day_column
         self._files = Files(spark, root)
         self.root = root.rstrip("/")
         newest = self._newest_number()
@@ -73,7 +70,10 @@ class Table:
 
     def find(self, label: str) -> Version | None:
         """The version published under ``label``, which shows that this work is already done."""
-        return next((version for version in self.history() if version.label == label), None)
+        newest = self.head.number if self.head else 0
+        claimed = sorted(map(int, self._files.names(self._claims(label))), reverse=True)
+        versions = (self.version(number) for number in claimed if number <= newest)
+        return next((version for version in versions if version.label == label), None)
 
     def is_at(self, label: str) -> bool:
         """Whether the newest version carries ``label``."""
@@ -89,25 +89,49 @@ class Table:
         version = version or self._published()
         return self._load(version.folders[-1:], version.schema)
 
-    def replace(
-        self, rows: DataFrame, label: str | None = None, folders: Mapping[str, Column] | None = None
-    ) -> Version:
-        """Publish ``rows`` in place of the table's content.
-
-        ``folders`` sorts the files into subfolders ``<name>=<value>`` without taking any column out
-        of them.
-        """
-        return self._publish([self._write(rows, folders or {})], rows.schema, label)
+    def read_days(self, batch: DataFrame) -> DataFrame:
+        """At least the rows of the days in ``batch``. Other days' files are not even listed."""
+        wanted = {f"day={day}" for (day,) in batch.select(self._day()).distinct().collect()}
+        head = self._published()
+        subfolders = [
+            f"{folder}/{name}"
+            for folder in head.folders
+            for name in wanted.intersection(self._files.names(self._location(folder)))
+        ]
+        return self._load(subfolders, head.schema)
+
+    def folder_sizes(self) -> list[int]:
+        """The bytes in each folder of the newest version, oldest first."""
+        return [self._files.size(self._location(folder)) for folder in self._published().folders]
+
+    def replace(self, rows: DataFrame, label: str | None = None) -> Version:
+        """Publish ``rows`` in place of the table's content."""
+        return self._publish([self._write(rows)], rows.schema, label)
 
     def append(self, rows: DataFrame, label: str | None = None) -> Version:
-        """Publish the table's content plus ``rows``, writing only ``rows``."""
-        kept = self.head.folders if self.head else []
-        return self._publish([*kept, self._write(rows, {})], rows.schema, label)
+        """Publish the table's content plus ``rows``, in at most ``MAX_FOLDERS`` folders."""
+        kept = self._kept_folders(self.head) if self.head else []
+        return self._publish([*kept, self._write(rows)], rows.schema, label)
 
     def adopt(self, location: str, schema: StructType) -> Version:
-        """Publish existing files where they lie. They must not change afterwards."""
+        """Show existing files where they lie, until the next version replaces or copies them."""
         return self._publish([Files(self._spark, location).absolute(location)], schema, None)
 
+    def _kept_folders(self, head: Version) -> list[str]:
+        """Folders of the table's own that hold the rows of ``head`` and leave room for one more.
+
+        The newest folders are combined with each older one that is no larger than they are
+        together, so a large history is not written again for the sake of a few small batches.
+        """
+        if not head.folders[0].startswith("data/"):
+            return [self._write(self.read())]
+        if len(head.folders) < MAX_FOLDERS:
+            return head.folders
+        sizes, first = self.folder_sizes(), len(head.folders) - MAX_FOLDERS // 4
+        while first and sizes[first - 1] <= sum(sizes[first:]):
+            first -= 1
+        return [*head.folders[:first], self._write(self._load(head.folders[first:], head.schema))]
+
     def _published(self) -> Version:
         if self.head is None:
             raise TableError(f"nothing has been published at {self.root}")
@@ -129,21 +153,34 @@ class Table:
                 absent = middle
         return present
 
+    def _claims(self, label: str) -> str:
+        """The folder that notes the version numbers at which ``label`` was to be published."""
+        return f"{self.root}/labels/{hashlib.sha256(label.encode()).hexdigest()}"
+
+    def _location(self, folder: str) -> str:
+        return f"{self.root}/{folder}" if folder.startswith("data/") else folder
+
+    def _day(self) -> Column:
+        return F.pmod(F.xxhash64(self._day_column), DAY_FOLDERS)
+
     def _load(self, folders: Sequence[str], schema: dict) -> DataFrame:
-        paths = [f"{self.root}/{name}" if name.startswith("data/") else name for name in folders]
-        return self._spark.read.load(
-            paths, self._format.name, StructType.fromJson(schema), **self._format.read_options
-        )
+        reader = self._spark.read.schema(StructType.fromJson(schema))
+        return reader.parquet(*map(self._location, folders), recursiveFileLookup=True)
 
-    def _write(self, rows: DataFrame, subfolders: Mapping[str, Column]) -> str:
+    def _write(self, rows: DataFrame) -> str:
         folder = f"data/{uuid.uuid4().hex}"
-        writer = rows.withColumns(dict(subfolders)).write.partitionBy(*subfolders)
-        writer.save(f"{self.root}/{folder}", self._format.name, **self._format.write_options)
+        if self._day_column:
+            by_day = rows.withColumn("day", self._day()).hint("rebalance", "day")
+            by_day.write.partitionBy("day").parquet(self._location(folder))
+        else:
+            rows.write.parquet(self._location(folder))
         return folder
 
     def _publish(self, folders: list[str], schema: StructType, label: str | None) -> Version:
         number = self.head.number + 1 if self.head else 1
         version = Version(number, label, folders, schema.jsonValue())
+        if label is not None:
+            self._files.create_text(f"{self._claims(label)}/{number}", label)
         if not self._files.create_text(self._record(number), json.dumps(asdict(version))):
             raise TableError(f"another writer published version {number} of {self.root} first")
         self.head = version

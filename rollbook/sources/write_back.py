@@ -8,29 +8,75 @@ from contextlib import contextmanager
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rollbook.errors import TableError
+from rollbook.operators.groups import union_all
+from rollbook.operators.joins import lookup_null_safe
+from rollbook.operators.row_ids import next_id
 from rollbook.sources.database import DatabaseTable
-from rollbook.sources.schemas import STORE_COLUMNS
+from rollbook.sources.schemas import STORE_COLUMNS, conform
+from rollbook.sources.scratch import scratch_space
 
 UPLOAD_ATTEMPTS = 3
 
+_CONTENT = ["person_id", "attribute_id", "value"]
 
-def apply_changes(changes: DataFrame, table: DatabaseTable) -> int:
-    """Apply inserts, updates and deletes by ``custom_id``, and return how many rows were written.
 
-    ``changes`` has the columns of ``rollbook.operators.changes``. The executors upload them in
-    parallel, and the database merges them in a single transaction.
+def apply_changes(changes: DataFrame, table: DatabaseTable, first_new_id: int) -> int:
+    """Apply inserts, updates and deletes, and return how many rows were written.
 
-    A row is inserted only if its id is free, and updated or deleted only if it still carries the
-    stamp that it had when it was read. Delivering the same changes again is therefore harmless,
-    and an edit that somebody has made in the meantime is left to the next run.
+    ``changes`` has the columns of ``rollbook.operators.changes``, and was worked out when all ids
+    were below ``first_new_id``. The executors upload the changes in parallel, and the database
+    merges them in a single transaction.
+
+    A row is updated or deleted only if it still has the value and stamp that were read. It is
+    inserted unless a row with its person, attribute and value has been added since, and gets an id
+    that is free by now. Delivering the same changes again is therefore harmless, and an edit made
+    in the meantime is left to the next run; see ``skipped_changes``.
     """
+    spark, is_insert = changes.sparkSession, F.expr("action = 'insert'")
+    with scratch_space(spark) as materialize:
+        added = materialize(table.read(spark).where(F.col("custom_id") >= first_new_id))
+        added = conform(added, "attribute_value")
+        taken = max(next_id(added, "custom_id") - first_new_id, 0)
+        inserts = lookup_null_safe(changes.where(is_insert), added, _CONTENT, "left_anti")
+        inserts = inserts.withColumn("custom_id", F.col("custom_id") + taken)
+        return _merge_into(table, changes.where(~is_insert).unionByName(inserts))
+
+
+def flag_inserted(rows: DataFrame, changes: DataFrame, first_new_id: int) -> DataFrame:
+    """Add to the table's ``rows`` whether ``changes`` have ``inserted`` them."""
+    written = [*_CONTENT, "updated_at", "is_new"]
+    inserts = changes.where("action = 'insert'").withColumn("is_new", F.lit(True)).select(written)
+    rows = rows.withColumn("is_new", F.col("custom_id") >= first_new_id)
+    flags = inserts.distinct().withColumn("inserted", F.lit(True))
+    return lookup_null_safe(rows, flags, written, "left").drop("is_new").fillna(False)
+
+
+def skipped_changes(rows: DataFrame, changes: DataFrame, first_new_id: int) -> DataFrame:
+    """The ``changes`` that the table's ``rows`` do not show, because somebody else came first."""
+    written = [*_CONTENT, "updated_at"]
+    added = rows.where(F.col("custom_id") >= first_new_id)
+    inserts, updates, deletes = (
+        changes.where(F.col("action") == action) for action in ("insert", "update", "delete")
+    )
+    skipped = [
+        lookup_null_safe(inserts, added, written, "left_anti"),
+        lookup_null_safe(updates, rows, ["custom_id", *written], "left_anti"),
+        deletes.join(rows, "custom_id", "left_semi"),
+    ]
+    return union_all(skipped)
+
+
+def _merge_into(table: DatabaseTable, changes: DataFrame) -> int:
     spark = changes.sparkSession
     rows = changes.selectExpr(
         *STORE_COLUMNS,
+        "old_value",
         "old_updated_at",
-        "int(action = 'insert') AS is_insert",
+        # An insert matches no row, so an id that is taken at the last moment fails the transaction.
+        "IF(action = 'insert', NULL, custom_id) AS stored_id",
         "int(action = 'delete') AS is_delete",
     )
     for _ in range(UPLOAD_ATTEMPTS):
@@ -55,16 +101,26 @@ def _uploaded(rows: DataFrame, beside: DatabaseTable) -> Iterator[DatabaseTable]
 
 
 def _merge(table: DatabaseTable, column: Mapping[str, str], upload: DatabaseTable) -> str:
-    stamp = column["updated_at"]
-    untouched = f"""(t.{stamp} = c."old_updated_at"
-        OR (t.{stamp} IS NULL AND c."old_updated_at" IS NULL))"""
-    names = ", ".join(column[name] for name in STORE_COLUMNS)
-    values = ", ".join(f'c."{name}"' for name in STORE_COLUMNS)
+    value, stamp = column["value"], column["updated_at"]
+    same_value = _same_text(table, f"t.{value}", 'c."old_value"')
+    untouched = f"""
+        (t.{stamp} = c."old_updated_at" OR t.{stamp} IS NULL AND c."old_updated_at" IS NULL)
+        AND ({same_value} OR t.{value} IS NULL AND c."old_value" IS NULL)"""
+    sent = [name for name in STORE_COLUMNS if not (name == "custom_id" and table.generates_ids)]
+    names = ", ".join(column[name] for name in sent)
+    values = ", ".join(f'c."{name}"' for name in sent)
     # SQL Server insists on the semicolon that other databases reject.
     end = ";" if table.url.startswith("jdbc:sqlserver:") else ""
     return f"""
-        MERGE INTO {table.name} t USING {upload.name} c ON (t.{column["custom_id"]} = c."custom_id")
+        MERGE INTO {table.name} t USING {upload.name} c ON (t.{column["custom_id"]} = c."stored_id")
         WHEN MATCHED AND c."is_delete" = 1 AND {untouched} THEN DELETE
-        WHEN MATCHED AND c."is_delete" = 0 AND c."is_insert" = 0 AND {untouched}
-            THEN UPDATE SET {column["value"]} = c."value", {stamp} = c."updated_at"
-        WHEN NOT MATCHED AND c."is_insert" = 1 THEN INSERT ({names}) VALUES ({values}){end}"""
+        WHEN MATCHED AND c."is_delete" = 0 AND {untouched}
+            THEN UPDATE SET {value} = c."value", {stamp} = c."updated_at"
+        WHEN NOT MATCHED AND c."stored_id" IS NULL THEN INSERT ({names}) VALUES ({values}){end}"""
+
+
+def _same_text(table: DatabaseTable, stored: str, read: str) -> str:
+    # Spark creates Derby's text columns as large objects, which cannot be compared as they are.
+    if table.url.startswith("jdbc:derby:"):
+        stored, read = (f"CAST({text} AS VARCHAR(32672))" for text in (stored, read))
+    return f"{stored} = {read}"

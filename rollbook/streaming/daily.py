@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from rollbook.jobs.facts import enter_delivery
 from rollbook.jobs.run import Run, Target
-from rollbook.jobs.sync_steps import eligible_students
-from rollbook.operators.joins import lookup_null_safe, within_range_of
+from rollbook.operators.joins import lookup_null_safe
 from rollbook.plans import attendance, enrollment, fallback, ledger
 from rollbook.plans.facts import ATTENDEE
 from rollbook.plans.fallback import FIGURE_KEY, TEXT_COLUMNS
@@ -29,18 +28,17 @@ def stream_daily_dedup(
     """Append each distinct report to ``daily_reports`` once, however late it is sent again.
 
     The table itself serves as the memory of what was seen, so there is no second copy of all facts
-    in streaming state, and a batch is compared only with the school days that it spans.
+    in streaming state, and a batch is compared only with the school days that it names.
     """
     run = Run(spark, sources, target, settings)
-    reports = run.table("daily_reports")
+    reports = run.table("daily_reports", day_column="school_date")
 
     def append_unseen(batch: DataFrame, label: str) -> None:
         if reports.is_at(label):
             return
         unseen = batch.distinct()
         if reports.head:
-            seen = within_range_of(reports.read(), batch, "school_date")
-            unseen = lookup_null_safe(unseen, seen, batch.columns, "left_anti")
+            unseen = lookup_null_safe(unseen, reports.read_days(batch), batch.columns, "left_anti")
         reports.append(unseen, label)
 
     feed = arriving(run, "daily_absence").drop("loaded_at")
@@ -93,17 +91,23 @@ def stream_absence_alerts(
     """Keep ``absence_alerts``: the day on which a student's absences reach each threshold.
 
     A late fact may move an alert earlier and a correction may withdraw it, so the alerts of
-    everybody whose absences a batch touches are worked out anew from a ledger of facts.
+    everybody whose absences a batch touches are worked out anew. Their absences are kept apart from
+    the ledger of all facts, of which a batch reads only its own days.
     """
     run = Run(spark, sources, target, settings)
-    entries, alerts = run.table("alert_ledger"), run.keyed_table("absence_alerts", ATTENDEE)
+    entries = run.table("alert_ledger", day_column="day_no")
+    absences = run.keyed_table("standing_absences", ATTENDEE)
+    alerts = run.keyed_table("absence_alerts", ATTENDEE)
 
     def revise(batch: DataFrame, label: str) -> None:
         if not entries.is_at(label):
             enter_delivery(batch, label, entries)
-        touched = ledger.with_moved_absence(entries.read_added())
-        absences = ledger.standing_absences(entries.read(), touched)
-        alerts.upsert(attendance.threshold_crossings(absences, thresholds), label, cleared=touched)
+        changes = ledger.absence_changes(entries.read_added())
+        touched = changes.select(ATTENDEE)
+        earlier = absences.read(only=touched) if absences.table.head else None
+        absences.upsert(ledger.standing_absences(changes, earlier), label, cleared=touched)
+        crossings = attendance.threshold_crossings(absences.read_upserted(), thresholds)
+        alerts.upsert(crossings, label, cleared=touched)
 
     feed = arriving(run, "daily_absence").drop(STUDENT, "school")
     consume(run, Flow("absence_alerts", feed, revise))
@@ -122,17 +126,18 @@ def stream_fallback_metrics(
     metrics = run.keyed_table("running_metrics", FIGURE_KEY)
     service_types = [f.service_type for f in settings.fallbacks]
 
-    with scratch_space(spark) as keep:
+    with run.scratch() as keep:
+        reconciled = keep(run.reconciled(keep))
         enrollments, students = concurrently(
             spark,
             lambda: keep(enrollment.current_counts(run.read("enrollment"), service_types)),
-            lambda: keep(eligible_students(run, keep(run.condensed()), settings.fallbacks)),
+            lambda: keep(fallback.eligible_students(reconciled, settings.fallbacks)),
         )
 
         def add(batch: DataFrame, label: str) -> None:
             with scratch_space(spark) as materialize:
-                enrolled = fallback.enrolled_totals(fallback.fact_totals(batch), enrollments)
-                enrolled = materialize(enrolled)
+                totals = fallback.fact_totals(batch)
+                enrolled = materialize(fallback.enrolled_totals(totals, students, enrollments))
                 figures = fallback.figures(enrolled, students)
                 if metrics.table.head:
                     touched = enrolled.select(*fallback.CASE, "person_id", "school")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rollbook.jobs.run import Run, Target
 from rollbook.operators.groups import latest_per_key
-from rollbook.operators.joins import lookup, within_range_of
+from rollbook.operators.joins import lookup
 from rollbook.plans import history, summary
 from rollbook.plans.people import resolve_people
 from rollbook.plans.summary import PER_EXTRACT, PER_STUDENT
@@ -51,7 +51,7 @@ def stream_summary_sync(
     newer one is withdrawn.
     """
     run = Run(spark, sources, target, settings)
-    seen = run.table("extract_rows")
+    seen = run.table("extract_rows", day_column="extract_date")
     observed = run.keyed_table("extract_values", PER_EXTRACT)
     current = run.keyed_table("current_values", ["person_id"])
     people = run.people()
@@ -60,8 +60,7 @@ def stream_summary_sync(
         added = append_once(seen, batch, label)
         touched = added.select(*PER_EXTRACT).distinct()
         with scratch_space(spark) as materialize:
-            nearby = within_range_of(seen.read(), added, "extract_date")
-            rows = materialize(lookup(nearby, touched, PER_EXTRACT, "left_semi"))
+            rows = materialize(lookup(seen.read_days(added), touched, PER_EXTRACT, "left_semi"))
             observed.upsert(history.observations(rows, settings), label, cleared=touched)
         students = added.select(STUDENT).distinct()
         values = resolve_people(history.latest_values(observed.read(only=students)), people)

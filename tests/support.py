@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import importlib
 import importlib.util
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -92,3 +94,20 @@ def assert_new_ids(rows: DataFrame, folder: Path) -> None:
     ids = [row.custom_id for row in rows.collect()]
     [(highest,)] = duck(folder).sql("SELECT max(custom_id) FROM attribute_value").fetchall()
     assert len(set(ids)) == len(ids) and min(ids) > highest
+
+
+def rows_per_task(rows: DataFrame) -> list[int]:
+    return [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+
+@contextmanager
+def written_plans() -> Iterator[list[str]]:
+    """Collect the optimised plan of everything that is written within the block."""
+    plans, open_writer = [], DataFrameWriter.__init__
+
+    def open_noting_writer(writer: DataFrameWriter, rows: DataFrame) -> None:
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        open_writer(writer, rows)
+
+    with mock.patch.object(DataFrameWriter, "__init__", open_noting_writer):
+        yield plans

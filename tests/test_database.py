@@ -1,19 +1,25 @@
 """The JDBC jobs, against the Derby that ships with Spark, in the memory of the test's own JVM."""
 
+import json
 import uuid
 from dataclasses import replace
 from datetime import datetime
+from decimal import Decimal
 
 import pytest
 
+from rollbook.cli import main
 from rollbook.errors import RollbookError, SchemaError
 from rollbook.jobs import database
 from rollbook.jobs.maintenance_sql import CLEAN_ATTRIBUTE_STORE
+from rollbook.jobs.summary import extract_summary
+from rollbook.jobs.summary_sql import EXTRACT_SUMMARY
 from rollbook.jobs.sync_sql import SYNC_ATTENDANCE
 from rollbook.operators.changes import compare_tables
 from rollbook.sources.database import DatabaseTable
 from rollbook.sources.inputs import Inputs, locations_in
-from rollbook.sources.write_back import apply_changes
+from rollbook.sources.schemas import STORE_COLUMNS
+from rollbook.sources.write_back import apply_changes, flag_inserted, skipped_changes
 from tests.support import (
     AT_TRIAL_TIME,
     assert_new_ids,
@@ -21,6 +27,8 @@ from tests.support import (
     duck,
     frame,
     hide_new_ids,
+    write_tables,
+    written_plans,
 )
 
 EARLIER, NOW = datetime(2024, 1, 1), datetime(2024, 10, 31)
@@ -45,7 +53,7 @@ def load(spark):
 @pytest.mark.parametrize("split_column", [None, "person_id", "school_date"])
 def test_a_copy_is_complete_however_the_read_is_divided(spark, messy, load, split_column):
     remote = load(Inputs(spark, messy).read("daily_absence"), split_column)
-    assert remote.read(spark).rdd.getNumPartitions() == (8 if split_column else 1)
+    assert Inputs(spark, {"daily_absence": remote}).live("daily_absence").rdd.getNumPartitions() == 8
     copy = database.copy_remote_table(spark, {"daily_absence": remote})
     assert_same_rows(copy, duck(messy), "FROM daily_absence")
 
@@ -96,20 +104,36 @@ def changes(spark):
 
 
 def test_only_changed_rows_are_written_and_only_once(spark, remote, changes):
-    assert [apply_changes(changes, remote) for _ in range(2)] == [3, 0]
+    assert [apply_changes(changes, remote, 4) for _ in range(2)] == [3, 0]
     assert sorted(remote.read(spark).collect()) == AFTER
     catalog = replace(remote, name="SYS.SYSTABLES").read(spark).where("TABLETYPE = 'T'")
-    assert [row.TABLENAME for row in catalog.collect()] == ["T"]
+    assert [row.tablename for row in catalog.collect()] == ["T"]
 
 
 def test_an_edit_made_in_the_meantime_is_not_overwritten(spark, remote, changes):
     edit = """SET "value" = 'by hand', "updated_at" = CURRENT_TIMESTAMP WHERE "custom_id" > 1"""
     remote.execute(spark, f"UPDATE t {edit}")
-    assert apply_changes(changes, remote) == 1
+    assert apply_changes(changes, remote, 4) == 1
     values = [row.value for row in sorted(remote.read(spark).collect())]
     assert values == ["same", "by hand", "by hand", ""]
 
 
+def test_an_edit_that_keeps_the_stamp_is_not_overwritten_but_reported(spark, remote, changes):
+    remote.execute(spark, """UPDATE t SET "value" = 'by hand' WHERE "custom_id" > 1""")
+    assert apply_changes(changes, remote, 4) == 1
+    skipped = skipped_changes(remote.read(spark), changes, 4).select("action", "custom_id")
+    assert sorted(skipped.collect()) == [("delete", 3), ("update", 2)]
+
+
+def test_an_insert_whose_id_was_taken_in_the_meantime_gets_another(spark, remote, changes):
+    foreign = (4, 9, 9, "theirs", NOW, 7)
+    remote.append(frame(spark, "attribute_value", [foreign]))
+    assert [apply_changes(changes, remote, 4) for _ in range(2)] == [3, 0]
+    flagged = sorted(flag_inserted(remote.read(spark), changes, 4).collect())
+    assert flagged[2:] == [(*foreign, False), (5, *AFTER[2][1:], True)]
+    assert skipped_changes(remote.read(spark), changes, 4).isEmpty()
+
+
 def test_an_upload_doubled_by_a_retried_task_is_sent_again(spark, remote, changes, monkeypatch):
     append, repeats = DatabaseTable.append, iter([2, 1])
 
@@ -118,5 +142,49 @@ def test_an_upload_doubled_by_a_retried_task_is_sent_again(spark, remote, change
             append(table, rows)
 
     monkeypatch.setattr(DatabaseTable, "append", append_with_retry)
-    assert apply_changes(changes, remote) == 3
+    assert apply_changes(changes, remote, 4) == 3
     assert sorted(remote.read(spark).collect()) == AFTER
+
+
+def test_only_the_usable_summary_rows_leave_the_database(spark, messy, load):
+    remote = load(Inputs(spark, messy).read("attendance_summary"))
+    with written_plans() as plans:
+        extracted = extract_summary(spark, {"attendance_summary": remote})
+    assert "JDBCRelation" in plans[0] and "Filter (isnotnull(p_school_id" in plans[0]
+    assert_same_rows(extracted, duck(messy), EXTRACT_SUMMARY)
+
+
+def test_the_command_line_syncs_a_table_with_its_own_ids_names_and_attributes(
+    spark, remote, tmp_path
+):
+    remote.execute(
+        spark,
+        """CREATE TABLE fields (
+            row_no INT GENERATED ALWAYS AS IDENTITY PRIMARY KEY, pupil INT, field INT,
+            content VARCHAR(200), written TIMESTAMP, district_id INT)""",
+    )
+    remote.execute(spark, "INSERT INTO fields (pupil, field, content) VALUES (1, 70, 'outdated')")
+    own_names = ["row_no", "pupil", "field", "content", "written"]
+    place = {"url": remote.url, "name": "fields", "generates_ids": True}
+    place["columns"] = dict(zip(STORE_COLUMNS, own_names))
+    (tmp_path / "places.json").write_text(json.dumps({"attribute_value": place}))
+    (tmp_path / "ids.json").write_text(json.dumps({"p_school": 70, "s_school": 71}))
+    student = {"student_number": "K1", "p_school": "North", "s_school_id": 5}
+    write_tables(
+        tmp_path,
+        attendance_summary=[
+            student | {"s_school": "Arts", "s_pct": Decimal("0.1")},
+            student | {"s_school": "Trades", "s_pct": Decimal("0.2")},
+        ],
+        person=[(1, "K1", 1)],
+        person_identity=[(1, 1)],
+    )
+    arguments = f"""write_back_sync --sources {tmp_path} --target {tmp_path} --show 0
+        --locations {tmp_path}/places.json --mapping {tmp_path}/ids.json
+        --programs Arts Trades --merged-program Guild"""
+    assert main(arguments.split(), spark) == 0
+
+    rows = sorted(replace(remote, name="fields").read(spark).collect())
+    assert [row.row_no for row in rows] == [1, 2, 3, 4, 5]
+    contents = {row.field: row.content for row in rows}
+    assert contents == {70: "North", 71: "Guild", 4131: "5", 4127: "10.00%", 4132: "1"}

@@ -39,6 +39,7 @@ CASES = {
     "only null absences": Case((None, "40", None, None), days=((40, None),)),
     "only day zero": Case(("1.00", "0", None, None), days=((0, "1"),)),
     "minutes for days": Case(("390.00", "2", None, None), days=((2, "390"),)),
+    "only the absence share overflows": Case(("-1.00", "1", "200.00%", None), days=((1, "-1"),)),
     "both halves round up": Case(("0.01", "40", "99.98%", "0.03%"), days=((40, "0.01"),)),
     "just under a half": Case(("5000.00", "*", "100.00%", "0.00%"), days=((10**8 + 1, "5000"),)),
 }
@@ -83,6 +84,7 @@ def test_figures_that_cannot_be_written_are_listed(spark, sources, metrics):
     assert {(row.student_number, row.attribute_id, row.problem) for row in listed} == {
         ("only day zero", 4127, "zero_divisor"),
         ("minutes for days", 4127, "overflow"),
+        ("only the absence share overflows", 4127, "overflow"),
         ("just under a half", 4129, "star"),
     }
 

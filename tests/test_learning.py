@@ -1,6 +1,7 @@
 """The models are judged on outcomes that they have not seen."""
 
 from datetime import date
+from functools import partial
 from random import Random
 
 import numpy as np
@@ -13,6 +14,7 @@ from rollbook.learning.absence_patterns import SHARES, cluster, cluster_absence_
 from rollbook.learning.chronic_absence import predict_chronic_absence
 from rollbook.learning.school_forecast import forecast_school_absence
 from rollbook.plans.identity import person_groups
+from rollbook.session import concurrently
 from rollbook.sources.inputs import Inputs
 from rollbook.sources.scratch import materialize
 from tests.support import duck, write_tables
@@ -133,16 +135,19 @@ def test_doubles_whose_ties_are_hidden_are_found_again(spark, data_dir):
     read = Inputs(spark, data_dir / "sf0.1").read
     person, identity = read("person"), read("person_identity")
     groups = materialize(person_groups(person, identity))
-    held_out = "group_size > 1 AND pmod(hash(group_id), 5) = 0"
-    known = groups.selectExpr("person_id", f"IF({held_out}, person_id, group_id) AS group_id")
-    records = duplicate_people.name_records(person, identity, read("enrollment"), known)
-    found = duplicate_people.suggest_duplicates(materialize(records)).toPandas()
-
     truth = groups.toPandas().set_index("person_id").group_id
-    right = found.person_id.map(truth) == found.match_person_id.map(truth)
-    likely = found.probability >= 0.5
-    assert (right & likely).sum() >= 0.8 * groups.where(held_out).count()
-    assert right[likely].mean() >= 0.8
+
+    def likely_matches_are_right(fold):
+        hidden = f"pmod(hash(group_id), 5) = {fold}"
+        known = groups.selectExpr("person_id", f"IF({hidden}, person_id, group_id) AS group_id")
+        records = duplicate_people.name_records(person, identity, read("enrollment"), known)
+        found = duplicate_people.suggest_duplicates(materialize(records))
+        likely = found.where("probability >= 0.5").toPandas()
+        return likely.person_id.map(truth) == likely.match_person_id.map(truth)
+
+    right = pd.concat(concurrently(spark, *(partial(likely_matches_are_right, n) for n in range(5))))
+    assert right.sum() >= 0.9 * groups.where("group_size > 1").count()
+    assert right.mean() >= 0.8
 
 
 def test_a_repeat_registration_is_told_from_namesakes_who_both_attend(spark, tmp_path):

@@ -7,6 +7,7 @@ from random import Random
 import pytest
 
 from rollbook.plans import summary
+from rollbook.plans.promotion import promote_secondary
 from rollbook.settings import Programs
 from tests.support import frame
 
@@ -115,19 +116,16 @@ def test_crowded_numbers_match_a_comparison_of_all_pairs(spark, programs):
     for column in range(1, 15):
         assert {(row[0], row[column]) for row in listed} == {(r[0], r[column]) for r in expected}
 
-    counts = summary.reconciled_row_counts(extracted, condensed, programs).collect()
-    assert {row[:3]: row[3] for row in counts} == Counter(row[:3] for row in expected)
 
-
-def test_a_pair_is_counted_that_a_cover_of_only_two_rows_leaves_out(spark):
+def test_a_pair_is_listed_that_a_cover_of_only_two_rows_leaves_out(spark):
     programs = Programs(("A", "B", "C"))
     leads = [EMPTY + slot("A", 1, pct="0.5"), EMPTY + slot("C", 2, pct="0.5")]
     partners = [NORTH + slot("C", 3, pct="0.1"), NORTH + slot("B", 4, pct="0.1")]
     rows = [("K1", "Ames", "Kit", *slots) for slots in leads + partners]
     extracted = frame(spark, "attendance_summary", rows)
     condensed = summary.condensed(extracted, programs)
-    counted = summary.reconciled_row_counts(extracted, condensed, programs)
-    assert condensed.count() < counted.first().row_count == len(by_all_pairs(rows, programs))
+    reconciled = summary.reconciled(extracted, programs)
+    assert condensed.count() < reconciled.count() == len(by_all_pairs(rows, programs))
 
 
 def test_a_placeholder_number_is_condensed_to_linear_size(spark):
@@ -139,8 +137,8 @@ def test_a_placeholder_number_is_condensed_to_linear_size(spark):
     extracted = frame(spark, "attendance_summary", rows)
     condensed = summary.condensed(extracted, Programs())
     assert condensed.count() < 2 * count
-    counted = summary.reconciled_row_counts(extracted, condensed, Programs())
-    assert counted.first().row_count == (count // 2) ** 2
+    pairs = promote_secondary(extracted, summary.PER_STUDENT, Programs())
+    assert pairs.count() == (count // 2) ** 2
 
 
 def test_one_row_per_student_keeps_those_whom_the_rules_lose(spark):

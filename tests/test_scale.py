@@ -2,15 +2,29 @@
 
 import re
 from collections import Counter
+from dataclasses import replace
+from datetime import date, datetime, timedelta
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
-from rollbook.jobs import attendance, summary
-from rollbook.operators import cleanup, conflicts
-from rollbook.operators.groups import first_per_step, two_lowest
-from rollbook.operators.joins import lookup_null_safe, salted_lookup
-from tests.support import executed_plan, planned
+from rollbook.jobs import attendance, fallback, summary, sync
+from rollbook.operators import cleanup, conflicts, joins, merge
+from rollbook.operators.attributes import Field
+from rollbook.operators.groups import two_lowest
+from rollbook.operators.joins import lookup_null_safe, salt_counts, salted_lookup
+from rollbook.plans.people import resolve_people
+from rollbook.settings import DEFAULTS
+from rollbook.sources.tables import Table
+from tests.support import (
+    executed_plan,
+    frame,
+    planned,
+    rows_per_task,
+    write_tables,
+    written_plans,
+)
 
 
 @pytest.fixture
@@ -53,26 +67,93 @@ def test_salting_evens_out_a_hot_key_without_adaptive_help(hot, configure, hot_k
     configure({"spark.sql.adaptive.skewJoin.enabled": "false"})
     table = hot.groupBy("person_id").count()
     rows = hot.withColumn("person_id", F.expr(f"IF(person_id = 0, {hot_key}, person_id)"))
-    joined = salted_lookup(rows, table, "person_id", census=rows)
+    salts = salt_counts(rows.groupBy("person_id").count(), "person_id", "count")
+    joined = salted_lookup(rows, table, "person_id", salts)
     found = joined.withColumn("task", F.spark_partition_id()).collect()
     expected = rows.join(table, "person_id", "left").collect()
     assert Counter(row[:-1] for row in found) == Counter(map(tuple, expected))
     assert max(Counter(row.task for row in found).values()) < len(found) / 10
 
 
-def test_an_even_feed_is_shuffled_once_for_all_work_per_person(spark, sample):
-    assert planned(attendance.absence_streaks(spark, sample)).count("Exchange") == 1
+def test_every_one_of_very_many_crowded_keys_is_spread(spark, hot, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 10)
+    rows = spark.range(1_500 * 100).selectExpr("id % 1500 AS key", "id")
+    table = rows.groupBy("key").count()
+    joined = salted_lookup(rows, table, "key", salt_counts(table, "key", "count"))
+    placed = joined.where("count <=> 100").select("key", F.spark_partition_id()).distinct().collect()
+    tasks = Counter(row.key for row in placed)
+    assert len(tasks) == 1_500 and min(tasks.values()) >= 4
+
+
+def test_a_number_of_many_people_and_many_values_is_paired_in_many_tasks(spark, monkeypatch):
+    crowd = spark.range(2_000).selectExpr("concat('PENDING', left(id, 0)) AS student_number", "id")
+    people = crowd.selectExpr("student_number", "id AS person_id", "id AS owner_id")
+    values = crowd.selectExpr("student_number", "string(id) AS value")
+    pairings = [resolve_people(values, people)]
+
+    def noting_join(*arguments):
+        pairings.append(joins.sliced_join(*arguments))
+        return pairings[-1]
 
+    monkeypatch.setattr(merge, "sliced_join", noting_join)
+    passes = [merge.Pass("summary", values, [Field(1, "value")])]
+    store = frame(spark, "attribute_value", [])
+    merge.merge_attributes(store, passes, people, "student_number", stamp=F.lit(None), update=False)
+    for counts in map(rows_per_task, pairings):
+        assert sum(counts) == 2_000**2 and max(counts) < sum(counts) / 4
+    assert len(pairings) == 2
 
-@pytest.mark.parametrize("crowded", [False, True])
-def test_only_a_crowded_key_has_versions_thinned_out_before_the_shuffle(hot, crowded):
-    rows = hot.where(f"{crowded} OR person_id > 0").withColumn("step", F.expr("custom_id % 2"))
-    firsts = first_per_step(rows, ["person_id"], "step", ["value"])
-    assert bool(re.search("WindowGroupLimit .*, Partial", planned(firsts))) == crowded
-    expected = rows.groupBy("person_id", "step").agg(F.min("value"))
-    assert Counter(firsts.select("person_id", "step", "value").collect()) == Counter(
-        expected.collect()
+
+def test_a_hot_number_has_its_fallback_metrics_staged_by_many_tasks(spark, tmp_path):
+    day = date(2024, 9, 1)
+    sources = write_tables(
+        tmp_path,
+        attendance_summary=[
+            ("PENDING", f"name {n}", "Kit", None, *[None] * 5, ["Academy", "Campus"][n > 0], 900)
+            + (day + timedelta(n), Decimal(n > 0))
+            for n in range(601)
+        ],
+        enrollment=[(n, 1, "P", day) for n in range(600)],
+        daily_absence=[(n, "PENDING", 1, "West", 1, 1, day, datetime.min) for n in range(600)],
     )
+    settings = replace(DEFAULTS, primary=replace(DEFAULTS.primary, gap_column="p_sched_days"))
+    sync.sync_primary_fallback(spark, sources, tmp_path, settings)
+    staged = Table(spark, str(tmp_path / "primary_metrics")).read()
+    counts = [row["count"] for row in staged.groupBy(F.input_file_name()).count().collect()]
+    assert sum(counts) == 600**2 and max(counts) < sum(counts) / 3
+
+
+def test_only_updatable_attributes_are_joined_in_a_merge(spark, sample):
+    with written_plans() as plans:
+        sync.sync_enrollment_attributes(spark, sample)
+    joined, passed_through = plans[-1].split("\n+- ")
+    assert re.search(r"Filter attribute_id#\d+L IN \(5001,5002\)", joined)
+    assert "Join" not in passed_through and "NOT attribute_id" in passed_through
+
+
+def test_facts_are_gated_at_the_scan_or_else_as_totals_and_before_enrollments(
+    spark, sample, configure
+):
+    for threshold, expected in [("10m", "Inner Totals LeftSemi"), ("-1", "Inner LeftSemi Totals")]:
+        configure({"spark.sql.autoBroadcastJoinThreshold": threshold})
+        with written_plans() as plans:
+            fallback.primary_fallback_metrics(spark, sample)
+        (plan,) = (plan for plan in plans if "absence#" in plan)
+        steps = re.findall("Inner|LeftSemi|Totals", plan.replace("count(1) AS fact_rows", "Totals"))
+        assert steps[:3] == expected.split()
+
+
+@pytest.mark.parametrize("job", [summary.summary_attributes, summary.reconcile_students])
+def test_the_rules_read_only_the_conflicts(spark, sample, job):
+    with written_plans() as plans:
+        job(spark, sample)
+    usable_rows = r"isnotnull\(p_school_id#\d+\) OR isnotnull\(s_school_id"
+    assert [len(re.findall(usable_rows, plan)) for plan in plans[:2]] == [2, 2]
+
+
+def test_versions_of_a_day_are_thinned_out_before_the_shuffle(spark, sample):
+    plan = planned(attendance.absence_streaks(spark, sample))
+    assert re.search("WindowGroupLimit .*, Partial", plan) and plan.count("Exchange") == 2
 
 
 def test_filters_and_column_choices_reach_the_scans(spark, sample, configure):

@@ -3,6 +3,7 @@ from decimal import Decimal
 from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
+from unittest import mock
 from urllib.parse import urlparse
 
 import pytest
@@ -11,12 +12,12 @@ from pyspark.errors import PySparkException
 from rollbook.errors import RollbookError, SchemaError, TableError
 from rollbook.jobs.letters import export_letter_files
 from rollbook.plans.letters import MAIL_MERGE_COLUMNS
-from rollbook.sources.csv_files import CSV
+from rollbook.sources.csv_files import export_csv
 from rollbook.sources.inputs import CatalogTable, Inputs
 from rollbook.sources.keyed_table import KeyedTable
 from rollbook.sources.schemas import SCHEMAS, conform
 from rollbook.sources.scratch import scratch_space, shared_folder
-from rollbook.sources.tables import Table
+from rollbook.sources.tables import MAX_FOLDERS, Table
 
 
 def ids(rows):
@@ -64,6 +65,27 @@ def test_versions_replace_and_append_and_stay_readable(spark, tmp_path):
     assert reopened.find("never") is None
 
 
+def test_many_appends_leave_few_folders_and_do_not_rewrite_a_large_start(spark, tmp_path):
+    table = Table(spark, str(tmp_path))
+    (start,) = table.replace(spark.range(-100_000, 0), "start").folders
+    for batch in range(50):
+        version = table.append(spark.range(batch, batch + 1, numPartitions=1), f"batch {batch}")
+        assert len(version.folders) <= MAX_FOLDERS and version.folders[0] == start
+    assert ids(table.read()) == list(range(-100_000, 50)) and ids(table.read_added()) == [49]
+    with mock.patch.object(table, "version", wraps=table.version) as opened:
+        assert (table.find("start").number, table.find("never"), opened.call_count) == (1, None, 1)
+
+
+def test_a_late_row_does_not_pull_in_the_days_between(spark, tmp_path):
+    table = Table(spark, str(tmp_path), day_column="id")
+    for days in (range(30), [None, *range(30, 60)]):
+        table.append(spark.createDataFrame([(day,) for day in days], "id long"))
+    batch = spark.createDataFrame([(59,), (2,), (None,), (99,)], "id long")
+    assert set(table.read_days(batch).collect()) == {(2,), (59,), (None,)}
+    assert len(table.read_days(batch).inputFiles()) == 3
+    assert table.read_days(batch.limit(0)).collect() == []
+
+
 def test_a_failed_write_publishes_nothing(spark, tmp_path):
     table = Table(spark, str(tmp_path))
     table.replace(spark.range(2))
@@ -81,7 +103,7 @@ def test_the_slower_of_two_writers_fails(spark, tmp_path):
 
 
 def test_upserts_replace_and_clear_keys_across_a_compaction(spark, tmp_path):
-    table, expected = KeyedTable(Table(spark, str(tmp_path)), ["key"], max_upserts=3), {}
+    table, expected = KeyedTable(Table(spark, str(tmp_path)), ["key"], min_upserts=3), {}
     upserts = [
         {"a": [1, 1], "b": [2], None: [3]},
         {"a": [4], "b": []},
@@ -119,17 +141,17 @@ def test_any_text_survives_csv(spark, tmp_path):
     texts = [None, "", " ", '""', '"', "a,b", " x ", "\n", "\r", "a\r\nb", "a\rb", "end\r", "\\"]
     texts += ['\\"', "#note", "007", "NULL", "\\N", "\t", "\0", "\ufeffÅ𠮷", "\u2028"]
     rows = [pair for pair in product([*texts, "long " * 9000], repeat=2) if pair != (None, None)]
-    table = Table(spark, str(tmp_path), CSV)
-    table.replace(spark.createDataFrame(rows, "first string, second string"))
-    assert set(map(tuple, table.read().collect())) ^ set(rows) == set()
+    given = spark.createDataFrame(rows, "first string, second string")
+    assert set(map(tuple, export_csv(given, str(tmp_path / "out"), {}).collect())) ^ set(rows) == set()
 
 
 def test_an_export_replaces_the_last_and_has_one_folder_of_plain_csv_per_school(
     spark, messy, tmp_path
 ):
+    export_letter_files(spark, messy, tmp_path)
     letters = export_letter_files(spark, messy, tmp_path)
     seen = 0
-    for file in (Path(urlparse(uri).path) for uri in letters.inputFiles()):
+    for file in (tmp_path / "letters").rglob("*.csv"):
         with file.open(newline="", encoding="utf-8") as text:
             rows = list(csv.DictReader(text))
         assert list(rows[0]) == MAIL_MERGE_COLUMNS
@@ -138,3 +160,8 @@ def test_an_export_replaces_the_last_and_has_one_folder_of_plain_csv_per_school(
     assert seen == letters.count() > 0
 
     assert export_letter_files(spark, messy, tmp_path, threshold=Decimal(500)).isEmpty()
+
+
+def test_an_export_leaves_a_foreign_folder_alone(spark, tmp_path):
+    with pytest.raises(TableError, match="not an earlier export"):
+        export_csv(spark.range(1), str(tmp_path), {})

@@ -17,7 +17,7 @@ from rollbook.sources.inputs import locations_in
 from rollbook.sources.tables import Table
 from rollbook.streaming.daily import stream_daily_dedup, stream_school_weekly_absence
 from tests.messy_data import messy_tables
-from tests.support import arrow_table, assert_same_rows, duck, sql_of
+from tests.support import arrow_table, assert_same_rows, duck, sql_of, write_tables
 
 STREAMED_INPUTS = {
     "stream_daily_dedup": "daily_absence",
@@ -111,6 +111,14 @@ def test_deliveries_resume_between_the_ledger_and_the_totals(spark, messy, tmp_p
         assert Table(spark, str(tmp_path / name)).head.number == 3
 
 
+def test_rows_that_the_feed_gains_between_two_runs_are_applied(spark, messy, tmp_path):
+    earlier = write_tables(tmp_path / "in", daily_absence=messy_tables(seed=1)["daily_absence"][::2])
+    upsert_absence_totals(spark, earlier, tmp_path)
+    totals = upsert_absence_totals(spark, messy, tmp_path).drop("opening_absent_days")
+    expected = f"SELECT * EXCLUDE (opening_absent_days) FROM ({UPSERT_ABSENCE_TOTALS})"
+    assert_same_rows(totals, duck(messy), expected)
+
+
 def test_invalid_rows_are_quarantined_with_their_first_fault(spark, messy, tmp_path):
     land_daily_facts(spark, messy, tmp_path)
     invalid = """

@@ -2,19 +2,32 @@
 
 from datetime import date, datetime
 from functools import partial
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 from rollbook.errors import DataError, SchemaError, TableError
-from rollbook.jobs import history, history_sql, recovery, sync
+from rollbook.jobs import (
+    fallback_sql,
+    history,
+    history_sql,
+    recovery,
+    recovery_sql,
+    summary_sql,
+    sync,
+)
+from rollbook.jobs.fallback import fallback_fanout_audit
 from rollbook.jobs.maintenance import purge_null_attributes
 from rollbook.jobs.run import Run
+from rollbook.jobs.sync_review import preview_nightly_changes
 from rollbook.jobs.sync_sql import SYNC_ATTENDANCE, SYNC_SUMMARY_ATTRIBUTES
-from rollbook.jobs.sync_steps import Sync
+from rollbook.jobs.sync_steps import AFTER_SUMMARY, Sync, without_new_ids
 from rollbook.operators.attributes import Field
 from rollbook.settings import DEFAULTS, Settings
 from rollbook.sources.inputs import locations_in
 from rollbook.sources.schemas import SCHEMAS, STORE_COLUMNS, TEXT
+from rollbook.sources.scratch import shared_folder
 from rollbook.sources.tables import Table
 from tests.messy_data import messy_tables
 from tests.support import (
@@ -31,18 +44,70 @@ def published(spark, target, name="attribute_value"):
     return Table(spark, str(target / name))
 
 
+def test_the_staged_tables_are_complete(spark, messy, tmp_path):
+    sync.sync_attendance(spark, messy, tmp_path)
+    for name, sql in [
+        ("reconciled", summary_sql.RECONCILE_STUDENTS),
+        ("primary_metrics", fallback_sql.PRIMARY_FALLBACK_METRICS),
+        ("secondary_metrics", fallback_sql.SECONDARY_FALLBACK_METRICS),
+    ]:
+        staged = published(spark, tmp_path, name).read().select(duck(messy).sql(sql).columns)
+        assert assert_same_rows(staged, duck(messy), sql) > 0
+
+
 def test_an_interrupted_sync_leaves_the_starting_table_and_can_be_resumed(spark, messy, tmp_path):
-    def fail(name):
-        if name == "primary":
-            raise ConnectionError
+    def fail(_merged):
+        raise ConnectionError
 
     with pytest.raises(ConnectionError):
-        Sync(Run(spark, messy, tmp_path, AT_TRIAL_TIME), on_pass_staged=fail).publish()
+        Sync(Run(spark, messy, tmp_path, AT_TRIAL_TIME)).publish(fail)
     assert_same_rows(published(spark, tmp_path).read(), duck(messy), "FROM attribute_value")
 
     resumed = sync.sync_attendance(spark, messy, tmp_path, AT_TRIAL_TIME, resume=True)
     assert_same_rows(resumed, duck(messy), SYNC_ATTENDANCE)
-    assert published(spark, tmp_path, "enrolled_totals").head.number == 1
+    assert published(spark, tmp_path, "primary_metrics").head.number == 1
+
+
+def test_a_saved_summary_pass_is_continued_with_its_change_record(spark, messy, tmp_path):
+    Sync(Run(spark, messy, tmp_path, AT_TRIAL_TIME)).save_summary_pass()
+    saved = published(spark, tmp_path, AFTER_SUMMARY).read()
+    assert_same_rows(without_new_ids(saved), duck(messy), SYNC_SUMMARY_ATTRIBUTES)
+    assert_same_rows(published(spark, tmp_path).read(), duck(messy), "FROM attribute_value")
+
+    resumed = Sync(Run(spark, messy, tmp_path, AT_TRIAL_TIME), resume=True).publish()
+    unbroken = Sync(Run(spark, messy, None, AT_TRIAL_TIME)).publish()
+    first, second = (table.drop("custom_id").collect() for table in (resumed, unbroken))
+    assert sorted(map(str, first)) == sorted(map(str, second))
+
+
+def test_a_sync_that_was_rolled_back_is_refused_but_the_rollback_can_be_repeated(
+    spark, messy, tmp_path
+):
+    for _ in range(2):
+        table = recovery.rollback_sync(spark, messy, tmp_path, AT_TRIAL_TIME)
+        assert_same_rows(table, duck(messy), recovery_sql.ROLLBACK_SYNC)
+    with pytest.raises(TableError, match="has changed since"):
+        sync.sync_attendance(spark, messy, tmp_path, AT_TRIAL_TIME)
+
+    sync.sync_enrollment_attributes(spark, messy, tmp_path)
+    with pytest.raises(TableError, match="has changed since"):
+        recovery.rollback_sync(spark, messy, tmp_path, AT_TRIAL_TIME)
+
+
+def test_an_appended_table_survives_the_replacement_of_its_source(spark, tmp_path):
+    sources = write_tables(tmp_path / "in", **messy_tables(seed=1))
+    sync.insert_missing_attributes(spark, sources, tmp_path)
+    before = sorted(published(spark, tmp_path).read().collect())
+    write_tables(sources)
+    assert sorted(published(spark, tmp_path).read().collect()) == before
+
+
+@pytest.mark.parametrize("job", [preview_nightly_changes, fallback_fanout_audit])
+def test_a_dry_run_leaves_only_its_result(spark, messy, job):
+    shared = Path(urlparse(shared_folder(spark)).path)
+    before = set(shared.iterdir())
+    result = job(spark, messy)
+    assert set(shared.iterdir()) - before == {Path(urlparse(result.inputFiles()[0]).path).parent}
 
 
 def test_the_restart_rehearsal_publishes_exactly_once(spark, messy, tmp_path):
@@ -98,6 +163,21 @@ def test_ignoring_case_equals_an_exact_sync_of_folded_inputs(spark, request, tab
     )
 
 
+def test_ignoring_case_keeps_the_two_small_sigmas_apart(spark, tmp_path):
+    stored_and_incoming = [("οδοσ", "οδος"), ("ΟΔΟΣ ", "οδος"), ("ΟΔΟΣ", "οδοσ"), ("ςα", "ςΑ")]
+    sources = write_tables(
+        tmp_path,
+        attendance_summary=[
+            (f"K{n}", None, None, new, 1) for n, (_, new) in enumerate(stored_and_incoming)
+        ],
+        attribute_value=[(n, n, 4134, old) for n, (old, _) in enumerate(stored_and_incoming)],
+        person=[(n, f"K{n}", n) for n in range(4)],
+        person_identity=[(n, n) for n in range(4)],
+    )
+    rows = sorted(sync.sync_ignoring_case(spark, sources).where("attribute_id = 4134").collect())
+    assert [row.value for row in rows] == ["οδος", "ΟΔΟΣ ", "οδοσ", "ςα"]
+
+
 def test_a_strict_sync_stops_before_it_publishes(spark, messy, tmp_path):
     with pytest.raises(DataError, match="unfit_figures"):
         sync.sync_summary_attributes(spark, messy, tmp_path, Settings(strict=True))
@@ -113,7 +193,7 @@ def test_a_wrong_input_stops_the_sync_before_any_work(spark, messy, tmp_path):
     sources = locations_in(messy) | {"enrollment": str(messy / "person.parquet")}
     with pytest.raises(SchemaError, match="enrollment: calendar_id is missing"):
         sync.sync_attendance(spark, sources, tmp_path)
-    assert not (tmp_path / "reconciled_condensed").exists()
+    assert not (tmp_path / "reconciled").exists()
 
 
 def test_any_records_can_be_merged_and_a_second_run_changes_nothing(spark, tmp_path):
