@@ -9,12 +9,28 @@ from pyspark.sql.types import StringType
 EXACT = "UTF8_BINARY"
 IGNORE_CASE = "UTF8_LCASE_RTRIM"
 
+# The collation takes σ and ς for one letter, while lower case keeps them apart. That matters only
+# where a text has the form that Unicode's rule for word ends would not choose. Such a sigma is
+# followed by a noncharacter for as long as the text is compared by the collation.
+_CASED = r"[\p{IsLowercase}\p{IsUppercase}\p{Lt}]"
+_CASE_IGNORABLE = r"[\p{Mn}\p{Me}\p{Cf}\p{Lm}\p{Sk}'.:·’]{0,8}"
+_AT_WORD_END = f"(?<={_CASED}{_CASE_IGNORABLE}.)(?!{_CASE_IGNORABLE}{_CASED})"
+_MISPLACED_SIGMA = f"σ{_AT_WORD_END}|ς(?!{_AT_WORD_END})"
+_MARK = "﷐"
+
 
 def with_collation(rows: DataFrame, collation: str) -> DataFrame:
     """Make every text column compare, group and sort by ``collation``, keeping its spelling."""
+
+    def converted(name: str) -> Column:
+        text = F.col(name).cast(StringType(EXACT))
+        if collation == IGNORE_CASE:
+            return F.regexp_replace(text, _MISPLACED_SIGMA, f"$0{_MARK}").cast(wanted)
+        return F.regexp_replace(text, f"([σς]){_MARK}", "$1").cast(wanted)
+
     wanted = StringType(collation)
     changed = {
-        field.name: F.col(field.name).cast(wanted)
+        field.name: converted(field.name)
         for field in rows.schema
         if isinstance(field.dataType, StringType) and field.dataType != wanted
     }
