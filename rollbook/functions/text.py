@@ -12,11 +12,11 @@ IGNORE_CASE = "UTF8_LCASE_RTRIM"
 # The collation takes σ and ς for one letter, while lower case keeps them apart. That matters only
 # where a text has the form that Unicode's rule for word ends would not choose. Such a sigma is
 # followed by a noncharacter for as long as the text is compared by the collation.
+_MARK = "\ufdd0"
 _CASED = r"[\p{IsLowercase}\p{IsUppercase}\p{Lt}]"
-_CASE_IGNORABLE = r"[\p{Mn}\p{Me}\p{Cf}\p{Lm}\p{Sk}'.:·’]{0,8}"
+_CASE_IGNORABLE = r"[\p{Mn}\p{Me}\p{Cf}\p{Lm}\p{Sk}'.:·’" + _MARK + "]{0,8}"
 _AT_WORD_END = f"(?<={_CASED}{_CASE_IGNORABLE}.)(?!{_CASE_IGNORABLE}{_CASED})"
-_MISPLACED_SIGMA = f"σ{_AT_WORD_END}|ς(?!{_AT_WORD_END})"
-_MARK = "﷐"
+_MISPLACED_SIGMA = f"(σ{_AT_WORD_END}|ς(?!{_AT_WORD_END}))(?!{_MARK})"
 
 
 def with_collation(rows: DataFrame, collation: str) -> DataFrame:
