@@ -16,7 +16,7 @@ from rollbook.llm.runtime import prepare
 
 # The split pattern of the GPT-2 family. Merges never cross the end of one of its matches.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Places where a match ends whatever follows: before white space, and between a word and punctuation.
+# Where a match ends whatever follows: before white space, and between a word and punctuation.
 SAFE_BOUNDARY = r"(?<=\S)(?=[ \t\r\n])|(?<=[A-Za-z0-9一-龥])(?=\p{P})"
 CHUNK_CHARS = 32_768
 

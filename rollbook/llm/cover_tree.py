@@ -133,7 +133,8 @@ def linked_nodes(
                 whole, undecided = bound(inner, theirs)
                 yield whole
                 for row in np.flatnonzero(undecided.any(axis=1)):
-                    yield from visit(left.descend(inner[[row]]), right.descend(theirs[undecided[row]]))
+                    partners = right.descend(theirs[undecided[row]])
+                    yield from visit(left.descend(inner[[row]]), partners)
 
     root = np.zeros(1, np.int64)
     return (pairs for pairs in visit(root, root) if len(pairs[0]))

@@ -126,7 +126,8 @@ def _count_runs(docs: DataFrame) -> DataFrame:
         for batch in batches:
             runs = index_words(_letter_runs(batch["text"]))
             columns = [batch["lang"].take(runs.text_of), runs.spellings.take(runs.spelling_of)]
-            grouped = pa.table(columns, ["lang", "run"]).group_by(["lang", "run"], use_threads=False)
+            pairs = pa.table(columns, ["lang", "run"])
+            grouped = pairs.group_by(pairs.column_names, use_threads=False)
             yield from grouped.aggregate([([], "count_all")]).to_batches()
 
     partial = docs.mapInArrow(count, "lang string, run string, count_all long")
@@ -144,9 +145,9 @@ def _expected_counts(
             for language in batch["lang"].unique().to_pylist():
                 column = languages.index(language)
                 own = batch.filter(pc.equal(batch["lang"], language))
+                model, weights = log_probs[:, column].copy(), own["count"].to_numpy()
                 for part, lattice in _lattices(own["run"], trie, 1):
-                    weights = own["count"].to_numpy()[part]
-                    counts[:, column] += lattice.expected_counts(log_probs[:, column].copy(), weights)
+                    counts[:, column] += lattice.expected_counts(model, weights[part])
         yield pa.record_batch({"cell": np.flatnonzero(counts), "count": counts[counts != 0]})
 
     tasks = runs.sparkSession.sparkContext.defaultParallelism

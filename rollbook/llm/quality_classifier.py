@@ -70,8 +70,8 @@ def fit_neighbour_model(
         return to_lists(term_frequencies(texts))
 
     with workspace(docs.sparkSession) as materialize:
-        examples = first_per_key(texts, ["doc_id"], ["text"])
-        examples = materialize(examples.select("doc_id", "label", frequencies("text").alias("terms")))
+        texts = first_per_key(texts, ["doc_id"], ["text"])
+        examples = materialize(texts.select("doc_id", "label", frequencies("text").alias("terms")))
         n_examples = examples.count()
         holders = _summed(examples, 1, lambda terms: (terms > 0).sum(axis=0, keepdims=True))[0]
         idf = 1 + np.log((1 + n_examples) / (1 + holders))
@@ -124,8 +124,9 @@ def term_frequencies(texts: pa.Array) -> np.ndarray:
     distances = np.zeros(len(order), np.int64)
     distances[order[1:][again]] = 1 + np.log2(np.diff(order)[again])
 
+    lowered = pc.utf8_lower(words.spellings)
     families = [
-        (SPELLING_TERMS, _buckets(pc.utf8_lower(words.spellings), SPELLING_TERMS)[words.spelling_of]),
+        (SPELLING_TERMS, _buckets(lowered, SPELLING_TERMS)[words.spelling_of]),
         (SHAPE_TERMS, _buckets(shapes, SHAPE_TERMS)[words.spelling_of]),
         (DISTANCE_TERMS, np.where(distances < DISTANCE_TERMS, distances, 0)),
     ]

@@ -54,7 +54,7 @@ def link_tool_calls(messages: DataFrame) -> LinkedChats:
     ranked = materialize(_ranked(messages))
     speech = ranked.where("is_first AND NOT is_result")
     results = ranked.where("is_first AND is_result").withColumnRenamed("tool_call_id", "id")
-    by_id, by_call = ["conv_id", "id"], ["conv_id", "turn", "slot"]
+    by_id, by_turn, by_call = ["conv_id", "id"], ["conv_id", "turn"], ["conv_id", "turn", "slot"]
 
     calls = speech.select("conv_id", "turn", F.posexplode("tool_calls").alias("slot", "call"))
     calls = calls.select(*by_call, "call.id", "call.name", "call.arguments", "call.depends_on")
@@ -72,8 +72,8 @@ def link_tool_calls(messages: DataFrame) -> LinkedChats:
         .join(needs, by_call, "left")
     )
     call = F.struct("slot", "id", "name", "arguments", "owns_id", "needs", "result")
-    by_turn = linked.groupBy("conv_id", "turn").agg(F.sort_array(F.collect_list(call)).alias("calls"))
-    turns = speech.select("conv_id", "turn", "role", "text").join(by_turn, ["conv_id", "turn"], "left")
+    made = linked.groupBy(*by_turn).agg(F.sort_array(F.collect_list(call)).alias("calls"))
+    turns = speech.select(*by_turn, "role", "text").join(made, by_turn, "left")
 
     reason = (
         F.when(F.expr("conv_id IS NULL OR turn IS NULL"), "unplaced")
@@ -111,10 +111,11 @@ def format_chats(
 
     turns, set_aside = link_tool_calls(messages)
     used = turns.select("conv_id", "turn", F.struct("turn", "role", "text", "calls").alias("used"))
+    in_order = F.sort_array(F.collect_list("used"))
     return (
         union_all([used, set_aside.select("conv_id", "turn", "reason")])
         .groupBy("conv_id", F.expr(f"turn DIV {turns_per_part:d}").alias("part"))
-        .agg(F.sort_array(F.collect_list("used")).alias("turns"), F.count("reason").alias("n_set_aside"))
+        .agg(in_order.alias("turns"), F.count("reason").alias("n_set_aside"))
         .withColumn("record", serialise.asNondeterministic()("turns"))
         .select("conv_id", "part", "record.*", "n_set_aside")
         .withColumn("valid", F.expr("size(faults) = 0 AND n_set_aside = 0"))
@@ -125,11 +126,12 @@ def _ranked(messages: DataFrame) -> DataFrame:
     """The distinct messages, and whether each ``is_first`` in its turn or for its call."""
     columns = ["conv_id", "turn", "role", "text", "tool_calls", "tool_call_id"]
     rivals = ["conv_id", "is_result", "claim"]
+    claim = F.expr("IF(is_result AND turn IS NOT NULL, tool_call_id, string(turn))")
     claims = (
         messages.select(*columns)
         .distinct()
         .withColumn("is_result", F.expr("role <=> 'tool'"))
-        .withColumn("claim", F.expr("IF(is_result AND turn IS NOT NULL, tool_call_id, string(turn))"))
+        .withColumn("claim", claim)
         .withColumn("rank", F.struct("turn", F.sha2(F.to_json(F.struct(*columns)), 256)))
     )
     best = claims.groupBy(*rivals).agg(F.min("rank").alias("best"))
@@ -150,7 +152,8 @@ def _record(turns: list[dict], tools: Mapping[str, Schema]) -> dict:
             written = {"id": call["id"], "name": call["name"], "arguments": arguments}
             message.setdefault("tool_calls", []).append(written)
             if result := call["result"]:
-                messages.append({"role": "tool", "tool_call_id": call["id"], "content": result["text"]})
+                answer = {"role": "tool", "tool_call_id": call["id"], "content": result["text"]}
+                messages.append(answer)
     return {"json": canonical({"messages": messages}), "n_calls": n_calls, "faults": faults}
 
 

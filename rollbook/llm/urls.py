@@ -6,7 +6,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Scheme, host, port, path and query. User information and the fragment are matched but left out.
-_PARTS = r"^([A-Za-z][\w+.-]*)://(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:]+)(?::0*(\d*))?(/[^?#]*)?(?:\?([^#]*))?(?:#.*)?$"
+_PARTS = (
+    r"^([A-Za-z][\w+.-]*)://(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:]+)(?::0*(\d*))?"
+    r"(/[^?#]*)?(?:\?([^#]*))?(?:#.*)?$"
+)
 # Query parameters that tell where a visitor came from and do not change the page.
 TRACKING_PARAMETER = r"(?i)^(utm_[a-z_]+|gclid|fbclid|msclkid)(=|$)"
 # The escapes of letters, digits and -._~, which mean the same as the plain characters.

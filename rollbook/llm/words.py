@@ -69,7 +69,7 @@ def split_batch(texts: pa.Array) -> Tokens:
 
 
 def index_words(lists: pa.Array) -> Tokens:
-    """Number the non-empty strings in an array of lists by spelling, and by the list they are in."""
+    """Number the non-empty strings in an array of lists, by spelling and by list."""
     flat = pc.list_flatten(lists)
     filled = pc.not_equal(flat, "")
     coded = flat.filter(filled).dictionary_encode()

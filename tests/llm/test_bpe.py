@@ -17,8 +17,9 @@ from tests.support import planned
 
 @pytest.fixture(scope="module")
 def whole(ranks):
-    encoding = tiktoken.Encoding("t", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return encoding.encode_ordinary
+    return tiktoken.Encoding(
+        "whole", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    ).encode_ordinary
 
 
 @settings(deadline=None, max_examples=500, database=None)

@@ -34,8 +34,9 @@ def test_children_nest_and_radii_halve():
     while len(level := tree.split(level)[1]):
         for node in level:
             members = tree.points[tree.start[node] : tree.stop[node]]
-            assert distance(members @ members[0]).max() == pytest.approx(tree.radius[node], abs=1e-7)
-            assert tree.radius[node] <= limit and tree.start[tree.first_child[node]] == tree.start[node]
+            farthest = distance(members @ members[0]).max()
+            assert limit >= tree.radius[node] == pytest.approx(farthest, abs=1e-7)
+            assert tree.start[tree.first_child[node]] == tree.start[node]
         level, limit = tree.descend(level), limit / 2
     assert limit < 0.1
 
@@ -65,7 +66,8 @@ def test_classes_and_counts_equal_all_pairs(spark, dimensions, block_size):
 def test_odd_vectors_repeated_rows_and_clashing_columns(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]] * 2
     usable = [(20, [1e300, 1e300]), (21, [1e-300, 1.1e-300]), (22, [1.0, 1.0, 0.0])]
-    rows = [*enumerate(unusable), *usable, (23, [-1.0, 0.0]), (23, [-1.0, -0.0]), (None, [1.0, 1.0])]
+    repeated = [(23, [-1.0, 0.0]), (23, [-1.0, -0.0])]
+    rows = [*enumerate(unusable), *usable, *repeated, (None, [1.0, 1.0])]
     found = embedding_classes(with_clashes(embeddings(spark, rows), "vector", "node", "kept"))
     expected = [(n, 0, n, True) for n in [*range(len(unusable)), 22, None]]
     expected += [(20, 1, 20, True), (21, 1, 20, False), (23, 1, 23, True), (23, 1, 23, True)]

@@ -55,7 +55,8 @@ def test_odd_rows_and_clashing_columns(spark):
     docs = with_clashes(sourced(spark, rows + rows[:1]), "mix", "rate", "original", "copy")
     mixed = mix_sources(docs, Mixture({None: 1, "blank": 1}))
     assert mixed.dtypes == docs.dtypes
-    assert Counter((row.doc_id, row.mix) for row in mixed.collect()) == {(None, "mine"): 6, (1, "mine"): 3}
+    copies = Counter((row.doc_id, row.mix) for row in mixed.collect())
+    assert copies == {(None, "mine"): 6, (1, "mine"): 3}
     assert assign_copies(sourced(spark, []), Mixture((1,))).collect() == []
 
 

@@ -1,7 +1,5 @@
 from collections import Counter
 
-import pyarrow.parquet as pq
-
 from rollbook.llm.quality_rules import Rule, apply_rules, drop_low_quality
 from rollbook.llm.queries import rule_verdicts
 from rollbook.llm.runtime import read_table
@@ -75,7 +73,7 @@ def test_repeated_rows_null_ids_and_other_columns_stay(spark):
 def test_the_sample_is_judged_natively_in_one_pass(spark, sample):
     verdicts = rule_verdicts(spark, str(sample))
     assert not any(node in planned(verdicts) for node in ("Python", "Arrow", "Exchange"))
-    texts = {d["doc_id"]: d["text"] for d in pq.read_table(sample / "documents.parquet").to_pylist()}
+    texts = dict(read_table(spark, str(sample), "documents").select("doc_id", "text").collect())
     for row in verdicts.collect():
         assert row[1:6] == plain_counts(texts.pop(row.doc_id))
         assert row.base_failed == (row.n_words < 10 or 5 * row.n_repeat_words > row.n_words)

@@ -34,7 +34,8 @@ def answers(conv_id, turn, name, text="done"):
 
 
 def test_equal_values_get_one_spelling():
-    assert canonical(parse(' {"b": [1.0, 2e1, 0.5], "a": "\\u00e9\\n"} ')) == '{"a":"é\\n","b":[1,20,0.5]}'
+    value = parse(' {"b": [1.0, 2e1, 0.5], "a": "\\u00e9\\n"} ')
+    assert canonical(value) == '{"a":"é\\n","b":[1,20,0.5]}'
 
 
 @pytest.mark.parametrize("text", ["", "{", '{"a":1,"a":2}', "NaN", "1e999", '"\\ud800"'])
@@ -52,7 +53,8 @@ def test_json_without_a_canonical_form_is_refused(text):
         (1, {"const": 1.0, "exclusiveMinimum": 1}, ["$: exclusiveMinimum"]),
         ("ab", {"anyOf": [{"pattern": "^b"}, {"maxLength": 1}]}, ["$: anyOf"]),
         ([1, "x"], {"items": {"type": "number"}, "maxItems": 1}, ["$: maxItems", "$[1]: type"]),
-        ({"b": 1}, {"required": ["a"], "additionalProperties": False}, ["$: required", "$.b: not allowed"]),
+        ({"b": 1}, {"required": ["a"]}, ["$: required"]),
+        ({"b": 1}, {"additionalProperties": False}, ["$.b: not allowed"]),
     ],
 )
 def test_violations(value, schema, expected):
@@ -90,7 +92,7 @@ def test_the_order_equals_always_taking_the_first_ready_call(spark):
     draw, rows, expected = random.Random(0), [], {}
     for conv_id in range(40):
         names = [str(n) for n in range(8)]
-        calls = [call(name, *draw.sample(names[:n], draw.randint(0, n) // 2)) for n, name in enumerate(names)]
+        calls = [call(str(n), *draw.sample(names[:n], draw.randint(0, n) // 2)) for n in range(8)]
         draw.shuffle(calls)
         rows.append(asks(conv_id, 0, *calls))
         done = expected[conv_id] = []
@@ -116,7 +118,8 @@ def test_every_fault_is_named(spark):
     ]
     rows = [answers(-1, 0, "a"), asks(-1, 1, call("a"))]
     for n, (calls, _) in enumerate(cases):
-        rows += [asks(n, 0, *calls), answers(n, 1, "a"), asks(n, 2, call("z", "a")), answers(n, 3, "z")]
+        rows += [asks(n, 0, *calls), answers(n, 1, "a")]
+        rows += [asks(n, 2, call("z", "a")), answers(n, 3, "z")]
     found = [row.faults for row in sorted(format_chats(chats(spark, rows), TOOLS).collect())]
     assert found == [["a: result_before_call"], *(faults for _, faults in cases)]
 
@@ -128,7 +131,7 @@ def test_odd_messages_are_set_aside_and_repeats_count_once(spark):
     rows += [(2, 0, "user", "one", None, None), (2, 0, "user", "two", None, None), (None,) * 6]
     messages = with_clashes(chats(spark, rows), "id", "rank", "reason", "json")
     reasons = link_tool_calls(messages).set_aside.groupBy("reason").count().collect()
-    assert dict(reasons) == {"duplicate_result": 1, "orphan_result": 2, "unplaced": 2, "duplicate_turn": 1}
+    assert dict(reasons) == dict(duplicate_result=1, orphan_result=2, unplaced=2, duplicate_turn=1)
     parts = {(row.conv_id, row.part): row for row in format_chats(messages, TOOLS).collect()}
     counts = {key: row.n_set_aside for key, row in parts.items()}
     assert counts == {(1, 0): 3, (1, None): 1, (2, 0): 1, (None, None): 1}
@@ -140,4 +143,5 @@ def test_a_long_conversation_is_cut_into_parts_that_keep_their_results(spark):
     rows = [asks(1, n, call(str(n), *[str(n - 1)] * (n > 0))) for n in range(500)]
     rows += [answers(1, 999 - n, str(n)) for n in range(500)]
     parts = sorted(format_chats(chats(spark, rows), TOOLS, turns_per_part=100).collect())
-    assert [(row.part, row.n_calls, row.valid) for row in parts] == [(n, 100, True) for n in range(5)]
+    assert [row.part for row in parts] == [0, 1, 2, 3, 4]
+    assert all(row.n_calls == 100 and row.valid for row in parts)

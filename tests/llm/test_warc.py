@@ -69,7 +69,11 @@ def test_validators_decide_the_outcome(spark):
         (['ETag: "1"'], ['etag: "1"'], "resolved"),
         (['ETag: "1"'], ['ETag: W/"1"'], "resolved"),
         (['ETag: W/"1"'], ['ETag: "1"'], "validator_mismatch"),
-        (['ETag: "1"', "Last-Modified: A"], ['ETag: "2"', "Last-Modified: A"], "validator_mismatch"),
+        (
+            ['ETag: "1"', "Last-Modified: A"],
+            ['ETag: "2"', "Last-Modified: A"],
+            "validator_mismatch",
+        ),
         (['ETag: "1"', "Last-Modified: A"], ["Last-Modified: A"], "resolved"),
         (["Last-Modified: A"], ["Last-Modified: B"], "validator_mismatch"),
         ([], ['ETag: "1"'], "validator_mismatch"),
