@@ -71,7 +71,7 @@ def write_back_cleanup(
 
 
 def _deliver(run: Run, job: str, plan: Callable[[Materialize], DataFrame]) -> DataFrame:
-    """Work out a job's changes, unless an earlier attempt has, apply them and read the table back."""
+    """Work out the changes, unless an earlier attempt has, apply them and read the table back."""
     database = run.inputs.location(STORE)
     if not isinstance(database, DatabaseTable):
         raise RollbookError(f"{STORE} must be a database table to be written in place")
@@ -90,5 +90,5 @@ def _deliver(run: Run, job: str, plan: Callable[[Materialize], DataFrame]) -> Da
     rows = run.inputs.read(STORE)
     skipped = run.stage("skipped_changes", skipped_changes(rows, changes, first_new_id)).count()
     level = logging.WARNING if skipped else logging.INFO
-    log.log(level, "%s wrote %d rows and skipped %d that others had edited", label, written, skipped)
+    log.log(level, "%s wrote %d rows and skipped %d edited ones", label, written, skipped)
     return flag_inserted(rows, changes, first_new_id)

@@ -130,7 +130,7 @@ def _side_by_side(passes: Sequence[Pass], key: str) -> DataFrame:
 
 
 def _held_attributes(store: DataFrame, passes: Sequence[Pass]) -> DataFrame:
-    """Per person: their ``held_rows`` of mapped attributes, and for each cell if one is ``held``."""
+    """Per person: their ``held_rows`` of mapped attributes, and which cells are ``held``."""
     ids = [field.attribute_id for p in passes for field in p.fields]
     flags = ", ".join(f"bool_or(attribute_id = {attribute_id})" for attribute_id in ids)
     mapped = store.where(F.col("attribute_id").isin(ids)).groupBy("person_id")

@@ -74,7 +74,7 @@ def condensed(
 
 
 def lost_students(extracted: DataFrame, kept_rows: DataFrame, programs: Programs) -> DataFrame:
-    """The students without any ``kept_rows``, with their ``row_count`` and the likely ``reason``."""
+    """The students without ``kept_rows``, with their ``row_count`` and the likely ``reason``."""
     rows = extracted.select(
         STUDENT,
         "p_school",

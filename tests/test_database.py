@@ -53,7 +53,8 @@ def load(spark):
 @pytest.mark.parametrize("split_column", [None, "person_id", "school_date"])
 def test_a_copy_is_complete_however_the_read_is_divided(spark, messy, load, split_column):
     remote = load(Inputs(spark, messy).read("daily_absence"), split_column)
-    assert Inputs(spark, {"daily_absence": remote}).live("daily_absence").rdd.getNumPartitions() == 8
+    live = Inputs(spark, {"daily_absence": remote}).live("daily_absence")
+    assert live.rdd.getNumPartitions() == 8
     copy = database.copy_remote_table(spark, {"daily_absence": remote})
     assert_same_rows(copy, duck(messy), "FROM daily_absence")
 

@@ -145,7 +145,8 @@ def test_doubles_whose_ties_are_hidden_are_found_again(spark, data_dir):
         likely = found.where("probability >= 0.5").toPandas()
         return likely.person_id.map(truth) == likely.match_person_id.map(truth)
 
-    right = pd.concat(concurrently(spark, *(partial(likely_matches_are_right, n) for n in range(5))))
+    folds = (partial(likely_matches_are_right, fold) for fold in range(5))
+    right = pd.concat(concurrently(spark, *folds))
     assert right.sum() >= 0.9 * groups.where("group_size > 1").count()
     assert right.mean() >= 0.8
 

@@ -31,7 +31,8 @@ def test_a_streak_ends_at_a_part_day_a_gap_or_a_correction(spark, tmp_path):
         *(fact(3, day, "1") for day in (1, 2, 3)),
         fact(3, 2, "0", loaded_on=31),
     ]
-    assert rows_of(attendance.absence_streaks(spark, write_tables(tmp_path, daily_absence=daily))) == [
+    streaks = attendance.absence_streaks(spark, write_tables(tmp_path, daily_absence=daily))
+    assert rows_of(streaks) == [
         (1, 1, 1, 3, october(1), october(3), False),
         (1, 1, 5, 4, october(5), october(8), True),
     ]

@@ -2,9 +2,7 @@
 
 import re
 from collections import Counter
-from dataclasses import replace
-from datetime import date, datetime, timedelta
-from decimal import Decimal
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,7 +13,7 @@ from rollbook.operators.attributes import Field
 from rollbook.operators.groups import two_lowest
 from rollbook.operators.joins import lookup_null_safe, salt_counts, salted_lookup
 from rollbook.plans.people import resolve_people
-from rollbook.settings import DEFAULTS
+from rollbook.sources.scratch import materialize
 from rollbook.sources.tables import Table
 from tests.support import (
     executed_plan,
@@ -80,13 +78,13 @@ def test_every_one_of_very_many_crowded_keys_is_spread(spark, hot, monkeypatch):
     rows = spark.range(1_500 * 100).selectExpr("id % 1500 AS key", "id")
     table = rows.groupBy("key").count()
     joined = salted_lookup(rows, table, "key", salt_counts(table, "key", "count"))
-    placed = joined.where("count <=> 100").select("key", F.spark_partition_id()).distinct().collect()
-    tasks = Counter(row.key for row in placed)
+    placed = joined.where("count <=> 100").select("key", F.spark_partition_id()).distinct()
+    tasks = Counter(row.key for row in placed.collect())
     assert len(tasks) == 1_500 and min(tasks.values()) >= 4
 
 
 def test_a_number_of_many_people_and_many_values_is_paired_in_many_tasks(spark, monkeypatch):
-    crowd = spark.range(2_000).selectExpr("concat('PENDING', left(id, 0)) AS student_number", "id")
+    crowd = materialize(spark.range(2_000).selectExpr("'PENDING' AS student_number", "id"))
     people = crowd.selectExpr("student_number", "id AS person_id", "id AS owner_id")
     values = crowd.selectExpr("student_number", "string(id) AS value")
     pairings = [resolve_people(values, people)]
@@ -109,16 +107,14 @@ def test_a_hot_number_has_its_fallback_metrics_staged_by_many_tasks(spark, tmp_p
     sources = write_tables(
         tmp_path,
         attendance_summary=[
-            ("PENDING", f"name {n}", "Kit", None, *[None] * 5, ["Academy", "Campus"][n > 0], 900)
-            + (day + timedelta(n), Decimal(n > 0))
+            ("PENDING", f"name {n}", "Kit", f"school {n}", n, day + timedelta(n))
             for n in range(601)
         ],
-        enrollment=[(n, 1, "P", day) for n in range(600)],
-        daily_absence=[(n, "PENDING", 1, "West", 1, 1, day, datetime.min) for n in range(600)],
+        enrollment=[(n, 1, "S", day) for n in range(600)],
+        daily_absence=[(n, "PENDING", 1, "West", 1, 1) for n in range(600)],
     )
-    settings = replace(DEFAULTS, primary=replace(DEFAULTS.primary, gap_column="p_sched_days"))
-    sync.sync_primary_fallback(spark, sources, tmp_path, settings)
-    staged = Table(spark, str(tmp_path / "primary_metrics")).read()
+    sync.sync_attendance(spark, sources, tmp_path)
+    staged = Table(spark, str(tmp_path / "secondary_metrics")).read()
     counts = [row["count"] for row in staged.groupBy(F.input_file_name()).count().collect()]
     assert sum(counts) == 600**2 and max(counts) < sum(counts) / 3
 

@@ -142,7 +142,8 @@ def test_any_text_survives_csv(spark, tmp_path):
     texts += ['\\"', "#note", "007", "NULL", "\\N", "\t", "\0", "\ufeffÅ𠮷", "\u2028"]
     rows = [pair for pair in product([*texts, "long " * 9000], repeat=2) if pair != (None, None)]
     given = spark.createDataFrame(rows, "first string, second string")
-    assert set(map(tuple, export_csv(given, str(tmp_path / "out"), {}).collect())) ^ set(rows) == set()
+    read_back = export_csv(given, str(tmp_path / "out"), {})
+    assert set(map(tuple, read_back.collect())) ^ set(rows) == set()
 
 
 def test_an_export_replaces_the_last_and_has_one_folder_of_plain_csv_per_school(

@@ -112,8 +112,8 @@ def test_deliveries_resume_between_the_ledger_and_the_totals(spark, messy, tmp_p
 
 
 def test_rows_that_the_feed_gains_between_two_runs_are_applied(spark, messy, tmp_path):
-    earlier = write_tables(tmp_path / "in", daily_absence=messy_tables(seed=1)["daily_absence"][::2])
-    upsert_absence_totals(spark, earlier, tmp_path)
+    half = messy_tables(seed=1)["daily_absence"][::2]
+    upsert_absence_totals(spark, write_tables(tmp_path / "in", daily_absence=half), tmp_path)
     totals = upsert_absence_totals(spark, messy, tmp_path).drop("opening_absent_days")
     expected = f"SELECT * EXCLUDE (opening_absent_days) FROM ({UPSERT_ABSENCE_TOTALS})"
     assert_same_rows(totals, duck(messy), expected)
