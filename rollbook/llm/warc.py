@@ -54,22 +54,25 @@ def parse_records(raw: DataFrame) -> DataFrame:
     status = F.regexp_extract("http_head", r"^HTTP/[\d.]+ (\d{3})\b", 1).try_cast("int")
     # The fields of the record itself are UTF-8, while offsets count bytes.
     record_head = F.make_valid_utf8(F.encode("warc_head", "ISO-8859-1").cast("string"))
+    is_cut = F.isnotnull(field("warc-truncated")) | (F.length("block") < declared)
+    parsed = F.struct(
+        field("warc-record-id").alias("record_id"),
+        F.lower(field("warc-type")).alias("record_type"),
+        field("warc-target-uri").alias("target_uri"),
+        field("warc-date").try_cast("timestamp").alias("captured_at"),
+        field("warc-profile").alias("profile"),
+        is_cut.alias("truncated"),
+        status.alias("status"),
+        F.when(F.isnotnull(status), _fields(F.col("http_head"))).alias("headers"),
+        F.substr("block", F.length("http_head") + 5).alias("payload"),
+    )
     return (
         raw.select("record", head("record").alias("warc_head"))
         .withColumn("fields", F.when(F.col("warc_head").startswith("WARC/"), _fields(record_head)))
         .withColumn("block", F.substring("record", F.length("warc_head") + 5, declared))
         .withColumn("http_head", head("block"))
-        .select(
-            field("warc-record-id").alias("record_id"),
-            F.lower(field("warc-type")).alias("record_type"),
-            field("warc-target-uri").alias("target_uri"),
-            field("warc-date").try_cast("timestamp").alias("captured_at"),
-            field("warc-profile").alias("profile"),
-            (F.isnotnull(field("warc-truncated")) | (F.length("block") < declared)).alias("truncated"),
-            status.alias("status"),
-            F.when(F.isnotnull(status), _fields(F.col("http_head"))).alias("headers"),
-            F.substr("block", F.length("http_head") + 5).alias("payload"),
-        )
+        # A generator holds filters back. Below it, each of their terms would parse the record anew.
+        .select(F.inline(F.array(parsed)))
     )
 
 
