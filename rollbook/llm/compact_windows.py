@@ -21,7 +21,7 @@ _POSITION = 2**32 - 1
 def compact_windows(
     hashes: np.ndarray, left: np.ndarray, right: np.ndarray, width: int
 ) -> np.ndarray:
-    """The nodes at least ``width`` wide, as the three rows ``left``, ``centre`` and ``right``.
+    """The nodes at least ``width`` wide, in order, as the rows ``left``, ``centre`` and ``right``.
 
     One tree is grown over each of the ascending ranges ``[left, right)`` of ``hashes``, all of them
     a level at a time. Values are ordered by their upper halves, and the leftmost of equal ones is
@@ -44,4 +44,5 @@ def compact_windows(
         levels.append(np.stack([begin, centre, right[owner]])[:, right[owner] - begin >= width])
 
         left, right = np.sort(np.append(left, centre + 1)), np.sort(np.append(centre, right))
-    return np.concatenate(levels, axis=1)
+    nodes = np.concatenate(levels, axis=1)
+    return nodes[:, np.argsort(nodes[1])]

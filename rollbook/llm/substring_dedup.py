@@ -18,6 +18,8 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -108,7 +110,7 @@ def remove_repeated_passages(docs: DataFrame, passages: Passages = Passages()) -
 
 
 def _windows(texts: DataFrame, passages: Passages) -> DataFrame:
-    """One row per compact window.
+    """One row per compact window, leaving out those that repeat an earlier one of their text.
 
     These rows make the operator's one large shuffle, so ``place`` packs three numbers: the position
     of the centre, and how far before it the first and the last passage start. ``context`` is a hash
@@ -117,36 +119,40 @@ def _windows(texts: DataFrame, passages: Passages) -> DataFrame:
     """
 
     def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        width = passages.width
         for batch in batches:
-            words = [word_hashes(text) for text in utf8(batch["text"])]
-            offsets = np.cumsum([0, *map(len, words)])
-            shingles = shingle_hashes(np.concatenate(words), passages.shingle_words)
-            sums = np.cumulative_sum(shingles, include_initial=True)
-            ranges = offsets[:-1], offsets[1:] - passages.shingle_words + 1
-            for multiplier in hash_seeds(passages.n_hashes) | 1:
-                hashes = shingles * multiplier
-                left, centre, right = compact_windows(hashes, *ranges, width)
-                first = np.maximum(left, centre - width + 1)
-                last = np.minimum(centre, right - width)
-                row = np.searchsorted(offsets, centre, "right") - 1
-                place = (centre - offsets[row]) << 32 | (centre - first) << 16 | (centre - last)
-                minhash = pd.Index(hashes[centre].view(np.int64))
-                yield pa.record_batch(
-                    {
-                        "minhash": minhash.to_numpy(),
-                        "context": (sums[first + width] - sums[first]).astype(np.int32),
-                        "doc_id": batch["doc_id"].take(row),
-                        "place": place,
-                        "repeat": pa.array(minhash.duplicated(), mask=~minhash.duplicated(False)),
-                    }
-                )
+            yield from _batch_windows(batch, passages)
 
     return texts.mapInArrow(
         grow, "minhash long, context int, doc_id long, place long, repeat boolean"
     )
 
 
+def _batch_windows(batch: pa.RecordBatch, passages: Passages) -> Iterator[pa.RecordBatch]:
+    width = passages.width
+    words = [word_hashes(text) for text in utf8(batch["text"])]
+    offsets = np.cumsum([0, *map(len, words)])
+    shingles = shingle_hashes(np.concatenate(words), passages.shingle_words)
+    sums = np.cumulative_sum(shingles, include_initial=True).view(np.int64)
+    ranges = offsets[:-1], offsets[1:] - passages.shingle_words + 1
+    for multiplier in hash_seeds(passages.n_hashes) | 1:
+        hashes = (shingles * multiplier).view(np.int64)
+        left, centre, right = compact_windows(hashes, *ranges, width)
+        first, last = np.maximum(left, centre - width + 1), np.minimum(centre, right - width)
+        row = np.searchsorted(offsets, centre, "right") - 1
+        is_new = ~pd.Index(sums[last + width] - sums[first] + row).duplicated()
+        row, centre, first, last = (values[is_new] for values in (row, centre, first, last))
+        minhash = pd.Index(hashes[centre])
+        yield pa.record_batch(
+            {
+                "minhash": minhash.to_numpy(),
+                "context": (sums[first + width] - sums[first]).astype(np.int32),
+                "doc_id": batch["doc_id"].take(row),
+                "place": (centre - offsets[row]) << 32 | (centre - first) << 16 | (centre - last),
+                "repeat": pa.array(minhash.duplicated(), mask=~minhash.duplicated(keep=False)),
+            }
+        )
+
+
 def _shared(windows: DataFrame) -> DataFrame:
     """The windows whose min-hash occurs more than once, with their places unpacked.
 
@@ -253,8 +259,8 @@ def _runs(flags: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.diff(flags, prepend=False, append=False)).reshape(-1, 2)
 
 
-def _count_per_window(flags: np.ndarray, width: int) -> np.ndarray:
-    sums = np.cumulative_sum(flags, include_initial=True)
+def _sum_per_window(values: np.ndarray, width: int) -> np.ndarray:
+    sums = np.cumulative_sum(values, include_initial=True)
     return sums[width:] - sums[:-width]
 
 
@@ -272,10 +278,10 @@ def _matching_starts(
     the passages differ, and not by too many unknown shingles.
     """
     width = passages.width
-    matching = _count_per_window(own != other, width) == 0
+    matching = _sum_per_window(own != other, width) == 0
     unknown = np.zeros(len(own), bool)
     unknown[np.unique(own, return_index=True)[1]] = True
-    hopeful = (width - _count_per_window(unknown & ~known, width)) / width >= passages.threshold
+    hopeful = (width - _sum_per_window(unknown & ~known, width)) / width >= passages.threshold
     doubtful = np.flatnonzero(hopeful & ~matching)
     for done in range(0, len(doubtful), 4096):
         starts = doubtful[done : done + 4096]
@@ -287,9 +293,9 @@ def _matching_starts(
 
 
 def _verify(shingles: np.ndarray, excerpt: dict, passages: Passages) -> Iterator[tuple[int, int]]:
-    """The first word and the length of each passage that matches its place in ``excerpt``.
+    """The first and last start of each run of passages that match their place in ``excerpt``.
 
-    A passage is trimmed to shingles that the excerpt has, so the words around a copy stay.
+    A run is trimmed to shingles that the excerpt has, so the words around a copy stay.
     """
     begin = max(excerpt["lines_up_at"], 0)
     other = passages.shingles(excerpt["text"].encode())[begin - excerpt["lines_up_at"] :]
@@ -302,18 +308,13 @@ def _verify(shingles: np.ndarray, excerpt: dict, passages: Passages) -> Iterator
     covered = np.convolve(starts, np.ones(passages.width, bool))
     for start, stop in _runs(covered):
         first, last = start + np.flatnonzero(known[start:stop])[[0, -1]]
-        if (n_words := last - first + passages.shingle_words) >= passages.min_words:
-            yield int(begin + first), int(n_words)
+        if last - first + 1 >= passages.width:
+            yield begin + first, begin + last + 1 - passages.width
 
 
 def _cut(text: bytes, excerpts: list[dict], passages: Passages) -> dict | None:
-    """``text`` without its verified passages and the white space after each, if it has any."""
-    shingles = passages.shingles(text)
-    found = {
-        (first, n_words, excerpt["source_id"])
-        for excerpt in excerpts
-        for first, n_words in _verify(shingles, excerpt, passages)
-    }
+    """``text`` without its borrowed passages and the white space after each, if it has any."""
+    found = _borrowed(passages.shingles(text), excerpts, passages)
     if not found:
         return None
     offsets = [word.start() for word in re.finditer(WORD.encode(), text)] + [len(text)]
@@ -322,4 +323,25 @@ def _cut(text: bytes, excerpts: list[dict], passages: Passages) -> dict | None:
         stays[first : first + n_words] = False
     rest = text[: offsets[0]] + b"".join(text[offsets[a] : offsets[b]] for a, b in _runs(stays))
     rest = rest if stays[-1] else rest.rstrip()
-    return {"text": rest, "n_words": int((~stays).sum()), "passages": sorted(found)}
+    return {"text": rest, "n_words": int((~stays).sum()), "passages": found}
+
+
+def _borrowed(
+    shingles: np.ndarray, excerpts: list[dict], passages: Passages
+) -> list[tuple[int, int, int]]:
+    """The first word, the length and the earliest verified source of each borrowed passage.
+
+    What holds for one passage holds for its repeats within the text, which were not searched for.
+    """
+    _, kind = np.unique(_sum_per_window(shingles, passages.width), return_inverse=True)
+    is_claimed, found = np.zeros(len(kind), bool), []
+    by_source = itemgetter("source_id")
+    for source_id, offered in groupby(sorted(excerpts, key=by_source), by_source):
+        is_held = np.zeros(len(kind), bool)
+        for excerpt in offered:
+            for first, last in _verify(shingles, excerpt, passages):
+                is_held[kind[first : last + 1]] = True
+        for start, stop in _runs((is_held & ~is_claimed)[kind]).tolist():
+            found.append((start, stop - start + passages.min_words - 1, source_id))
+        is_claimed |= is_held
+    return sorted(found)
