@@ -15,7 +15,9 @@ import numpy as np
 
 from rollbook.llm.arrays import unroll
 
-_POSITION = 2**32 - 1
+_INDEX = 2**32 - 1
+# One in eight random 64-bit integers lies below this.
+_SMALL = -(2**63) + 2**61
 
 
 def compact_windows(
@@ -27,22 +29,32 @@ def compact_windows(
     a level at a time. Values are ordered by their upper halves, and the leftmost of equal ones is
     the ancestor. Such a chain is split in one step, so repetitive text does not add levels.
     """
-    rank = np.append(hashes.view(np.int64), 0) & ~_POSITION
-    position = np.arange(len(rank))
-    leftmost, rightmost = rank | position, rank | (_POSITION - position)
+    positions = _possible_centres(hashes, width)
+    rank = np.append(hashes[positions], 0) & ~_INDEX
+    index = np.arange(len(rank))
+    leftmost, rightmost = rank | index, rank | (_INDEX - index)
     levels = [np.empty((3, 0), np.int64)]
     while (wide := right - left >= width).any():
         left, right = left[wide], right[wide]
-        bounds = np.column_stack([left, right]).ravel()
-        first = np.minimum.reduceat(leftmost[: right[-1] + 1], bounds)[::2] & _POSITION
-        last = ~np.minimum.reduceat(rightmost[: right[-1] + 1], bounds)[::2] & _POSITION
-
-        owner, centre = unroll(first, last + 1)
-        lowest = rank[centre] == rank[first][owner]
-        owner, centre = owner[lowest], centre[lowest]
-        begin = np.where(centre == first[owner], left[owner], np.roll(centre, 1) + 1)
+        bounds = np.searchsorted(positions, np.column_stack([left, right]).ravel())
+        first = np.minimum.reduceat(leftmost, bounds)[::2] & _INDEX
+        last = ~np.minimum.reduceat(rightmost, bounds)[::2] & _INDEX
+
+        owner, between = unroll(first, last + 1)
+        lowest = rank[between] == rank[first][owner]
+        owner, centre = owner[lowest], positions[between[lowest]]
+        begin = np.where(centre == positions[first][owner], left[owner], np.roll(centre, 1) + 1)
         levels.append(np.stack([begin, centre, right[owner]])[:, right[owner] - begin >= width])
 
         left, right = np.sort(np.append(left, centre + 1)), np.sort(np.append(centre, right))
     nodes = np.concatenate(levels, axis=1)
     return nodes[:, np.argsort(nodes[1])]
+
+
+def _possible_centres(hashes: np.ndarray, width: int) -> np.ndarray:
+    """The minimum of ``width`` neighbours is a small value, unless none of them is."""
+    possible = hashes < _SMALL
+    small = np.concatenate([[-1], np.flatnonzero(possible), [len(hashes)]])
+    barren = np.flatnonzero(np.diff(small) > width)
+    possible[unroll(small[barren] + 1, small[barren + 1])[1]] = True
+    return np.flatnonzero(possible)

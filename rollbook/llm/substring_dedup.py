@@ -15,24 +15,20 @@ functions agree at once.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
-from dataclasses import dataclass
-from itertools import groupby
-from operator import itemgetter
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from rollbook.llm.compact_windows import compact_windows
 from rollbook.llm.expressions import let
+from rollbook.llm.passages import Passages, cut_passages
 from rollbook.llm.runtime import workspace
-from rollbook.llm.words import WORD, hash_seeds, shingle_hashes, utf8, word_hashes, words_of
+from rollbook.llm.words import hash_seeds, shingle_hashes, utf8, word_hashes, words_of
 from rollbook.operators.groups import first_per_key
 from rollbook.operators.joins import lookup
 from rollbook.sources import scratch
@@ -44,36 +40,6 @@ _PASSAGE = pa.struct({"first_word": pa.int32(), "n_words": pa.int32(), "source_i
 _CUT = pa.struct({"text": pa.string(), "n_words": pa.int64(), "passages": pa.list_(_PASSAGE)})
 
 
-@dataclass(frozen=True)
-class Passages:
-    """What counts as a repeated passage, and how hard to look for inexact ones.
-
-    Two runs of ``min_words`` words match if their sets of ``shingle_words``-word shingles have a
-    Jaccard similarity of ``threshold`` or more. Equal runs share all ``n_hashes`` min-hashes. With
-    the defaults, runs right at the threshold share ``min_shared`` of them 99.8% of the time.
-    """
-
-    min_words: int = 50
-    shingle_words: int = 5
-    threshold: float = 0.8
-    n_hashes: int = 6
-    min_shared: int = 2
-
-    def __post_init__(self) -> None:
-        if not 1 <= self.shingle_words <= self.min_words < 2**16:
-            raise ValueError("a passage must hold a shingle, and fewer than 65,536 words")
-        if not (1 <= self.min_shared <= self.n_hashes and 0 < self.threshold <= 1):
-            raise ValueError("min_shared must lie in 1..n_hashes and the threshold in (0, 1]")
-
-    @property
-    def width(self) -> int:
-        """The shingles in the shortest passage."""
-        return self.min_words - self.shingle_words + 1
-
-    def shingles(self, text: bytes) -> np.ndarray:
-        return shingle_hashes(word_hashes(text), self.shingle_words)
-
-
 def remove_repeated_passages(docs: DataFrame, passages: Passages = Passages()) -> DataFrame:
     """Cut from each ``text`` the passages that a document with a lower id holds as well.
 
@@ -94,7 +60,8 @@ def remove_repeated_passages(docs: DataFrame, passages: Passages = Passages()) -
     @F.arrow_udf(from_arrow_type(_CUT))
     def cut(suspects: pa.Array, excerpts: pa.Array) -> pa.Array:
         cases = zip(utf8(suspects), excerpts.to_pylist())
-        return pa.array([found and _cut(text, found, passages) for text, found in cases], _CUT)
+        cuts = [found and cut_passages(text, found, passages) for text, found in cases]
+        return pa.array(cuts, _CUT)
 
     rows = docs.select("doc_id", F.struct("*").alias("row")).join(evidence, "doc_id", "left")
     suspect = F.when(F.isnotnull("excerpts"), F.col("row.text"))
@@ -252,96 +219,3 @@ def _excerpts(candidates: DataFrame, texts: DataFrame) -> DataFrame:
     excerpt = F.expr("struct(source_id, first_word - shift AS lines_up_at, text)")
     found = candidates.join(parts, ["source_id", "first_word", "stop_word"])
     return found.groupBy("doc_id").agg(F.collect_list(excerpt).alias("excerpts"))
-
-
-def _runs(flags: np.ndarray) -> np.ndarray:
-    """The start and stop of each run of true values, one run to a row."""
-    return np.flatnonzero(np.diff(flags, prepend=False, append=False)).reshape(-1, 2)
-
-
-def _sum_per_window(values: np.ndarray, width: int) -> np.ndarray:
-    sums = np.cumulative_sum(values, include_initial=True)
-    return sums[width:] - sums[:-width]
-
-
-def _distinct_per_row(rows: np.ndarray) -> np.ndarray:
-    ordered = np.sort(rows, axis=1)
-    return 1 + (ordered[:, 1:] != ordered[:, :-1]).sum(axis=1)
-
-
-def _matching_starts(
-    own: np.ndarray, other: np.ndarray, known: np.ndarray, passages: Passages
-) -> np.ndarray:
-    """Whether the passages that start at each position of two aligned sequences match.
-
-    ``known`` marks the shingles of ``own`` that occur in ``other``. Sets are only compared where
-    the passages differ, and not by too many unknown shingles.
-    """
-    width = passages.width
-    matching = _sum_per_window(own != other, width) == 0
-    unknown = np.zeros(len(own), bool)
-    unknown[np.unique(own, return_index=True)[1]] = True
-    hopeful = (width - _sum_per_window(unknown & ~known, width)) / width >= passages.threshold
-    doubtful = np.flatnonzero(hopeful & ~matching)
-    for done in range(0, len(doubtful), 4096):
-        starts = doubtful[done : done + 4096]
-        ours, theirs = (sliding_window_view(side, width)[starts] for side in (own, other))
-        union = _distinct_per_row(np.hstack([ours, theirs]))
-        shared = _distinct_per_row(ours) + _distinct_per_row(theirs) - union
-        matching[starts] = shared / union >= passages.threshold
-    return matching
-
-
-def _verify(shingles: np.ndarray, excerpt: dict, passages: Passages) -> Iterator[tuple[int, int]]:
-    """The first and last start of each run of passages that match their place in ``excerpt``.
-
-    A run is trimmed to shingles that the excerpt has, so the words around a copy stay.
-    """
-    begin = max(excerpt["lines_up_at"], 0)
-    other = passages.shingles(excerpt["text"].encode())[begin - excerpt["lines_up_at"] :]
-    own = shingles[begin : begin + len(other)]
-    if len(own) < passages.width:
-        return
-    ordered = np.sort(other)
-    known = ordered.take(np.searchsorted(ordered, own), mode="clip") == own
-    starts = _matching_starts(own, other[: len(own)], known, passages)
-    covered = np.convolve(starts, np.ones(passages.width, bool))
-    for start, stop in _runs(covered):
-        first, last = start + np.flatnonzero(known[start:stop])[[0, -1]]
-        if last - first + 1 >= passages.width:
-            yield begin + first, begin + last + 1 - passages.width
-
-
-def _cut(text: bytes, excerpts: list[dict], passages: Passages) -> dict | None:
-    """``text`` without its borrowed passages and the white space after each, if it has any."""
-    found = _borrowed(passages.shingles(text), excerpts, passages)
-    if not found:
-        return None
-    offsets = [word.start() for word in re.finditer(WORD.encode(), text)] + [len(text)]
-    stays = np.ones(len(offsets) - 1, bool)
-    for first, n_words, _ in found:
-        stays[first : first + n_words] = False
-    rest = text[: offsets[0]] + b"".join(text[offsets[a] : offsets[b]] for a, b in _runs(stays))
-    rest = rest if stays[-1] else rest.rstrip()
-    return {"text": rest, "n_words": int((~stays).sum()), "passages": found}
-
-
-def _borrowed(
-    shingles: np.ndarray, excerpts: list[dict], passages: Passages
-) -> list[tuple[int, int, int]]:
-    """The first word, the length and the earliest verified source of each borrowed passage.
-
-    What holds for one passage holds for its repeats within the text, which were not searched for.
-    """
-    _, kind = np.unique(_sum_per_window(shingles, passages.width), return_inverse=True)
-    is_claimed, found = np.zeros(len(kind), bool), []
-    by_source = itemgetter("source_id")
-    for source_id, offered in groupby(sorted(excerpts, key=by_source), by_source):
-        is_held = np.zeros(len(kind), bool)
-        for excerpt in offered:
-            for first, last in _verify(shingles, excerpt, passages):
-                is_held[kind[first : last + 1]] = True
-        for start, stop in _runs((is_held & ~is_claimed)[kind]).tolist():
-            found.append((start, stop - start + passages.min_words - 1, source_id))
-        is_claimed |= is_held
-    return sorted(found)

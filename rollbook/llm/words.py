@@ -43,8 +43,18 @@ def utf8(texts: pa.Array | pa.ChunkedArray) -> list[bytes]:
 
 def word_hashes(text: bytes) -> np.ndarray:
     """One 64-bit hash per word, with A to Z in lower case."""
-    words = text.lower().split()
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+    return hash_words(text.lower().split())
+
+
+def hash_words(words: list[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(map(xxhash.xxh3_64_digest, words)), "<u8")
+
+
+def word_offsets(text: bytes) -> np.ndarray:
+    """The position of each word's first byte."""
+    codes = np.frombuffer(b" " + text, np.uint8)
+    is_blank = (codes == 0x20) | ((codes >= 0x09) & (codes <= 0x0D))
+    return np.flatnonzero(is_blank[:-1] & ~is_blank[1:])
 
 
 def shingle_hashes(words: np.ndarray, width: int) -> np.ndarray:

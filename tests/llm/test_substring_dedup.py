@@ -34,7 +34,7 @@ def deduplicated(spark, word_lists):
 @given(st.lists(st.integers(0, 9), max_size=60), st.integers(0, 60), st.integers(1, 8))
 def test_windows_are_the_wide_nodes_of_the_cartesian_trees(values, cut, width):
     cut, end = min(cut, len(values)), len(values)
-    hashes = np.array(values, np.uint64) << 32
+    hashes = np.array(values, np.int64) - 8 << 60
     found = compact_windows(hashes, np.array([0, cut]), np.array([cut, end]), width)
     expected = plain_tree(values, 0, cut, width) + plain_tree(values, cut, end, width)
     assert sorted(found.T.tolist()) == sorted(expected)
