@@ -2,6 +2,9 @@
 
 Documents are DataFrames with an integer ``doc_id`` and a string ``text``. Nothing else in the
 library depends on this package.
+
+The result of an operator may read a table that it has left in the session's shared folder. An
+operator that takes ``keep`` stores that table with it, so that a caller can remove it afterwards.
 """
 
 import sys

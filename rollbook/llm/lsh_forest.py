@@ -89,22 +89,24 @@ def near_duplicate_classes(docs: DataFrame, forest: Forest = Forest()) -> DataFr
     included, links with nothing. Nor does a row without an id, whose component is null. Rows that
     share an id count as versions of one document. An empty table gives an empty result.
     """
-    return _classes(docs, forest).drop("text_hash")
+    return _classes(docs, forest, scratch.materialize).drop("text_hash")
 
 
-def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, forest: Forest = Forest(), keep: scratch.Materialize = scratch.materialize
+) -> DataFrame:
     """The rows that ``near_duplicate_classes`` keeps, with all their own columns.
 
     Of rows with the same id and text, one stays.
     """
     key = ["doc_id", "text_hash"]
-    dropped = _classes(docs, forest).where("NOT kept").select(*key)
+    dropped = _classes(docs, forest, keep).where("NOT kept").select(*key)
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.struct("*").alias("row"))
     distinct = first_per_key(rows, key, [F.to_json(F.col("row").dropFields("text"))])
     return distinct.join(dropped, key, "left_anti").select("row.*")
 
 
-def _classes(docs: DataFrame, forest: Forest) -> DataFrame:
+def _classes(docs: DataFrame, forest: Forest, keep: scratch.Materialize) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     with workspace(docs.sparkSession) as materialize:
         sketches = materialize(_sketches(docs, forest))
@@ -119,7 +121,7 @@ def _classes(docs: DataFrame, forest: Forest) -> DataFrame:
 
         sets = linkable.groupBy("set_hash").agg(F.min("doc_id").alias("lowest_id"))
         classed = lookup(sketches, with_component(sets, "lowest_id", roots), ["set_hash"], "left")
-        return scratch.materialize(
+        return keep(
             classed.selectExpr(
                 "doc_id",
                 "text_hash",

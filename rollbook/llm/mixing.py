@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from rollbook.llm.runtime import prepare
 from rollbook.llm.sampling import uniform
 from rollbook.llm.words import words_of
-from rollbook.sources.scratch import materialize
+from rollbook.sources.scratch import Materialize, materialize
 
 
 @dataclass(frozen=True)
@@ -66,7 +66,7 @@ def source_rates(docs: DataFrame, mixture: Mixture) -> DataFrame:
     )
 
 
-def assign_copies(docs: DataFrame, mixture: Mixture) -> DataFrame:
+def assign_copies(docs: DataFrame, mixture: Mixture, keep: Materialize = materialize) -> DataFrame:
     """Add the struct ``mix``, replacing a column of that name.
 
     It holds the document's words (``size``), its source's ``source_size``, ``target`` and ``rate``,
@@ -77,7 +77,7 @@ def assign_copies(docs: DataFrame, mixture: Mixture) -> DataFrame:
     text. Texts of any length are counted whole. An empty table stays empty.
     """
     prepare(docs.sparkSession)
-    rates = materialize(source_rates(docs, mixture))
+    rates = keep(source_rates(docs, mixture))
     rows = docs.select(F.struct("*").alias("row"))
     text = F.col("row.text")
     draw = uniform(F.lit(mixture.seed), "row.doc_id", text)
@@ -88,11 +88,11 @@ def assign_copies(docs: DataFrame, mixture: Mixture) -> DataFrame:
     return rated.select(F.col("row").withField("mix", mix).alias("row")).select("row.*")
 
 
-def mix_sources(docs: DataFrame, mixture: Mixture) -> DataFrame:
+def mix_sources(docs: DataFrame, mixture: Mixture, keep: Materialize = materialize) -> DataFrame:
     """Every row of ``docs``, with its own columns, as many times as ``assign_copies`` says."""
     packed = docs.select("doc_id", "text", "source", F.struct("*").alias("original"))
     repeated = F.explode(F.array_repeat("original", F.col("mix.copies").cast("int")))
-    return assign_copies(packed, mixture).select(repeated.alias("copy")).select("copy.*")
+    return assign_copies(packed, mixture, keep).select(repeated.alias("copy")).select("copy.*")
 
 
 def _with_weights(

@@ -32,6 +32,7 @@ from rollbook.llm.words import hash_seeds, shingle_hashes, utf8, word_hashes, wo
 from rollbook.operators.groups import first_per_key
 from rollbook.operators.joins import lookup
 from rollbook.sources import scratch
+from rollbook.sources.scratch import Materialize
 
 # Excerpts begin and end at multiples of this, so that the many holders of a passage share one.
 EXCERPT_GRID = 32
@@ -40,7 +41,9 @@ _PASSAGE = pa.struct({"first_word": pa.int32(), "n_words": pa.int32(), "source_i
 _CUT = pa.struct({"text": pa.string(), "n_words": pa.int64(), "passages": pa.list_(_PASSAGE)})
 
 
-def remove_repeated_passages(docs: DataFrame, passages: Passages = Passages()) -> DataFrame:
+def remove_repeated_passages(
+    docs: DataFrame, passages: Passages = Passages(), keep: Materialize = scratch.materialize
+) -> DataFrame:
     """Cut from each ``text`` the passages that a document with a lower id holds as well.
 
     Every row of ``docs`` is returned, with two columns that replace any of the same name:
@@ -55,7 +58,7 @@ def remove_repeated_passages(docs: DataFrame, passages: Passages = Passages()) -
     with workspace(docs.sparkSession) as materialize:
         windows = materialize(_shared(_windows(texts, passages)))
         candidates = materialize(_candidates(_collisions(windows, passages), passages))
-        evidence = scratch.materialize(_excerpts(candidates, texts))
+        evidence = keep(_excerpts(candidates, texts))
 
     @F.arrow_udf(from_arrow_type(_CUT))
     def cut(suspects: pa.Array, excerpts: pa.Array) -> pa.Array:

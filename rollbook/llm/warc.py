@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.llm.expressions import let
@@ -35,6 +35,19 @@ UPDATABLE_HEADERS = (
 _BITS_PER_LEVEL = 20
 
 
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """The parsed records of the ``.warc`` and ``.warc.gz`` files at ``path``.
+
+    Files are streamed and cut where a version line follows a blank line, so no task holds more than
+    one record. A payload that is itself an uncompressed archive is cut as well: its record then
+    counts as truncated, and the records inside it are read as if they stood alone.
+    """
+    parts = spark.read.text(path, lineSep="\r\n\r\nWARC/1.").select(F.col("value").cast("binary"))
+    opening = F.lit(b"WARC/1.")
+    lost = F.when(F.startswith("value", opening), F.lit(b"")).otherwise(opening)
+    return parse_records(parts.select(F.concat(lost, "value").alias("record")))
+
+
 def parse_records(raw: DataFrame) -> DataFrame:
     """Split the binary column ``record``, one uncompressed WARC record to a row.
 
@@ -98,11 +111,10 @@ def resolve_revisits(
     Repeated revisits each get a row, and repeated responses count once. Payloads may be empty or of
     any length. Other columns are ignored, and an empty table gives no rows.
     """
-    is_full = F.expr(
-        "record_type = 'response' AND status = 200 AND payload IS NOT NULL AND truncated IS NOT TRUE"
-    )
-    not_modified = F.coalesce(F.col("profile").endswith(NOT_MODIFIED_PROFILE), F.col("status") == 304)
-    is_revisit = (F.col("record_type") == "revisit") & not_modified
+    is_whole = F.expr("payload IS NOT NULL AND truncated IS NOT TRUE")
+    is_full = F.expr("record_type = 'response' AND status = 200") & is_whole
+    has_profile = F.col("profile").endswith(NOT_MODIFIED_PROFILE)
+    is_revisit = F.expr("record_type = 'revisit'") & F.coalesce(has_profile, F.expr("status = 304"))
     located = records.select(
         F.when(is_full, "full").when(is_revisit, "revisit").alias("kind"),
         canonical_url("target_uri").alias("url"),
@@ -118,10 +130,8 @@ def resolve_revisits(
         revisits = scratch.materialize(lookup(revisits, _as_of(moments), ["url", "at"], "left"))
 
     key = ["url", "origin_at"]
-    responses = records.where(is_full).select(
-        canonical_url("target_uri").alias("url"),
-        F.unix_micros(F.col("captured_at").cast("timestamp")).alias("origin_at"),
-        F.struct("record_id", "captured_at", "headers", "payload").alias("origin"),
+    responses = located.where("kind = 'full'").selectExpr(
+        "url", "at AS origin_at", "struct(record_id, captured_at, headers, payload) AS origin"
     )
     latest = first_per_key(responses, key, [F.desc("origin")])
     origins = latest.join(revisits.select(*key).distinct(), key, "left_semi")
@@ -211,6 +221,7 @@ def _merged(stored: Column, fresh: Column, updatable: Collection[str]) -> Column
         def is_replaced(one: Column) -> Column:
             return F.coalesce(F.array_contains(names, F.lower(one["name"])), F.lit(False))
 
-        return F.concat(F.filter(stored, lambda one: ~is_replaced(one)), F.filter(fresh, is_replaced))
+        remaining = F.filter(stored, lambda one: ~is_replaced(one))
+        return F.concat(remaining, F.filter(fresh, is_replaced))
 
     return let(replaced, merge)

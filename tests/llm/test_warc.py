@@ -1,12 +1,13 @@
 """All records and URLs here are made up for the tests."""
 
+import gzip
 import random
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import functions as F
 
 from rollbook.llm.urls import canonical_url
-from rollbook.llm.warc import parse_records, resolve_revisits
+from rollbook.llm.warc import parse_records, read_records, resolve_revisits
 from tests.llm.support import with_clashes
 
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/server-not-modified"
@@ -64,6 +65,15 @@ def test_parsing_keeps_the_payload_bytes_and_survives_broken_records(spark):
     assert cut.truncated and all(set(row) == {None} for row in broken)
 
 
+def test_plain_and_compressed_files_are_read_record_by_record(spark, tmp_path):
+    payloads = [bytes(range(256)), b"", b"ends in a blank line\r\n\r\n", b"\r\n\r\nWARC \r\n", b"z"]
+    records = [response(n, "http://example.com/", n, payload=one) for n, one in enumerate(payloads)]
+    (tmp_path / "a.warc").write_bytes(b"".join(records))
+    (tmp_path / "b.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
+    found = sorted(read_records(spark, str(tmp_path)).collect())
+    assert found == sorted(parsed(spark, records * 2).collect())
+
+
 def test_validators_decide_the_outcome(spark):
     cases = [
         (['ETag: "1"'], ['etag: "1"'], "resolved"),
