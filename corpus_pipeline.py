@@ -1,10 +1,13 @@
 """From raw documents to training tokens: filter, deduplicate, mix and encode.
 
-Every stage takes the session, its predecessor's documents and the folder of the input tables.
+Every stage takes the session, its predecessor's documents and the folder of the input tables. It
+stores with ``keep`` whatever its result reads besides those.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,20 +19,27 @@ from rollbook.llm.queries import MIXTURE, RANK_FILE
 from rollbook.llm.runtime import read_table
 from rollbook.llm.substring_dedup import remove_repeated_passages
 from rollbook.llm.vocabulary import read_ranks, tokenizer_file
-from rollbook.sources import scratch
+from rollbook.session import build_session
+from rollbook.sources.scratch import Materialize, materialize, scratch_space
 
 
-def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def filter_by_rules(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, keep: Materialize = materialize
+) -> DataFrame:
     """Drop the documents that break a quality rule, which null and empty texts do."""
     return drop_low_quality(docs)
 
 
-def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def deduplicate_documents(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, keep: Materialize = materialize
+) -> DataFrame:
     """Keep the lowest id of each group of near duplicates, and one of repeated rows."""
-    return drop_near_duplicates(docs)
+    return drop_near_duplicates(docs, keep=keep)
 
 
-def deduplicate_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def deduplicate_passages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, keep: Materialize = materialize
+) -> DataFrame:
     """Cut the passages that an earlier document holds. A document that is cut to nothing goes."""
     was_cut = F.col("n_removed_words") > 0
     packed = docs.select("doc_id", "text", F.struct("*").alias("document"))
@@ -39,19 +49,23 @@ def deduplicate_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
         .withField("n_chars", F.length("text").cast("long"))
     )
     return (
-        remove_repeated_passages(packed)
+        remove_repeated_passages(packed, keep=keep)
         .where(~was_cut | (F.col("text") != ""))
         .select(F.when(was_cut, shortened).otherwise(F.col("document")).alias("document"))
         .select("document.*")
     )
 
 
-def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def mix_to_weights(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, keep: Materialize = materialize
+) -> DataFrame:
     """Repeat or thin out each source's documents until it has its share of the words."""
-    return mix_sources(docs, MIXTURE)
+    return mix_sources(docs, MIXTURE, keep)
 
 
-def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def tokenize(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, keep: Materialize = materialize
+) -> DataFrame:
     """Replace each text by its token ids, and note whether they decode to it. Null is empty."""
     ranks = read_ranks(tokenizer_file(RANK_FILE))
     return decode_tokens(encode_texts(docs, ranks), ranks).select(
@@ -73,15 +87,32 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, store: Materialize = materialize) -> DataFrame:
     """Apply all stages to the table ``documents`` in ``sf_dir``.
 
     Each stage is written as Parquet to the shared folder and read again, so a lost executor costs
-    part of one stage. Only the last stage's files outlast the call.
+    part of one stage. Only the last stage, which is written by ``store``, outlasts the call.
     """
     *earlier, (_, last) = STAGES
     docs = read_table(spark, sf_dir, "documents")
-    with scratch.scratch_space(spark) as materialize:
+    with scratch_space(spark) as keep:
         for _, stage in earlier:
-            docs = materialize(stage(spark, docs, sf_dir))
-        return scratch.materialize(last(spark, docs, sf_dir))
+            docs = keep(stage(spark, docs, sf_dir, keep))
+        return store(last(spark, docs, sf_dir, keep))
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("sources", help="folder that holds documents.parquet")
+    parser.add_argument("target", help="new folder for the tokens")
+    args = parser.parse_args()
+
+    def write(tokens: DataFrame) -> DataFrame:
+        tokens.write.parquet(args.target)
+        return tokens.sparkSession.read.parquet(args.target)
+
+    run(build_session(), args.sources, write)
+
+
+if __name__ == "__main__":
+    main()
