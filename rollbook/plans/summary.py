@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.ordering import nulls_last
 from rollbook.operators.conflicts import Rule, beats_a_rival, reconcile
-from rollbook.operators.groups import union_all
 from rollbook.operators.joins import lookup
 from rollbook.plans import promotion
 from rollbook.settings import Programs
