@@ -6,8 +6,9 @@ The input has one row per message: ``conv_id``, ``turn``, ``role``, ``text``, an
   of calls whose results this one needs);
 - ``tool_call_id``: the call that a message with the role ``tool`` answers.
 
-Calls, results and dependencies meet in hash joins on the conversation and the call id. No step
-gathers more of a conversation than one part of ``turns_per_part`` turns.
+Calls, results and dependencies meet in hash joins on the conversation and the call id. Those joins
+carry ids only; texts and arguments rejoin at the end. No step gathers more of a conversation than
+one part of ``turns_per_part`` turns.
 """
 
 from __future__ import annotations
@@ -15,7 +16,6 @@ from __future__ import annotations
 import heapq
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
-from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,67 +23,33 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from rollbook.llm.json_schema import Schema, canonical, check_supported, parse, violations
-from rollbook.llm.runtime import prepare
-from rollbook.operators.groups import union_all
+from rollbook.llm.runtime import workspace
+from rollbook.operators.groups import first_per_key, union_all
 from rollbook.operators.joins import lookup
-from rollbook.sources.scratch import materialize
+from rollbook.sources import scratch
 
+MESSAGE_COLUMNS = ["conv_id", "turn", "role", "text", "tool_calls", "tool_call_id"]
 TURNS_PER_PART = 512
 
 _RECORD = pa.struct({"json": pa.string(), "n_calls": pa.int64(), "faults": pa.list_(pa.string())})
 
 
-class LinkedChats(NamedTuple):
-    """Every distinct message is in exactly one of the two tables.
+def link_tool_calls(messages: DataFrame) -> DataFrame:
+    """The distinct messages, each with the turn it is ``placed_at`` or why it is ``set_aside``.
 
-    ``turns`` has ``conv_id``, ``turn``, ``role``, ``text`` and the ``calls`` with their results.
-    ``set_aside`` has the other messages and their ``reason``: ``unplaced`` without a conversation
-    or turn, ``duplicate_turn``, ``duplicate_result``, or ``orphan_result`` without a call.
-    """
-
-    turns: DataFrame
-    set_aside: DataFrame
-
-
-def link_tool_calls(messages: DataFrame) -> LinkedChats:
-    """Attach to each call its result, and the turns of the calls that it depends on.
+    A call id belongs to its first call in the conversation, and its first result is placed at that
+    call's turn. Of other messages that share a turn, the one with the lowest hash is placed. The
+    rest are ``unplaced`` for want of a conversation or turn, or else a ``duplicate_turn``, a
+    ``duplicate_result`` or an ``orphan_result``.
 
-    Repeated rows count once. Of different messages in one turn, that with the lowest hash stays.
-    A call id belongs to its first call in the conversation, and is answered by its first result.
+    ``links`` has an entry for each of a placed message's calls: its ``slot`` in ``tool_calls``,
+    whether it ``owns_id``, its ``result_turn``, and the turn and slot of the calls it ``needs``.
     """
-    ranked = materialize(_ranked(messages))
-    speech = ranked.where("is_first AND NOT is_result")
-    results = ranked.where("is_first AND is_result").withColumnRenamed("tool_call_id", "id")
-    by_id, by_turn, by_call = ["conv_id", "id"], ["conv_id", "turn"], ["conv_id", "turn", "slot"]
-
-    calls = speech.select("conv_id", "turn", F.posexplode("tool_calls").alias("slot", "call"))
-    calls = calls.select(*by_call, "call.id", "call.name", "call.arguments", "call.depends_on")
-    owners = calls.groupBy(*by_id).agg(F.min(F.struct("turn", "slot")).alias("owner"))
-    # Both sides have one row per id, so no key can overload a hash table.
-    answers = results.select(*by_id, F.struct("turn", "text").alias("result"))
-    answered = answers.join(owners.hint("shuffle_hash"), by_id)
-    needs = calls.select(*by_call, F.explode(F.array_distinct("depends_on")).alias("id"))
-    needs = lookup(needs, owners, by_id, "left").groupBy(*by_call)
-    needs = needs.agg(F.expr("collect_list(struct(owner.turn, owner.slot)) AS needs"))
-    linked = (
-        lookup(calls, owners, by_id, "left")
-        .withColumn("owns_id", F.expr("owner <=> struct(turn, slot)"))
-        .join(answered.select("conv_id", "owner.*", "result"), by_call, "left")
-        .join(needs, by_call, "left")
-    )
-    call = F.struct("slot", "id", "name", "arguments", "owns_id", "needs", "result")
-    made = linked.groupBy(*by_turn).agg(F.sort_array(F.collect_list(call)).alias("calls"))
-    turns = speech.select(*by_turn, "role", "text").join(made, by_turn, "left")
-
-    reason = (
-        F.when(F.expr("conv_id IS NULL OR turn IS NULL"), "unplaced")
-        .when(F.expr("NOT is_result"), "duplicate_turn")
-        .when(F.expr("is_first OR tool_call_id IS NULL"), "orphan_result")
-        .otherwise("duplicate_result")
-    )
-    orphans = results.join(owners.hint("shuffle_hash"), by_id, "left_anti")
-    rest = ranked.where("NOT is_first").unionByName(orphans.withColumnRenamed("id", "tool_call_id"))
-    return LinkedChats(turns, rest.withColumn("reason", reason).drop("is_first", "is_result"))
+    digest = F.unhex(F.sha1(F.to_json(F.struct(*MESSAGE_COLUMNS))))
+    keyed = messages.select(*MESSAGE_COLUMNS, digest.alias("digest"))
+    with workspace(messages.sparkSession) as materialize:
+        placements = scratch.materialize(_placements(materialize(_index(keyed))))
+    return first_per_key(keyed, ["digest"], ["turn"]).join(placements, "digest").drop("digest")
 
 
 def format_chats(
@@ -103,57 +69,96 @@ def format_chats(
     """
     for schema in tools.values():
         check_supported(schema)
-    prepare(messages.sparkSession)
 
     @F.arrow_udf(from_arrow_type(_RECORD))
     def serialise(parts: pa.Array) -> pa.Array:
-        return pa.array([_record(turns, tools) for turns in parts.to_pylist()], _RECORD)
+        return pa.array([_record(part, tools) for part in parts.to_pylist()], _RECORD)
 
-    turns, set_aside = link_tool_calls(messages)
-    used = turns.select("conv_id", "turn", F.struct("turn", "role", "text", "calls").alias("used"))
-    in_order = F.sort_array(F.collect_list("used"))
+    part = F.expr(f"coalesce(placed_at, turn) DIV {turns_per_part:d}")
+    placed = F.collect_list(F.when(F.isnull("set_aside"), F.struct(*MESSAGE_COLUMNS, "links")))
     return (
-        union_all([used, set_aside.select("conv_id", "turn", "reason")])
-        .groupBy("conv_id", F.expr(f"turn DIV {turns_per_part:d}").alias("part"))
-        .agg(in_order.alias("turns"), F.count("reason").alias("n_set_aside"))
-        .withColumn("record", serialise.asNondeterministic()("turns"))
+        link_tool_calls(messages)
+        .groupBy("conv_id", part.alias("part"))
+        .agg(F.sort_array(placed).alias("placed"), F.count("set_aside").alias("n_set_aside"))
+        .withColumn("record", serialise.asNondeterministic()("placed"))
         .select("conv_id", "part", "record.*", "n_set_aside")
         .withColumn("valid", F.expr("size(faults) = 0 AND n_set_aside = 0"))
     )
 
 
-def _ranked(messages: DataFrame) -> DataFrame:
-    """The distinct messages, and whether each ``is_first`` in its turn or for its call."""
-    columns = ["conv_id", "turn", "role", "text", "tool_calls", "tool_call_id"]
+def _index(messages: DataFrame) -> DataFrame:
+    """The ids in each distinct message, and whether it ``is_first`` in its turn or for its call."""
     rivals = ["conv_id", "is_result", "claim"]
-    claim = F.expr("IF(is_result AND turn IS NOT NULL, tool_call_id, string(turn))")
-    claims = (
-        messages.select(*columns)
-        .distinct()
-        .withColumn("is_result", F.expr("role <=> 'tool'"))
-        .withColumn("claim", claim)
-        .withColumn("rank", F.struct("turn", F.sha2(F.to_json(F.struct(*columns)), 256)))
-    )
-    best = claims.groupBy(*rivals).agg(F.min("rank").alias("best"))
+    claims = messages.selectExpr(
+        "conv_id",
+        "turn",
+        "digest",
+        "role <=> 'tool' AS is_result",
+        "IF(role = 'tool' AND turn IS NOT NULL, tool_call_id, string(turn)) AS claim",
+        "transform(tool_calls, made -> struct(made.id, made.depends_on)) AS calls",
+    ).distinct()
+    best = claims.groupBy(*rivals).agg(F.expr("min(struct(turn, digest)) AS best"))
     judged = lookup(claims, best, rivals, "left")
-    return judged.selectExpr(*columns, "is_result", "rank <=> best AS is_first")
+    return judged.selectExpr(*claims.columns, "struct(turn, digest) <=> best AS is_first")
+
+
+def _placements(index: DataFrame) -> DataFrame:
+    """Per ``digest``: ``placed_at`` and ``links``, or ``set_aside``."""
+    speech = index.where("is_first AND NOT is_result")
+    results = index.where("is_first AND is_result").withColumnRenamed("claim", "id")
+    by_id, by_call = ["conv_id", "id"], ["conv_id", "turn", "slot"]
+
+    calls = speech.select("conv_id", "turn", F.posexplode("calls").alias("slot", "call"))
+    calls = calls.select(*by_call, "call.*")
+    owners = calls.groupBy(*by_id).agg(F.min(F.struct("turn", "slot")).alias("owner"))
+    # Both sides have one row per id, so no key can overload a hash table.
+    results = results.join(owners.hint("shuffle_hash"), by_id, "left")
+    answered = results.selectExpr("conv_id", "owner.*", "turn AS result_turn")
+    needs = calls.select(*by_call, F.explode(F.array_distinct("depends_on")).alias("id"))
+    needs = lookup(needs, owners, by_id, "left").groupBy(*by_call)
+    needs = needs.agg(F.expr("collect_list(struct(owner.turn, owner.slot)) AS needs"))
+    link = "struct(slot, owner <=> struct(turn, slot) AS owns_id, result_turn, needs)"
+    links = (
+        lookup(calls, owners, by_id, "left")
+        .join(answered, by_call, "left")
+        .join(needs, by_call, "left")
+        .groupBy("conv_id", "turn")
+        .agg(F.expr(f"sort_array(collect_list({link})) AS links"))
+    )
+
+    orphaned = "IF(owner IS NULL, 'orphan_result', NULL) AS set_aside"
+    outranked = """
+        CASE WHEN conv_id IS NULL OR turn IS NULL THEN 'unplaced'
+             WHEN NOT is_result THEN 'duplicate_turn'
+             WHEN claim IS NULL THEN 'orphan_result'
+             ELSE 'duplicate_result' END AS set_aside"""
+    speech = speech.join(links, ["conv_id", "turn"], "left")
+    return union_all(
+        [
+            speech.selectExpr("digest", "turn AS placed_at", "links"),
+            results.selectExpr("digest", "owner.turn AS placed_at", orphaned),
+            index.where("NOT is_first").selectExpr("digest", outranked),
+        ]
+    )
 
 
-def _record(turns: list[dict], tools: Mapping[str, Schema]) -> dict:
+def _record(placed: list[dict], tools: Mapping[str, Schema]) -> dict:
+    results = {one["tool_call_id"]: one["text"] for one in placed if one["role"] == "tool"}
     messages, faults, n_calls = [], [], 0
-    for turn in turns:
-        message = {"role": turn["role"], "content": turn["text"]}
+    for said in (one for one in placed if one["role"] != "tool"):
+        message = {"role": said["role"], "content": said["text"]}
         messages.append(message)
-        for call, ordered in _in_dependency_order(turn["calls"] or [], turn["turn"]):
+        for link, ordered in _in_dependency_order(said["links"] or [], said["turn"]):
+            call = said["tool_calls"][link["slot"]] or dict.fromkeys(["id", "name", "arguments"])
             arguments, wrong = _checked_arguments(call, tools)
-            wrong += _link_faults(call, turn["turn"], ordered)
+            wrong += _link_faults(call | link, said["turn"], ordered)
             faults += [f"{call['id'] or ''}: {fault}" for fault in wrong]
             n_calls += 1
             written = {"id": call["id"], "name": call["name"], "arguments": arguments}
             message.setdefault("tool_calls", []).append(written)
-            if result := call["result"]:
-                answer = {"role": "tool", "tool_call_id": call["id"], "content": result["text"]}
-                messages.append(answer)
+            if link["result_turn"] is not None:
+                result = results[call["id"]]
+                messages.append({"role": "tool", "tool_call_id": call["id"], "content": result})
     return {"json": canonical({"messages": messages}), "n_calls": n_calls, "faults": faults}
 
 
@@ -194,8 +199,8 @@ def _link_faults(call: dict, turn: int, ordered: bool) -> list[str]:
     tests = {
         "missing_id": call["id"] is None,
         "duplicate_id": call["id"] is not None and not call["owns_id"],
-        "missing_result": call["owns_id"] and not call["result"],
-        "result_before_call": call["result"] and call["result"]["turn"] < turn,
+        "missing_result": call["owns_id"] and call["result_turn"] is None,
+        "result_before_call": call["result_turn"] is not None and call["result_turn"] < turn,
         "unknown_dependency": None in needed_turns,
         "depends_on_later_turn": any(at is not None and at > turn for at in needed_turns),
         "dependency_cycle": not ordered,

@@ -8,7 +8,7 @@ import pytest
 from rollbook.llm.json_schema import canonical, check_supported, parse, violations
 from rollbook.llm.tool_calls import format_chats, link_tool_calls
 from tests.llm.support import with_clashes
-from tests.support import planned
+from tests.support import written_plans
 
 TOOLS = {"add": {"type": "object", "properties": {"n": {"type": "integer"}}, "required": ["n"]}}
 
@@ -74,8 +74,9 @@ def test_a_worked_conversation(spark):
         (1, 0, "user", "Sum?", None, None),
         answers(1, 3, "early", "1"),
     ]
-    assert "ShuffledHashJoin" in planned(link_tool_calls(chats(spark, rows)).turns)
-    (row,) = format_chats(chats(spark, rows), TOOLS).collect()
+    with written_plans() as plans:
+        (row,) = format_chats(chats(spark, rows), TOOLS).collect()
+    assert "strategy=shuffle_hash" in plans[-1]
     assert (row.n_calls, row.valid) == (2, True)
     assert row.json == (
         '{"messages":[{"content":"Sum?","role":"user"},'
@@ -130,7 +131,7 @@ def test_odd_messages_are_set_aside_and_repeats_count_once(spark):
     rows += [answers(1, 3, "a"), answers(1, 4, "b"), answers(1, 5, None), answers(1, None, "a")]
     rows += [(2, 0, "user", "one", None, None), (2, 0, "user", "two", None, None), (None,) * 6]
     messages = with_clashes(chats(spark, rows), "id", "rank", "reason", "json")
-    reasons = link_tool_calls(messages).set_aside.groupBy("reason").count().collect()
+    reasons = link_tool_calls(messages).groupBy("set_aside").count().dropna().collect()
     assert dict(reasons) == dict(duplicate_result=1, orphan_result=2, unplaced=2, duplicate_turn=1)
     parts = {(row.conv_id, row.part): row for row in format_chats(messages, TOOLS).collect()}
     counts = {key: row.n_set_aside for key, row in parts.items()}
