@@ -68,9 +68,11 @@ def _figures(
     run: Run, fallbacks: Sequence[Fallback], materialize: scratch.Materialize
 ) -> DataFrame:
     run.inputs.check("attendance_summary", "daily_absence", "enrollment")
-    needed = dict.fromkeys([STUDENT, *NAMES, *(f.gap_column for f in fallbacks)])
-    reconciled = materialize(run.reconciled(materialize).select(*needed))
-    return fallback_figures(run, reconciled, fallbacks, materialize)
+    used = dict.fromkeys([STUDENT, *NAMES, *(f.gap_column for f in fallbacks)])
+    _, figures = fallback_figures(
+        run, lambda: materialize(run.reconciled(materialize).select(*used)), fallbacks, materialize
+    )
+    return figures
 
 
 def _stage_metrics(run: Run, chosen: Fallback) -> DataFrame:

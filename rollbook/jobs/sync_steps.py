@@ -30,20 +30,28 @@ AFTER_SUMMARY = "after_summary_pass"
 
 
 def fallback_figures(
-    run: Run, reconciled: DataFrame, fallbacks: Sequence[Fallback], materialize: scratch.Materialize
-) -> DataFrame:
-    """The figures of all ``fallbacks``, from one scan of the daily facts."""
-    # Spellings are first summed apart, which keeps a costly collation off the largest table.
-    totals = fallback.fact_totals(run.inputs.read("daily_absence"))
-    totals = with_collation(totals, run.settings.collation)
-    current = enrollment.current_counts(run.read("enrollment"), [f.service_type for f in fallbacks])
-    cases = fallback.open_cases(reconciled, fallbacks)
-    enrolled, students = concurrently(
-        run.spark,
-        lambda: materialize(fallback.enrolled_totals(totals, cases, current)),
-        lambda: materialize(fallback.eligible_students(reconciled, fallbacks)),
-    )
-    return fallback.figures(enrolled, students)
+    run: Run,
+    reconcile: Callable[[], DataFrame],
+    fallbacks: Sequence[Fallback],
+    materialize: scratch.Materialize,
+) -> tuple[DataFrame, DataFrame]:
+    """The stored rows that ``reconcile`` gives, and the figures of all ``fallbacks``.
+
+    The daily facts are scanned once, while the summary is being reconciled.
+    """
+
+    def enrolled_totals() -> DataFrame:
+        # Spellings are first summed apart, which keeps a costly collation off the largest table.
+        totals = fallback.fact_totals(run.inputs.read("daily_absence"))
+        totals = with_collation(totals, run.settings.collation)
+        cases = fallback.possible_cases(run.extracted(), fallbacks)
+        service_types = [f.service_type for f in fallbacks]
+        current = enrollment.current_counts(run.read("enrollment"), service_types)
+        return materialize(fallback.enrolled_totals(totals, cases, current))
+
+    reconciled, enrolled = concurrently(run.spark, reconcile, enrolled_totals)
+    students = materialize(fallback.eligible_students(reconciled, fallbacks))
+    return reconciled, fallback.figures(enrolled, students)
 
 
 def summary_pass(run: Run, reconciled: DataFrame) -> Pass:
@@ -56,8 +64,11 @@ def fallback_pass(run: Run, chosen: Fallback, metrics: DataFrame) -> Pass:
 
 def dry_passes(run: Run, materialize: scratch.Materialize) -> list[Pass]:
     """All three passes, worked out without touching the target."""
-    reconciled, fallbacks = materialize(run.reconciled(materialize)), run.settings.fallbacks
-    figures = materialize(fallback_figures(run, reconciled, fallbacks, materialize))
+    fallbacks = run.settings.fallbacks
+    reconciled, figures = fallback_figures(
+        run, lambda: materialize(run.reconciled(materialize)), fallbacks, materialize
+    )
+    figures = materialize(figures)
     later = [fallback_pass(run, f, fallback.metrics_of(figures, f)) for f in fallbacks]
     return [summary_pass(run, reconciled), *later]
 
@@ -167,13 +178,13 @@ class Sync:
         """Check the inputs, stage the passes and return the merged table, not yet written."""
         run, saved = self._run, self._staged(AFTER_SUMMARY)
         merge = self._prepare_merge(run.store() if saved is None else saved, materialize)
-        reconciled = self._reconciled(materialize)
+        reconciled, *all_metrics = self._stage_passes(materialize)
         passes, unfit = [], []
         if self._with_summary:
             unfit.append(partial(unfit_figures, reconciled, [STUDENT], run.settings.letter_fields))
             if saved is None:
                 passes.append(summary_pass(run, reconciled))
-        for chosen, metrics in zip(self._fallbacks, self._metrics(reconciled, materialize)):
+        for chosen, metrics in zip(self._fallbacks, all_metrics):
             unfit.append(partial(fallback.unfit_metrics, metrics, chosen))
             passes.append(fallback_pass(run, chosen, metrics))
         _, merged = concurrently(
@@ -211,15 +222,20 @@ class Sync:
     def _reconciled(self, materialize: scratch.Materialize) -> DataFrame:
         return self._stage("reconciled", partial(self._run.reconciled, materialize))
 
-    def _metrics(self, reconciled: DataFrame, materialize: scratch.Materialize) -> list[DataFrame]:
+    def _stage_passes(self, materialize: scratch.Materialize) -> list[DataFrame]:
+        """The reconciled summary, followed by the metrics of each fallback."""
         names = {f"{chosen.name}_metrics": chosen for chosen in self._fallbacks}
         missing = [chosen for name, chosen in names.items() if self._staged(name) is None]
-        figures = fallback_figures(self._run, reconciled, missing, materialize) if missing else None
+        reconcile = partial(self._reconciled, materialize)
+        if missing:
+            reconciled, figures = fallback_figures(self._run, reconcile, missing, materialize)
+        else:
+            reconciled, figures = reconcile(), None
         steps = (
             partial(self._stage, name, partial(fallback.metrics_of, figures, chosen))
             for name, chosen in names.items()
         )
-        return concurrently(self._run.spark, *steps)
+        return [reconciled, *concurrently(self._run.spark, *steps)]
 
     def _staged(self, name: str) -> DataFrame | None:
         """What an earlier attempt at this run has staged under ``name``, if it is to be reused."""

@@ -25,6 +25,7 @@ from rollbook.operators.attributes import Field, format_fields, unpivot_fields
 from rollbook.operators.groups import two_lowest, union_all
 from rollbook.operators.joins import lookup, salt_counts, salted_lookup, sliced_join
 from rollbook.operators.row_ids import with_ids
+from rollbook.session import concurrently
 from rollbook.sources import scratch
 
 RECORD_COLUMNS = ["inserted_by", "updated_by", "old_value", "old_updated_at"]
@@ -78,13 +79,19 @@ def merge_attributes(
     choices = two_lowest(texts, key, texts.columns[1:])
     offers = lookup(people.select(key, "person_id", "owner_id"), choices, [key])
     offers = materialize(offers.join(_held_attributes(store, passes), "person_id", "full"))
+    salts, gaps, all_values = concurrently(
+        store.sparkSession,
+        lambda: materialize(salt_counts(offers, "person_id", "held_rows")) if update else None,
+        lambda: materialize(_gaps_to_fill(passes, offers, key)) if insert else None,
+        lambda: materialize(_several_values(texts, offers, key)) if insert else None,
+    )
 
     stored = _with_open_record(store)
     updatable = [f.attribute_id for p in passes for f in p.fields if update and not f.insert_only]
     may_change = F.col("attribute_id").isin(updatable)
     rows, untouched = stored.where(may_change), stored.where(~may_change | F.isnull(may_change))
     if insert:
-        added = _new_rows(materialize(_gaps_to_fill(passes, offers, key)), texts, key)
+        added = _new_rows(gaps, all_values, key)
         if first_id is not None:
             added = with_ids(added, "custom_id", first_id, added.columns)
         filled_in = {
@@ -94,7 +101,6 @@ def merge_attributes(
         }
         rows = union_all([rows, added.withColumns(filled_in)])
     if update:
-        salts = materialize(salt_counts(offers, "person_id", "held_rows"))
         rows = salted_lookup(rows, offers.where("lowest IS NOT NULL"), "person_id", salts)
         for number in range(len(passes)):
             rows = _apply_updates(rows, passes, number)
@@ -159,19 +165,24 @@ def _gaps_to_fill(passes: Sequence[Pass], offers: DataFrame, key: str) -> DataFr
     return union_all(filled).drop("person_id")
 
 
-def _new_rows(gaps: DataFrame, texts: DataFrame, key: str) -> DataFrame:
-    """The rows to insert. Only the few keys that offer several values go back to their records."""
-    undecided = gaps.where("has_more").drop("text")
+def _several_values(texts: DataFrame, offers: DataFrame, key: str) -> DataFrame:
+    """Every ``text`` per ``cell`` of the few keys that offer more than one for some cell."""
+    undecided = offers.where("array_max(runner_up) IS NOT NULL").select(key).distinct()
     columns = ", ".join(f"`{cell}`" for cell in texts.columns[1:])
-    all_values = (
-        lookup(texts, undecided.select(key).distinct(), [key], "left_semi")
+    return (
+        lookup(texts, undecided, [key], "left_semi")
         .selectExpr(key, f"posexplode(array({columns})) AS (cell, text)")
         .where("text IS NOT NULL")
         .distinct()
     )
+
+
+def _new_rows(gaps: DataFrame, all_values: DataFrame, key: str) -> DataFrame:
+    """The rows to insert: for each gap, every value that is offered."""
+    several = sliced_join(gaps.where("has_more").drop("text"), all_values, [key, "cell"])
     return (
         gaps.where("NOT has_more")
-        .unionByName(sliced_join(undecided, all_values, [key, "cell"]))
+        .unionByName(several)
         .selectExpr("owner_id AS person_id", "attribute_id", "text AS value", "inserted_by")
         .distinct()
     )

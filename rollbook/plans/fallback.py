@@ -25,20 +25,24 @@ FIGURE_KEY = ["service_type", "person_id", STUDENT, *NAMES, "school"]
 TEXT_COLUMNS = ["absent_days", "days_scheduled", "att_rate"]
 
 
-def open_cases(reconciled: DataFrame, fallbacks: Sequence[Fallback]) -> DataFrame:
-    """The student number of each reconciled row with a gap, and the ``service_type`` to fill it."""
-    text = reconciled.schema[STUDENT].dataType
-    wanted = [F.when(F.isnull(f.gap_column), f.service_type).cast(text) for f in fallbacks]
-    gaps = reconciled.select(STUDENT, F.explode(F.array(*wanted)).alias("service_type"))
-    return gaps.where("service_type IS NOT NULL").distinct()
+def possible_cases(extracted: DataFrame, fallbacks: Sequence[Fallback]) -> DataFrame:
+    """The rows that can leave their number with a gap: they have one, or they may be promoted.
+
+    This is known before reconciling, so the facts can be narrowed and summed at the same time.
+    """
+    columns = sorted({"p_school", *(f.gap_column for f in fallbacks)})
+    return extracted.where(" OR ".join(f"{column} IS NULL" for column in columns))
 
 
 def eligible_students(reconciled: DataFrame, fallbacks: Sequence[Fallback]) -> DataFrame:
-    """For each of the ``open_cases``, the number's names and their reconciled ``row_count``.
+    """Each number with a gap, per ``service_type`` to fill and name, with its ``row_count``.
 
     A gap in any one reconciled row opens the fallback for all rows of that number.
     """
-    rows = lookup(reconciled.select(STUDENT, *NAMES), open_cases(reconciled, fallbacks), [STUDENT])
+    text = reconciled.schema[STUDENT].dataType
+    wanted = [F.when(F.isnull(f.gap_column), f.service_type).cast(text) for f in fallbacks]
+    gaps = reconciled.select(STUDENT, F.explode(F.array(*wanted)).alias("service_type"))
+    rows = lookup(reconciled, gaps.where("service_type IS NOT NULL").distinct(), [STUDENT])
     return rows.groupBy(*CASE, *NAMES).agg(F.expr("count(*) AS row_count"))
 
 
