@@ -34,6 +34,7 @@ from rollbook.llm.cover_tree import (
 )
 from rollbook.llm.graph import components, merge_classes, with_component
 from rollbook.llm.runtime import workspace
+from rollbook.llm.sampling import uniform
 from rollbook.operators.groups import first_per_key, top_per_key, union_all
 from rollbook.operators.joins import lookup
 from rollbook.sources import scratch
@@ -182,8 +183,10 @@ def _divide(points: DataFrame, nodes: DataFrame, radius: float, block_size: int)
             }
         )
 
+    sized = points.join(nodes.select("node", "size"), "node")
+    drawn = sized.where(uniform("point_hash") * F.col("size") < 2 * SAMPLE_PER_NODE)
     samples = (
-        top_per_key(points, ["node"], ["point_hash", "point_id"], SAMPLE_PER_NODE, "place")
+        top_per_key(drawn, ["node"], ["point_hash", "point_id"], SAMPLE_PER_NODE, "place")
         .groupBy("node")
         .agg(F.expr("sort_array(collect_list(struct(place, vector))).vector AS sample"))
     )
@@ -191,9 +194,7 @@ def _divide(points: DataFrame, nodes: DataFrame, radius: float, block_size: int)
     plans = nodes.join(samples, "node").selectExpr(
         "node", "size", "centre", "sample", f"explode(sequence(0, {n_shares} - 1)) AS share"
     )
-    shares = points.join(nodes.select("node", "size"), "node").selectExpr(
-        *points.columns, f"pmod(point_hash, {n_shares}) AS share"
-    )
+    shares = sized.selectExpr(*points.columns, f"pmod(point_hash, {n_shares}) AS share")
     return (
         shares.groupBy("node", "share")
         .cogroup(plans.groupBy("node", "share"))
