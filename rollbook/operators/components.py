@@ -23,10 +23,9 @@ def connected_components(
     """
     downward = edges.toDF("a", "b").where("a <> b")
     current = materialize(downward.selectExpr("greatest(a, b) AS high", "least(a, b) AS low"))
-    while True:
+    while not _only_stars(current):
         current = materialize(_small_star(_large_star(current)))
-        if _only_stars(current):
-            return current.selectExpr("high AS node", "low AS root")
+    return current.selectExpr("high AS node", "low AS root")
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
