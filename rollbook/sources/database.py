@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
@@ -64,16 +65,20 @@ class DatabaseTable:
     def append(self, rows: DataFrame) -> None:
         self._write(rows, "append")
 
-    def execute(self, spark: SparkSession, statement: str) -> int:
-        """Run one statement as a transaction of its own and return how many rows it changed."""
+    def execute(self, spark: SparkSession, *statements: str) -> int:
+        """Run ``statements`` as one transaction and return how many rows they changed."""
         properties = spark._jvm.java.util.Properties()
         for name, value in self.options.items():
             properties.setProperty(name, value)
-        connection = spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)
-        try:
-            return connection.createStatement().executeLargeUpdate(statement)
-        finally:
-            connection.close()
+        with closing(spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)) as link:
+            link.setAutoCommit(False)
+            try:
+                changed = sum(map(link.createStatement().executeLargeUpdate, statements))
+            except BaseException:
+                link.rollback()
+                raise
+            link.commit()
+        return changed
 
     def _library_name(self, column: str) -> str:
         by_own_name = {own.lower(): name for name, own in self.columns.items()}

@@ -84,7 +84,9 @@ def _merge_into(table: DatabaseTable, changes: DataFrame) -> int:
             # An executor that is lost right after committing its part has that part sent again.
             (doubled,) = upload.one_row(spark, 'COUNT(*) - COUNT(DISTINCT "custom_id") AS doubled')
             if not doubled:
-                return table.execute(spark, _merge(table, table.quoted_columns(spark), upload))
+                columns = table.quoted_columns(spark)
+                statements = (step(table, columns, upload) for step in (_change_rows, _add_rows))
+                return table.execute(spark, *statements)
     raise TableError(f"the changes for {table.name} keep arriving with repeated ids")
 
 
@@ -100,27 +102,35 @@ def _uploaded(rows: DataFrame, beside: DatabaseTable) -> Iterator[DatabaseTable]
         upload.execute(rows.sparkSession, f"DROP TABLE {upload.name}")
 
 
-def _merge(table: DatabaseTable, column: Mapping[str, str], upload: DatabaseTable) -> str:
+def _change_rows(table: DatabaseTable, column: Mapping[str, str], upload: DatabaseTable) -> str:
     value, stamp = column["value"], column["updated_at"]
     same_value = _same_text(table, f"t.{value}", 'c."old_value"')
     untouched = f"""
         (t.{stamp} = c."old_updated_at" OR t.{stamp} IS NULL AND c."old_updated_at" IS NULL)
         AND ({same_value} OR t.{value} IS NULL AND c."old_value" IS NULL)"""
-    sent = [name for name in STORE_COLUMNS if not (name == "custom_id" and table.generates_ids)]
-    names = ", ".join(column[name] for name in sent)
-    values = ", ".join(f'c."{name}"' for name in sent)
     # SQL Server insists on the semicolon that other databases reject.
     end = ";" if table.url.startswith("jdbc:sqlserver:") else ""
     return f"""
         MERGE INTO {table.name} t USING {upload.name} c ON (t.{column["custom_id"]} = c."stored_id")
         WHEN MATCHED AND c."is_delete" = 1 AND {untouched} THEN DELETE
         WHEN MATCHED AND c."is_delete" = 0 AND {untouched}
-            THEN UPDATE SET {value} = c."value", {stamp} = c."updated_at"
-        WHEN NOT MATCHED AND c."stored_id" IS NULL THEN INSERT ({names}) VALUES ({values}){end}"""
+            THEN UPDATE SET {value} = c."value", {stamp} = c."updated_at"{end}"""
+
+
+def _add_rows(table: DatabaseTable, column: Mapping[str, str], upload: DatabaseTable) -> str:
+    """A statement of its own, since Derby fails to generate more than a few ids within a merge."""
+    sent = [name for name in STORE_COLUMNS if not (name == "custom_id" and table.generates_ids)]
+    names = ", ".join(column[name] for name in sent)
+    values = ", ".join(f'"{name}"' for name in sent)
+    return f"""
+        INSERT INTO {table.name} ({names})
+        SELECT {values} FROM {upload.name} WHERE "stored_id" IS NULL"""
 
 
 def _same_text(table: DatabaseTable, stored: str, read: str) -> str:
+    if not table.url.startswith("jdbc:derby:"):
+        return f"{stored} = {read}"
     # Spark creates Derby's text columns as large objects, which cannot be compared as they are.
-    if table.url.startswith("jdbc:derby:"):
-        stored, read = (f"CAST({text} AS VARCHAR(32672))" for text in (stored, read))
-    return f"{stored} = {read}"
+    # Derby also pads the shorter text with spaces, so the lengths are compared too.
+    ours, theirs = (f"CAST({text} AS VARCHAR(32672))" for text in (stored, read))
+    return f"{ours} = {theirs} AND LENGTH({stored}) = LENGTH({read})"

@@ -7,6 +7,7 @@ from datetime import datetime
 from decimal import Decimal
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from rollbook.cli import main
 from rollbook.errors import RollbookError, SchemaError
@@ -119,8 +120,9 @@ def test_an_edit_made_in_the_meantime_is_not_overwritten(spark, remote, changes)
     assert values == ["same", "by hand", "by hand", ""]
 
 
-def test_an_edit_that_keeps_the_stamp_is_not_overwritten_but_reported(spark, remote, changes):
-    remote.execute(spark, """UPDATE t SET "value" = 'by hand' WHERE "custom_id" > 1""")
+@pytest.mark.parametrize("edit", ["by hand", "old  "])
+def test_an_edit_that_keeps_the_stamp_is_not_overwritten_but_reported(spark, remote, changes, edit):
+    remote.execute(spark, f"""UPDATE t SET "value" = '{edit}' WHERE "custom_id" > 1""")
     assert apply_changes(changes, remote, 4) == 1
     skipped = skipped_changes(remote.read(spark), changes, 4).select("action", "custom_id")
     assert sorted(skipped.collect()) == [("delete", 3), ("update", 2)]
@@ -135,6 +137,27 @@ def test_an_insert_whose_id_was_taken_in_the_meantime_gets_another(spark, remote
     assert skipped_changes(remote.read(spark), changes, 4).isEmpty()
 
 
+def test_the_database_numbers_many_new_rows(spark, remote):
+    remote.execute(
+        spark,
+        """CREATE TABLE numbered (
+            custom_id BIGINT GENERATED ALWAYS AS IDENTITY, person_id BIGINT, attribute_id BIGINT,
+            value CLOB, updated_at TIMESTAMP, district_id BIGINT)""",
+    )
+    table = replace(remote, name="numbered", generates_ids=True)
+    added = frame(spark, "attribute_value", [(1_000 + n, n, 1, "new", NOW, 7) for n in range(200)])
+    inserts = compare_tables(added.limit(0), added)
+    assert [apply_changes(inserts, table, 1) for _ in range(2)] == [200, 0]
+    assert sorted(row.custom_id for row in table.read(spark).collect()) == list(range(1, 201))
+
+
+def test_a_refused_insert_takes_back_the_updates_and_deletes(spark, remote, changes):
+    remote.execute(spark, 'ALTER TABLE t ADD CHECK ("attribute_id" < 4)')
+    with pytest.raises(Py4JJavaError, match="check constraint"):
+        apply_changes(changes, remote, 4)
+    assert sorted(remote.read(spark).collect()) == BEFORE
+
+
 def test_an_upload_doubled_by_a_retried_task_is_sent_again(spark, remote, changes, monkeypatch):
     append, repeats = DatabaseTable.append, iter([2, 1])
 
