@@ -12,13 +12,13 @@ from numbers import Number
 from pathlib import Path
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.catalog import Job, all_jobs
 from rollbook.errors import RollbookError
 from rollbook.functions.text import EXACT, IGNORE_CASE
 from rollbook.session import build_session
-from rollbook.settings import DEFAULTS, Programs, Settings
+from rollbook.settings import DEFAULTS, FIRST_TERM, Programs, Settings
 from rollbook.sources.database import DatabaseTable
 from rollbook.sources.inputs import CatalogTable, Location, locations_in
 from rollbook.sources.tables import Table
@@ -28,19 +28,11 @@ log = logging.getLogger("rollbook")
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one job and return the exit status: 1 if it refused to go on."""
-    jobs = all_jobs()
-    args = _parser(jobs).parse_args(argv)
+    args = _parser(all_jobs()).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
-
-    job, spark = jobs[args.job], spark or build_session()
-    options = {name: getattr(args, name) for name in _options(job)}
-    log.info("running %s with run time %s", args.job, args.run_time.isoformat())
     try:
-        result = job(spark, _locations(args), args.target, _settings(args), **options)
-        if args.save_as:
-            table = Table(spark, f"{args.target}/{args.save_as}")
-            result = table.read(table.replace(result))
+        result = _run_job(args, spark or build_session())
     except RollbookError as error:
         log.error("%s", error)
         return 1
@@ -49,17 +41,34 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     return 0
 
 
+def run_command(argv: Sequence[str], spark: SparkSession) -> DataFrame:
+    """Run a command line in an existing session, as from a scheduler, and return its result."""
+    return _run_job(_parser(all_jobs()).parse_args(argv), spark)
+
+
+def _run_job(args: argparse.Namespace, spark: SparkSession) -> DataFrame:
+    job = all_jobs()[args.job]
+    options = {name: getattr(args, name) for name in _options(job)}
+    log.info("running %s with run time %s", args.job, args.run_time.isoformat())
+    result = job(spark, _locations(args), args.target, _settings(args), **options)
+    if not args.save_as:
+        return result
+    table = Table(spark, f"{args.target}/{args.save_as}")
+    return table.read(table.replace(result))
+
+
 def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     add = shared.add_argument
     add("--sources", help="folder that holds <table>.parquet for each input")
-    add("--locations", type=Path, help="JSON file that places inputs elsewhere or in databases")
+    add("--locations", type=_json, default={}, help="JSON that places inputs, as in databases")
     add("--target", required=True, help="folder of the tables that jobs write")
     add("--run-time", type=datetime.fromisoformat, default=datetime.now(), help="default: now")
     add("--strict", action="store_true", help="stop on a figure that cannot be written")
     add("--ignore-case", action="store_true", help="ignore case and trailing spaces in text")
     add("--attribute-group", default=DEFAULTS.attribute_group, help="the group to maintain")
-    add("--mapping", type=Path, help="JSON file that maps letter fields to attribute ids")
+    add("--mapping", type=_json, default={}, help="JSON that maps letter fields to attribute ids")
+    add("--current-term", default=FIRST_TERM, help="the term given to students who have none")
     add("--programs", nargs="+", default=DEFAULTS.programs.names, help="programs to show as one")
     add("--merged-program", default=DEFAULTS.programs.merged_name, help="the name they then get")
     add("--trigger-interval", help="keep a stream running, for example '5 minutes'")
@@ -109,16 +118,20 @@ def _settings(args: argparse.Namespace) -> Settings:
         programs=Programs(tuple(args.programs), args.merged_program),
         trigger_interval=args.trigger_interval,
     )
-    return settings.with_attribute_ids(_json_object(args.mapping))
+    return settings.in_term(args.current_term).with_attribute_ids(args.mapping)
 
 
-def _json_object(path: Path | None) -> dict[str, Any]:
-    return json.loads(path.read_text()) if path else {}
+def _json(argument: str) -> dict[str, Any]:
+    """A JSON object, written out or in the file of that name."""
+    try:
+        return json.loads(argument if argument.startswith("{") else Path(argument).read_text())
+    except (OSError, ValueError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
 
 
 def _locations(args: argparse.Namespace) -> dict[str, Location]:
     locations = locations_in(args.sources) if args.sources else {}
-    for name, place in _json_object(args.locations).items():
+    for name, place in args.locations.items():
         if isinstance(place, dict):
             place = DatabaseTable(**place) if "url" in place else CatalogTable(**place)
         locations[name] = place

@@ -37,7 +37,8 @@ SUMMARY_FIELDS = (
     Field(4128, "s_absent_days", format_decimal, parse_decimal),
     Field(4129, "s_sched_days", as_text, parse_integer),
 )
-CURRENT_TERM = Field(4132, "current_term", constant("1"), insert_only=True)
+FIRST_TERM = "1"
+CURRENT_TERM = Field(4132, "current_term", constant(FIRST_TERM), insert_only=True)
 
 # The attribute ids of the registration fields that follow from a person's enrollments.
 ENROLLMENT_FIELDS = (Field(5001, "calendar_id"), Field(5002, "start_date", format_date))
@@ -128,6 +129,10 @@ class Settings:
     def letter_fields(self) -> tuple[Field, ...]:
         return *self.summary_fields, self.term_field
 
+    def in_term(self, term: str) -> Settings:
+        """Give ``term`` to the students who have no current term yet."""
+        return replace(self, term_field=replace(self.term_field, format=constant(term)))
+
     def with_attribute_ids(self, ids: Mapping[str, int]) -> Settings:
         """Store the letter fields named in ``ids`` under other attributes, in all three passes."""
         current = {field.column: field.attribute_id for field in self.letter_fields}
