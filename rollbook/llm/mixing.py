@@ -2,6 +2,11 @@
 
 Documents are never grouped by source. Their sizes are summed before the shuffle, and everything
 else is worked out on a table of one row per source, which Spark broadcasts if it is small.
+
+One series of Bernoulli draws can miss a target widely where a few long documents make up much of
+a source. Each half of a source therefore tries several seeds, and the two that together come
+closest are used. This is the rejective sampling of Fuller, "Some Design Properties of a Rejective
+Sampling Procedure" (Biometrika 2009).
 """
 
 from __future__ import annotations
@@ -9,10 +14,10 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollbook.llm.runtime import prepare
+from rollbook.llm.runtime import workspace
 from rollbook.llm.sampling import uniform
 from rollbook.llm.words import words_of
 from rollbook.sources.scratch import Materialize, materialize
@@ -26,17 +31,23 @@ class Mixture:
     dealt to the sources in turn, in code-point order with null last. The sources share ``volume``
     times the corpus's words by weight. None gives more than ``max_repeats`` times its own words;
     what it cannot give is shared among the others, again by weight.
+
+    ``trials`` is the number of seeds to choose from. With one, the draws are fully independent;
+    with more, the odds shift for a document so long that it decides whether the target is met.
     """
 
     weights: Mapping[str | None, float] | Sequence[float]
     volume: float = 1.0
     max_repeats: float = 3.0
     seed: int = 0
+    trials: int = 64
 
     def __post_init__(self) -> None:
         weights = self.weights.values() if isinstance(self.weights, Mapping) else self.weights
         if not weights or min(*weights, self.volume, self.max_repeats) < 0:
             raise ValueError("a mixture needs weights, and none of its figures may be negative")
+        if self.trials < 1:
+            raise ValueError("a mixture needs at least one trial")
 
 
 def source_rates(docs: DataFrame, mixture: Mixture) -> DataFrame:
@@ -44,7 +55,48 @@ def source_rates(docs: DataFrame, mixture: Mixture) -> DataFrame:
 
     A source without words or weight has the target and the rate 0.
     """
-    sizes = docs.groupBy("source").agg(F.sum(F.size(words_of("text"))).alias("source_size"))
+    return _rates(_measured(docs, mixture), mixture)
+
+
+def assign_copies(docs: DataFrame, mixture: Mixture, keep: Materialize = materialize) -> DataFrame:
+    """Add the struct ``mix``, replacing a column of that name.
+
+    It holds the document's words (``size``), its source's ``source_size``, ``target`` and ``rate``,
+    and its ``copies``: the rate rounded down, and one more with the probability of the fraction.
+    The draw is a hash of the source's seed, the id and the text, so retries agree and repeated rows
+    draw alike. Of seeds that come equally close, the first is used.
+
+    Null is a source like any other, a null text has no words, and a null id is drawn for by its
+    text. Texts of any length are counted whole. An empty table stays empty.
+    """
+    measured = _measured(docs, mixture)
+    with workspace(docs.sparkSession) as store:
+        tickets = store(measured.drop("row"))
+        plans = keep(_with_best_trials(store(_rates(tickets, mixture)), tickets, mixture.trials))
+    mix = F.struct("size", "source_size", "target", "rate", _copies().alias("copies"))
+    rated = _by_source(measured, plans).withColumn("trial", F.expr("trials[int(ticket & 1)]"))
+    return rated.select(F.col("row").withField("mix", mix).alias("row")).select("row.*")
+
+
+def mix_sources(docs: DataFrame, mixture: Mixture, keep: Materialize = materialize) -> DataFrame:
+    """Every row of ``docs``, with its own columns, as many times as ``assign_copies`` says."""
+    packed = docs.select("doc_id", "text", "source", F.struct("*").alias("original"))
+    repeated = F.explode(F.array_repeat("original", F.col("mix.copies").cast("int")))
+    return assign_copies(packed, mixture, keep).select(repeated.alias("copy")).select("copy.*")
+
+
+def _measured(docs: DataFrame, mixture: Mixture) -> DataFrame:
+    """Each ``row`` with its ``source``, its words (``size``) and the ``ticket`` of its draws."""
+    return docs.select(
+        F.struct("*").alias("row"),
+        "source",
+        F.size(words_of("text")).cast("long").alias("size"),
+        F.xxhash64(F.lit(mixture.seed), "doc_id", "text").alias("ticket"),
+    )
+
+
+def _rates(measured: DataFrame, mixture: Mixture) -> DataFrame:
+    sizes = measured.groupBy("source").agg(F.sum("size").alias("source_size"))
     size, weight = F.col("source_size"), F.col("weight")
 
     # Sources run out in the order of their words per weight. Supposing that exactly those before
@@ -66,33 +118,32 @@ def source_rates(docs: DataFrame, mixture: Mixture) -> DataFrame:
     )
 
 
-def assign_copies(docs: DataFrame, mixture: Mixture, keep: Materialize = materialize) -> DataFrame:
-    """Add the struct ``mix``, replacing a column of that name.
+def _copies() -> Column:
+    return F.floor("rate") + (uniform("ticket", "trial") < F.col("rate") % 1).cast("long")
 
-    It holds the document's words (``size``), its source's ``source_size``, ``target`` and ``rate``,
-    and its ``copies``: the rate rounded down, and one more with the probability of the fraction.
-    The draw is a hash of the seed, id and text, so retries agree and repeated rows draw alike.
 
-    Null is a source like any other, a null text has no words, and a null id is drawn for by its
-    text. Texts of any length are counted whole. An empty table stays empty.
-    """
-    prepare(docs.sparkSession)
-    rates = keep(source_rates(docs, mixture))
-    rows = docs.select(F.struct("*").alias("row"))
-    text = F.col("row.text")
-    draw = uniform(F.lit(mixture.seed), "row.doc_id", text)
-    copies = F.floor("rate") + (draw < F.col("rate") % 1).cast("long")
-    size = F.size(words_of(text)).cast("long")
-    mix = F.struct(size.alias("size"), "source_size", "target", "rate", copies.alias("copies"))
-    rated = rows.join(rates, F.col("row.source").eqNullSafe(rates.source), "left")
-    return rated.select(F.col("row").withField("mix", mix).alias("row")).select("row.*")
+def _by_source(rows: DataFrame, sources: DataFrame) -> DataFrame:
+    keyed = sources.withColumnRenamed("source", "name")
+    return rows.join(keyed, F.expr("source <=> name"), "left").drop("name")
 
 
-def mix_sources(docs: DataFrame, mixture: Mixture, keep: Materialize = materialize) -> DataFrame:
-    """Every row of ``docs``, with its own columns, as many times as ``assign_copies`` says."""
-    packed = docs.select("doc_id", "text", "source", F.struct("*").alias("original"))
-    repeated = F.explode(F.array_repeat("original", F.col("mix.copies").cast("int")))
-    return assign_copies(packed, mixture, keep).select(repeated.alias("copy")).select("copy.*")
+def _with_best_trials(rates: DataFrame, tickets: DataFrame, trials: int) -> DataFrame:
+    """Add to each source the ``trials`` for its even and odd tickets that best meet its target."""
+    outcomes = (
+        _by_source(tickets, rates)
+        .withColumn("trial", F.explode(F.sequence(F.lit(1), F.lit(trials))))
+        .withColumn("taken", F.col("size") * _copies())
+        .groupBy(*rates.columns, "trial")
+        .agg(
+            F.expr("sum(IF(ticket & 1 = 0, taken, 0)) AS even"),
+            F.expr("sum(IF(ticket & 1 = 1, taken, 0)) AS odd"),
+        )
+        .groupBy(*rates.columns)
+        .agg(F.expr("collect_list(struct(trial, even, odd)) AS outcomes"))
+    )
+    pairing = "struct(abs(a.even + b.odd - target) AS miss, array(a.trial, b.trial) AS trials)"
+    best = f"array_min(transform(outcomes, a -> array_min(transform(outcomes, b -> {pairing}))))"
+    return outcomes.selectExpr(*rates.columns, f"{best}.trials AS trials")
 
 
 def _with_weights(

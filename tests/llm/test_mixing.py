@@ -50,6 +50,23 @@ def test_copies_follow_the_rates_whatever_the_partitioning(spark):
         assert set(own) == counts and sum(own) == pytest.approx(5_000, rel=0.03)
 
 
+def test_small_uneven_sources_come_near_their_targets_and_keep_their_odds(spark):
+    draw = random.Random(0)
+    sizes = [1 + int(draw.lognormvariate(3, 1)) for _ in range(4_000)]
+    docs = sourced(spark, [(n, "w " * size, str(n % 100)) for n, size in enumerate(sizes)])
+    worst_miss = {}
+    for trials in (1, 64):
+        mix = assign_copies(docs, Mixture((1,), volume=0.4, trials=trials))
+        rows = mix.select("source", "mix.*").collect()
+        reached = Counter()
+        for row in rows:
+            reached[row.source] += row.size * row.copies / row.target
+        worst_miss[trials] = max(abs(share - 1) for share in reached.values())
+        for half in ([r for r in rows if r.size <= 20], [r for r in rows if r.size > 20]):
+            assert sum(r.copies for r in half) == pytest.approx(sum(r.rate for r in half), rel=0.08)
+    assert worst_miss[64] < 0.06 and worst_miss[1] > 0.3
+
+
 def test_odd_rows_and_clashing_columns(spark):
     rows = [(None, "a b", None), (1, None, None), (2, "", "blank"), (3, "w " * 90_000, "unlisted")]
     docs = with_clashes(sourced(spark, rows + rows[:1]), "mix", "rate", "original", "copy")
