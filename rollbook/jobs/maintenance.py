@@ -15,6 +15,7 @@ from rollbook.sources.schemas import NAMES, STORE_COLUMNS
 
 # The row id comes last so that a pair with very many rows is spread over several files.
 _REPORT_ORDER = ["person_id", "attribute_id", "custom_id"]
+_DICTIONARY_AND_PEOPLE = ["attribute_def", "person", "person_identity"]
 
 
 def audit_duplicate_attributes(
@@ -54,6 +55,7 @@ def delete_duplicate_attributes(
 ) -> DataFrame:
     """Delete the later copies of each duplicated value. Differing values and nulls stay."""
     run = Run(spark, sources, target, settings)
+    run.inputs.check(*_DICTIONARY_AND_PEOPLE)
     return _publish(run, cleanup.delete_rows(run.store(), cleanup.later_copies(_duplicates(run))))
 
 
@@ -81,7 +83,7 @@ def clean_attribute_store(
     ``duplicate_audit`` and ``duplicate_details`` are written first, as a record of what was there.
     """
     run = Run(spark, sources, target, settings)
-    run.inputs.check("attribute_def", "person", "person_identity")
+    run.inputs.check(*_DICTIONARY_AND_PEOPLE)
     store, scope = run.store(), run.attribute_scope()
     audit = run.stage("duplicate_audit", cleanup.audit_duplicates(store, scope))
     details = run.stage("duplicate_details", _duplicates(run, audit).orderBy(_REPORT_ORDER))

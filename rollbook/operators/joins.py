@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROWS_PER_SLICE = 128
@@ -34,9 +34,14 @@ def lookup_null_safe(
     return rows.withColumn("_key", F.struct(*keys)).join(keyed_table, "_key", how).drop("_key")
 
 
+def needs_salts(count: str) -> Column:
+    """Whether a key's ``count`` of rows is too high for one salt."""
+    return F.col(count) > ROWS_PER_SALT
+
+
 def salt_counts(counts: DataFrame, key: str, count: str) -> DataFrame:
-    """The keys whose ``count`` of rows is too high for one salt, and how many salts they need."""
-    crowded = counts.where(F.col(count) > ROWS_PER_SALT)
+    """The keys that need several salts, and how many."""
+    crowded = counts.where(needs_salts(count))
     return crowded.select(key, F.ceil(F.col(count) / ROWS_PER_SALT).alias("_salts"))
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from rollbook.operators.attributes import Field, format_fields, unpivot_fields
 from rollbook.operators.groups import two_lowest, union_all
-from rollbook.operators.joins import lookup, salt_counts, salted_lookup, sliced_join
+from rollbook.operators.joins import lookup, needs_salts, salt_counts, salted_lookup, sliced_join
 from rollbook.operators.row_ids import with_ids
 from rollbook.session import concurrently
 from rollbook.sources import scratch
@@ -77,8 +77,7 @@ def merge_attributes(
     """
     texts = _side_by_side(passes, key)
     choices = two_lowest(texts, key, texts.columns[1:])
-    offers = lookup(people.select(key, "person_id", "owner_id"), choices, [key])
-    offers = materialize(offers.join(_held_attributes(store, passes), "person_id", "full"))
+    offers = materialize(lookup(_recipients(store, passes, people, key), choices, [key], "left"))
     salts, gaps, all_values = concurrently(
         store.sparkSession,
         lambda: materialize(salt_counts(offers, "person_id", "held_rows")) if update else None,
@@ -135,6 +134,16 @@ def _side_by_side(passes: Sequence[Pass], key: str) -> DataFrame:
     )
 
 
+def _recipients(store: DataFrame, passes: Sequence[Pass], people: DataFrame, key: str) -> DataFrame:
+    """Those whom a record can reach or whose rows need salting, with their ``_held_attributes``.
+
+    These narrow rows are joined first, so that the wide offers are not shuffled by person as well.
+    """
+    known = people.select(key, "person_id", "owner_id")
+    everybody = known.join(_held_attributes(store, passes), "person_id", "full")
+    return everybody.where(F.isnotnull(key) | needs_salts("held_rows"))
+
+
 def _held_attributes(store: DataFrame, passes: Sequence[Pass]) -> DataFrame:
     """Per person: their ``held_rows`` of mapped attributes, and which cells are ``held``."""
     ids = [field.attribute_id for p in passes for field in p.fields]

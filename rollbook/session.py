@@ -26,6 +26,11 @@ RUNTIME_DEFAULTS = {
 
 STARTUP_DEFAULTS = {
     "spark.ui.enabled": "false",
+    # Spark describes the plan anew after every stage, even without a web page to show it on.
+    "spark.sql.ui.explainMode": "simple",
+    # A job has one session. With a class loader of its own, compiling generated code would ask the
+    # submitting process for every class name that it tries.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A sync generates more classes than the default cache holds. Streams and replays repeat their
