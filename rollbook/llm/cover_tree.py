@@ -108,6 +108,15 @@ def linked_nodes(
     radii cannot bridge the gap between their centres, and taken whole when they cannot break it.
     """
     reach = distance(threshold)
+    # Single precision is twice as fast, and its cosines of unit vectors are off by less than this.
+    rounding = (left.points.shape[1] + 4) * float(np.finfo(np.float32).eps)
+
+    def compare(ours: np.ndarray, theirs: np.ndarray, their_rounded: np.ndarray):
+        vectors = left.centres(ours)
+        highest = (vectors.astype(np.float32) @ their_rounded).max(axis=0, initial=-np.inf)
+        theirs = theirs[highest >= threshold - rounding]
+        rows, columns = np.nonzero(vectors @ right.centres(theirs).T >= threshold)
+        return ours[rows], theirs[columns]
 
     def bound(ours: np.ndarray, theirs: np.ndarray):
         gap = distance(left.centres(ours) @ right.centres(theirs).T)
@@ -117,12 +126,10 @@ def linked_nodes(
 
     def visit(nodes: np.ndarray, theirs: np.ndarray):
         their_points, their_inner = right.split(theirs)
-        their_vectors = right.centres(their_points).T
+        their_rounded = right.centres(their_points).astype(np.float32).T
         for done in range(0, len(nodes), _ROWS_PER_STEP):
             points, inner = left.split(nodes[done : done + _ROWS_PER_STEP])
-            close = np.flatnonzero(left.centres(points) @ their_vectors >= threshold)
-            rows, columns = np.divmod(close, len(their_points))
-            yield points[rows], their_points[columns]
+            yield compare(points, their_points, their_rounded)
 
             whole, undecided = bound(points, their_inner)
             yield whole

@@ -53,6 +53,15 @@ def test_traversal_reports_every_close_pair_once(dimensions, threshold):
     assert n_node_pairs < reported.sum() / 2
 
 
+def test_cosines_that_single_precision_cannot_tell_apart_are_decided_exactly():
+    axes = np.linalg.qr(np.random.default_rng(3).normal(size=(400, 400)))[0]
+    cosines = 0.9 + np.where(np.arange(200) % 2, 1e-12, -1e-12)[:, None]
+    left = tree_of(axes[:200])
+    right = tree_of(cosines * axes[:200] + np.sqrt(1 - cosines**2) * axes[200:])
+    found = [left.ids[left.start[ours]] for ours, _ in linked_nodes(left, right, 0.9)]
+    assert sorted(np.concatenate(found)) == list(range(1, 200, 2))
+
+
 @pytest.mark.parametrize(("dimensions", "block_size"), [(3, 90), (24, 200)])
 def test_classes_and_counts_equal_all_pairs(spark, dimensions, block_size):
     units = np.vstack([distinct := clustered(2, dimensions), distinct[:20], distinct[[0] * 400]])
