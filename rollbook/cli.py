@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.catalog import Job, all_jobs
 from rollbook.errors import RollbookError
-from rollbook.functions.text import EXACT, IGNORE_CASE
+from rollbook.functions.text import EXACT, IGNORE_CASE, with_collation
 from rollbook.session import build_session
 from rollbook.settings import DEFAULTS, FIRST_TERM, Programs, Settings
 from rollbook.sources.database import DatabaseTable
@@ -51,6 +51,7 @@ def _run_job(args: argparse.Namespace, spark: SparkSession) -> DataFrame:
     options = {name: getattr(args, name) for name in _options(job)}
     log.info("running %s with run time %s", args.job, args.run_time.isoformat())
     result = job(spark, _locations(args), args.target, _settings(args), **options)
+    result = with_collation(result, EXACT)
     if not args.save_as:
         return result
     table = Table(spark, f"{args.target}/{args.save_as}")

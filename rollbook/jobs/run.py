@@ -63,10 +63,15 @@ class Run:
     def keyed_table(self, name: str, keys: Sequence[str]) -> KeyedTable:
         return KeyedTable(self.table(name), keys)
 
-    def stage(self, name: str, rows: DataFrame) -> DataFrame:
-        """Publish ``rows`` in place of the table ``name`` and return them, read back."""
+    def stage(self, name: str, rows: DataFrame, label: str | None = None) -> DataFrame:
+        """Publish ``rows`` as plain text in place of the table ``name``; return them, read back."""
         table = self.table(name)
-        return table.read(table.replace(rows))
+        table.replace(with_collation(rows, EXACT), label)
+        return self.read_back(table)
+
+    def read_back(self, table: Table) -> DataFrame:
+        """A published table, with its text compared as the settings say."""
+        return with_collation(table.read(), self.settings.collation)
 
     def extracted(self) -> DataFrame:
         return summary.extract(self.read("attendance_summary", summary.IS_USABLE))
@@ -102,8 +107,7 @@ class Run:
         """The attribute table as it stands: the target's, or the input until one is published."""
         if self.store_table.head is None:
             return self.read(STORE)
-        published = self.store_table.read().select(STORE_COLUMNS)
-        return with_collation(published, self.settings.collation)
+        return self.read_back(self.store_table).select(STORE_COLUMNS)
 
     def open_store(self) -> Table:
         """The target's attribute table, for writing. Its first version is the input table."""

@@ -240,11 +240,10 @@ class Sync:
     def _staged(self, name: str) -> DataFrame | None:
         """What an earlier attempt at this run has staged under ``name``, if it is to be reused."""
         if self._resume and (table := self._run.table(name)).is_at(self.label):
-            return table.read()
+            return self._run.read_back(table)
         return None
 
     def _stage(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         if (staged := self._staged(name)) is not None:
             return staged
-        table = self._run.table(name)
-        return table.read(table.replace(build(), self.label))
+        return self._run.stage(name, build(), self.label)

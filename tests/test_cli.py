@@ -6,6 +6,7 @@ import pytest
 from rollbook.catalog import all_jobs
 from rollbook.cli import main
 from rollbook.sources.tables import Table
+from tests.support import write_tables
 
 
 def test_help_lists_every_job(capsys):
@@ -30,6 +31,17 @@ def test_the_run_time_stamps_the_rows(spark, messy, tmp_path):
     assert {row.updated_at for row in added.collect()} == {datetime(2030, 1, 2, 3, 4)}
 
 
+def test_reports_keep_their_spelling_when_case_is_ignored(spark, tmp_path):
+    student = {"last_name": "οδοσ", "p_school_id": 1}
+    rows = [student | {"student_number": number} for number in ("K1", "k1 ")]
+    write_tables(tmp_path, attendance_summary=rows)
+    common = ["--sources", str(tmp_path), "--target", str(tmp_path), "--save-as", "result"]
+    assert main(["find_conflicts", *common, "--ignore-case"], spark) == 0
+    for name in ("conflicts", "result"):
+        written = Table(spark, str(tmp_path / name)).read().collect()
+        assert sorted(row[:2] for row in written) == [("K1", "οδοσ"), ("k1 ", "οδοσ")]
+
+
 def test_a_refusal_gives_a_message_and_status_one(spark, messy, tmp_path, caplog):
     locations = tmp_path / "locations.json"
     locations.write_text(json.dumps({"enrollment": str(messy / "district.parquet")}))
