@@ -36,23 +36,29 @@ _ANNOTATIONS = {"$schema", "title", "description", "default", "examples", "forma
 _STRUCTURE = {"type", "enum", "const", "anyOf", "items", "properties", "additionalProperties"}
 
 
+def _members(pairs: list[tuple[str, Any]]) -> dict[str, Any]:
+    if len(named := dict(pairs)) < len(pairs):
+        raise ValueError("repeated key")
+    return named
+
+
+def _number(digits: str) -> int | float:
+    return int(value) if (value := float(digits)).is_integer() else value
+
+
+_ENCODER = json.JSONEncoder(
+    sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False
+)
+
+
 def parse(text: str) -> Any:
     """Read JSON, with whole numbers as integers however they are written.
 
     Raises ``ValueError`` for what has no canonical form: a repeated key, a number that is not
     finite, half of a surrogate pair, or nesting too deep to follow.
     """
-
-    def members(pairs: list[tuple[str, Any]]) -> dict[str, Any]:
-        if len(named := dict(pairs)) < len(pairs):
-            raise ValueError("repeated key")
-        return named
-
-    def number(digits: str) -> int | float:
-        return int(value) if (value := float(digits)).is_integer() else value
-
     try:
-        value = json.loads(text, object_pairs_hook=members, parse_float=number)
+        value = json.loads(text, object_pairs_hook=_members, parse_float=_number)
         canonical(value).encode()
     except RecursionError as error:
         raise ValueError("nested too deeply") from error
@@ -61,9 +67,7 @@ def parse(text: str) -> Any:
 
 def canonical(value: Any) -> str:
     """One spelling per value: keys in code-point order, no white space and no needless escapes."""
-    return json.dumps(
-        value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False
-    )
+    return _ENCODER.encode(value)
 
 
 def check_supported(schema: Schema) -> None:
@@ -97,6 +101,8 @@ def _holds(value: Any, keyword: str, rule: Any) -> bool:
         case "type":
             names = [rule] if isinstance(rule, str) else rule
             return any(type(value) in _TYPES[name] for name in names)
+        case "const" if isinstance(rule, str):
+            return value == rule
         case "const":
             return canonical(value) == canonical(parse(json.dumps(rule)))
         case "enum":

@@ -14,6 +14,7 @@ one part of ``turns_per_part`` turns.
 from __future__ import annotations
 
 import heapq
+import json
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
 
@@ -72,15 +73,17 @@ def format_chats(
 
     @F.arrow_udf(from_arrow_type(_RECORD))
     def serialise(parts: pa.Array) -> pa.Array:
-        return pa.array([_record(part, tools) for part in parts.to_pylist()], _RECORD)
+        return pa.array([_record(json.loads(part), tools) for part in parts.to_pylist()], _RECORD)
 
     part = F.expr(f"coalesce(placed_at, turn) DIV {turns_per_part:d}")
     placed = F.collect_list(F.when(F.isnull("set_aside"), F.struct(*MESSAGE_COLUMNS, "links")))
+    # Python reads JSON several times faster than it unpacks nested Arrow values.
+    as_json = F.to_json("placed", {"ignoreNullFields": "false"})
     return (
         link_tool_calls(messages)
         .groupBy("conv_id", part.alias("part"))
         .agg(F.sort_array(placed).alias("placed"), F.count("set_aside").alias("n_set_aside"))
-        .withColumn("record", serialise.asNondeterministic()("placed"))
+        .withColumn("record", serialise.asNondeterministic()(as_json))
         .select("conv_id", "part", "record.*", "n_set_aside")
         .withColumn("valid", F.expr("size(faults) = 0 AND n_set_aside = 0"))
     )
