@@ -62,7 +62,7 @@ def _borrowed(
 ) -> list[tuple[int, int, int]]:
     """The first word, the length and the earliest verified source of each borrowed passage.
 
-    What holds for one passage holds for its repeats within the text, which were not searched for.
+    What holds for one passage holds for all in the text that have the same set of shingles.
     """
     verified = defaultdict(list)
     for excerpt in excerpts:
@@ -71,7 +71,8 @@ def _borrowed(
     if not verified:
         return []
     shingles = shingle_hashes(hash_words(words), passages.shingle_words)
-    _, kind = np.unique(_sum_per_window(shingles, passages.width), return_inverse=True)
+    sets = sum_per_set(shingles, previous_equal(shingles), passages.width)
+    _, kind = np.unique(sets, return_inverse=True)
     is_claimed, found = np.zeros(len(kind), bool), []
     for source_id in sorted(verified):
         is_held = np.zeros(len(kind), bool)
@@ -84,15 +85,23 @@ def _borrowed(
 
 
 def _verify(words: list[bytes], excerpt: dict, passages: Passages) -> Iterator[slice]:
-    """The starts of each run of passages that match their place in ``excerpt``.
-
-    A run is trimmed to shingles that the excerpt has, so the words around a copy stay.
-    """
-    width, begin = passages.width, max(excerpt["lines_up_at"], 0)
+    """The starts of each run of passages that match their place in ``excerpt``."""
+    begin = max(excerpt["lines_up_at"], 0)
     theirs = word_hashes(excerpt["text"].encode())[begin - excerpt["lines_up_at"] :]
     ours = hash_words(words[begin : begin + len(theirs)])
     own, other = (shingle_hashes(side, passages.shingle_words) for side in (ours, theirs))
-    ordered = np.sort(other)
+    for start, stop in held_starts(own, other, passages):
+        yield slice(begin + start, begin + stop)
+
+
+def held_starts(
+    own: np.ndarray, other: np.ndarray, passages: Passages
+) -> Iterator[tuple[int, int]]:
+    """The ranges of starts at which the shingles ``own`` have a passage of the aligned ``other``.
+
+    A run is trimmed to shingles that ``other`` has, so the words around a copy stay.
+    """
+    width, ordered = passages.width, np.sort(other)
     is_known = ordered.take(ordered.searchsorted(own), mode="clip") == own
     known = np.flatnonzero(is_known)
     if not len(known) or known[-1] - known[0] + 1 < width:
@@ -103,7 +112,7 @@ def _verify(words: list[bytes], excerpt: dict, passages: Passages) -> Iterator[s
     for start, stop in _runs(covered):
         first, last = known[known.searchsorted(start)], known[known.searchsorted(stop) - 1]
         if last - first + 1 >= width:
-            yield slice(begin + first, begin + last + 2 - width)
+            yield first, last + 2 - width
 
 
 def _matching_starts(
@@ -132,6 +141,27 @@ def _matching_starts(
     return matching
 
 
+def previous_equal(values: np.ndarray) -> np.ndarray:
+    """Where each value last occurred before in its row, or -1."""
+    rows = np.atleast_2d(values)
+    row, order = np.arange(len(rows))[:, None], rows.argsort(kind="stable")
+    ordered, previous = rows[row, order], np.full(rows.shape, -1)
+    previous[row, order[:, 1:]] = np.where(ordered[:, 1:] == ordered[:, :-1], order[:, :-1], -1)
+    return previous.reshape(values.shape)
+
+
+def sum_per_set(values: np.ndarray, previous: np.ndarray, width: int) -> np.ndarray:
+    """Per run of ``width`` shingles in a row, the sum of ``values`` over the distinct ones."""
+    changes = values.copy()
+    changes[..., width:] -= values[..., :-width]
+    *row, at = np.nonzero(previous > np.maximum(np.arange(values.shape[-1]) - width, -1))
+    changes[*row, at] -= values[*row, at]
+    due = previous[*row, at] + width
+    *row, at, due = (part[due < values.shape[-1]] for part in (*row, at, due))
+    changes[*row, due] += values[*row, at]
+    return changes.cumsum(axis=-1, dtype=values.dtype)[..., width - 1 :]
+
+
 def _runs(flags: np.ndarray) -> list[list[int]]:
     """The start and stop of each run of true values."""
     padded = np.concatenate([[False], flags, [False]])

@@ -2,15 +2,14 @@
 
 1. Under each of several hash functions, a Cartesian tree over a document's shingles groups its
    passages into compact windows. A window is a min-hash and the interval in which they start.
-2. Windows with the same min-hash are paired with the earliest of them, never with each other. So
-   a passage that a third of all documents hold costs linear work.
+2. Windows with the same min-hash are paired with the earliest of them, and with the earliest that
+   has the same context, that is, the same shingles in all its passages.
 3. The pairs are joined on their intervals. Where enough hash functions agree on the same earlier
    document and the same offset into it, the passages starting there are candidates.
 4. The earlier document's words are fetched, and every candidate is verified on its shingle sets.
 
-Step 2 could be misled by a still earlier text that holds only a fragment. Each window is therefore
-also paired with the earliest one whose first passage has the same shingles, which makes all hash
-functions agree at once.
+Step 2 settles copies, however many, and min-hashes that occur in two contexts. With more contexts
+the earliest may hold only a fragment, so ``crowded_windows`` searches all of them for candidates.
 """
 
 from __future__ import annotations
@@ -25,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from rollbook.llm.compact_windows import compact_windows
+from rollbook.llm.crowded_windows import crowded_matches
 from rollbook.llm.expressions import let
 from rollbook.llm.passages import Passages, cut_passages
 from rollbook.llm.runtime import workspace
@@ -37,6 +37,7 @@ from rollbook.sources.scratch import Materialize
 # Excerpts begin and end at multiples of this, so that the many holders of a passage share one.
 EXCERPT_GRID = 32
 
+_PLACE = ["doc_id", "centre", "first_start", "last_start"]
 _PASSAGE = pa.struct({"first_word": pa.int32(), "n_words": pa.int32(), "source_id": pa.int64()})
 _CUT = pa.struct({"text": pa.string(), "n_words": pa.int64(), "passages": pa.list_(_PASSAGE)})
 
@@ -57,7 +58,12 @@ def remove_repeated_passages(
     texts = docs.select(F.col("doc_id").cast("long"), "text").dropna()
     with workspace(docs.sparkSession) as materialize:
         windows = materialize(_shared(_windows(texts, passages)))
-        candidates = materialize(_candidates(_collisions(windows, passages), passages))
+        distinct = materialize(first_per_key(windows, ["minhash", "context"], _PLACE))
+        crowded = crowded_matches(distinct, texts, passages)
+        collisions = _collisions(windows, distinct, passages).unionByName(
+            materialize(crowded).withColumn("votes", F.lit(passages.n_hashes))
+        )
+        candidates = materialize(_candidates(collisions, passages))
         evidence = keep(_excerpts(candidates, texts))
 
     @F.arrow_udf(from_arrow_type(_CUT))
@@ -84,7 +90,7 @@ def _windows(texts: DataFrame, passages: Passages) -> DataFrame:
 
     These rows make the operator's one large shuffle, so ``place`` packs three numbers: the position
     of the centre, and how far before it the first and the last passage start. ``context`` is a hash
-    of the first passage. ``repeat`` is null if the min-hash occurs once in its batch of texts, and
+    of all their shingles. ``repeat`` is null if the min-hash occurs once in its batch of texts, and
     else false at its first occurrence and true at the others.
     """
 
@@ -93,7 +99,7 @@ def _windows(texts: DataFrame, passages: Passages) -> DataFrame:
             yield from _batch_windows(batch, passages)
 
     return texts.mapInArrow(
-        grow, "minhash long, context int, doc_id long, place long, repeat boolean"
+        grow, "minhash long, context long, doc_id long, place long, repeat boolean"
     )
 
 
@@ -109,13 +115,14 @@ def _batch_windows(batch: pa.RecordBatch, passages: Passages) -> Iterator[pa.Rec
         left, centre, right = compact_windows(hashes, *ranges, width)
         first, last = np.maximum(left, centre - width + 1), np.minimum(centre, right - width)
         row = np.searchsorted(offsets, centre, "right") - 1
-        is_new = ~pd.Index(sums[last + width] - sums[first] + row).duplicated()
+        context = sums[last + width] - sums[first]
+        is_new = ~pd.Index(context + row).duplicated()
         row, centre, first, last = (values[is_new] for values in (row, centre, first, last))
         minhash = pd.Index(hashes[centre])
         yield pa.record_batch(
             {
                 "minhash": minhash.to_numpy(),
-                "context": (sums[first + width] - sums[first]).astype(np.int32),
+                "context": context[is_new] + (centre - first),
                 "doc_id": batch["doc_id"].take(row),
                 "place": (centre - offsets[row]) << 32 | (centre - first) << 16 | (centre - last),
                 "repeat": pa.array(minhash.duplicated(), mask=~minhash.duplicated(keep=False)),
@@ -145,22 +152,20 @@ def _shared(windows: DataFrame) -> DataFrame:
     )
 
 
-def _collisions(windows: DataFrame, passages: Passages) -> DataFrame:
+def _collisions(windows: DataFrame, distinct: DataFrame, passages: Passages) -> DataFrame:
     """Intervals of starts whose passages share ``votes`` min-hashes with an earlier document's.
 
-    The passage there begins ``shift`` words further into the text.
+    The passage there begins ``shift`` words further into the text. ``distinct`` holds the earliest
+    window of each min-hash and context. The same context has the votes of all hash functions.
     """
-    keyed = windows.selectExpr(
-        f"stack(2, minhash, 1, xxhash64(minhash, context), {passages.n_hashes}) AS (key, votes)",
-        "doc_id",
-        "centre",
-        "first_start",
-        "last_start",
-    )
-    place = ["doc_id", "centre", "first_start", "last_start"]
-    earliest = first_per_key(keyed, ["key"], place).select("key", F.struct(*place).alias("source"))
+
+    def paired(earliest: DataFrame, keys: list[str], votes: int) -> DataFrame:
+        sources = earliest.select(*keys, F.struct(*_PLACE).alias("source"))
+        return lookup(windows, sources, keys).select(*_PLACE, "source", F.lit(votes).alias("votes"))
+
     return (
-        lookup(keyed, earliest, ["key"])
+        paired(first_per_key(distinct, ["minhash"], _PLACE), ["minhash"], 1)
+        .unionByName(paired(distinct, ["minhash", "context"], passages.n_hashes))
         .where("source.doc_id < doc_id")
         .withColumn("shift", F.expr("source.centre - centre"))
         .selectExpr(

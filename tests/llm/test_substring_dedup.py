@@ -1,7 +1,9 @@
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from rollbook.llm import crowded_windows
 from rollbook.llm.compact_windows import compact_windows
 from rollbook.llm.queries import deduplicated_passages
 from rollbook.llm.runtime import read_table
@@ -71,6 +73,40 @@ def test_earlier_fragments_do_not_hide_a_repeat(spark):
     assert [row.n_removed_words for row in rows] == [0] * 84 + [90]
 
 
+def behind(spark, decoys, sources, copies):
+    """What each of ``copies`` loses, when every part is set in words of its own."""
+    parts = [*decoys, *sources, *copies]
+    rows = deduplicated(spark, [surrounded(part, 1_000 + n) for n, part in enumerate(parts)])
+    assert not any(row.n_removed_words for row in rows[: -len(copies)])
+    return [row.n_removed_words for row in rows[-len(copies) :]]
+
+
+def fragments_of(passages, length):
+    return [words[at : at + length] for words in passages for at in range(0, len(words), 10)]
+
+
+@pytest.mark.parametrize("block", [crowded_windows.SHINGLES_PER_BLOCK, 300])
+def test_short_repeats_and_near_copies_are_found_behind_fragments(spark, monkeypatch, block):
+    monkeypatch.setattr(crowded_windows, "SHINGLES_PER_BLOCK", block)
+    exact = [random_words(n, 50 + n % 11) for n in range(33)]
+    near = [random_words(100 + n, 80) for n in range(20)]
+    copies = exact + [edited(words, [40]) for words in near[:10]]
+    copies += [[*words[:40], "inserted", *words[40:]] for words in near[10:]]
+    removed = behind(spark, fragments_of(exact + near, 49), exact + near, copies)
+    assert removed == list(map(len, copies))
+
+
+def test_near_copies_are_found_behind_looser_variants(spark):
+    sources = [random_words(n, 80) for n in range(10)]
+    variants = [edited(words, range(n, 80, 12), n) for words in sources for n in range(12)]
+    assert behind(spark, variants, sources, [edited(words, [40]) for words in sources]) == [80] * 10
+
+
+def test_a_repeat_is_found_among_many_holders_of_all_but_one_word(spark):
+    passage = random_words(0, 50)
+    assert behind(spark, [passage[1:], passage[:-1]] * 300, [passage], [passage] * 3) == [50] * 3
+
+
 def test_long_and_periodic_texts(spark):
     long, stutter, cycle = random_words(0, 200_000), ["ha"] * 30_000, ["a", "b", "c"] * 1_000
     rows = deduplicated(spark, [long, stutter, cycle, ["own", *long[-60:]], stutter, cycle[1:]])
