@@ -151,12 +151,27 @@ class _Tiles:
         starts = np.arange(self.sets.shape[1])
         is_own = (starts >= self.first[:, None]) & (starts <= self.last[:, None])
         is_open = is_own & (self.document_row > self.tile_row)[:, None]
-        found = [self._copies(is_own, is_open), *self._near_copies(is_open)]
+        found = [self._variants_of_first(is_open), self._copies(is_own, is_open)]
+        found += self._near_copies(is_open)
         row, source, shift, first, last = np.vstack(found).T
         origin = self.origin[row]
         places = self.origin[source] - origin + shift, origin + first, origin + last
         return pa.record_batch([self.doc_id[row], self.doc_id[source], *places], _MATCH)
 
+    def _variants_of_first(self, is_open: np.ndarray) -> np.ndarray:
+        """Close the starts within a span that agrees well enough with the first row of its tile."""
+        agrees = (self.ids == self.ids[self.tile_row]) & self.is_filled
+        begin, end = agrees.argmax(axis=1), agrees.shape[1] - agrees[:, ::-1].argmax(axis=1)
+        shared = (agrees & (self.previous < 0)).sum(axis=1)
+        union = np.maximum(shared + 2 * (end - begin - agrees.sum(axis=1)), 1)
+        starts = np.arange(is_open.shape[1])
+        is_held = (starts >= begin[:, None]) & (starts + self.passages.width <= end[:, None])
+        is_held &= is_open & (shared / union >= self.passages.threshold)[:, None]
+        is_open &= ~is_held
+        row = np.flatnonzero(is_held.any(axis=1))
+        shift = np.zeros_like(row)
+        return np.column_stack([row, self.tile_row[row], shift, self.first[row], self.last[row]])
+
     def _copies(self, is_own: np.ndarray, is_open: np.ndarray) -> np.ndarray:
         """Close the starts whose set of shingles an earlier document has, and name one per set."""
         row, start = np.nonzero(is_own)
@@ -213,6 +228,8 @@ class _Tiles:
         left, right, n_open = self.left[pair].max(), self.right[pair].min(), is_open.sum()
         for start, stop in held_starts(*self.ids[pair, left:right], self.passages):
             is_open[left + start : left + stop] = False
+            if not is_open.any():
+                break
         return (
             is_open.sum() < n_open
             or (left > -self.origin[pair].min() and is_known[: left + self.gap].any())

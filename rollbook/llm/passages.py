@@ -17,9 +17,10 @@ _PASSAGES_PER_STEP = 4_096
 class Passages:
     """What counts as a repeated passage, and how hard to look for inexact ones.
 
-    Two runs of ``min_words`` words match if their sets of ``shingle_words``-word shingles have a
-    Jaccard similarity of ``threshold`` or more. Equal runs share all ``n_hashes`` min-hashes. With
-    the defaults, runs right at the threshold share ``min_shared`` of them 99.8% of the time.
+    Two equally long runs of ``min_words`` words or more match if their sets of shingles, of
+    ``shingle_words`` words each, have a Jaccard similarity of ``threshold`` or more. Equal runs
+    share all ``n_hashes`` min-hashes. With the defaults, shortest runs right at the threshold share
+    ``min_shared`` of them 99.8% of the time.
     """
 
     min_words: int = 50
@@ -78,8 +79,10 @@ def _borrowed(
         is_held = np.zeros(len(kind), bool)
         for starts in verified[source_id]:
             is_held[kind[starts]] = True
-        for start, stop in _runs((is_held & ~is_claimed)[kind]):
-            found.append((start, stop - start + passages.min_words - 1, source_id))
+        # A passage is named whole, since a part of it need not match on its own.
+        for start, stop in _runs(is_held[kind]):
+            if not is_claimed[kind[start:stop]].all():
+                found.append((start, stop - start + passages.min_words - 1, source_id))
         is_claimed |= is_held
     return sorted(found)
 
@@ -99,7 +102,8 @@ def held_starts(
 ) -> Iterator[tuple[int, int]]:
     """The ranges of starts at which the shingles ``own`` have a passage of the aligned ``other``.
 
-    A run is trimmed to shingles that ``other`` has, so the words around a copy stay.
+    A run is trimmed to shingles that ``other`` has, so the words around a copy stay. The ranges
+    that only longer passages reveal come last, and may contain earlier ones.
     """
     width, ordered = passages.width, np.sort(other)
     is_known = ordered.take(ordered.searchsorted(own), mode="clip") == own
@@ -109,6 +113,14 @@ def held_starts(
     covered = np.zeros(len(own), bool)
     for start, stop in _runs(_matching_starts(own, other[: len(own)], is_known, passages)):
         covered[start : stop + width - 1] = True
+    yield from _trimmed(covered, known, width)
+    if not covered[known[0] : known[-1] + 1].all():
+        for start, stop in _matching_spans(own, other[: len(own)], is_known, passages):
+            covered[start:stop] = True
+        yield from _trimmed(covered, known, width)
+
+
+def _trimmed(covered: np.ndarray, known: np.ndarray, width: int) -> Iterator[tuple[int, int]]:
     for start, stop in _runs(covered):
         first, last = known[known.searchsorted(start)], known[known.searchsorted(stop) - 1]
         if last - first + 1 >= width:
@@ -141,6 +153,32 @@ def _matching_starts(
     return matching
 
 
+def _matching_spans(
+    own: np.ndarray, other: np.ndarray, is_known: np.ndarray, passages: Passages
+) -> Iterator[tuple[int, int]]:
+    """The longest matching span from each place where shared shingles begin.
+
+    A span does not begin or end on a mere repeat of one of its shingles, unless both sides do.
+    """
+    agrees, last = own == other, np.flatnonzero(is_known)[-1]
+    ours, theirs = previous_equal(np.stack([own, other]))
+    either = previous_equal(np.column_stack([own, other]).ravel())
+    for start in sorted({start for start, _ in _runs(is_known) + _runs(agrees)}):
+        if start + passages.width > last + 1:
+            return
+        is_new = ours[start:] < start
+        union = (either[2 * start :] < 2 * start).cumsum()[1::2]
+        shared = is_new.cumsum() + (theirs[start:] < start).cumsum() - union
+        may_end = agrees[start:] | (is_known[start:] & is_new)
+        if not agrees[start]:
+            may_end &= np.logical_and.accumulate(ours[start:] != start)
+        ends = np.flatnonzero(may_end & (shared / union >= passages.threshold))
+        if len(ends) and ends[-1] + 1 >= passages.width:
+            yield start, start + ends[-1] + 1
+            if start + ends[-1] == last:
+                return
+
+
 def previous_equal(values: np.ndarray) -> np.ndarray:
     """Where each value last occurred before in its row, or -1."""
     rows = np.atleast_2d(values)

@@ -107,6 +107,16 @@ def test_a_repeat_is_found_among_many_holders_of_all_but_one_word(spark):
     assert behind(spark, [passage[1:], passage[:-1]] * 300, [passage], [passage] * 3) == [50] * 3
 
 
+@pytest.mark.parametrize("with_fragments", [False, True])
+def test_a_long_passage_matches_though_none_of_its_shortest_runs_does(spark, with_fragments):
+    sources = [random_words(n, 90) for n in range(6)]
+    # Two changed words leave a similarity of 80/92, and six leave 76/96.
+    copies = [edited(words, [44, 45]) for words in sources[:5]]
+    copies.append(edited(sources[5], range(42, 48)))
+    fragments = fragments_of(sources, 49) if with_fragments else []
+    assert behind(spark, fragments, sources, copies) == [90] * 5 + [0]
+
+
 def test_long_and_periodic_texts(spark):
     long, stutter, cycle = random_words(0, 200_000), ["ha"] * 30_000, ["a", "b", "c"] * 1_000
     rows = deduplicated(spark, [long, stutter, cycle, ["own", *long[-60:]], stutter, cycle[1:]])
