@@ -1,266 +1,149 @@
 """Searching all holders of a min-hash that occurs in three or more different contexts.
 
 The earliest of them may hold only a fragment or a loose variant of what two later ones share. So
-each window goes through the earlier ones until all its passages are found or no holder is left.
-A min-hash's windows are split into blocks, and every two blocks meet in a tile of bounded size.
+all windows of such a min-hash meet at its anchor, which is the earliest document that has it.
+
+A text's neighbouring windows with the same anchor travel as one stretch of shingles. Two variants
+of a text are thus compared once and at length, not once per window, and only a source that does
+hold a passage is reported. An anchor's stretches are split into blocks, and every two blocks meet
+in a tile of bounded size (``stretch_search``).
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from rollbook.llm.passages import Passages, held_starts, previous_equal, sum_per_set
-from rollbook.llm.words import hash_words, scramble, shingle_hashes, utf8
+from rollbook.llm.passages import Passages
+from rollbook.llm.runtime import workspace
+from rollbook.llm.stretch_search import MATCH, WINDOW, Tiles
+from rollbook.llm.words import hash_words, shingle_hashes, utf8
+from rollbook.operators.groups import first_per_key
 from rollbook.operators.joins import lookup
+from rollbook.sources import scratch
+from rollbook.sources.scratch import Materialize
 
 SHINGLES_PER_BLOCK = 1_500_000
 _SHINGLES_PER_STEP = 100_000
-
-_STARTS = {"first_start": pa.int32(), "last_start": pa.int32()}
-_WINDOW = {"minhash": pa.int64(), "n_contexts": pa.int64(), "centre": pa.int32(), **_STARTS}
-_CONTEXT = pa.schema({**_WINDOW, "doc_id": pa.int64(), "end": pa.int32(), "shingles": pa.binary()})
-_MATCH = pa.schema({"doc_id": pa.int64(), "source_id": pa.int64(), "shift": pa.int32(), **_STARTS})
-
-
-def crowded_matches(windows: DataFrame, texts: DataFrame, passages: Passages) -> DataFrame:
+# Windows this many shortest passages apart still share a stretch, with the text between them.
+_BRIDGED_PASSAGES = 16
+
+_STRETCH = pa.schema(
+    {
+        "anchor": pa.int64(),
+        "doc_id": pa.int64(),
+        "begin": pa.int32(),
+        "size": pa.int32(),
+        "windows": pa.binary(),
+        "shingles": pa.binary(),
+    }
+)
+
+
+def crowded_matches(
+    windows: DataFrame,
+    texts: DataFrame,
+    passages: Passages,
+    keep: Materialize = scratch.materialize,
+) -> DataFrame:
     """Intervals of starts to be verified against an earlier document, ``shift`` words further on.
 
     ``windows`` holds the earliest window of each min-hash and context.
     """
-    n_columns = 2 * _radius(passages) + 1
-    block_size = max(SHINGLES_PER_BLOCK // n_columns, 1)
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if rows := list(_contexts(batch, passages)):
-                yield pa.record_batch(list(map(list, zip(*rows))), _CONTEXT)
+            if rows := list(_stretches(batch, passages)):
+                yield pa.record_batch(list(map(list, zip(*rows))), _STRETCH)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _whole_tiles(batches, _SHINGLES_PER_STEP // n_columns):
-            yield _Tiles(rows, passages).matches()
+        for rows in _whole_tiles(batches):
+            yield Tiles(rows, passages).matches()
 
-    sizes = windows.groupBy("minhash").agg(F.count("*").alias("n_contexts"))
+    crowds = windows.groupBy("minhash").agg(
+        F.expr("count(*) AS n_contexts"),
+        F.expr("min(doc_id) AS anchor"),
+        F.expr("int(count(*) > 2 AND min(doc_id) < max(doc_id)) AS is_crowded"),
+    )
     wanted = (
-        lookup(windows, sizes.where("n_contexts > 1"), ["minhash"])
+        lookup(windows, crowds.where("n_contexts > 1"), ["minhash"])
         .groupBy("doc_id")
-        .agg(F.collect_list(F.struct(*_WINDOW)).alias("windows"))
-        .where(f"array_max(windows.n_contexts) > 2 AND size(windows) >= {passages.min_shared}")
-    )
-    return (
-        lookup(texts, wanted, ["doc_id"])
-        .mapInArrow(fetch, from_arrow_schema(_CONTEXT))
-        .withColumn("n_blocks", F.expr(f"greatest(ceil(n_contexts / {block_size}), 2)"))
-        .withColumn("block", F.expr("pmod(xxhash64(doc_id, centre), n_blocks)"))
-        .withColumn("other", F.expr("explode(array_remove(sequence(0, n_blocks - 1), block))"))
-        .withColumn("tile", F.expr("xxhash64(minhash, sort_array(array(block, other)))"))
-        .select("tile", "doc_id", "centre", *_STARTS, "end", "shingles")
-        .repartition("tile")
-        .sortWithinPartitions("tile", "doc_id", "centre")
-        .mapInArrow(search, from_arrow_schema(_MATCH))
+        .agg(F.collect_list(F.struct("is_crowded", "anchor", *WINDOW.names)).alias("windows"))
+        .where(f"array_max(windows.is_crowded) = 1 AND size(windows) >= {passages.min_shared}")
     )
+    with workspace(windows.sparkSession) as materialize:
+        holders = lookup(texts, materialize(wanted), ["doc_id"])
+        stretches = materialize(holders.mapInArrow(fetch, from_arrow_schema(_STRETCH)))
+        found = _in_tiles(stretches).mapInArrow(search, from_arrow_schema(MATCH))
+        # Each of a stretch's tiles names a source of its own for the same passages.
+        same_passages = ["doc_id", "first_start", "last_start", "first_set"]
+        return keep(first_per_key(found, same_passages, ["source_id", "shift"]).drop("first_set"))
 
 
-def _radius(passages: Passages) -> int:
-    """How far a window's passages, and one more on either side, reach from its centre."""
-    return 2 * passages.width - 1
+def _stretches(batch: pa.RecordBatch, passages: Passages) -> Iterator[tuple]:
+    """The crowded windows that have a passage with enough shared min-hashes, and their shingles.
 
-
-def _contexts(batch: pa.RecordBatch, passages: Passages) -> Iterator[tuple]:
-    """The crowded windows that have a passage with enough shared min-hashes, and their shingles."""
+    A stretch spans the passages of its windows, and one more on either side.
+    """
     width, lists = passages.width, batch["windows"]
     flat = np.column_stack([field.to_numpy() for field in lists.flatten().flatten()])
     per_text = np.split(flat, np.cumsum(lists.value_lengths().to_numpy())[:-1])
     for doc_id, text, windows in zip(batch["doc_id"].to_pylist(), utf8(batch["text"]), per_text):
-        _, n_contexts, _, firsts, lasts = windows.T
+        is_crowded, anchors, _, _, firsts, lasts = windows.T
         closing = np.bincount(lasts + 1)
         depth = (np.bincount(firsts, minlength=len(closing)) - closing).cumsum()
         deep = np.flatnonzero(depth >= passages.min_shared)
-        is_wanted = (n_contexts > 2) & (deep.searchsorted(firsts) < deep.searchsorted(lasts + 1))
-        if not is_wanted.any():
+        at = np.flatnonzero(is_crowded & (deep.searchsorted(firsts) < deep.searchsorted(lasts + 1)))
+        if not len(at):
             continue
-        windows = windows[is_wanted]
-        begin = max(firsts[is_wanted].min() - width, 0)
-        stop = lasts[is_wanted].max() + width + passages.min_words + 1
+        begin = max(firsts[at].min() - width, 0)
+        stop = lasts[at].max() + width + passages.min_words
         words = hash_words(text.lower().split(None, stop)[begin:stop])
         shingles = shingle_hashes(words, passages.shingle_words).astype("<u4")
-        end = begin + len(shingles)
-        for *window, first, last in windows.tolist():
-            # The window may belong to a longer text with the same id.
-            if last + width <= end:
-                part = shingles[max(first - width, 0) - begin : last + 2 * width - begin]
-                yield *window, first, last, doc_id, end, part.tobytes()
+        # A window may belong to a longer text with the same id.
+        at = at[lasts[at] + width <= begin + len(shingles)]
+        at = at[np.lexsort((firsts[at], anchors[at]))]
+        is_apart = (np.diff(anchors[at]) != 0) | (np.diff(firsts[at]) > _BRIDGED_PASSAGES * width)
+        for near in filter(len, np.split(at, np.flatnonzero(is_apart) + 1)):
+            left = max(firsts[near[0]] - width, 0)
+            part = shingles[left - begin : lasts[near].max() + 2 * width - begin]
+            packed = windows[near, 2:].astype("<i8").tobytes()
+            yield anchors[near[0]], doc_id, left, len(part), packed, part.tobytes()
+
+
+def _in_tiles(stretches: DataFrame) -> DataFrame:
+    """Each stretch once per ``tile`` of its block, sorted. Up to two blocks make a single tile."""
+    sizes = stretches.groupBy("anchor").agg(
+        F.expr(f"ceil(sum(size) / {SHINGLES_PER_BLOCK}) AS n_blocks")
+    )
+    return (
+        lookup(stretches, sizes.where("n_blocks > 2"), ["anchor"], "left")
+        .fillna({"n_blocks": 2})
+        .withColumn("block", F.expr("pmod(xxhash64(doc_id, begin), n_blocks)"))
+        .withColumn("other", F.expr("explode(array_remove(sequence(0, n_blocks - 1), block))"))
+        .withColumn("tile", F.expr("xxhash64(anchor, sort_array(array(block, other)))"))
+        .select("tile", "doc_id", "begin", "size", "windows", "shingles")
+        .repartition("tile")
+        .sortWithinPartitions("tile", "doc_id", "begin")
+    )
 
 
-def _whole_tiles(batches: Iterator[pa.RecordBatch], min_rows: int) -> Iterator[pa.Table]:
+def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Regroup rows that are sorted by tile, so that small tiles come together and none is split."""
     held, n_held, previous = [], 0, None
     for batch in filter(len, batches):
         tiles, done = batch["tile"].to_numpy(), 0
+        before = np.cumulative_sum(batch["size"].to_numpy(), include_initial=True)
         for edge in np.flatnonzero(np.append(tiles[0] != previous, tiles[1:] != tiles[:-1])):
-            if n_held + edge - done > min_rows:
+            if n_held + before[edge] - before[done] > _SHINGLES_PER_STEP:
                 yield pa.Table.from_batches([*held, batch[done:edge]])
                 held, n_held, done = [], 0, edge
         held.append(batch[done:])
-        n_held, previous = n_held + len(batch) - done, tiles[-1]
+        n_held, previous = n_held + before[-1] - before[done], tiles[-1]
     if held:
         yield pa.Table.from_batches(held)
-
-
-class _Tiles:
-    """The windows of some tiles as rows of shingles, with all centres in the middle column."""
-
-    def __init__(self, rows: pa.Table, passages: Passages):
-        self.passages, width, radius = passages, passages.width, _radius(passages)
-        tile, self.doc_id, centre, first, last, end = (
-            rows[name].to_numpy() for name in ("tile", "doc_id", "centre", *_STARTS, "end")
-        )
-        self.origin = centre - radius
-        self.first, self.last, self.end = first - self.origin, last - self.origin, end - self.origin
-        self.left = np.maximum(self.first - width, -self.origin)
-        self.right = np.minimum(self.last + 2 * width, self.end)
-        # A passage that lacks this many shingles is below the threshold.
-        self.gap = np.count_nonzero(np.arange(1, width + 1) / width >= passages.threshold)
-
-        number, columns = np.arange(len(rows)), np.arange(2 * radius + 1)
-        opens_tile = np.append(True, tile[1:] != tile[:-1])
-        opens_document = opens_tile | np.append(True, self.doc_id[1:] != self.doc_id[:-1])
-        self.tile_row = np.maximum.accumulate(number * opens_tile)
-        self.document_row = np.maximum.accumulate(number * opens_document)
-
-        self.is_filled = (columns >= self.left[:, None]) & (columns < self.right[:, None])
-        owner = np.repeat(number, self.right - self.left)
-        shingles = np.frombuffer(b"".join(rows["shingles"].to_pylist()), "<u4")
-        keys = scramble(shingles + tile.view(np.uint64)[owner])
-        ids, holder = _first_holders(keys, owner)
-        self.ids = self._spread(ids.astype(np.int32) + 1)
-        self.is_known = self._spread(holder < self.document_row[owner])
-        self.previous = previous_equal(self.ids)
-        self.sets = sum_per_set(self._spread(keys), self.previous, width)
-        self.n_distinct = sum_per_set(self.is_filled.astype(np.int32), self.previous, width)
-
-    def matches(self) -> pa.RecordBatch:
-        """Equal passages are looked up, and the others searched for."""
-        starts = np.arange(self.sets.shape[1])
-        is_own = (starts >= self.first[:, None]) & (starts <= self.last[:, None])
-        is_open = is_own & (self.document_row > self.tile_row)[:, None]
-        found = [self._variants_of_first(is_open), self._copies(is_own, is_open)]
-        found += self._near_copies(is_open)
-        row, source, shift, first, last = np.vstack(found).T
-        origin = self.origin[row]
-        places = self.origin[source] - origin + shift, origin + first, origin + last
-        return pa.record_batch([self.doc_id[row], self.doc_id[source], *places], _MATCH)
-
-    def _variants_of_first(self, is_open: np.ndarray) -> np.ndarray:
-        """Close the starts within a span that agrees well enough with the first row of its tile."""
-        agrees = (self.ids == self.ids[self.tile_row]) & self.is_filled
-        begin, end = agrees.argmax(axis=1), agrees.shape[1] - agrees[:, ::-1].argmax(axis=1)
-        shared = (agrees & (self.previous < 0)).sum(axis=1)
-        union = np.maximum(shared + 2 * (end - begin - agrees.sum(axis=1)), 1)
-        starts = np.arange(is_open.shape[1])
-        is_held = (starts >= begin[:, None]) & (starts + self.passages.width <= end[:, None])
-        is_held &= is_open & (shared / union >= self.passages.threshold)[:, None]
-        is_open &= ~is_held
-        row = np.flatnonzero(is_held.any(axis=1))
-        shift = np.zeros_like(row)
-        return np.column_stack([row, self.tile_row[row], shift, self.first[row], self.last[row]])
-
-    def _copies(self, is_own: np.ndarray, is_open: np.ndarray) -> np.ndarray:
-        """Close the starts whose set of shingles an earlier document has, and name one per set."""
-        row, start = np.nonzero(is_own)
-        _, equal = _first_holders(self.sets[is_own], np.arange(len(row)))
-        at = np.flatnonzero((row[equal] < self.document_row[row]) & is_open[is_own])
-        is_open[row[at], start[at]] = False
-        at = at[~pd.Index(equal[at] * len(is_own) + self.document_row[row[at]]).duplicated()]
-        copies = np.column_stack([row, row[equal], start[equal] - start, start, start])[at]
-        begins = (np.diff(copies, axis=0, prepend=-1) != [0, 0, 0, 1, 1]).any(axis=1)
-        copies[begins, -1] = copies[np.roll(begins, -1), -1]
-        return copies[begins]
-
-    def _near_copies(self, is_open: np.ndarray) -> Iterator[tuple]:
-        """Search for the open passages of which the earlier rows together have enough."""
-        n_known = sum_per_set(self.is_known.astype(np.int32), self.previous, self.passages.width)
-        is_open &= self._may_match(self.is_known, n_known, self.n_distinct, slice(None))
-        column_of, held = np.full(self.ids.max() + 1, -1), defaultdict(set)
-        for row in np.flatnonzero(is_open.any(axis=1)):
-            starts, held_sets = np.flatnonzero(is_open[row]), held[self.document_row[row]]
-            sets = self.sets[row, starts]
-            is_open[row, starts] = [one not in held_sets for one in sets.tolist()]
-            columns = np.flatnonzero(self.is_filled[row])
-            column_of[self.ids[row, columns]] = columns
-            for source, is_known in self._sources(row, is_open[row], column_of):
-                if self._settle(row, source, is_open[row], is_known):
-                    yield row, source, 0, self.first[row], self.last[row]
-            column_of[self.ids[row]] = -1
-            held_sets.update(sets[~is_open[row, starts]].tolist())
-
-    def _sources(self, row: int, is_open: np.ndarray, column_of: np.ndarray) -> Iterator[tuple]:
-        """Each earlier row that may hold a passage that is still open, and what shingles it has."""
-        done, stop, step = self.tile_row[row], self.document_row[row], 32
-        while done < stop and is_open.any():
-            starts, sources = np.flatnonzero(is_open), np.arange(done, min(done + step, stop))
-            ours, theirs = self.n_distinct[row, starts], self.n_distinct[sources[:, None], starts]
-            larger = np.maximum(ours, theirs)
-            fits = (np.minimum(ours, theirs) / larger >= self.passages.threshold).any(axis=1)
-            sources, columns = sources[fits], column_of[self.ids[sources[fits]]]
-            is_seen = np.zeros((len(columns), columns.shape[1] + 1), bool)
-            is_seen[np.arange(len(columns))[:, None], columns] = True
-            is_known = is_seen[:, column_of[self.ids[row]]] & self.is_filled[row]
-            places = starts[:, None] + np.arange(self.passages.width)
-            is_first = self.previous[row, places] < starts[:, None]
-            n_known = np.minimum((is_known[:, places] & is_first).sum(axis=2), theirs[fits])
-            may_match = self._may_match(is_known, n_known, larger[fits], starts)
-            while len(hits := np.flatnonzero(may_match[:, is_open[starts]].any(axis=1))):
-                may_match[hits[0]] = False
-                yield sources[hits[0]], is_known[hits[0]]
-            done, step = done + step, 4 * step
-
-    def _settle(self, row: int, source: int, is_open: np.ndarray, is_known: np.ndarray) -> bool:
-        """Close the starts that ``source`` holds. Say if it held any, or may with more text."""
-        pair = [row, source]
-        left, right, n_open = self.left[pair].max(), self.right[pair].min(), is_open.sum()
-        for start, stop in held_starts(*self.ids[pair, left:right], self.passages):
-            is_open[left + start : left + stop] = False
-            if not is_open.any():
-                break
-        return (
-            is_open.sum() < n_open
-            or (left > -self.origin[pair].min() and is_known[: left + self.gap].any())
-            or (right < self.end[pair].min() and is_known[right - self.gap :].any())
-        )
-
-    def _may_match(
-        self, is_known: np.ndarray, n_known: np.ndarray, size: np.ndarray, at: np.ndarray | slice
-    ) -> np.ndarray:
-        """Whether the passages ``at`` have enough known shingles, and one at or past each end."""
-        reach = self.passages.width - 1 + self.gap
-        padded = np.zeros((len(is_known), is_known.shape[1] + 2 * self.gap), bool)
-        padded[:, self.gap : -self.gap] = is_known
-        is_near = _sums(padded, self.gap + 1) > 0
-        has_ends = is_near[:, :-reach] & is_near[:, reach:]
-        return has_ends[:, at] & (n_known / np.maximum(size, 1) >= self.passages.threshold)
-
-    def _spread(self, values: np.ndarray) -> np.ndarray:
-        cells = np.zeros(self.is_filled.shape, values.dtype)
-        cells[self.is_filled] = values
-        return cells
-
-
-def _first_holders(keys: np.ndarray, holders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each key, a number that equal keys share and the holder of the first of those."""
-    ids, _ = pd.factorize(keys)
-    is_new = np.diff(np.maximum.accumulate(ids), prepend=-1) > 0
-    return ids, holders[is_new][ids]
-
-
-def _sums(rows: np.ndarray, width: int) -> np.ndarray:
-    sums = rows.cumsum(axis=1, dtype=np.int32)
-    sums[:, width:] -= sums[:, :-width]
-    return sums[:, width - 1 :]

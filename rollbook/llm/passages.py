@@ -5,12 +5,14 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
 from rollbook.llm.words import hash_words, shingle_hashes, word_hashes, word_offsets
 
-_PASSAGES_PER_STEP = 4_096
+# Bounds rule out only what they miss by this margin, which is far above their rounding error.
+ROUNDING = 1e-6
 
 
 @dataclass(frozen=True)
@@ -93,125 +95,156 @@ def _verify(words: list[bytes], excerpt: dict, passages: Passages) -> Iterator[s
     theirs = word_hashes(excerpt["text"].encode())[begin - excerpt["lines_up_at"] :]
     ours = hash_words(words[begin : begin + len(theirs)])
     own, other = (shingle_hashes(side, passages.shingle_words) for side in (ours, theirs))
-    for start, stop in held_starts(own, other, passages):
+    for start, stop in Pair(own, other, passages).held_starts():
         yield slice(begin + start, begin + stop)
 
 
-def held_starts(
-    own: np.ndarray, other: np.ndarray, passages: Passages
-) -> Iterator[tuple[int, int]]:
-    """The ranges of starts at which the shingles ``own`` have a passage of the aligned ``other``.
+class Pair:
+    """The shingles ``own`` beside the aligned ``other``, which are no fewer.
 
-    A run is trimmed to shingles that ``other`` has, so the words around a copy stay. The ranges
-    that only longer passages reveal come last, and may contain earlier ones.
+    Only the starts ``enclosed`` by the first and the last shingle that ``other`` has can be held,
+    since runs are trimmed to such shingles. So the words around a copy stay.
     """
-    width, ordered = passages.width, np.sort(other)
-    is_known = ordered.take(ordered.searchsorted(own), mode="clip") == own
-    known = np.flatnonzero(is_known)
-    if not len(known) or known[-1] - known[0] + 1 < width:
-        return
-    covered = np.zeros(len(own), bool)
-    for start, stop in _runs(_matching_starts(own, other[: len(own)], is_known, passages)):
-        covered[start : stop + width - 1] = True
-    yield from _trimmed(covered, known, width)
-    if not covered[known[0] : known[-1] + 1].all():
-        for start, stop in _matching_spans(own, other[: len(own)], is_known, passages):
-            covered[start:stop] = True
-        yield from _trimmed(covered, known, width)
-
-
-def _trimmed(covered: np.ndarray, known: np.ndarray, width: int) -> Iterator[tuple[int, int]]:
-    for start, stop in _runs(covered):
-        first, last = known[known.searchsorted(start)], known[known.searchsorted(stop) - 1]
-        if last - first + 1 >= width:
-            yield first, last + 2 - width
-
-
-def _matching_starts(
-    own: np.ndarray, other: np.ndarray, is_known: np.ndarray, passages: Passages
-) -> np.ndarray:
-    """Whether the passages that start at each position of two aligned sequences match.
-
-    Shingles that agree in place bound the similarity from below, and those that ``other`` lacks
-    bound it from above. Sets are compared only where the bounds do not decide.
-    """
-    width = passages.width
-    is_first = np.zeros(len(own), bool)
-    is_first[np.unique(own, return_index=True)[1]] = True
-    agreeing = _sum_per_window(is_first & (own == other), width)
-    differing = _sum_per_window(own != other, width)
-    at_least = 1 - 2 * differing / np.maximum(agreeing + 2 * differing, 1)
-    at_most = (width - _sum_per_window(is_first & ~is_known, width)) / width
-    matching = at_least >= passages.threshold
-    doubtful = np.flatnonzero(~matching & (at_most >= passages.threshold))
-    for done in range(0, len(doubtful), _PASSAGES_PER_STEP):
-        places = doubtful[done : done + _PASSAGES_PER_STEP, None] + np.arange(width)
-        ours, theirs = own[places], other[places]
-        union = _distinct_per_row(np.concatenate([ours, theirs], axis=1))
-        shared = _distinct_per_row(ours) + _distinct_per_row(theirs) - union
-        matching[places[:, 0]] = shared / union >= passages.threshold
-    return matching
-
-
-def _matching_spans(
-    own: np.ndarray, other: np.ndarray, is_known: np.ndarray, passages: Passages
-) -> Iterator[tuple[int, int]]:
-    """The longest matching span from each place where shared shingles begin.
-
-    A span does not begin or end on a mere repeat of one of its shingles, unless both sides do.
+
+    def __init__(self, own: np.ndarray, other: np.ndarray, passages: Passages):
+        self.own, self.other, self.passages = own, other[: len(own)], passages
+        self.agrees = own == self.other
+        self.is_known, differs, ordered = self.agrees.copy(), ~self.agrees, np.sort(other)
+        rest = own[differs]
+        self.is_known[differs] = ordered.take(ordered.searchsorted(rest), mode="clip") == rest
+        (self.known,) = self.is_known.nonzero()
+        first, stop = (int(self.known[0]), int(self.known[-1]) + 1) if len(self.known) else (0, 0)
+        self.shared = slice(first, stop)
+        self.enclosed = slice(first, max(stop - passages.width + 1, first))
+
+    def held_starts(self) -> list[tuple[int, int]]:
+        """The ranges of starts at which ``own`` has a passage of ``other``."""
+        if self.enclosed.start == self.enclosed.stop:
+            return []
+        if self._agree_throughout():
+            return [(self.enclosed.start, self.enclosed.stop)]
+        width, repeats = self.passages.width, _repeats(self.own, self.other)
+        ones = np.ones(len(repeats.either), np.int32)
+        union = sum_per_set(ones, repeats.either, 2 * width)[::2]
+        sizes = sum(sum_per_set(ones[::2], side, width) for side in (repeats.ours, repeats.theirs))
+        covered = np.zeros(len(self.own), bool)
+        for start, stop in _runs((sizes - union) / union >= self.passages.threshold):
+            covered[start : stop + width - 1] = True
+        if not covered[self.shared].all():
+            self._cover_spans(covered, repeats)
+        ends = self.known.searchsorted(_runs(covered)).tolist()
+        trimmed = [(self.known[first], self.known[stop - 1] + 2 - width) for first, stop in ends]
+        return [(start, stop) for start, stop in trimmed if start < stop]
+
+    def _agree_throughout(self) -> bool:
+        """Whether the shingles that agree in place make one match of all that is shared."""
+        agrees = self.agrees[self.shared]
+        if not (agrees[0] and agrees[-1]):
+            return False
+        agreeing = np.sort(self.own[self.shared][agrees])
+        shared = 1 + np.count_nonzero(agreeing[1:] != agreeing[:-1])
+        return shared / (shared + 2 * (len(agrees) - len(agreeing))) >= self.passages.threshold
+
+    def _cover_spans(self, covered: np.ndarray, repeats: _Repeats) -> None:
+        """Add to ``covered`` the longest matching span from each place where shared shingles begin.
+
+        A span does not begin or end on a mere repeat of one of its shingles, unless both sides do.
+        Sets are compared only as far as the ``surplus`` lasts, and only if that may cover more.
+        """
+        agrees, is_known, known, passages = self.agrees, self.is_known, self.known, self.passages
+        ours, theirs, either, is_foreign = repeats
+        lacking = (ours < 0) & ~is_known, (theirs < 0) & is_foreign
+        totals, highest = surplus(is_known, *lacking, passages)
+        begins = is_known.copy()
+        begins[1:] = (is_known[1:] > is_known[:-1]) | (agrees[1:] > agrees[:-1])
+        (starts,) = begins.nonzero()
+        reach = (-highest).searchsorted(ROUNDING - totals[starts], "right") - 1
+        for start, last in zip(starts.tolist(), known[known.searchsorted(reach) - 1].tolist()):
+            span = slice(start, last + 1)
+            if span.stop - start < passages.width or covered[span].all():
+                continue
+            is_new = ours[span] < start
+            union = (either[2 * start : 2 * span.stop] < 2 * start).cumsum()[1::2]
+            shared = is_new.cumsum() + (theirs[span] < start).cumsum() - union
+            may_end = agrees[span] | (is_known[span] & is_new)
+            if not agrees[start]:
+                may_end &= np.logical_and.accumulate(ours[span] != start)
+            (ends,) = (may_end & (shared / union >= passages.threshold)).nonzero()
+            if len(ends) and ends[-1] + 1 >= passages.width:
+                covered[start : start + ends[-1] + 1] = True
+
+
+class _Repeats(NamedTuple):
+    """Where each shingle last occurred before: on its side, and with both sides interleaved.
+
+    ``is_foreign`` marks their shingles that we lack.
     """
-    agrees, last = own == other, np.flatnonzero(is_known)[-1]
-    ours, theirs = previous_equal(np.stack([own, other]))
-    either = previous_equal(np.column_stack([own, other]).ravel())
-    for start in sorted({start for start, _ in _runs(is_known) + _runs(agrees)}):
-        if start + passages.width > last + 1:
-            return
-        is_new = ours[start:] < start
-        union = (either[2 * start :] < 2 * start).cumsum()[1::2]
-        shared = is_new.cumsum() + (theirs[start:] < start).cumsum() - union
-        may_end = agrees[start:] | (is_known[start:] & is_new)
-        if not agrees[start]:
-            may_end &= np.logical_and.accumulate(ours[start:] != start)
-        ends = np.flatnonzero(may_end & (shared / union >= passages.threshold))
-        if len(ends) and ends[-1] + 1 >= passages.width:
-            yield start, start + ends[-1] + 1
-            if start + ends[-1] == last:
-                return
+
+    ours: np.ndarray
+    theirs: np.ndarray
+    either: np.ndarray
+    is_foreign: np.ndarray
+
+
+def _repeats(own: np.ndarray, other: np.ndarray) -> _Repeats:
+    both = np.empty(2 * len(own), own.dtype)
+    both[::2], both[1::2] = own, other
+    order = both.argsort(kind="stable")
+    is_theirs = (order & 1).astype(bool)
+    our_order, their_order = order[~is_theirs] >> 1, order[is_theirs] >> 1
+    ours, theirs, is_foreign = own[our_order], other[their_order], np.empty(len(own), bool)
+    is_foreign[their_order] = ours.take(ours.searchsorted(theirs), mode="clip") != theirs
+    sides = _previous(ours, our_order), _previous(theirs, their_order)
+    return _Repeats(*sides, _previous(both[order], order), is_foreign)
 
 
 def previous_equal(values: np.ndarray) -> np.ndarray:
-    """Where each value last occurred before in its row, or -1."""
-    rows = np.atleast_2d(values)
-    row, order = np.arange(len(rows))[:, None], rows.argsort(kind="stable")
-    ordered, previous = rows[row, order], np.full(rows.shape, -1)
-    previous[row, order[:, 1:]] = np.where(ordered[:, 1:] == ordered[:, :-1], order[:, :-1], -1)
-    return previous.reshape(values.shape)
+    """Where each value last occurred before, or -1."""
+    order = values.argsort(kind="stable")
+    return _previous(values[order], order)
+
+
+def _previous(ordered: np.ndarray, order: np.ndarray) -> np.ndarray:
+    (repeated,), previous = (ordered[1:] == ordered[:-1]).nonzero(), np.full(len(order), -1)
+    previous[order[repeated + 1]] = order[repeated]
+    return previous
 
 
 def sum_per_set(values: np.ndarray, previous: np.ndarray, width: int) -> np.ndarray:
-    """Per run of ``width`` shingles in a row, the sum of ``values`` over the distinct ones."""
+    """Per run of ``width`` shingles, each row's sum of ``values`` over the distinct ones."""
     changes = values.copy()
     changes[..., width:] -= values[..., :-width]
-    *row, at = np.nonzero(previous > np.maximum(np.arange(values.shape[-1]) - width, -1))
-    changes[*row, at] -= values[*row, at]
-    due = previous[*row, at] + width
-    *row, at, due = (part[due < values.shape[-1]] for part in (*row, at, due))
-    changes[*row, due] += values[*row, at]
+    (at,) = (previous > np.maximum(np.arange(-width, len(previous) - width), -1)).nonzero()
+    if len(at):
+        changes[..., at] -= values[..., at]
+        at = at[previous[at] + width < len(previous)]
+        changes[..., previous[at] + width] += values[..., at]
     return changes.cumsum(axis=-1, dtype=values.dtype)[..., width - 1 :]
 
 
-def _runs(flags: np.ndarray) -> list[list[int]]:
-    """The start and stop of each run of true values."""
-    padded = np.concatenate([[False], flags, [False]])
-    return np.flatnonzero(padded[1:] != padded[:-1]).reshape(-1, 2).tolist()
+def sum_per_window(values: np.ndarray, width: int) -> np.ndarray:
+    sums = values.cumsum(axis=-1, dtype=np.int32)
+    sums[..., width:] -= sums[..., :-width]
+    return sums[..., width - 1 :]
+
 
+def surplus(
+    is_known: np.ndarray, only_ours: np.ndarray, only_theirs: np.ndarray, passages: Passages
+) -> tuple[np.ndarray, np.ndarray]:
+    """A running total that cannot fall over a matching span, and its highest value from there on.
 
-def _sum_per_window(values: np.ndarray, width: int) -> np.ndarray:
-    sums = values.cumsum()
-    sums[width:] -= sums[:-width]
-    return sums[width - 1 :]
+    It rises with each of our shingles that the other side has, and falls where a shingle that only
+    one side has occurs for the first time.
+    """
+    n_known = is_known.cumsum(axis=-1, dtype=np.int32)
+    n_lacking = np.add(only_ours, only_theirs, dtype=np.int32).cumsum(axis=-1, dtype=np.int32)
+    totals = np.zeros((*is_known.shape[:-1], is_known.shape[-1] + 1))
+    totals[..., 1:] = n_known - passages.threshold * (n_known + n_lacking)
+    return totals, np.maximum.accumulate(totals[..., ::-1], axis=-1)[..., ::-1]
 
 
-def _distinct_per_row(rows: np.ndarray) -> np.ndarray:
-    ordered = np.sort(rows, axis=1)
-    return 1 + (ordered[:, 1:] != ordered[:, :-1]).sum(axis=1)
+def _runs(flags: np.ndarray) -> list[list[int]]:
+    """The start and stop of each run of true values."""
+    padded = np.zeros(len(flags) + 2, bool)
+    padded[1:-1] = flags
+    return (padded[1:] != padded[:-1]).nonzero()[0].reshape(-1, 2).tolist()

@@ -59,9 +59,9 @@ def remove_repeated_passages(
     with workspace(docs.sparkSession) as materialize:
         windows = materialize(_shared(_windows(texts, passages)))
         distinct = materialize(first_per_key(windows, ["minhash", "context"], _PLACE))
-        crowded = crowded_matches(distinct, texts, passages)
+        crowded = crowded_matches(distinct, texts, passages, materialize)
         collisions = _collisions(windows, distinct, passages).unionByName(
-            materialize(crowded).withColumn("votes", F.lit(passages.n_hashes))
+            crowded.withColumn("votes", F.lit(passages.n_hashes))
         )
         candidates = materialize(_candidates(collisions, passages))
         evidence = keep(_excerpts(candidates, texts))

@@ -3,7 +3,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from rollbook.llm import crowded_windows
+from rollbook.llm import crowded_windows, substring_dedup
 from rollbook.llm.compact_windows import compact_windows
 from rollbook.llm.queries import deduplicated_passages
 from rollbook.llm.runtime import read_table
@@ -117,6 +117,26 @@ def test_a_long_passage_matches_though_none_of_its_shortest_runs_does(spark, wit
     assert behind(spark, fragments, sources, copies) == [90] * 5 + [0]
 
 
+def test_loose_variants_are_matched_without_listing_their_pairs(spark, monkeypatch):
+    is_edited, words, counts = np.random.default_rng(0).random((200, 150)) < 0.03, [], []
+    for number, flags in enumerate(is_edited):
+        words.append(edited(random_words(0, 150), np.flatnonzero(flags).tolist(), number))
+
+    def counted(*arguments):
+        counts.append((matches := crowded_windows.crowded_matches(*arguments)).count())
+        return matches
+
+    monkeypatch.setattr(substring_dedup, "crowded_matches", counted)
+    for row in deduplicated(spark, words):
+        removed = {at for first, n, _ in row.removed_passages for at in range(first, first + n)}
+        differs = is_edited[: row.doc_id] | is_edited[row.doc_id]
+        runs = np.lib.stride_tricks.sliding_window_view(differs, 50, axis=1)
+        is_close = (runs.sum(axis=2) <= 1) & (runs.sum(axis=2) == runs[..., 5:-5].sum(axis=2))
+        for start in np.flatnonzero(is_close.any(axis=0)):
+            assert removed.issuperset(range(start, start + 50))
+    assert 0 < counts[0] < 15 * len(words)
+
+
 def test_long_and_periodic_texts(spark):
     long, stutter, cycle = random_words(0, 200_000), ["ha"] * 30_000, ["a", "b", "c"] * 1_000
     rows = deduplicated(spark, [long, stutter, cycle, ["own", *long[-60:]], stutter, cycle[1:]])
