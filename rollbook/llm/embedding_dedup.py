@@ -3,7 +3,8 @@
 The tree's upper levels are tables. Each level halves the radius and divides the nodes that are too
 large for one block. Joins carry the pairs of nodes down, and drop those that their covering radii
 rule out. The pairs of blocks that remain are traversed in tasks (``cover_tree``), which report a
-count per vector and a spanning set of links instead of all pairs.
+count per vector and a spanning set of links instead of all pairs. Each block is stored once and
+read by the tasks that need it, so the disk in use follows the vectors and not the pairs of blocks.
 
 Centres are chosen among ``SAMPLE_PER_NODE`` vectors of a node. Radii are measured on all vectors,
 so the sample affects the speed but never the result. Copies, and nodes so tight that all their
@@ -74,11 +75,8 @@ def embedding_classes(
             .withColumn("node", F.size("vector").cast("string"))
         )
         placed, pairs = _upper_levels(points, float(distance(threshold)), block_size, materialize)
-        found = materialize(
-            _traverse(placed, pairs.where("NOT whole"), threshold, block_size).unionByName(
-                _accept(placed, pairs.where("whole"))
-            )
-        )
+        undecided = _traverse(placed, pairs.where("NOT whole"), threshold, block_size, materialize)
+        found = materialize(undecided.unionByName(_accept(placed, pairs.where("whole"))))
         roots = components(found.select("point_id", "peer").where("point_id <> peer"), materialize)
         counts = found.groupBy(*_POINT).agg((F.sum("reached") - 1).alias("n_links"))
         classes = with_component(points.join(counts, _POINT), "point_id", roots)
@@ -231,8 +229,18 @@ def _accept(points: DataFrame, pairs: DataFrame) -> DataFrame:
     return union_all([members, pairs.selectExpr("a.leader AS point_id", "b.leader AS peer")])
 
 
-def _traverse(points: DataFrame, pairs: DataFrame, threshold: float, block_size: int) -> DataFrame:
-    """The same as ``_accept`` gives, for the other pairs: by traversing their blocks' trees."""
+def _traverse(
+    points: DataFrame,
+    pairs: DataFrame,
+    threshold: float,
+    block_size: int,
+    materialize: scratch.Materialize,
+) -> DataFrame:
+    """The same as ``_accept`` gives, for the other pairs: by traversing their blocks' trees.
+
+    A join by key would shuffle a copy of a tree for each of its partners. Here a task reads two
+    parts of the stored trees instead, and pairs the blocks that are partners.
+    """
 
     def grow(block: pa.Table) -> pa.Table:
         vectors = to_matrix(block["vector"], len(block["vector"][0]))
@@ -253,12 +261,20 @@ def _traverse(points: DataFrame, pairs: DataFrame, threshold: float, block_size:
     block = F.expr(f"concat(node, '#', pmod(point_hash, ceil(size / {block_size})))")
     trees = points.withColumn("block", block).groupBy("block")
     trees = trees.applyInArrow(grow, "block string, tree binary")
-    return (
+    partners = (
         pairs.selectExpr("a", "b", blocks_of("a"), blocks_of("b"))
         .where("a.node <> b.node OR a_block <= b_block")
-        .selectExpr("concat(a.node, '#', a_block) AS a", "concat(b.node, '#', b_block) AS b")
-        .join(trees.toDF("a", "a_tree").hint("merge"), "a")
-        .join(trees.toDF("b", "b_tree").hint("merge"), "b")
+        .groupBy(F.expr("concat(a.node, '#', a_block) AS block"))
+        .agg(F.expr("collect_list(concat(b.node, '#', b_block)) AS partners"))
+    )
+    stored = materialize(trees.join(partners, "block", "left"))
+    others = stored.selectExpr("block AS b", "tree AS b_tree")
+    return (
+        stored.where("partners IS NOT NULL")
+        .selectExpr("block AS a", "tree AS a_tree", "partners")
+        .hint("shuffle_replicate_nl")
+        .join(others, F.expr("array_contains(partners, b)"))
+        .drop("partners")
         .mapInArrow(traverse, "point_id long, point_hash long, reached long, peer long")
     )
 

@@ -3,12 +3,13 @@ import math
 import numpy as np
 import pytest
 
+from rollbook.llm import embedding_dedup
 from rollbook.llm.cover_tree import build_tree, distance, linked_nodes
 from rollbook.llm.embedding_dedup import embedding_classes
 from rollbook.llm.queries import near_duplicate_embeddings
 from rollbook.llm.queries_sql import NEAR_DUPLICATE_EMBEDDINGS
 from tests.llm.support import corpus_views, plain_components, with_clashes
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, planned
 
 
 def clustered(seed, dimensions):
@@ -72,6 +73,19 @@ def test_classes_and_counts_equal_all_pairs(spark, dimensions, block_size):
     assert sorted(found.collect()) == [(n, close[n].sum(), r, n == r) for n, r in roots.items()]
 
 
+def test_blocks_reach_their_partners_without_being_shuffled(spark, monkeypatch):
+    traverse, plans = embedding_dedup._traverse, []
+
+    def noted(*arguments):
+        plans.append(planned(links := traverse(*arguments)))
+        return links
+
+    monkeypatch.setattr(embedding_dedup, "_traverse", noted)
+    found = embedding_classes(embeddings(spark, enumerate([[1.0, 0.0], [1.0, 0.1], [0.0, 1.0]])))
+    assert sorted(found.collect()) == [(0, 1, 0, True), (1, 1, 0, False), (2, 0, 2, True)]
+    assert "Exchange" not in plans[0]
+
+
 def test_odd_vectors_repeated_rows_and_clashing_columns(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]] * 2
     usable = [(20, [1e300, 1e300]), (21, [1e-300, 1.1e-300]), (22, [1.0, 1.0, 0.0])]
