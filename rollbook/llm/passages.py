@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -67,36 +66,56 @@ def _borrowed(
 
     What holds for one passage holds for all in the text that have the same set of shingles.
     """
-    verified = defaultdict(list)
-    for excerpt in excerpts:
-        for starts in _verify(words, excerpt, passages):
-            verified[excerpt["source_id"]].append(starts)
-    if not verified:
-        return []
     shingles = shingle_hashes(hash_words(words), passages.shingle_words)
-    sets = sum_per_set(shingles, previous_equal(shingles), passages.width)
-    _, kind = np.unique(sets, return_inverse=True)
+    if len(shingles) < passages.width:
+        return []
+    by_source = defaultdict(list)
+    for excerpt in excerpts:
+        by_source[excerpt["source_id"]].append(excerpt)
+    kind = _kinds(shingles, passages.width)
     is_claimed, found = np.zeros(len(kind), bool), []
-    for source_id in sorted(verified):
+    for source_id in sorted(by_source):
+        is_free = ~is_claimed[kind]
+        if not is_free.any():
+            break
         is_held = np.zeros(len(kind), bool)
-        for starts in verified[source_id]:
-            is_held[kind[starts]] = True
+        is_held[kind[_verify(shingles, by_source[source_id], is_free, passages)]] = True
         # A passage is named whole, since a part of it need not match on its own.
         for start, stop in _runs(is_held[kind]):
-            if not is_claimed[kind[start:stop]].all():
+            if is_free[start:stop].any():
                 found.append((start, stop - start + passages.min_words - 1, source_id))
         is_claimed |= is_held
     return sorted(found)
 
 
-def _verify(words: list[bytes], excerpt: dict, passages: Passages) -> Iterator[slice]:
-    """The starts of each run of passages that match their place in ``excerpt``."""
-    begin = max(excerpt["lines_up_at"], 0)
-    theirs = word_hashes(excerpt["text"].encode())[begin - excerpt["lines_up_at"] :]
-    ours = hash_words(words[begin : begin + len(theirs)])
-    own, other = (shingle_hashes(side, passages.shingle_words) for side in (ours, theirs))
-    for start, stop in Pair(own, other, passages).held_starts():
-        yield slice(begin + start, begin + stop)
+def _kinds(shingles: np.ndarray, width: int) -> np.ndarray:
+    """Per start, a number that the passages with the same set of shingles share."""
+    ordered = np.sort(shingles)
+    if (ordered[1:] != ordered[:-1]).all():
+        return np.arange(len(shingles) - width + 1)
+    return np.unique(sum_per_set(shingles, previous_equal(shingles), width), return_inverse=True)[1]
+
+
+def _verify(
+    shingles: np.ndarray, excerpts: list[dict], is_free: np.ndarray, passages: Passages
+) -> np.ndarray:
+    """Whether the passage at each start matches its place in one of a source's ``excerpts``.
+
+    A source is passed over if no free passage lies between the shingles that it shares, and an
+    excerpt if all passages there are verified already.
+    """
+    is_verified, pairs = np.zeros(len(is_free), bool), []
+    for excerpt in excerpts:
+        begin = max(excerpt["lines_up_at"], 0)
+        theirs = word_hashes(excerpt["text"].encode())[begin - excerpt["lines_up_at"] :]
+        other = shingle_hashes(theirs, passages.shingle_words)
+        pairs.append((begin, Pair(shingles[begin : begin + len(other)], other, passages)))
+    if any(is_free[begin:][pair.enclosed].any() for begin, pair in pairs):
+        for begin, pair in sorted(pairs, key=lambda placed: -len(placed[1].known)):
+            if not is_verified[begin:][pair.enclosed].all():
+                for start, stop in pair.held_starts():
+                    is_verified[begin + start : begin + stop] = True
+    return is_verified
 
 
 class Pair:
