@@ -53,7 +53,7 @@ def upsert_absence_totals(
     """
     run = Run(spark, sources, target, settings)
     feed = run.read("daily_absence")
-    entries = run.table("fact_ledger", day_column="day_no")
+    entries = run.table("fact_ledger", day_column="day_no", ranged=True)
     totals = run.keyed_table("absence_totals", ATTENDEE)
     parts = (_loaded_between(feed, start, end) for start, end in pairwise([None, *cutoffs, None]))
     deliveries = [(delivery_name(rows), rows) for rows in parts]

@@ -57,8 +57,8 @@ class Run:
         with scratch_space(self.spark) as store, self.inputs.copying_to(store):
             yield store
 
-    def table(self, name: str, day_column: str | None = None) -> Table:
-        return Table(self.spark, f"{self.folder}/{name}", day_column)
+    def table(self, name: str, day_column: str | None = None, ranged: bool = False) -> Table:
+        return Table(self.spark, f"{self.folder}/{name}", day_column, ranged)
 
     def keyed_table(self, name: str, keys: Sequence[str]) -> KeyedTable:
         return KeyedTable(self.table(name), keys)

@@ -10,12 +10,24 @@ from pyspark.sql import functions as F
 
 from rollbook.operators.joins import lookup, lookup_null_safe
 
+ROWS_PER_RANGE = 500_000
+
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of ``parts``, matched by column name. A column that a part lacks is null there."""
     return reduce(lambda done, part: done.unionByName(part, allowMissingColumns=True), parts)
 
 
+def in_ranges(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Deal ``rows`` out by ranges of ``keys``, to as many tasks as their number calls for.
+
+    Grouping by these keys then needs no other shuffle. Spark itself sizes tasks by compressed
+    bytes, which gives one task millions of rows if they are much alike.
+    """
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartitionByRange(max(rows.count() // ROWS_PER_RANGE + 1, n_cores), *keys)
+
+
 def top_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, place: str
 ) -> DataFrame:

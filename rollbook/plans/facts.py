@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.ordering import nulls_last
 from rollbook.operators.groups import first_per_key
 
 ATTENDEE = ["person_id", "calendar_id"]
@@ -41,7 +40,7 @@ def invalid_rows(daily: DataFrame) -> DataFrame:
 
 def standing_facts(daily: DataFrame) -> DataFrame:
     """The winning version of each day. An invalid row never displaces a valid one."""
-    return first_per_key(valid_rows(daily), FACT_KEY, _winner_first(daily.columns))
+    return first_per_key(valid_rows(daily), FACT_KEY, winner_first(daily.columns))
 
 
 def standing_figures(daily: DataFrame) -> DataFrame:
@@ -49,17 +48,8 @@ def standing_figures(daily: DataFrame) -> DataFrame:
     return standing_facts(daily.drop("student_number", "school"))
 
 
-def displaces(new: str, old: str, columns: Sequence[str]) -> Column:
-    """Whether the version in the struct ``new`` strictly wins over that in the struct ``old``."""
-
-    def merit(own: str, rival: str) -> Column:
-        highest = (f"{own}.{name}" for name in _HIGHEST_WINS)
-        return nulls_last(*highest, *(f"{rival}.{name}" for name in _tie_breakers(columns)))
-
-    return merit(new, old) > merit(old, new)
-
-
-def _winner_first(columns: Sequence[str]) -> list[Column]:
+def winner_first(columns: Sequence[str]) -> list[Column]:
+    """The order of a day's versions that puts the standing one first."""
     return [*map(F.desc, _HIGHEST_WINS), *map(F.asc_nulls_last, _tie_breakers(columns))]
 
 

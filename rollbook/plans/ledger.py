@@ -7,26 +7,33 @@ feed, and the entries of one delivery alone tell how each total moves.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollbook.plans.facts import ATTENDEE, FACT_KEY, displaces, standing_facts
+from rollbook.operators.groups import in_ranges
+from rollbook.plans.facts import ATTENDEE, FACT_KEY, standing_facts, valid_rows, winner_first
 from rollbook.sources.schemas import DAYS
 
 
 def new_entries(delivery: DataFrame, ledger: DataFrame | None) -> DataFrame:
-    """The entries that a delivery adds: its new days, and its corrections that win."""
-    arrivals = standing_facts(delivery)
-    if ledger is None:
-        return arrivals.withColumn("replaced_absence", F.lit(None).cast(DAYS))
-    version = F.struct(*delivery.columns)
-    contested = ledger.join(arrivals, FACT_KEY, "left_semi")
-    standing = standing_facts(contested).select(*FACT_KEY, version.alias("old"))
+    """The entries that a delivery adds: its new days, and its corrections that win.
+
+    Arriving and stored versions meet in a single shuffle, which leaves the entries partitioned by
+    ranges of days. Of two equal versions the stored one stands.
+    """
+    versions = valid_rows(delivery).withColumn("stored_absence", F.lit(None).cast(DAYS))
+    if ledger is not None:
+        stored = ledger.selectExpr(*delivery.columns, "absence AS stored_absence")
+        versions = versions.unionByName(stored)
+    order = [*winner_first(delivery.columns), F.desc("stored_absence")]
+    day = Window.partitionBy(*FACT_KEY).orderBy(*order)
+    whole_day = day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    replaced = F.first("stored_absence", ignorenulls=True).over(whole_day)
     return (
-        arrivals.join(standing, FACT_KEY, "left")
-        .withColumn("new", version)
-        .where(F.isnull("old") | displaces("new", "old", delivery.columns))
-        .selectExpr(*delivery.columns, "old.absence AS replaced_absence")
+        in_ranges(versions, ["day_no", "calendar_id", "person_id"])
+        .withColumns({"place": F.row_number().over(day), "replaced_absence": replaced})
+        .where("place = 1 AND stored_absence IS NULL")
+        .select(*delivery.columns, "replaced_absence")
     )
 
 

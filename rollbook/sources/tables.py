@@ -49,12 +49,16 @@ class Table:
     """A table as of the moment it was opened, plus what is published through this object.
 
     Publishing fails if somebody else has published in between, so that no update is lost. With a
-    ``day_column`` the files are sorted into subfolders by day, for ``read_days``.
+    ``day_column`` the files are sorted into subfolders by day, for ``read_days``. That takes a
+    shuffle, unless the appended rows come ``ranged``, that is, partitioned by ranges of days.
     """
 
-    def __init__(self, spark: SparkSession, root: str, day_column: str | None = None):
+    def __init__(
+        self, spark: SparkSession, root: str, day_column: str | None = None, ranged: bool = False
+    ):
         self._spark = spark
         self._day_column = day_column
+        self._ranged = ranged
         self._files = Files(spark, root)
         self.root = root.rstrip("/")
         newest = self._newest_number()
@@ -111,7 +115,7 @@ class Table:
     def append(self, rows: DataFrame, label: str | None = None) -> Version:
         """Publish the table's content plus ``rows``, in at most ``MAX_FOLDERS`` folders."""
         kept = self._kept_folders(self.head) if self.head else []
-        return self._publish([*kept, self._write(rows)], rows.schema, label)
+        return self._publish([*kept, self._write(rows, self._ranged)], rows.schema, label)
 
     def adopt(self, location: str, schema: StructType) -> Version:
         """Show existing files where they lie, until the next version replaces or copies them."""
@@ -167,10 +171,12 @@ class Table:
         reader = self._spark.read.schema(StructType.fromJson(schema))
         return reader.parquet(*map(self._location, folders), recursiveFileLookup=True)
 
-    def _write(self, rows: DataFrame) -> str:
+    def _write(self, rows: DataFrame, ranged: bool = False) -> str:
         folder = f"data/{uuid.uuid4().hex}"
         if self._day_column:
-            by_day = rows.withColumn("day", self._day()).hint("rebalance", "day")
+            by_day = rows.withColumn("day", self._day())
+            if not ranged:
+                by_day = by_day.hint("rebalance", "day")
             by_day.write.partitionBy("day").parquet(self._location(folder))
         else:
             rows.write.parquet(self._location(folder))

@@ -95,7 +95,7 @@ def stream_absence_alerts(
     the ledger of all facts, of which a batch reads only its own days.
     """
     run = Run(spark, sources, target, settings)
-    entries = run.table("alert_ledger", day_column="day_no")
+    entries = run.table("alert_ledger", day_column="day_no", ranged=True)
     absences = run.keyed_table("standing_absences", ATTENDEE)
     alerts = run.keyed_table("absence_alerts", ATTENDEE)
 

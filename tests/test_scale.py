@@ -7,7 +7,7 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from rollbook.jobs import attendance, fallback, summary, sync
+from rollbook.jobs import attendance, facts, fallback, summary, sync
 from rollbook.operators import cleanup, conflicts, joins, merge
 from rollbook.operators.attributes import Field
 from rollbook.operators.groups import two_lowest
@@ -152,6 +152,13 @@ def test_versions_of_a_day_are_thinned_out_before_the_shuffle(spark, sample):
     assert re.search("WindowGroupLimit .*, Partial", plan) and plan.count("Exchange") == 2
 
 
+def test_a_delivery_is_merged_and_filed_by_day_in_one_shuffle(spark, messy):
+    with written_plans() as plans:
+        facts.upsert_absence_totals(spark, messy)
+    shuffles = [re.findall("Join|Rebalance|Repartition", plan) for plan in plans if " day#" in plan]
+    assert shuffles == [["Repartition"]] * 3
+
+
 def test_filters_and_column_choices_reach_the_scans(spark, sample, configure):
     configure({"spark.sql.maxMetadataStringLength": "2000"})
     facts = re.search(r"FileScan .*", planned(attendance.absence_streaks(spark, sample)))[0]
