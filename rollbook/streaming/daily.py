@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from rollbook.jobs.facts import enter_delivery
 from rollbook.jobs.run import Run, Target
+from rollbook.operators.groups import in_ranges
 from rollbook.operators.joins import lookup_null_safe
 from rollbook.plans import attendance, enrollment, fallback, ledger
 from rollbook.plans.facts import ATTENDEE
@@ -31,12 +32,12 @@ def stream_daily_dedup(
     in streaming state, and a batch is compared only with the school days that it names.
     """
     run = Run(spark, sources, target, settings)
-    reports = run.table("daily_reports", day_column="school_date")
+    reports = run.table("daily_reports", day_column="school_date", ranged=True)
 
     def append_unseen(batch: DataFrame, label: str) -> None:
         if reports.is_at(label):
             return
-        unseen = batch.distinct()
+        unseen = in_ranges(batch, ["school_date", *batch.drop("school_date").columns]).distinct()
         if reports.head:
             unseen = lookup_null_safe(unseen, reports.read_days(batch), batch.columns, "left_anti")
         reports.append(unseen, label)

@@ -12,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 from rollbook.catalog import all_jobs
 from rollbook.jobs.facts import land_daily_facts, upsert_absence_totals
 from rollbook.jobs.facts_sql import UPSERT_ABSENCE_TOTALS
+from rollbook.operators import groups
 from rollbook.settings import Settings
 from rollbook.sources.inputs import locations_in
 from rollbook.sources.tables import Table
@@ -93,6 +94,15 @@ def test_with_an_interval_a_stream_waits_for_files_until_it_is_stopped(spark, me
     assert_same_rows(running.result(), duck(messy), sql_of(stream_daily_dedup))
 
 
+def test_a_large_batch_is_deduplicated_in_tasks_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(groups, "ROWS_PER_RANGE", 200)
+    feed = [(n, "PENDING", 1, "West", 1, 1) for n in range(2_000)] * 2
+    reports = stream_daily_dedup(spark, write_tables(tmp_path / "in", daily_absence=feed), tmp_path)
+    files = reports.selectExpr("input_file_name() AS name").groupBy("name").count()
+    sizes = [size for _, size in files.collect()]
+    assert sum(sizes) == 2_000 and max(sizes) <= 200
+
+
 def test_late_facts_are_set_aside(spark, messy, tmp_path):
     stream_school_weekly_absence(spark, messy, tmp_path)
     late = """FROM daily_absence WHERE calendar_id IS NOT NULL AND absence BETWEEN 0 AND 1
