@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -22,3 +23,18 @@ def unroll(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarra
     lengths = stops - starts
     owners = np.repeat(np.arange(len(starts)), lengths)
     return owners, np.arange(len(owners)) + (stops - np.cumsum(lengths))[owners]
+
+
+def first_equal(*columns: np.ndarray) -> np.ndarray:
+    """For each row of the ``columns``, the number of the first row that equals it."""
+    ids, _ = pd.factorize(columns[0])
+    for column in columns[1:]:
+        ids, _ = pd.factorize(ids * len(ids) + pd.factorize(column)[0])
+    return np.flatnonzero(np.diff(np.maximum.accumulate(ids), prepend=-1))[ids]
+
+
+def run_bounds(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values begins, and where the last one ends."""
+    is_edge = np.ones(len(values) + 1, bool)
+    is_edge[1:-1] = values[1:] != values[:-1]
+    return is_edge.nonzero()[0]

@@ -19,10 +19,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from rollbook.llm.arrays import unroll
 from rollbook.llm.passages import Passages
 from rollbook.llm.runtime import workspace
 from rollbook.llm.stretch_search import MATCH, WINDOW, Tiles
-from rollbook.llm.words import hash_words, shingle_hashes, utf8
+from rollbook.llm.words import hash_batch, shingle_hashes, utf8
 from rollbook.operators.groups import first_per_key
 from rollbook.operators.joins import lookup
 from rollbook.sources import scratch
@@ -53,31 +54,19 @@ def crowded_matches(
 ) -> DataFrame:
     """Intervals of starts to be verified against an earlier document, ``shift`` words further on.
 
-    ``windows`` holds the earliest window of each min-hash and context.
+    ``windows`` holds the crowded windows of each document, as ``match_windows`` gives them.
     """
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if rows := list(_stretches(batch, passages)):
-                yield pa.record_batch(list(map(list, zip(*rows))), _STRETCH)
+            yield _stretches(batch, passages)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _whole_tiles(batches):
             yield Tiles(rows, passages).matches()
 
-    crowds = windows.groupBy("minhash").agg(
-        F.expr("count(*) AS n_contexts"),
-        F.expr("min(doc_id) AS anchor"),
-        F.expr("int(count(*) > 2 AND min(doc_id) < max(doc_id)) AS is_crowded"),
-    )
-    wanted = (
-        lookup(windows, crowds.where("n_contexts > 1"), ["minhash"])
-        .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("is_crowded", "anchor", *WINDOW.names)).alias("windows"))
-        .where(f"array_max(windows.is_crowded) = 1 AND size(windows) >= {passages.min_shared}")
-    )
     with workspace(windows.sparkSession) as materialize:
-        holders = lookup(texts, materialize(wanted), ["doc_id"])
+        holders = lookup(texts, windows, ["doc_id"])
         stretches = materialize(holders.mapInArrow(fetch, from_arrow_schema(_STRETCH)))
         found = _in_tiles(stretches).mapInArrow(search, from_arrow_schema(MATCH))
         # Each of a stretch's tiles names a source of its own for the same passages.
@@ -85,35 +74,41 @@ def crowded_matches(
         return keep(first_per_key(found, same_passages, ["source_id", "shift"]).drop("first_set"))
 
 
-def _stretches(batch: pa.RecordBatch, passages: Passages) -> Iterator[tuple]:
-    """The crowded windows that have a passage with enough shared min-hashes, and their shingles.
+def _stretches(batch: pa.RecordBatch, passages: Passages) -> pa.RecordBatch:
+    """The neighbouring windows of each text and anchor, and their shingles.
 
     A stretch spans the passages of its windows, and one more on either side.
     """
-    width, lists = passages.width, batch["windows"]
-    flat = np.column_stack([field.to_numpy() for field in lists.flatten().flatten()])
-    per_text = np.split(flat, np.cumsum(lists.value_lengths().to_numpy())[:-1])
-    for doc_id, text, windows in zip(batch["doc_id"].to_pylist(), utf8(batch["text"]), per_text):
-        is_crowded, anchors, _, _, firsts, lasts = windows.T
-        closing = np.bincount(lasts + 1)
-        depth = (np.bincount(firsts, minlength=len(closing)) - closing).cumsum()
-        deep = np.flatnonzero(depth >= passages.min_shared)
-        at = np.flatnonzero(is_crowded & (deep.searchsorted(firsts) < deep.searchsorted(lasts + 1)))
-        if not len(at):
-            continue
-        begin = max(firsts[at].min() - width, 0)
-        stop = lasts[at].max() + width + passages.min_words
-        words = hash_words(text.lower().split(None, stop)[begin:stop])
-        shingles = shingle_hashes(words, passages.shingle_words).astype("<u4")
-        # A window may belong to a longer text with the same id.
-        at = at[lasts[at] + width <= begin + len(shingles)]
-        at = at[np.lexsort((firsts[at], anchors[at]))]
-        is_apart = (np.diff(anchors[at]) != 0) | (np.diff(firsts[at]) > _BRIDGED_PASSAGES * width)
-        for near in filter(len, np.split(at, np.flatnonzero(is_apart) + 1)):
-            left = max(firsts[near[0]] - width, 0)
-            part = shingles[left - begin : lasts[near].max() + 2 * width - begin]
-            packed = windows[near, 2:].astype("<i8").tobytes()
-            yield anchors[near[0]], doc_id, left, len(part), packed, part.tobytes()
+    width, lists, n_fields = passages.width, batch["windows"], 1 + len(WINDOW)
+    words, offsets = hash_batch(utf8(batch["text"]))
+    shingles = shingle_hashes(words, passages.shingle_words).astype("<u4")
+    n_shingles = np.diff(offsets) - passages.shingle_words + 1
+    windows = lists.flatten().to_numpy().reshape(-1, n_fields)
+    row = np.repeat(np.arange(len(batch)), lists.value_lengths().to_numpy() // n_fields)
+    anchor, _, _, first, last = windows.T
+    at = np.lexsort((first, anchor, row))
+    # A window may belong to a longer text with the same id.
+    at = at[(last + width <= n_shingles[row])[at]]
+    row, anchor, first, last = (values[at] for values in (row, anchor, first, last))
+    is_apart = np.diff(row, prepend=-1) != 0
+    is_apart[1:] |= (np.diff(anchor) != 0) | (np.diff(first) > _BRIDGED_PASSAGES * width)
+    (opens,) = is_apart.nonzero()
+    row, left = row[opens], np.maximum(first[opens] - width, 0)
+    right = np.minimum(np.maximum.reduceat(last, opens) + 2 * width, n_shingles[row])
+    _, spanned = unroll(offsets[row] + left, offsets[row] + right)
+    packed = (
+        _packed(windows[at, 1:].astype("<i8"), np.diff(opens, append=len(at)) * len(WINDOW)),
+        _packed(shingles[spanned], right - left),
+    )
+    doc_id = batch["doc_id"].take(row)
+    return pa.record_batch([anchor[opens], doc_id, left, right - left, *packed], _STRETCH)
+
+
+def _packed(numbers: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """The bytes of ``numbers``, cut into one value for each of the ``counts``."""
+    offsets = np.cumulative_sum(counts * numbers.itemsize, include_initial=True)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(numbers.tobytes())]
+    return pa.Array.from_buffers(pa.large_binary(), len(counts), buffers).cast(pa.binary())
 
 
 def _in_tiles(stretches: DataFrame) -> DataFrame:

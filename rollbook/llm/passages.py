@@ -1,17 +1,33 @@
-"""Verifying that a text holds passages of some excerpts, and cutting those out."""
+"""Verifying that a text holds passages of some excerpts, and cutting those out.
+
+Most pairs of passages are a few hundred words long, too short to repay array operations of their
+own. So the work on a text is a generator that yields the pairs it needs next, and the pairs of many
+texts are compared together.
+"""
 
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Generator, Iterable, Iterator
 from dataclasses import dataclass
-from typing import NamedTuple
+from itertools import islice
+from typing import Any
 
 import numpy as np
+import pandas as pd
+
+from rollbook.llm.arrays import run_bounds
+from rollbook.llm.words import hash_batch, shingle_hashes, word_hashes, word_offsets
 
-from rollbook.llm.words import hash_words, shingle_hashes, word_hashes, word_offsets
+# What one shingle counts in a surplus, which is a whole number and rounded in favour of a match.
+SURPLUS_UNIT = 2**24
 
-# Bounds rule out only what they miss by this margin, which is far above their rounding error.
-ROUNDING = 1e-6
+_TEXTS_AT_ONCE = 128
+_SHINGLES_AT_ONCE = 30_000
+
+Ranges = list[tuple[int, int]]
+# Yields pairs, and is sent the ranges of starts that each of them holds.
+Inquiry = Generator[list["Pair"], list[Ranges], Any]
 
 
 @dataclass(frozen=True)
@@ -47,9 +63,25 @@ def cut_passages(text: bytes, excerpts: list[dict], passages: Passages) -> dict
 
     An excerpt is the ``text`` of a ``source_id``, and the word at which it ``lines_up_at``.
     """
-    found = _borrowed(text.lower().split(), excerpts, passages)
-    if not found:
-        return None
+    return cut_batch([text], [excerpts], passages)[0]
+
+
+def cut_batch(
+    texts: list[bytes], excerpts: list[list[dict]], passages: Passages
+) -> list[dict | None]:
+    """``cut_passages`` for each of many texts."""
+    words, offsets = hash_batch(texts)
+    shingles = shingle_hashes(words, passages.shingle_words)
+    ends = np.maximum(offsets[1:] - passages.shingle_words + 1, offsets[:-1])
+    inquiries = (
+        _borrowed(shingles[begin:end], theirs, passages)
+        for begin, end, theirs in zip(offsets.tolist(), ends.tolist(), excerpts)
+    )
+    borrowed = answer_together(inquiries, passages)
+    return [_without(text, found) if found else None for text, found in zip(texts, borrowed)]
+
+
+def _without(text: bytes, found: list[tuple[int, int, int]]) -> dict:
     offsets = np.append(word_offsets(text), len(text))
     stays = np.ones(len(offsets) - 1, bool)
     for first, n_words, _ in found:
@@ -59,14 +91,11 @@ def cut_passages(text: bytes, excerpts: list[dict], passages: Passages) -> dict
     return {"text": rest, "n_words": np.count_nonzero(~stays), "passages": found}
 
 
-def _borrowed(
-    words: list[bytes], excerpts: list[dict], passages: Passages
-) -> list[tuple[int, int, int]]:
+def _borrowed(shingles: np.ndarray, excerpts: list[dict], passages: Passages) -> Inquiry:
     """The first word, the length and the earliest verified source of each borrowed passage.
 
     What holds for one passage holds for all in the text that have the same set of shingles.
     """
-    shingles = shingle_hashes(hash_words(words), passages.shingle_words)
     if len(shingles) < passages.width:
         return []
     by_source = defaultdict(list)
@@ -78,8 +107,9 @@ def _borrowed(
         is_free = ~is_claimed[kind]
         if not is_free.any():
             break
+        is_verified = yield from _verify(shingles, by_source[source_id], is_free, passages)
         is_held = np.zeros(len(kind), bool)
-        is_held[kind[_verify(shingles, by_source[source_id], is_free, passages)]] = True
+        is_held[kind[is_verified]] = True
         # A passage is named whole, since a part of it need not match on its own.
         for start, stop in _runs(is_held[kind]):
             if is_free[start:stop].any():
@@ -98,26 +128,64 @@ def _kinds(shingles: np.ndarray, width: int) -> np.ndarray:
 
 def _verify(
     shingles: np.ndarray, excerpts: list[dict], is_free: np.ndarray, passages: Passages
-) -> np.ndarray:
+) -> Inquiry:
     """Whether the passage at each start matches its place in one of a source's ``excerpts``.
 
     A source is passed over if no free passage lies between the shingles that it shares, and an
     excerpt if all passages there are verified already.
     """
     is_verified, pairs = np.zeros(len(is_free), bool), []
+    hashed = {
+        text: shingle_hashes(word_hashes(text.encode()), passages.shingle_words)
+        for text in {excerpt["text"] for excerpt in excerpts}
+    }
     for excerpt in excerpts:
         begin = max(excerpt["lines_up_at"], 0)
-        theirs = word_hashes(excerpt["text"].encode())[begin - excerpt["lines_up_at"] :]
-        other = shingle_hashes(theirs, passages.shingle_words)
+        other = hashed[excerpt["text"]][begin - excerpt["lines_up_at"] :]
         pairs.append((begin, Pair(shingles[begin : begin + len(other)], other, passages)))
-    if any(is_free[begin:][pair.enclosed].any() for begin, pair in pairs):
-        for begin, pair in sorted(pairs, key=lambda placed: -len(placed[1].known)):
-            if not is_verified[begin:][pair.enclosed].all():
-                for start, stop in pair.held_starts():
-                    is_verified[begin + start : begin + stop] = True
+    if not any(is_free[begin:][pair.enclosed].any() for begin, pair in pairs):
+        return is_verified
+    pairs.sort(key=lambda placed: -len(placed[1].known))
+    step = 1
+    while pairs:
+        held = yield [pair for _, pair in pairs[:step]]
+        for (begin, _), ranges in zip(pairs, held):
+            for start, stop in ranges:
+                is_verified[begin + start : begin + stop] = True
+        rest, step = pairs[step:], 2 * step
+        pairs = [(at, pair) for at, pair in rest if not is_verified[at:][pair.enclosed].all()]
     return is_verified
 
 
+def answer_together(inquiries: Iterable[Inquiry], passages: Passages) -> list:
+    """What each of the ``inquiries`` returns. A bounded number of them is under way at a time."""
+    waiting = ((number, inquiry, None) for number, inquiry in enumerate(inquiries))
+    results, answered = {}, []
+    while active := answered + list(islice(waiting, _TEXTS_AT_ONCE - len(answered))):
+        asked = []
+        for number, inquiry, answer in active:
+            try:
+                asked.append((number, inquiry, inquiry.send(answer)))
+            except StopIteration as end:
+                results[number] = end.value
+        held = iter(held_starts([pair for *_, pairs in asked for pair in pairs], passages))
+        answered = [(*asker, list(islice(held, len(pairs)))) for *asker, pairs in asked]
+    return [results[number] for number in range(len(results))]
+
+
+def held_starts(pairs: list[Pair], passages: Passages) -> list[Ranges]:
+    """For each pair, the ranges of starts at which ``own`` has a passage of ``other``."""
+    evident = [pair.evident_starts() for pair in pairs]
+    compared = _compared([pair for pair, held in zip(pairs, evident) if held is None], passages)
+    return [next(compared) if held is None else held for held in evident]
+
+
+def _compared(pairs: list[Pair], passages: Passages) -> Iterator[Ranges]:
+    bounds = run_bounds(np.cumsum([len(pair.own) for pair in pairs]) // _SHINGLES_AT_ONCE)
+    for begin, end in zip(bounds, bounds[1:]):
+        yield from _Comparison(pairs[begin:end], passages).held_starts()
+
+
 class Pair:
     """The shingles ``own`` beside the aligned ``other``, which are no fewer.
 
@@ -128,99 +196,156 @@ class Pair:
     def __init__(self, own: np.ndarray, other: np.ndarray, passages: Passages):
         self.own, self.other, self.passages = own, other[: len(own)], passages
         self.agrees = own == self.other
-        self.is_known, differs, ordered = self.agrees.copy(), ~self.agrees, np.sort(other)
-        rest = own[differs]
-        self.is_known[differs] = ordered.take(ordered.searchsorted(rest), mode="clip") == rest
+        self.is_known, differs = self.agrees.copy(), ~self.agrees
+        if len(rest := own[differs]):
+            ordered = np.sort(other)
+            self.is_known[differs] = ordered.take(ordered.searchsorted(rest), mode="clip") == rest
         (self.known,) = self.is_known.nonzero()
         first, stop = (int(self.known[0]), int(self.known[-1]) + 1) if len(self.known) else (0, 0)
         self.shared = slice(first, stop)
         self.enclosed = slice(first, max(stop - passages.width + 1, first))
 
-    def held_starts(self) -> list[tuple[int, int]]:
-        """The ranges of starts at which ``own`` has a passage of ``other``."""
+    def evident_starts(self) -> Ranges | None:
+        """The ranges of starts that are held, if that is plain without comparing sets."""
         if self.enclosed.start == self.enclosed.stop:
             return []
-        if self._agree_throughout():
-            return [(self.enclosed.start, self.enclosed.stop)]
-        width, repeats = self.passages.width, _repeats(self.own, self.other)
-        ones = np.ones(len(repeats.either), np.int32)
-        union = sum_per_set(ones, repeats.either, 2 * width)[::2]
-        sizes = sum(sum_per_set(ones[::2], side, width) for side in (repeats.ours, repeats.theirs))
-        covered = np.zeros(len(self.own), bool)
-        for start, stop in _runs((sizes - union) / union >= self.passages.threshold):
-            covered[start : stop + width - 1] = True
-        if not covered[self.shared].all():
-            self._cover_spans(covered, repeats)
-        ends = self.known.searchsorted(_runs(covered)).tolist()
-        trimmed = [(self.known[first], self.known[stop - 1] + 2 - width) for first, stop in ends]
-        return [(start, stop) for start, stop in trimmed if start < stop]
+        return [(self.enclosed.start, self.enclosed.stop)] if self._agree_throughout() else None
 
     def _agree_throughout(self) -> bool:
         """Whether the shingles that agree in place make one match of all that is shared."""
         agrees = self.agrees[self.shared]
         if not (agrees[0] and agrees[-1]):
             return False
+        if agrees.all():
+            return True
         agreeing = np.sort(self.own[self.shared][agrees])
         shared = 1 + np.count_nonzero(agreeing[1:] != agreeing[:-1])
         return shared / (shared + 2 * (len(agrees) - len(agreeing))) >= self.passages.threshold
 
-    def _cover_spans(self, covered: np.ndarray, repeats: _Repeats) -> None:
+
+class _Comparison:
+    """Pairs laid end to end.
+
+    Where a shingle last occurred before in its pair is in ``ours`` and ``theirs`` for each side,
+    and in ``either`` for both sides interleaved. ``is_foreign`` marks their shingles that we lack.
+    """
+
+    def __init__(self, pairs: list[Pair], passages: Passages):
+        sizes = [len(pair.own) for pair in pairs]
+        self.passages, self.bounds = passages, np.cumsum([0, *sizes])
+        self.pair_of = np.repeat(np.arange(len(pairs)), sizes)
+        self.is_known = np.concatenate([pair.is_known for pair in pairs])
+        (self.known,) = self.is_known.nonzero()
+        both = np.empty(2 * self.bounds[-1], pairs[0].own.dtype)
+        both[::2] = np.concatenate([pair.own for pair in pairs])
+        both[1::2] = np.concatenate([pair.other for pair in pairs])
+        self.agrees = both[::2] == both[1::2]
+
+        ids, order = _in_order(both)
+        is_new = np.diff(ids * len(pairs) + self.pair_of[order >> 1], prepend=-1) != 0
+        kind, is_theirs = is_new.astype(np.int64).cumsum(), (order & 1).astype(bool)
+        (our_ranks,), (their_ranks,) = (~is_theirs).nonzero(), is_theirs.nonzero()
+        our_kinds, their_kinds = kind[our_ranks], kind[their_ranks]
+        our_order, their_order = order[our_ranks] >> 1, order[their_ranks] >> 1
+        self.ours = _previous(our_kinds, our_order)
+        self.theirs = _previous(their_kinds, their_order)
+        self.either = _previous(kind, order)
+        is_lacked, self.is_foreign = np.ones(kind[-1] + 1, bool), np.empty_like(self.agrees)
+        is_lacked[our_kinds] = False
+        self.is_foreign[their_order] = is_lacked[their_kinds]
+
+    def held_starts(self) -> list[Ranges]:
+        """The starts within the runs that matches cover, trimmed to the shingles that both have."""
+        width, ones = self.passages.width, np.ones(len(self.either), np.int32)
+        union = sum_per_set(ones, self.either, 2 * width)[::2]
+        sizes = sum(sum_per_set(ones[::2], side, width) for side in (self.ours, self.theirs))
+        (starts,) = ((sizes - union) / union >= self.passages.threshold).nonzero()
+        matches = np.zeros(len(self.ours) + width - 1, bool)
+        matches[starts + width - 1] = self.pair_of[starts] == self.pair_of[starts + width - 1]
+        covered = any_per_window(matches, width)
+        self._cover_spans(covered)
+
+        known = self.known[covered[self.known]]
+        runs = run_bounds(_prefix_sums(~covered)[known] + self.pair_of[known])
+        first, last = known[runs[:-1]], known[runs[1:] - 1]
+        pairs, held = self.pair_of[first], [[] for _ in self.bounds[1:]]
+        ranges = np.column_stack([first, last + 2 - width]) - self.bounds[pairs, None]
+        for pair, (start, stop) in zip(pairs.tolist(), ranges.tolist()):
+            if start < stop:
+                held[pair].append((start, stop))
+        return held
+
+    def _cover_spans(self, covered: np.ndarray) -> None:
         """Add to ``covered`` the longest matching span from each place where shared shingles begin.
 
-        A span does not begin or end on a mere repeat of one of its shingles, unless both sides do.
-        Sets are compared only as far as the ``surplus`` lasts, and only if that may cover more.
+        A pair's places are taken in ever larger steps, and only if they may still cover more.
         """
-        agrees, is_known, known, passages = self.agrees, self.is_known, self.known, self.passages
-        ours, theirs, either, is_foreign = repeats
-        lacking = (ours < 0) & ~is_known, (theirs < 0) & is_foreign
-        totals, highest = surplus(is_known, *lacking, passages)
+        (starts, stops), step = self._possible_spans(), 1
+        while len(starts):
+            n_bare = _prefix_sums(~covered)
+            is_useful = n_bare[starts] < n_bare[stops]
+            starts, stops = starts[is_useful], stops[is_useful]
+            pair = self.pair_of[starts]
+            is_due = np.arange(len(pair)) - pair.searchsorted(pair) < step
+            sizes = (stops - starts) * is_due
+            is_due &= sizes.cumsum() - sizes < 2 * _SHINGLES_AT_ONCE
+            for start, stop in self._longest_matches(starts[is_due], stops[is_due]):
+                covered[start:stop] = True
+            starts, stops, step = starts[~is_due], stops[~is_due], min(3 * step, len(covered))
+
+    def _possible_spans(self) -> tuple[np.ndarray, np.ndarray]:
+        """From each place where shared shingles begin, as far as the ``surplus`` lasts.
+
+        A span does not begin on a mere repeat of one of its shingles, unless both sides do.
+        """
+        agrees, is_known, known, bounds = self.agrees, self.is_known, self.known, self.bounds
+        lacking = (self.ours < 0) & ~is_known, (self.theirs < 0) & self.is_foreign
+        totals = surplus(is_known, *lacking, self.passages)
+        # Each pair is set so far below the ones before it that their surplus cannot last into it.
+        drop = ((bounds[:-1] + 2 * bounds[1:]) * SURPLUS_UNIT)[self.pair_of]
+        deficit = np.minimum.accumulate((drop - totals[1:])[::-1])[::-1]
         begins = is_known.copy()
         begins[1:] = (is_known[1:] > is_known[:-1]) | (agrees[1:] > agrees[:-1])
+        begins[bounds[:-1]] = is_known[bounds[:-1]]
         (starts,) = begins.nonzero()
-        reach = (-highest).searchsorted(ROUNDING - totals[starts], "right") - 1
-        for start, last in zip(starts.tolist(), known[known.searchsorted(reach) - 1].tolist()):
-            span = slice(start, last + 1)
-            if span.stop - start < passages.width or covered[span].all():
-                continue
-            is_new = ours[span] < start
-            union = (either[2 * start : 2 * span.stop] < 2 * start).cumsum()[1::2]
-            shared = is_new.cumsum() + (theirs[span] < start).cumsum() - union
-            may_end = agrees[span] | (is_known[span] & is_new)
-            if not agrees[start]:
-                may_end &= np.logical_and.accumulate(ours[span] != start)
-            (ends,) = (may_end & (shared / union >= passages.threshold)).nonzero()
-            if len(ends) and ends[-1] + 1 >= passages.width:
-                covered[start : start + ends[-1] + 1] = True
-
-
-class _Repeats(NamedTuple):
-    """Where each shingle last occurred before: on its side, and with both sides interleaved.
-
-    ``is_foreign`` marks their shingles that we lack.
-    """
-
-    ours: np.ndarray
-    theirs: np.ndarray
-    either: np.ndarray
-    is_foreign: np.ndarray
-
-
-def _repeats(own: np.ndarray, other: np.ndarray) -> _Repeats:
-    both = np.empty(2 * len(own), own.dtype)
-    both[::2], both[1::2] = own, other
-    order = both.argsort(kind="stable")
-    is_theirs = (order & 1).astype(bool)
-    our_order, their_order = order[~is_theirs] >> 1, order[is_theirs] >> 1
-    ours, theirs, is_foreign = own[our_order], other[their_order], np.empty(len(own), bool)
-    is_foreign[their_order] = ours.take(ours.searchsorted(theirs), mode="clip") != theirs
-    sides = _previous(ours, our_order), _previous(theirs, their_order)
-    return _Repeats(*sides, _previous(both[order], order), is_foreign)
+        reach = deficit.searchsorted(drop[starts] - totals[starts], "right")
+        following = np.full(len(agrees) + 1, len(agrees))
+        following[self.ours] = np.arange(len(agrees))
+        reach = np.where(agrees[starts], reach, np.minimum(reach, following[starts]))
+        stops = known[known.searchsorted(np.maximum(reach, starts + 1)) - 1] + 1
+        is_long = stops - starts >= self.passages.width
+        return starts[is_long], stops[is_long]
+
+    def _longest_matches(self, starts: np.ndarray, stops: np.ndarray) -> Iterable[tuple[int, int]]:
+        """A span does not end on a mere repeat of one of its shingles, unless both sides do."""
+        sizes = stops - starts
+        opens = sizes.cumsum() - sizes
+        start, at = starts.repeat(sizes), np.arange(sizes.sum()) + (starts - opens).repeat(sizes)
+
+        def so_far(ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
+            sums = _prefix_sums(np.add(ours, theirs, dtype=np.int32))
+            return sums[1:] - sums[opens].repeat(sizes)
+
+        is_new = self.ours[at] < start
+        union = so_far(*(self.either[2 * at + side] >> 1 < start for side in (0, 1)))
+        shared = so_far(is_new, self.theirs[at] < start) - union
+        may_end = self.agrees[at] | (self.is_known[at] & is_new)
+        ends = np.append(-1, np.flatnonzero(may_end & (shared / union >= self.passages.threshold)))
+        lengths = ends[ends.searchsorted(opens + sizes) - 1] + 1 - opens
+        is_long = lengths >= self.passages.width
+        return zip(starts[is_long].tolist(), (starts + lengths)[is_long].tolist())
 
 
 def previous_equal(values: np.ndarray) -> np.ndarray:
     """Where each value last occurred before, or -1."""
-    order = values.argsort(kind="stable")
-    return _previous(values[order], order)
+    return _previous(*_in_order(values))
+
+
+def _in_order(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A number that equal values share, ascending, and the ascending positions that have it."""
+    keys = pd.factorize(values)[0] << 32 | np.arange(len(values))
+    keys.sort()
+    return keys >> 32, keys & (2**32 - 1)
 
 
 def _previous(ordered: np.ndarray, order: np.ndarray) -> np.ndarray:
@@ -229,6 +354,12 @@ def _previous(ordered: np.ndarray, order: np.ndarray) -> np.ndarray:
     return previous
 
 
+def _prefix_sums(counts: np.ndarray) -> np.ndarray:
+    sums = np.zeros(len(counts) + 1, np.int32)
+    counts.astype(np.int32, copy=False).cumsum(out=sums[1:])
+    return sums
+
+
 def sum_per_set(values: np.ndarray, previous: np.ndarray, width: int) -> np.ndarray:
     """Per run of ``width`` shingles, each row's sum of ``values`` over the distinct ones."""
     changes = values.copy()
@@ -241,25 +372,27 @@ def sum_per_set(values: np.ndarray, previous: np.ndarray, width: int) -> np.ndar
     return changes.cumsum(axis=-1, dtype=values.dtype)[..., width - 1 :]
 
 
-def sum_per_window(values: np.ndarray, width: int) -> np.ndarray:
-    sums = values.cumsum(axis=-1, dtype=np.int32)
-    sums[..., width:] -= sums[..., :-width]
-    return sums[..., width - 1 :]
+def any_per_window(flags: np.ndarray, width: int) -> np.ndarray:
+    """Per run of ``width`` flags in each row, whether one is set."""
+    spanned = 1
+    while step := min(spanned, width - spanned):
+        flags, spanned = flags[..., :-step] | flags[..., step:], spanned + step
+    return flags
 
 
 def surplus(
     is_known: np.ndarray, only_ours: np.ndarray, only_theirs: np.ndarray, passages: Passages
-) -> tuple[np.ndarray, np.ndarray]:
-    """A running total that cannot fall over a matching span, and its highest value from there on.
+) -> np.ndarray:
+    """A running total that cannot fall over a matching span.
 
     It rises with each of our shingles that the other side has, and falls where a shingle that only
     one side has occurs for the first time.
     """
-    n_known = is_known.cumsum(axis=-1, dtype=np.int32)
-    n_lacking = np.add(only_ours, only_theirs, dtype=np.int32).cumsum(axis=-1, dtype=np.int32)
-    totals = np.zeros((*is_known.shape[:-1], is_known.shape[-1] + 1))
-    totals[..., 1:] = n_known - passages.threshold * (n_known + n_lacking)
-    return totals, np.maximum.accumulate(totals[..., ::-1], axis=-1)[..., ::-1]
+    needed = np.int32(passages.threshold * SURPLUS_UNIT - 1)
+    n_lacking = only_ours.view(np.int8) + only_theirs.view(np.int8)
+    totals = np.zeros((*is_known.shape[:-1], is_known.shape[-1] + 1), np.int64)
+    totals[..., 1:] = is_known * (SURPLUS_UNIT - needed) - n_lacking * needed
+    return totals.cumsum(axis=-1, out=totals)
 
 
 def _runs(flags: np.ndarray) -> list[list[int]]:

@@ -13,14 +13,17 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from rollbook.llm.arrays import unroll
+from rollbook.llm.arrays import run_bounds, unroll
 from rollbook.llm.passages import (
-    ROUNDING,
+    SURPLUS_UNIT,
+    Inquiry,
     Pair,
     Passages,
+    Ranges,
+    answer_together,
+    any_per_window,
     previous_equal,
     sum_per_set,
-    sum_per_window,
     surplus,
 )
 from rollbook.llm.words import scramble
@@ -73,7 +76,7 @@ class Tiles:
         self.index = np.sort(self.ids[self.is_first] << 32 | self.row_of[self.is_first])
         self.sets = sum_per_set(keys, self.previous, width).view(np.int64)
         self.n_distinct = sum_per_set(np.ones(len(keys), np.int32), self.previous, width)
-        self.column_of = np.full(len(keys), -1, np.int32)
+        self.column_of = np.zeros(len(keys), np.int32)
         self.is_open = np.zeros(len(keys), bool)
 
     def matches(self) -> pa.RecordBatch:
@@ -84,8 +87,8 @@ class Tiles:
         n_known = sum_per_set(self.is_known.astype(np.int32), self.previous, self.passages.width)
         share = n_known[starts] / self.n_distinct[starts]
         self.is_open[starts] = self._may_match(self.is_known, starts, share)
-        for row in np.unique(self.row_of[self.is_open]).tolist():
-            found += self._near_copies(row)
+        rows = _distinct(self.row_of[self.is_open]).tolist()
+        found += filter(None, answer_together(map(self._near_copies, rows), self.passages))
 
         first, last, shift = np.vstack(found).T
         row, source = self.row_of[first], self.row_of[first + shift]
@@ -107,27 +110,37 @@ class Tiles:
         copies[begins, 1] = copies[np.roll(begins, -1), 1]
         return copies[begins]
 
-    def _near_copies(self, row: int) -> Iterator[tuple[int, int, int]]:
+    def _near_copies(self, row: int) -> Inquiry:
         """Go through the earlier rows, in ever larger steps, while ``row`` has open starts."""
         begin, end = self.bounds[row : row + 2]
         ids, is_open = self.ids[begin:end], self.is_open[begin:end]
         entries = self.index.searchsorted([ids << 32, ids << 32 | self.document_row[row]])
-        self.column_of[ids] = np.arange(len(ids))
-        sources, step = self._holders(row, entries), 8
+        sources, step, found = self._holders(row, entries), 8, []
         while len(sources):
             for alignments in _in_steps(self._alignments(row, sources[:step]), len(ids)):
-                starts = np.flatnonzero(is_open)
-                alignments, may_hold = self._bounded(row, alignments, starts)
-                while len(hits := np.flatnonzero(may_hold[:, is_open[starts]].any(axis=1))):
-                    may_hold[hits[0]] = False
-                    yield from self._settle(row, *alignments[hits[0]])
+                found += yield from self._verify(row, alignments)
                 if not is_open.any():
-                    break
-            sources, step = sources[step:] if is_open.any() else [], 3 * step
+                    return found
+            sources, step = sources[step:], 3 * step
             if len(sources) > step:
                 sources = np.intersect1d(sources, self._holders(row, entries), assume_unique=True)
                 sources = self._beyond_common(row, entries, sources)
-        self.column_of[ids] = -1
+        return found
+
+    def _verify(self, row: int, alignments: np.ndarray) -> Inquiry:
+        """Settle the alignments that may hold an open start, in order and ever more at a time."""
+        is_open = self.is_open[self.bounds[row] : self.bounds[row + 1]]
+        (starts,), found, n_tried = is_open.nonzero(), [], 0
+        alignments, may_hold = self._bounded(row, alignments, starts)
+        while len(hits := (may_hold & is_open[starts]).any(axis=1).nonzero()[0]):
+            hits = hits[: 1 + n_tried // 2]
+            placed = [self._aligned(row, *alignment) for alignment in alignments[hits].tolist()]
+            held = yield [pair for *_, pair in placed]
+            for hit, (left, shift, _), ranges in zip(hits, placed, held):
+                if ranges and (may_hold[hit] & is_open[starts]).any():
+                    found += self._settle(row, left, shift, ranges)
+            may_hold[hits], n_tried = False, n_tried + len(hits)
+        return found
 
     def _holders(self, row: int, entries: np.ndarray) -> np.ndarray:
         """The earlier rows that may hold an open passage, given each shingle's index ``entries``.
@@ -149,7 +162,7 @@ class Tiles:
             fewest = np.argmin([n_holders[group].sum(axis=1) for group in groups], axis=0)
             for number, group in enumerate(groups):
                 is_needed[group[fewest == number]] = True
-        return self._rows_with(self.ids[begin:end][is_needed[gap:-gap]], entries)
+        return self._rows_with(entries[:, is_needed[gap:-gap]])
 
     def _beyond_common(self, row: int, entries: np.ndarray, sources: np.ndarray) -> np.ndarray:
         """If the row's common shingles cannot make a match, the ``sources`` that have a rare one.
@@ -164,13 +177,13 @@ class Tiles:
         (may_hold,) = self._may_span(is_common, lacking, lacking, n_repeats)
         if may_hold[np.flatnonzero(self.is_open[own])].any():
             return sources
-        has_rare = np.isin(sources, self._rows_with(self.ids[own][lacking[0]], entries))
+        has_rare = np.isin(sources, self._rows_with(entries[:, lacking[0]]))
         return sources[has_rare | (self.n_repeats[sources] > n_repeats)]
 
-    def _rows_with(self, ids: np.ndarray, entries: np.ndarray) -> np.ndarray:
-        """The earlier rows that have any of these shingles of the current one."""
-        columns = np.unique(self.column_of[ids])
-        return np.unique(self.index[unroll(*entries[:, columns])[1]] & _LOW_HALF)
+    def _rows_with(self, entries: np.ndarray) -> np.ndarray:
+        """The rows that any of these ranges of index ``entries`` name."""
+        ranges = _distinct(entries[0] << 32 | entries[1])
+        return _distinct(self.index[unroll(ranges >> 32, ranges & _LOW_HALF)[1]] & _LOW_HALF)
 
     def _alignments(self, row: int, sources: np.ndarray) -> np.ndarray:
         """Each source and shift that bring an open window's min-hash onto an equal one.
@@ -200,30 +213,34 @@ class Tiles:
     ) -> tuple[np.ndarray, np.ndarray]:
         """The alignments that the bounds leave, and which of the row's ``starts`` each may hold."""
         (begin, end), (source, shift) = self.bounds[row : row + 2], alignments.T[:, :, None]
-        places = np.arange(begin, end) + shift
+        ids, places = self.ids[begin:end], np.arange(begin, end) + shift
         is_aligned = (places >= self.bounds[source]) & (places < self.bounds[source + 1])
-        columns = np.where(is_aligned, self.column_of[self.ids.take(places, mode="clip")], -1)
-        is_seen = np.zeros((len(columns), end - begin + 1), bool)
-        is_seen[np.arange(len(columns))[:, None], columns] = True
-        is_known = is_seen.take(self.column_of[self.ids[begin:end]], axis=1) & is_aligned
-
-        previous = self.previous[begin:end] - begin
-        n_known = sum_per_set(is_known.astype(np.int32), previous, self.passages.width)[:, starts]
+        self.column_of[ids] = np.arange(1, len(ids) + 1)
+        columns = self.column_of.take(self.ids.take(places, mode="clip")) * is_aligned
+        is_seen = np.zeros((len(columns), len(ids) + 1), bool)
+        is_seen.ravel()[columns + np.arange(0, is_seen.size, len(ids) + 1)[:, None]] = True
+        is_known = is_seen.take(self.column_of[ids], axis=1) & is_aligned
+        self.column_of[ids] = 0
+
+        near = slice(starts[0], starts[-1] + self.passages.width)
+        previous = self.previous[begin:end][near] - (begin + near.start)
+        n_known = sum_per_set(is_known[:, near].astype(np.int32), previous, self.passages.width)
         ours = self.n_distinct[begin + starts]
         theirs = self.n_distinct.take(begin + starts + shift, mode="clip")
-        share = np.minimum(n_known, theirs) / np.maximum(ours, theirs)
+        share = np.minimum(n_known.take(starts - near.start, 1), theirs) / np.maximum(ours, theirs)
         may_hold = self._may_match(is_known, starts, share)
 
         left = np.flatnonzero(may_hold.any(axis=1))
-        if len(left):
+        # A single alignment is verified as quickly as it is bounded.
+        if len(left) > 1:
             only_ours = self.is_first[begin:end] & ~is_known[left]
-            only_theirs = self.is_first.take(places[left], mode="clip") & (columns[left] < 0)
+            only_theirs = self.is_first.take(places[left], mode="clip") & (columns[left] == 0)
             may_hold[left] &= self._may_span(is_known[left], only_ours, only_theirs)[:, starts]
         return alignments[left], may_hold[left]
 
     def _may_match(self, is_known: np.ndarray, starts: np.ndarray, share: np.ndarray) -> np.ndarray:
         """Whether passages have enough of a ``share`` known, and a shingle at or past each end."""
-        is_near = sum_per_window(_padded(is_known, self.gap), self.gap + 1) > 0
+        is_near = any_per_window(_padded(is_known, self.gap), self.gap + 1)
         has_ends = is_near[..., starts] & is_near[..., starts + self.passages.width - 1 + self.gap]
         return has_ends & (share >= self.passages.threshold)
 
@@ -232,20 +249,28 @@ class Tiles:
     ) -> np.ndarray:
         """The starts that would be held if every span with a deficit up to ``slack`` matched."""
         width = self.passages.width
-        totals, highest = surplus(is_known, only_ours, only_theirs, self.passages)
+        totals = surplus(is_known, only_ours, only_theirs, self.passages)
+        highest = np.maximum.accumulate(totals[:, ::-1], axis=1)[:, ::-1]
         lowest = np.minimum.accumulate(totals, axis=1)
-        in_span = highest[:, width:] >= lowest[:, :-width] - (slack + ROUNDING)
-        covered = sum_per_window(_padded(in_span, width - 1), width) > 0
+        in_span = highest[:, width:] >= lowest[:, :-width] - slack * SURPLUS_UNIT
+        covered = any_per_window(_padded(in_span, width - 1), width)
         after = _follows_known(covered, is_known)
         before = _follows_known(covered[:, ::-1], is_known[:, ::-1])[:, ::-1]
-        return sum_per_window(after & before, width) == width
+        return ~any_per_window(~(after & before), width)
 
-    def _settle(self, row: int, source: int, shift: int) -> Iterator[tuple[int, int, int]]:
-        """Close the starts that ``source`` holds, and give each run of starts that closed any."""
-        (begin, end), theirs = self.bounds[row : row + 2], self.bounds[source : source + 2] - shift
-        left, right = max(begin, theirs[0]), min(end, theirs[1])
+    def _aligned(self, row: int, source: int, shift: int) -> tuple[int, int, Pair]:
+        """Where ``row`` and the shifted ``source`` begin to overlap, the shift, and the overlap."""
+        left = max(self.bounds[row], self.bounds[source] - shift)
+        right = min(self.bounds[row + 1], self.bounds[source + 1] - shift)
         own, other = self.ids[left:right], self.ids[left + shift : right + shift]
-        for start, stop in Pair(own, other, self.passages).held_starts():
+        return left, shift, Pair(own, other, self.passages)
+
+    def _settle(
+        self, row: int, left: int, shift: int, ranges: Ranges
+    ) -> Iterator[tuple[int, int, int]]:
+        """Close the ``ranges`` of starts counted from ``left``, and give each that closed any."""
+        begin, end = self.bounds[row : row + 2]
+        for start, stop in ranges:
             held = slice(left + start, left + stop)
             if self.is_open[held].any():
                 self.is_open[held] = False
@@ -271,6 +296,11 @@ def _first_holders(keys: np.ndarray, holders: np.ndarray) -> tuple[np.ndarray, n
     return ids, holders[is_new][ids]
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    ordered = np.sort(values)
+    return ordered[run_bounds(ordered)[:-1]]
+
+
 def _in_steps(items: np.ndarray, cells_each: int) -> Iterator[np.ndarray]:
     step = max(_CELLS_PER_STEP // cells_each, 1)
     return (items[done : done + step] for done in range(0, len(items), step))
@@ -284,4 +314,4 @@ def _padded(values: np.ndarray, margin: int) -> np.ndarray:
 def _follows_known(covered: np.ndarray, is_known: np.ndarray) -> np.ndarray:
     """Whether a position is covered, and so is all back to the last known shingle."""
     events = (2 * np.arange(covered.shape[1], dtype=np.int32) + covered) * (is_known | ~covered)
-    return np.maximum.accumulate(events, axis=1) & 1
+    return (np.maximum.accumulate(events, axis=1) & 1).astype(bool)

@@ -8,28 +8,24 @@
    document and the same offset into it, the passages starting there are candidates.
 4. The earlier document's words are fetched, and every candidate is verified on its shingle sets.
 
-Step 2 settles copies, however many, and min-hashes that occur in two contexts. With more contexts
-the earliest may hold only a fragment, so ``crowded_windows`` searches all of them for candidates.
+Steps 1 to 3 are in ``window_partners``. They settle copies, however many, and min-hashes that occur
+in two contexts. With more contexts the earliest may hold only a fragment, so ``crowded_windows``
+searches all of them for candidates.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from rollbook.llm.compact_windows import compact_windows
 from rollbook.llm.crowded_windows import crowded_matches
 from rollbook.llm.expressions import let
-from rollbook.llm.passages import Passages, cut_passages
+from rollbook.llm.passages import Passages, cut_batch
 from rollbook.llm.runtime import workspace
-from rollbook.llm.words import hash_seeds, shingle_hashes, utf8, word_hashes, words_of
-from rollbook.operators.groups import first_per_key
+from rollbook.llm.window_partners import match_windows
+from rollbook.llm.words import utf8, words_of
 from rollbook.operators.joins import lookup
 from rollbook.sources import scratch
 from rollbook.sources.scratch import Materialize
@@ -37,7 +33,6 @@ from rollbook.sources.scratch import Materialize
 # Excerpts begin and end at multiples of this, so that the many holders of a passage share one.
 EXCERPT_GRID = 32
 
-_PLACE = ["doc_id", "centre", "first_start", "last_start"]
 _PASSAGE = pa.struct({"first_word": pa.int32(), "n_words": pa.int32(), "source_id": pa.int64()})
 _CUT = pa.struct({"text": pa.string(), "n_words": pa.int64(), "passages": pa.list_(_PASSAGE)})
 
@@ -57,20 +52,14 @@ def remove_repeated_passages(
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text").dropna()
     with workspace(docs.sparkSession) as materialize:
-        windows = materialize(_shared(_windows(texts, passages)))
-        distinct = materialize(first_per_key(windows, ["minhash", "context"], _PLACE))
-        crowded = crowded_matches(distinct, texts, passages, materialize)
-        collisions = _collisions(windows, distinct, passages).unionByName(
-            crowded.withColumn("votes", F.lit(passages.n_hashes))
-        )
-        candidates = materialize(_candidates(collisions, passages))
+        agreed, crowded = match_windows(texts, passages, materialize)
+        matches = agreed.unionByName(crowded_matches(crowded, texts, passages, materialize))
+        candidates = materialize(_candidates(matches, passages))
         evidence = keep(_excerpts(candidates, texts))
 
     @F.arrow_udf(from_arrow_type(_CUT))
     def cut(suspects: pa.Array, excerpts: pa.Array) -> pa.Array:
-        cases = zip(utf8(suspects), excerpts.to_pylist())
-        cuts = [found and cut_passages(text, found, passages) for text, found in cases]
-        return pa.array(cuts, _CUT)
+        return pa.array(cut_batch(utf8(suspects), excerpts.to_pylist(), passages), _CUT)
 
     rows = docs.select("doc_id", F.struct("*").alias("row")).join(evidence, "doc_id", "left")
     suspect = F.when(F.isnotnull("excerpts"), F.col("row.text"))
@@ -85,119 +74,14 @@ def remove_repeated_passages(
     return rows.select(edited.alias("row")).select("row.*")
 
 
-def _windows(texts: DataFrame, passages: Passages) -> DataFrame:
-    """One row per compact window, leaving out those that repeat an earlier one of their text.
-
-    These rows make the operator's one large shuffle, so ``place`` packs three numbers: the position
-    of the centre, and how far before it the first and the last passage start. ``context`` is a hash
-    of all their shingles. ``repeat`` is null if the min-hash occurs once in its batch of texts, and
-    else false at its first occurrence and true at the others.
-    """
-
-    def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from _batch_windows(batch, passages)
-
-    return texts.mapInArrow(
-        grow, "minhash long, context long, doc_id long, place long, repeat boolean"
-    )
-
+def _candidates(matches: DataFrame, passages: Passages) -> DataFrame:
+    """Per alignment, the source's words to be fetched.
 
-def _batch_windows(batch: pa.RecordBatch, passages: Passages) -> Iterator[pa.RecordBatch]:
-    width = passages.width
-    words = [word_hashes(text) for text in utf8(batch["text"])]
-    offsets = np.cumsum([0, *map(len, words)])
-    shingles = shingle_hashes(np.concatenate(words), passages.shingle_words)
-    sums = np.cumulative_sum(shingles, include_initial=True).view(np.int64)
-    ranges = offsets[:-1], offsets[1:] - passages.shingle_words + 1
-    for multiplier in hash_seeds(passages.n_hashes) | 1:
-        hashes = (shingles * multiplier).view(np.int64)
-        left, centre, right = compact_windows(hashes, *ranges, width)
-        first, last = np.maximum(left, centre - width + 1), np.minimum(centre, right - width)
-        row = np.searchsorted(offsets, centre, "right") - 1
-        context = sums[last + width] - sums[first]
-        is_new = ~pd.Index(context + row).duplicated()
-        row, centre, first, last = (values[is_new] for values in (row, centre, first, last))
-        minhash = pd.Index(hashes[centre])
-        yield pa.record_batch(
-            {
-                "minhash": minhash.to_numpy(),
-                "context": context[is_new] + (centre - first),
-                "doc_id": batch["doc_id"].take(row),
-                "place": (centre - offsets[row]) << 32 | (centre - first) << 16 | (centre - last),
-                "repeat": pa.array(minhash.duplicated(), mask=~minhash.duplicated(keep=False)),
-            }
-        )
-
-
-def _shared(windows: DataFrame) -> DataFrame:
-    """The windows whose min-hash occurs more than once, with their places unpacked.
-
-    A batch sends one window of each min-hash to be counted. Its repeats are known to be shared and
-    are dealt out by document, so a common passage does not gather in one task.
+    They span all starts that are to be verified, and one passage more on either side.
     """
-    group = Window.partitionBy("minhash", F.when(F.col("repeat"), F.col("doc_id")))
-    return (
-        windows.withColumn("occurrences", F.count("*").over(group))
-        .where("occurrences > 1 OR repeat IS NOT NULL")
-        .withColumn("centre", F.expr("CAST(place >> 32 AS int)"))
-        .selectExpr(
-            "minhash",
-            "context",
-            "doc_id",
-            "centre",
-            "centre - CAST((place >> 16) & 65535 AS int) AS first_start",
-            "centre - CAST(place & 65535 AS int) AS last_start",
-        )
-    )
-
-
-def _collisions(windows: DataFrame, distinct: DataFrame, passages: Passages) -> DataFrame:
-    """Intervals of starts whose passages share ``votes`` min-hashes with an earlier document's.
-
-    The passage there begins ``shift`` words further into the text. ``distinct`` holds the earliest
-    window of each min-hash and context. The same context has the votes of all hash functions.
-    """
-
-    def paired(earliest: DataFrame, keys: list[str], votes: int) -> DataFrame:
-        sources = earliest.select(*keys, F.struct(*_PLACE).alias("source"))
-        return lookup(windows, sources, keys).select(*_PLACE, "source", F.lit(votes).alias("votes"))
-
-    return (
-        paired(first_per_key(distinct, ["minhash"], _PLACE), ["minhash"], 1)
-        .unionByName(paired(distinct, ["minhash", "context"], passages.n_hashes))
-        .where("source.doc_id < doc_id")
-        .withColumn("shift", F.expr("source.centre - centre"))
-        .selectExpr(
-            "doc_id",
-            "source.doc_id AS source_id",
-            "shift",
-            "votes",
-            "greatest(first_start, source.first_start - shift) AS first_start",
-            "least(last_start, source.last_start - shift) AS last_start",
-        )
-        .where("first_start <= last_start")
-    )
-
-
-def _candidates(collisions: DataFrame, passages: Passages) -> DataFrame:
-    """Sweep over the intervals of each alignment, and name the source's words to be fetched.
-
-    They span all starts with enough votes, and one passage more on either side.
-    """
-    alignment = ["doc_id", "source_id", "shift"]
-    sweep = Window.partitionBy(*alignment).orderBy("start")
-    ends = "stack(2, first_start, votes, last_start + 1, -votes) AS (start, change)"
-    agreed = (
-        collisions.selectExpr(*alignment, ends)
-        .groupBy(*alignment, "start")
-        .agg(F.sum("change").alias("change"))
-        .withColumns({"votes": F.sum("change").over(sweep), "stop": F.lead("start").over(sweep)})
-        .where(F.col("votes") >= passages.min_shared)
-    )
-    first = F.greatest(F.min("start") + F.col("shift") - passages.min_words, F.lit(0))
-    stop = F.max("stop") + F.col("shift") + 2 * passages.min_words
-    return agreed.groupBy(*alignment).agg(
+    first = F.greatest(F.min("first_start") + F.col("shift") - passages.min_words, F.lit(0))
+    stop = F.max("last_start") + 1 + F.col("shift") + 2 * passages.min_words
+    return matches.groupBy("doc_id", "source_id", "shift").agg(
         (F.floor(first / EXCERPT_GRID) * EXCERPT_GRID).cast("int").alias("first_word"),
         (F.ceil(stop / EXCERPT_GRID) * EXCERPT_GRID).cast("int").alias("stop_word"),
     )

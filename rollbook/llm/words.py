@@ -11,6 +11,8 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from rollbook.llm.bulk_hash import hash_slices
+
 WORD = r"[^\x20\x09-\x0D]+"
 
 # The increment and the multipliers of the SplitMix64 generator.
@@ -50,13 +52,27 @@ def hash_words(words: list[bytes]) -> np.ndarray:
     return np.frombuffer(b"".join(map(xxhash.xxh3_64_digest, words)), "<u8")
 
 
+def hash_batch(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The ``word_hashes`` of all texts end to end, and where each text begins and the last ends."""
+    joined = b" ".join(texts).lower()
+    is_blank = _blanks(b" " + joined + b" ")
+    starts, stops = np.flatnonzero(is_blank[:-1] != is_blank[1:]).reshape(-1, 2).T
+    offsets = starts.searchsorted(np.cumsum([0, *(len(text) + 1 for text in texts)]))
+    # A digest has its most significant byte first.
+    return hash_slices(joined, starts, stops).byteswap(inplace=True), offsets
+
+
 def word_offsets(text: bytes) -> np.ndarray:
     """The position of each word's first byte."""
-    codes = np.frombuffer(b" " + text, np.uint8)
-    is_blank = (codes == 0x20) | ((codes >= 0x09) & (codes <= 0x0D))
+    is_blank = _blanks(b" " + text)
     return np.flatnonzero(is_blank[:-1] & ~is_blank[1:])
 
 
+def _blanks(text: bytes) -> np.ndarray:
+    codes = np.frombuffer(text, np.uint8)
+    return (codes == 0x20) | ((codes >= 0x09) & (codes <= 0x0D))
+
+
 def shingle_hashes(words: np.ndarray, width: int) -> np.ndarray:
     """One 64-bit hash for each run of ``width`` word hashes, in order."""
     count = max(len(words) - width + 1, 0)

@@ -1,8 +1,10 @@
 from unittest import mock
 
+import numpy as np
+
 from rollbook.llm import passages
 from rollbook.llm.passages import Passages, cut_passages
-from tests.llm.support import random_words
+from tests.llm.support import edited, random_words
 
 
 def test_later_sources_are_not_read_once_every_passage_has_one():
@@ -16,3 +18,26 @@ def test_later_sources_are_not_read_once_every_passage_has_one():
         cut = cut_passages(" ".join(words).encode(), excerpts[::-1], Passages())
     assert cut == {"text": b"", "n_words": 300, "passages": [(0, 200, 0), (0, 300, 2)]}
     assert read.call_count == 3
+
+
+def test_an_excerpt_is_read_once_however_many_places_it_lines_up_at():
+    stutter = " ".join(["ha"] * 60)
+    excerpts = [{"source_id": 0, "lines_up_at": at, "text": stutter} for at in range(1, 42)]
+    with mock.patch.object(passages, "word_hashes", wraps=passages.word_hashes) as read:
+        cut = cut_passages(b"own " + b"ha " * 100 + b"end", excerpts, Passages())
+    assert cut == {"text": b"own end", "n_words": 100, "passages": [(1, 100, 0)]}
+    assert read.call_count == 1
+
+
+def test_texts_are_compared_together_without_affecting_each_other():
+    random, texts, excerpts = np.random.default_rng(0), [b"", b"too short"], [None, []]
+    for number in range(300):
+        source = random_words(number % 3, [150, 40, 7][number % 3]) * [1, 3, 15][number % 3]
+        own = edited(source, np.flatnonzero(random.random(len(source)) < 0.03).tolist(), number)
+        texts.append(" ".join(own).encode())
+        excerpts.append([{"source_id": 0, "lines_up_at": number % 2, "text": " ".join(source)}])
+    alone = [cut_passages(*case, Passages()) for case in zip(texts, excerpts)]
+    with mock.patch.object(passages, "surplus", wraps=passages.surplus) as bound:
+        assert passages.cut_batch(texts, excerpts, Passages()) == alone
+    assert 0 < bound.call_count < 10
+    assert 50 < alone.count(None) < 250

@@ -8,6 +8,7 @@ from rollbook.llm.compact_windows import compact_windows
 from rollbook.llm.queries import deduplicated_passages
 from rollbook.llm.runtime import read_table
 from rollbook.llm.substring_dedup import remove_repeated_passages
+from rollbook.sources import scratch
 from tests.llm.support import ODD_TEXTS, documents, edited, random_words, with_clashes, with_ids
 
 
@@ -137,6 +138,19 @@ def test_loose_variants_are_matched_without_listing_their_pairs(spark, monkeypat
     assert 0 < counts[0] < 15 * len(words)
 
 
+def test_the_windows_of_long_copies_are_not_stored_as_a_row_each(spark, monkeypatch):
+    sizes, materialize = [], scratch.materialize
+
+    def counted(rows, parent=None):
+        sizes.append((stored := materialize(rows, parent)).count())
+        return stored
+
+    monkeypatch.setattr(scratch, "materialize", counted)
+    rows = deduplicated(spark, [random_words(n, 10_000) for n in range(3)] * 2)
+    assert [row.n_removed_words for row in rows] == [0] * 3 + [10_000] * 3
+    assert 0 < max(sizes) < 500
+
+
 def test_long_and_periodic_texts(spark):
     long, stutter, cycle = random_words(0, 200_000), ["ha"] * 30_000, ["a", "b", "c"] * 1_000
     rows = deduplicated(spark, [long, stutter, cycle, ["own", *long[-60:]], stutter, cycle[1:]])
