@@ -136,6 +136,8 @@ def test_doubles_whose_ties_are_hidden_are_found_again(spark, data_dir):
     person, identity = read("person"), read("person_identity")
     groups = materialize(person_groups(person, identity))
     truth = groups.toPandas().set_index("person_id").group_id
+    # This also builds the lookup table of the index, which pandas cannot do from several threads.
+    assert truth.index.is_unique
 
     def likely_matches_are_right(fold):
         hidden = f"pmod(hash(group_id), 5) = {fold}"
