@@ -17,6 +17,7 @@ from rollbook.operators.row_ids import next_id
 from rollbook.sources.database import DatabaseTable
 from rollbook.sources.schemas import STORE_COLUMNS, conform
 from rollbook.sources.scratch import scratch_space
+from rollbook.sources.sqlite import SqliteTable
 
 UPLOAD_ATTEMPTS = 3
 
@@ -85,8 +86,8 @@ def _merge_into(table: DatabaseTable, changes: DataFrame) -> int:
             (doubled,) = upload.one_row(spark, 'COUNT(*) - COUNT(DISTINCT "custom_id") AS doubled')
             if not doubled:
                 columns = table.quoted_columns(spark)
-                statements = (step(table, columns, upload) for step in (_change_rows, _add_rows))
-                return table.execute(spark, *statements)
+                statements = _change_rows(table, columns, upload)
+                return table.execute(spark, *statements, _add_rows(table, columns, upload))
     raise TableError(f"the changes for {table.name} keep arriving with repeated ids")
 
 
@@ -102,19 +103,32 @@ def _uploaded(rows: DataFrame, beside: DatabaseTable) -> Iterator[DatabaseTable]
         upload.execute(rows.sparkSession, f"DROP TABLE {upload.name}")
 
 
-def _change_rows(table: DatabaseTable, column: Mapping[str, str], upload: DatabaseTable) -> str:
-    value, stamp = column["value"], column["updated_at"]
+def _change_rows(
+    table: DatabaseTable, column: Mapping[str, str], upload: DatabaseTable
+) -> list[str]:
+    key, value, stamp = column["custom_id"], column["value"], column["updated_at"]
     same_value = _same_text(table, f"t.{value}", 'c."old_value"')
     untouched = f"""
         (t.{stamp} = c."old_updated_at" OR t.{stamp} IS NULL AND c."old_updated_at" IS NULL)
         AND ({same_value} OR t.{value} IS NULL AND c."old_value" IS NULL)"""
+    matched, assign = f't.{key} = c."stored_id"', f'{value} = c."value", {stamp} = c."updated_at"'
+    if isinstance(table, SqliteTable):
+        # SQLite has no MERGE.
+        delete = f"""
+            DELETE FROM {table.name} WHERE {key} IN (
+                SELECT t.{key} FROM {upload.name} c JOIN {table.name} t ON {matched}
+                WHERE c."is_delete" = 1 AND {untouched})"""
+        update = f"""
+            UPDATE {table.name} AS t SET {assign} FROM {upload.name} c
+            WHERE {matched} AND c."is_delete" = 0 AND {untouched}"""
+        return [delete, update]
     # SQL Server insists on the semicolon that other databases reject.
     end = ";" if table.url.startswith("jdbc:sqlserver:") else ""
-    return f"""
-        MERGE INTO {table.name} t USING {upload.name} c ON (t.{column["custom_id"]} = c."stored_id")
+    merge = f"""
+        MERGE INTO {table.name} t USING {upload.name} c ON ({matched})
         WHEN MATCHED AND c."is_delete" = 1 AND {untouched} THEN DELETE
-        WHEN MATCHED AND c."is_delete" = 0 AND {untouched}
-            THEN UPDATE SET {value} = c."value", {stamp} = c."updated_at"{end}"""
+        WHEN MATCHED AND c."is_delete" = 0 AND {untouched} THEN UPDATE SET {assign}{end}"""
+    return [merge]
 
 
 def _add_rows(table: DatabaseTable, column: Mapping[str, str], upload: DatabaseTable) -> str:

@@ -12,9 +12,12 @@ from pyspark.errors import PythonException
 
 from rollbook.errors import SchemaError, TableError
 from rollbook.jobs import database
+from rollbook.operators.changes import compare_tables
 from rollbook.sources.inputs import Inputs
 from rollbook.sources.sqlite import SqliteTable
+from rollbook.sources.write_back import apply_changes, skipped_changes
 from tests.support import assert_same_rows, duck, frame, rows_per_task, write_tables
+from tests.test_database import AFTER, BEFORE
 
 # Made up for the test: extreme values, a day that calendars skip and an hour that clocks skip.
 ODD_FACTS = [
@@ -93,3 +96,29 @@ def test_a_value_that_belies_its_column_stops_the_read(spark, table, value):
 def test_a_file_in_an_object_store_is_refused(spark):
     with pytest.raises(TableError, match="mounted file system"):
         SqliteTable("sqlite:s3a://district/site.db", "t").create(spark.range(1))
+
+
+@pytest.fixture
+def remote(spark, table):
+    table.create(frame(spark, "attribute_value", BEFORE))
+    return table
+
+
+@pytest.fixture
+def changes(spark):
+    return compare_tables(*(frame(spark, "attribute_value", rows) for rows in (BEFORE, AFTER)))
+
+
+def test_only_changed_rows_are_written_and_only_once(spark, remote, changes):
+    assert [apply_changes(changes, remote, 4) for _ in range(2)] == [3, 0]
+    assert sorted(remote.read(spark).collect()) == AFTER
+    catalog = replace(remote, name="sqlite_schema").read(spark)
+    assert [row.name for row in catalog.collect()] == ["t"]
+
+
+@pytest.mark.parametrize("edit", ["OLD", "old  "])
+def test_an_edit_made_in_the_meantime_is_not_overwritten_but_reported(spark, remote, changes, edit):
+    remote.execute(spark, f"UPDATE t SET value = '{edit}' WHERE custom_id > 1")
+    assert apply_changes(changes, remote, 4) == 1
+    skipped = skipped_changes(remote.read(spark), changes, 4).select("action", "custom_id")
+    assert sorted(skipped.collect()) == [("delete", 3), ("update", 2)]
