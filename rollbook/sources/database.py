@@ -31,8 +31,11 @@ class DatabaseTable:
     columns: Mapping[str, str] = field(default_factory=dict)
     generates_ids: bool = False
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """All rows under the library's column names, those with a null split value included."""
+    def read(self, spark: SparkSession, where: str = "true") -> DataFrame:
+        """The rows under the library's column names, those with a null split value included.
+
+        The database selects them by ``where``, a condition in standard SQL on those names.
+        """
         reader = self._reader(spark).option("dbtable", self.name)
         if self.split_column:
             column = self.quoted_columns(spark).get(self._library_name(self.split_column))
@@ -47,7 +50,7 @@ class DatabaseTable:
                     numPartitions=self.connections,
                 )
         rows = reader.load()
-        return rows.toDF(*map(self._library_name, rows.columns))
+        return rows.toDF(*map(self._library_name, rows.columns)).where(where)
 
     def quoted_columns(self, spark: SparkSession) -> dict[str, str]:
         """How a statement must spell each column, by the library's name for it."""

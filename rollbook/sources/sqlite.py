@@ -35,14 +35,14 @@ class SqliteTable(DatabaseTable):
     pragmas. For the types of columns, see ``rollbook.sources.sqlite_types``.
     """
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """All rows under the library's column names."""
+    def read(self, spark: SparkSession, where: str = "true") -> DataFrame:
         declared = self._declared_types()
         names = [self._library_name(own) for own in declared]
         kinds = [storage(kind, f"{self.name}: {own}") for own, kind in declared.items()]
         stored = StructType([StructField(name, kind.stored) for name, kind in zip(names, kinds)])
-        query = f"SELECT * FROM {self.name} WHERE _rowid_ BETWEEN ? AND ?"
-        ranges = self._row_ranges()
+        renamed = ", ".join(f'"{own}" AS "{name}"' for own, name in zip(declared, names))
+        part = f"SELECT {renamed} FROM {self.name} WHERE _rowid_ BETWEEN ? AND ?"
+        query, ranges = f"SELECT * FROM ({part}) WHERE {where}", self._row_ranges()
         fetch = partial(self._fetch, query, ranges, to_arrow_schema(stored))
         rows = spark.range(0, len(ranges), numPartitions=len(ranges)).mapInArrow(fetch, stored)
         return rows.select([kind.load(rows[name]).alias(name) for name, kind in zip(names, kinds)])

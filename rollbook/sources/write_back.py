@@ -38,7 +38,7 @@ def apply_changes(changes: DataFrame, table: DatabaseTable, first_new_id: int) -
     """
     spark, is_insert = changes.sparkSession, F.expr("action = 'insert'")
     with scratch_space(spark) as materialize:
-        added = materialize(table.read(spark).where(F.col("custom_id") >= first_new_id))
+        added = materialize(table.read(spark, f"custom_id >= {first_new_id}"))
         added = conform(added, "attribute_value")
         taken = max(next_id(added, "custom_id") - first_new_id, 0)
         inserts = lookup_null_safe(changes.where(is_insert), added, _CONTENT, "left_anti")

@@ -15,7 +15,7 @@ from rollbook.jobs import database
 from rollbook.operators.changes import compare_tables
 from rollbook.sources.inputs import Inputs
 from rollbook.sources.sqlite import SqliteTable
-from rollbook.sources.write_back import apply_changes, skipped_changes
+from rollbook.sources.write_back import apply_changes, flag_inserted, skipped_changes
 from tests.support import assert_same_rows, duck, frame, rows_per_task, write_tables
 from tests.test_database import AFTER, BEFORE
 
@@ -122,3 +122,19 @@ def test_an_edit_made_in_the_meantime_is_not_overwritten_but_reported(spark, rem
     assert apply_changes(changes, remote, 4) == 1
     skipped = skipped_changes(remote.read(spark), changes, 4).select("action", "custom_id")
     assert sorted(skipped.collect()) == [("delete", 3), ("update", 2)]
+
+
+def test_an_insert_whose_id_was_taken_in_the_meantime_gets_another(spark, remote, changes):
+    foreign = (4, 9, 9, "theirs", None, 7)
+    remote.append(frame(spark, "attribute_value", [foreign]))
+    assert [apply_changes(changes, remote, 4) for _ in range(2)] == [3, 0]
+    flagged = sorted(flag_inserted(remote.read(spark), changes, 4).collect())
+    assert flagged[2:] == [(*foreign, False), (5, *AFTER[2][1:], True)]
+
+
+def test_a_refused_insert_takes_back_the_updates_and_deletes(spark, remote, changes):
+    refuse = "CREATE TRIGGER closed BEFORE INSERT ON t BEGIN SELECT RAISE(ABORT, 'closed'); END"
+    remote.execute(spark, refuse)
+    with pytest.raises(sqlite3.IntegrityError, match="closed"):
+        apply_changes(changes, remote, 4)
+    assert sorted(remote.read(spark).collect()) == BEFORE
