@@ -21,6 +21,7 @@ from rollbook.session import build_session
 from rollbook.settings import DEFAULTS, FIRST_TERM, Programs, Settings
 from rollbook.sources.database import DatabaseTable
 from rollbook.sources.inputs import CatalogTable, Location, locations_in
+from rollbook.sources.sqlite import SCHEME, SqliteTable
 from rollbook.sources.tables import Table
 
 log = logging.getLogger("rollbook")
@@ -133,7 +134,9 @@ def _json(argument: str) -> dict[str, Any]:
 def _locations(args: argparse.Namespace) -> dict[str, Location]:
     locations = locations_in(args.sources) if args.sources else {}
     for name, place in args.locations.items():
-        if isinstance(place, dict):
+        if isinstance(place, dict) and place.get("url", "").startswith(SCHEME):
+            place = SqliteTable(**place)
+        elif isinstance(place, dict):
             place = DatabaseTable(**place) if "url" in place else CatalogTable(**place)
         locations[name] = place
     return locations

@@ -58,7 +58,7 @@ class Inputs:
     def __init__(self, spark: SparkSession, sources: Sources):
         self._spark = spark
         self._locations = sources if isinstance(sources, Mapping) else locations_in(sources)
-        self._opened: dict[str, DataFrame] = {}
+        self._opened: dict[tuple[str, str], DataFrame] = {}
         self._copies: dict[tuple[str, str], DataFrame] = {}
         self._copy: Materialize = materialize
         self._copying = threading.Lock()
@@ -72,18 +72,24 @@ class Inputs:
         """Open several inputs at once, so that a bad one stops a job before any work is done."""
         concurrently(self._spark, *(partial(self.live, name) for name in names))
 
-    def live(self, name: str) -> DataFrame:
-        """The input where it lies. Every scan of it goes back there."""
-        if name not in self._opened:
+    def live(self, name: str, where: str = "true") -> DataFrame:
+        """The rows that satisfy ``where``. Every scan of them goes back to where the input lies."""
+        if (name, where) not in self._opened:
             location = self.location(name)
             if isinstance(location, DatabaseTable) and location.split_column is None:
                 location = replace(location, split_column=SPLIT_COLUMNS.get(name))
-            if isinstance(location, str):
+            # The whole input is opened first, so that a missing column is reported as such.
+            whole = None if where == "true" else self.live(name)
+            if isinstance(location, DatabaseTable):
+                rows = location.read(self._spark, where)
+            elif whole is not None:
+                rows = whole.where(where)
+            elif isinstance(location, str):
                 rows = self._spark.read.parquet(location)
             else:
                 rows = location.read(self._spark)
-            self._opened[name] = conform(rows, name)
-        return self._opened[name]
+            self._opened[name, where] = conform(rows, name)
+        return self._opened[name, where]
 
     def read(self, name: str, where: str = "true") -> DataFrame:
         """The rows of the input that satisfy ``where``, safe to scan repeatedly.
@@ -91,7 +97,7 @@ class Inputs:
         Those of a database table are selected there and copied to the shared folder, so that the
         database is asked once and all steps see the same rows even if somebody is editing them.
         """
-        rows = self.live(name).where(where)
+        rows = self.live(name, where)
         if not isinstance(self.location(name), DatabaseTable):
             return rows
         with self._copying:

@@ -12,6 +12,8 @@ from pyspark.errors import PythonException
 
 from rollbook.errors import SchemaError, TableError
 from rollbook.jobs import database
+from rollbook.jobs.summary import extract_summary
+from rollbook.jobs.summary_sql import EXTRACT_SUMMARY
 from rollbook.operators.changes import compare_tables
 from rollbook.sources.inputs import Inputs
 from rollbook.sources.sqlite import SqliteTable
@@ -138,3 +140,13 @@ def test_a_refused_insert_takes_back_the_updates_and_deletes(spark, remote, chan
     with pytest.raises(sqlite3.IntegrityError, match="closed"):
         apply_changes(changes, remote, 4)
     assert sorted(remote.read(spark).collect()) == BEFORE
+
+
+def test_only_the_usable_summary_rows_leave_the_database(spark, messy, table):
+    rows = Inputs(spark, messy).read("attendance_summary")
+    own_names = {column: column.replace("_", "") for column in rows.columns}
+    table.create(rows.withColumnsRenamed(own_names))
+    # Made up for the test: a row without a school id that would stop the job if it were fetched.
+    table.execute(spark, "INSERT INTO t (pscheddays) VALUES ('unreadable')")
+    extracted = extract_summary(spark, {"attendance_summary": replace(table, columns=own_names)})
+    assert_same_rows(extracted, duck(messy), EXTRACT_SUMMARY)
